@@ -1,0 +1 @@
+"""Repeatable synthetic sales data of any size, for load tests and for trying the jobs out."""

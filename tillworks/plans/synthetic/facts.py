@@ -1,0 +1,60 @@
+"""Synthetic transactions over existing products, customers and regions."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillworks.functions.dates import date_parts
+from tillworks.functions.draws import gen_date, gen_uniform, gen_uuid, unit_draw
+from tillworks.functions.numeric import finite
+from tillworks.operators.cleaning import project
+from tillworks.operators.lookups import lookup_position
+from tillworks.sources.tables import read_table, read_tables
+
+FACT_SCHEMA = (
+    "position bigint, transaction_id string, customer_id bigint, product_id bigint, region_id bigint, "
+    "quantity tinyint, amount float, ts timestamp_ntz, year int, month int"
+)
+
+
+def price_by_position(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``product_id`` and ``price`` found at each line's ``product_position``, and its ``amount``.
+
+    Products are numbered from 0 by id. Ids have gaps, so a position is not an id.
+    """
+    priced = lookup_position(lines, products.select("product_id", "price"), "product_position", ["product_id"])
+    return priced.withColumn("amount", F.col("quantity") * finite("price"))
+
+
+def gen_fact(
+    rows: int,
+    products: DataFrame,
+    customers: DataFrame,
+    regions: DataFrame,
+    seed: int = 42,
+    first_day: str = "2020-01-01",
+    days: int = 1000,
+) -> DataFrame:
+    """``rows`` transactions of 1 to 5 units, with keys drawn uniformly from the dimensions.
+
+    Each row is a function of the seed and its ``position``, so the table is the same on any cluster.
+    """
+
+    def draw(purpose: str) -> Column:
+        return unit_draw(seed, purpose, "position")
+
+    dimensions = {"product_position": products, "customer_position": customers, "region_position": regions}
+    drawn = {name: gen_uniform(draw(name), 0, table.count(), integer=True) for name, table in dimensions.items()} | {
+        "transaction_id": gen_uuid("position", seed),
+        "quantity": gen_uniform(draw("quantity"), 1, 6, integer=True),
+        "ts": gen_date(draw("ts"), first_day, days),
+    }
+    facts = price_by_position(products.sparkSession.range(rows).toDF("position").withColumns(drawn), products)
+    facts = lookup_position(facts, customers.select("customer_id"), "customer_position", ["customer_id"])
+    facts = lookup_position(facts, regions.select("region_id"), "region_position", ["region_id"])
+    return project(facts.withColumns(date_parts("ts")), FACT_SCHEMA)
+
+
+def synthetic_transactions(spark: SparkSession, data_dir: str, scale: float = 1.0, seed: int = 42) -> DataFrame:
+    """Draw load-test transactions from the real dimensions, ``scale`` times as many as the shop has."""
+    rows = round(read_table(spark, data_dir, "shop_transactions").count() * scale)
+    return gen_fact(rows, *read_tables(spark, data_dir, "shop_products", "shop_customers", "shop_regions"), seed)

@@ -1,0 +1,145 @@
+"""A complete set of clean, made-up tables on which every job can be tried."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillworks.functions import draws
+from tillworks.functions.dates import add_days, calendar_periods, format_timestamp, parse_timestamp
+from tillworks.functions.numeric import round_half_even
+from tillworks.operators.cleaning import project
+from tillworks.plans.publishing.exports import BATCH_ROWS, EXPORTED_COLUMNS
+from tillworks.plans.retail.labels import CATEGORY_OF
+from tillworks.plans.synthetic.facts import gen_fact
+from tillworks.sources.readers import inline_table
+from tillworks.sources.tables import SCHEMAS
+
+# Made-up labels and places.
+CATEGORIES = ("Grocery", "Hardware", "Footwear", "Music", "Health", "Games")
+TIER_SHARES = {"basic": 0.6, "plus": 0.25, "select": 0.1, "elite": 0.05}
+AREA_REGIONS = {"Uplands": ("Ashby", "Birkwood"), "Plains": ("Colm", "Dray"), "Coast": ("Elsmere", "Fenwater")}
+REGIONS = [region for regions in AREA_REGIONS.values() for region in regions]
+
+
+def gen_keys(spark: SparkSession, count: int, name: str) -> DataFrame:
+    """The keys 1 to ``count``."""
+    return spark.range(1, count + 1).toDF(name)
+
+
+def gen_calendar(df: DataFrame, first: date, last: date, name: str) -> DataFrame:
+    """Each row once for every day from ``first`` to ``last``."""
+    return df.withColumn(name, F.explode(calendar_periods(F.lit(first), F.lit(last))))
+
+
+def sample_tables(spark: SparkSession, rows: int, seed: int = 42) -> dict[str, DataFrame]:
+    """All stored tables by name. Each fact table has about ``rows`` rows, and dimensions are in proportion."""
+    tables = _shop(spark, rows, seed) | _daily(spark, rows, seed) | _trade(spark, rows, seed) | _retail(spark, rows, seed)
+    return {name: project(df, SCHEMAS[name]) for name, df in tables.items()}
+
+
+class _Dice:
+    """Draws for the rows of one table. Every call gives a new draw, independent of the others."""
+
+    def __init__(self, seed: int, *keys: str):
+        self._seed, self._keys, self._throws = seed, keys, 0
+
+    def __call__(self) -> Column:
+        self._throws += 1
+        return draws.unit_draw(self._seed, f"{self._keys[0]}:{self._throws}", *self._keys)
+
+    def integer(self, low: int, high: int) -> Column:
+        """A whole number from ``low`` to ``high`` inclusive."""
+        return draws.gen_uniform(self(), low, high + 1, integer=True)
+
+
+def _shop(spark: SparkSession, rows: int, seed: int) -> dict[str, DataFrame]:
+    dice = _Dice(seed, "product_id")
+    products = gen_keys(spark, rows // 100 + 1, "product_id").withColumns(
+        {
+            "category": draws.gen_choice(dice(), CATEGORIES),
+            "price": round_half_even(draws.gen_lognormal(dice(), dice(), 3.0, 1.0)),
+        }
+    )
+    dice = _Dice(seed, "customer_id")
+    customers = gen_keys(spark, rows // 10 + 1, "customer_id").withColumns(
+        {
+            "signup_date": draws.gen_date(dice(), "2018-01-01", 2000),
+            "loyalty_tier": draws.gen_choice(dice(), list(TIER_SHARES), list(TIER_SHARES.values())),
+        }
+    )
+    regions = inline_table(spark, list(enumerate(REGIONS, 1)), SCHEMAS["shop_regions"])
+    facts = gen_fact(rows, products, customers, regions, seed).withColumn("batch_no", F.expr(f"position div {BATCH_ROWS}"))
+    feed = facts.withColumn("ts", format_timestamp("ts")).withColumns(
+        {
+            "line_id": F.col("position"),
+            "file_name": F.format_string("transactions_part_%04d.jsonl", "batch_no"),
+            "landed_at": add_days(parse_timestamp(F.lit("2022-09-27")), "batch_no"),
+            "raw_line": F.to_json(F.struct(*EXPORTED_COLUMNS, "year", "month")),
+        }
+    )
+    return {
+        "shop_products": products,
+        "shop_customers": customers,
+        "shop_regions": regions,
+        "shop_transactions": facts.withColumnsRenamed({"year": "sale_year", "month": "sale_month"}),
+        "shop_feed": feed,
+    }
+
+
+def _daily(spark: SparkSession, rows: int, seed: int) -> dict[str, DataFrame]:
+    name = F.format_string("%s-%06d", draws.gen_choice(_Dice(seed, "number")(), "ABC"), "number")
+    products = gen_keys(spark, rows // 365 + 1, "number").withColumn("product", name)
+    reports = gen_calendar(products, date(2025, 1, 1), date(2025, 12, 31), "sale_date").withColumn(
+        "row_no", (F.col("number") - 1) * 365 + F.dayofyear("sale_date")
+    )
+    return {"daily_sales": reports.withColumn("units", _Dice(seed, "row_no").integer(0, 999))}
+
+
+def _trade(spark: SparkSession, rows: int, seed: int) -> dict[str, DataFrame]:
+    article_count, buyer_count = rows // 50 + 1, rows // 20 + 1
+    dice = _Dice(seed, "article_id")
+    articles = gen_keys(spark, article_count, "article_id").withColumns(
+        {
+            "category": draws.gen_choice(dice(), CATEGORIES),
+            "supplier_name": F.format_string("Supplier %d", dice.integer(1, 4)),
+            "entry_no": F.col("article_id"),
+            "price": dice.integer(10, 49),
+            "valid_from": F.lit(date(2025, 1, 1)),
+        }
+    )
+    dice = _Dice(seed, "buyer_id")
+    buyers = gen_keys(spark, buyer_count, "buyer_id").withColumns(
+        {"territory": draws.gen_choice(dice(), list(AREA_REGIONS)), "segment": draws.gen_choice(dice(), "ABCD")}
+    )
+    dice = _Dice(seed, "order_no")
+    orders = gen_keys(spark, rows, "order_no").withColumns(
+        {
+            "buyer_id": dice.integer(1, buyer_count),
+            "article_id": dice.integer(1, article_count),
+            "quantity": dice.integer(1, 99),
+            "order_date": draws.gen_date(dice(), "2025-01-01", 365),
+        }
+    )
+    return {"trade_articles": articles, "trade_prices": articles, "trade_buyers": buyers, "trade_orders": orders}
+
+
+def _retail(spark: SparkSession, rows: int, seed: int) -> dict[str, DataFrame]:
+    dice = _Dice(seed, "row_no")
+    drawn = {
+        "order_date": draws.gen_date(dice(), "2025-01-01", 365),
+        "sub_category": draws.gen_choice(dice(), list(CATEGORY_OF)),
+        "sales_amount": round_half_even(draws.gen_uniform(dice(), 10, 1000)),
+        "area": draws.gen_choice(dice(), list(AREA_REGIONS)),
+        "quantity": dice.integer(1, 19),
+    }
+    dependent = {
+        "ship_date": add_days("order_date", dice.integer(1, 4)),
+        "profit": round_half_even(F.col("sales_amount") * draws.gen_uniform(dice(), 0.3, 0.5)),
+        "region_name": draws.gen_child_choice(dice(), "area", AREA_REGIONS),
+    }
+    places = [(region, 46.0 - index, 8.0 + 1.5 * index) for index, region in enumerate(REGIONS)]
+    return {
+        "retail_orders": gen_keys(spark, rows, "row_no").withColumns(drawn).withColumns(dependent),
+        "retail_regions": inline_table(spark, places, SCHEMAS["retail_regions"]),
+    }

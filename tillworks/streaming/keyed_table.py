@@ -1,0 +1,48 @@
+"""A stored table that micro-batches update by key."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillworks.sources.versioned import VersionedTable
+
+FULL_COPY_EVERY = 20
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Each batch stores the new rows of the keys it touched; a key's rows are those of its latest batch.
+
+    Every ``FULL_COPY_EVERY``-th batch also carries the untouched keys forward, so that no read needs
+    more versions than that. A batch reads only earlier versions and writes only its own, so replaying
+    it changes nothing.
+    """
+
+    versions: VersionedTable
+    key: str
+
+    def read(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        """The table as it was after a batch, by default the last complete one."""
+        return self._as_of(spark, self.versions.latest_version(spark) if batch_id is None else batch_id)
+
+    def lookup(self, keys: DataFrame, before_batch: int) -> DataFrame:
+        """The rows that the given keys had before a batch."""
+        return self._as_of(keys.sparkSession, before_batch - 1, keys.select(self.key))
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace all rows of the keys that occur in ``rows``."""
+        if batch_id and batch_id % FULL_COPY_EVERY == 0:
+            untouched = self._as_of(rows.sparkSession, batch_id - 1).join(rows, self.key, "left_anti")
+            rows = rows.select(*untouched.columns).unionByName(untouched)
+        self.versions.write(rows, batch_id)
+
+    def _as_of(self, spark: SparkSession, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+        needed = range(max(batch_id - batch_id % FULL_COPY_EVERY, 0), batch_id + 1)
+        rows, version = self.versions.read_versions(spark, needed), self.versions.column
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
+        if len(needed) > 1:
+            newest_first = Window.partitionBy(self.key).orderBy(F.desc(version))
+            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return rows.drop(version, "_age")
