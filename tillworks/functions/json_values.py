@@ -1,9 +1,9 @@
 """Strict reading of JSON objects, one per line.
 
 ``from_json`` alone is too forgiving for a dirty feed: it accepts text after the closing brace, and
-it cannot tell ``"3"`` from ``3``. So each line is prepared before it is parsed. A mark is put at the
-start of every JSON string, and the line becomes the first element of a two-element array, which
-only parses to its end if the line is exactly one JSON value.
+it cannot tell ``"3"`` from ``3``. So each line is prepared before it is parsed. A space is put at the
+start of every JSON string as a mark, and the line becomes the first element of a two-element array,
+which only parses to its end if the line is exactly one JSON value.
 
 The result per field is a *token*: the value's text, starting with the mark if it was a string, or
 null if the field is null or missing. The ``as_*`` functions turn tokens into typed values and give
@@ -14,12 +14,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from tillworks.functions.columns import ColumnLike, as_column
 from tillworks.functions.dates import parse_day
 
-_MARK = "~"
+_MARK = " "
 _STRING_BODY = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 # Keys of the line are all marked, so no line can imitate this one.
 _END_KEY = "end"
@@ -28,38 +28,33 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 def is_blank(line: ColumnLike) -> Column:
     """Whether a line is empty or holds only spaces and tabs, before an optional carriage return."""
-    return as_column(line).rlike(r"^[ \t]*+\r?\z")
+    line = as_column(line)
+    return ~line.startswith("{") & line.rlike(r"^[ \t]*+\r?\z")
 
 
-def object_tokens(line: ColumnLike, names: Iterable[str]) -> Column:
-    """A struct with the tokens of the named top-level fields; null unless the line is one object."""
-    fields = [StructField(name, StringType()) for name in (_END_KEY, *(_MARK + name for name in names))]
-    return _whole_object(line, StructType(fields))
-
-
-def field_token(tokens: Column, name: str) -> Column:
-    """One field's token from the result of :func:`object_tokens`."""
-    return tokens.getField(_MARK + name)
-
-
-def object_entries(line: ColumnLike) -> Column:
-    """All top-level fields as ``(name, token)``, repeats included; null unless the line is one object."""
-    entries = F.map_entries(_whole_object(line, MapType(StringType(), StringType())))
-    return F.transform(
-        entries, lambda entry: F.struct(as_string(entry["key"]).alias("name"), entry["value"].alias("token"))
+def tokenize(line: ColumnLike, names: Iterable[str] | None = None) -> Column:
+    """Parse the named top-level fields of a line, or all of them. :func:`whole_object` reads the result."""
+    line = as_column(line)
+    # After a closing quote the mark is plain white space, so only escaped quotes need the slower pattern.
+    marked = F.when(line.contains("\\"), F.regexp_replace(line, f'"{_STRING_BODY}', f'"{_MARK}$1')).otherwise(
+        F.replace(line, F.lit('"'), F.lit(f'"{_MARK}'))
     )
+    if names is None:
+        shape = MapType(StringType(), StringType())
+    else:
+        shape = StructType([StructField(key, StringType()) for key in (_END_KEY, *(_MARK + name for name in names))])
+    return F.from_json(F.concat(F.lit("["), marked, F.lit(f',{{"{_END_KEY}":""}}]')), ArrayType(shape), _STANDARD_JSON)
 
 
-def _whole_object(line: ColumnLike, shape: DataType) -> Column:
-    marked = F.regexp_replace(line, f'"{_STRING_BODY}', f'"{_MARK}$1')
-    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_END_KEY}":""}}]'))
+def whole_object(tokenized: Column) -> Column:
+    """The tokens of a line by field, or null unless the line is exactly one JSON object."""
+    complete = (F.size(tokenized) == 2) & F.get(tokenized, 1)[_END_KEY].isNotNull()
+    return F.when(complete, F.get(tokenized, 0))
 
-    def first_of_two(parsed: Column) -> Column:
-        complete = (F.size(parsed) == 2) & F.get(parsed, 1)[_END_KEY].isNotNull()
-        return F.when(complete, F.get(parsed, 0))
 
-    # Passing the parse through a lambda evaluates it once, however often it is used there.
-    return F.transform(F.array(F.from_json(wrapped, ArrayType(shape), _STANDARD_JSON)), first_of_two)[0]
+def field_token(tokens: Column, name: str) -> Column:
+    """One field's token from the result of :func:`whole_object`."""
+    return tokens[_MARK + name]
 
 
 def json_type(token: Column) -> Column:
@@ -70,8 +65,9 @@ def json_type(token: Column) -> Column:
         .when(token.startswith("{"), "object")
         .when(token.startswith("["), "array")
         .when(token.isin("true", "false"), "boolean")
-        .when(token.rlike(r"^-?[0-9]++\z"), "integer")
-        .otherwise("float")
+        # The parser respells every float with a point, or as infinity if it is too large.
+        .when(token.contains(".") | token.contains("Infinity"), "float")
+        .otherwise("integer")
     )
 
 
@@ -93,23 +89,22 @@ def as_text(token: Column) -> Column:
 
 def as_number(token: Column) -> Column:
     """An unquoted JSON number as a double."""
-    return token.try_cast("double")
+    return _unquoted(token).try_cast("double")
 
 
 def as_int(token: Column) -> Column:
     """An unquoted JSON integer that fits 32 bits."""
-    return token.try_cast("int")
+    return _unquoted(token).try_cast("int")
 
 
 def as_tinyint(token: Column) -> Column:
     """An unquoted JSON integer from -128 to 127."""
-    return token.try_cast("tinyint")
+    return _unquoted(token).try_cast("tinyint")
 
 
 def as_key(token: Column) -> Column:
     """A JSON integer, or a string of ASCII digits, that fits 64 bits."""
-    quoted = F.when(token.rlike(rf"^{_MARK}[0-9]++\z"), as_string(token))
-    return F.when(token.startswith(_MARK), quoted).otherwise(token).try_cast("bigint")
+    return _unquoted(token).when(token.rlike(rf"^{_MARK}[0-9]++\z"), as_string(token)).try_cast("bigint")
 
 
 def as_day(token: Column) -> Column:
@@ -120,3 +115,7 @@ def as_day(token: Column) -> Column:
 def as_midnight(token: Column) -> Column:
     """The start of the day given by :func:`as_day`."""
     return as_day(token).cast("timestamp_ntz")
+
+
+def _unquoted(token: Column) -> Column:
+    return F.when(~token.startswith(_MARK), token)

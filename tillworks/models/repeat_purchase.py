@@ -1,7 +1,7 @@
 """The probability that a customer buys again soon, from logistic regression on their purchase history."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +31,15 @@ def predict_repeat_purchase(history: DataFrame, customers: DataFrame, today: Col
 
     The model is trained one horizon back in time, where the outcome is already part of the history.
     """
-    examples = checkpoint(_snapshot(history, customers, F.date_sub(today, horizon), horizon))
+    examples = checkpoint(_snapshot(history, customers, F.date_sub(today, horizon), horizon).select("label", "features"))
     current = _snapshot(history, customers, today, horizon)
     total, buyers = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if buyers in (0, total):
         # With only one outcome seen there is nothing to fit, so recency alone ranks the customers.
         return current.select("customer_id", (horizon / (horizon + 1 + F.col("recency"))).alias("probability"))
     model = LogisticRegression(regParam=0.001, tol=1e-5).fit(examples)
-    return model.transform(current).select("customer_id", vector_to_array("probability")[1].alias("probability"))
+    log_odds = sum(F.expr(feature) * weight for feature, weight in zip(_FEATURES, model.coefficients.toArray().tolist()))
+    return current.select("customer_id", (1 / (1 + F.exp(-log_odds - model.intercept))).alias("probability"))
 
 
 def _snapshot(history: DataFrame, customers: DataFrame, day: Column, horizon: int) -> DataFrame:
@@ -55,7 +56,7 @@ def _snapshot(history: DataFrame, customers: DataFrame, day: Column, horizon: in
     memberships = customers.select("customer_id", days_between(day, "signup_date").alias("membership"))
     known = history.groupBy("customer_id").agg(*figures).where("active_days > 0").join(memberships, "customer_id", "left")
     features = array_to_vector(F.array(*map(F.expr, _FEATURES)))
-    return known.select("customer_id", "recency", "label", features.alias("features"))
+    return known.withColumn("features", features)
 
 
 def backtest(transactions: DataFrame, customers: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:

@@ -15,10 +15,15 @@ MAX_HOT_KEYS = 10_000
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate for a frame: measured for stored tables, and generous after joins."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate for a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(df) <= limit
 
 
 def hot_keys(fact: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from tillworks.functions.numeric import cents_or_null, finite, or_zero
 from tillworks.operators.cleaning import dedup_last
 from tillworks.sources import feed
 from tillworks.sources.scratch import scratch_folder
-from tillworks.sources.tables import read_table, read_tables
+from tillworks.sources.tables import read_table
 from tillworks.sources.versioned import VersionedTable
 from tillworks.sources.writers import write_partitioned
 
@@ -104,18 +104,18 @@ def reconcile(transactions: DataFrame, lines: DataFrame) -> DataFrame:
 
 def feed_load_validated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feed into a typed table, quarantining the lines that don't fit."""
-    stored = load_validated(read_table(spark, data_dir, "shop_feed"), output_dir or scratch_folder(spark, "feed"))
+    stored = load_validated(feed.read_archive(spark, data_dir), output_dir or scratch_folder(spark, "feed"))
     return stored.select("line_id", "status", *feed.TYPED_FIELDS)
 
 
 def feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the delivered transactions, then merge the feed's new and corrected ones into them."""
-    transactions, lines = read_tables(spark, data_dir, "shop_transactions", "shop_feed")
+    transactions = read_table(spark, data_dir, "shop_transactions")
     table = store_transactions(transactions, output_dir or scratch_folder(spark, "transactions"))
-    merge_feed(table, lines)
+    merge_feed(table, feed.read_archive(spark, data_dir))
     return table.read(spark)
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the JSON and Parquet copies of the transactions against each other."""
-    return reconcile(*read_tables(spark, data_dir, "shop_transactions", "shop_feed"))
+    return reconcile(read_table(spark, data_dir, "shop_transactions"), feed.read_archive(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions import json_values
 from tillworks.functions.columns import named
-from tillworks.sources.tables import read_table
+from tillworks.sources import feed
 
 
 def field_variants(lines: DataFrame) -> DataFrame:
@@ -14,12 +14,13 @@ def field_variants(lines: DataFrame) -> DataFrame:
     Only lines that are whole JSON objects count. Where a line repeats a name, its last value counts.
     """
     fields = (
-        lines.withColumn("entries", F.explode(F.array(F.reverse(json_values.object_entries("raw_line")))))
-        .withColumn("names", F.col("entries.name"))
-        .select("file_name", "landed_at", "names", F.posexplode("entries").alias("position", "entry"))
-        .where(F.array_position("names", F.col("entry.name")) == F.col("position") + 1)
+        feed.with_tokens(lines)
+        .withColumns({"names": F.reverse(F.map_keys("tokens")), "tokens": F.reverse(F.map_values("tokens"))})
+        .select("file_name", "landed_at", "names", F.posexplode("tokens").alias("position", "token"))
+        .withColumn("name", F.get("names", "position"))
+        .where("array_position(names, name) = position + 1")
     )
-    variant = named(field_name=F.col("entry.name"), json_type=json_values.json_type(F.col("entry.token")))
+    variant = named(field_name=json_values.as_string(F.col("name")), json_type=json_values.json_type(F.col("token")))
     return fields.groupBy(*variant).agg(
         *named(records=F.count("*"), files=F.count_distinct("file_name"), first_landed_at=F.min("landed_at"))
     )
@@ -27,4 +28,4 @@ def field_variants(lines: DataFrame) -> DataFrame:
 
 def feed_schema_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feed's fields with each type they arrive in, and since when."""
-    return field_variants(read_table(spark, data_dir, "shop_feed"))
+    return field_variants(feed.read_archive(spark, data_dir))

@@ -60,8 +60,7 @@ def describe_export(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _batch_totals(rows: DataFrame) -> DataFrame:
     figures = {"row_count": F.count("*"), "total_quantity": F.sum("quantity"), "total_amount": F.sum(finite("amount"))}
-    file_path = F.col("_metadata.file_path") if rows.inputFiles() else F.lit("")
-    files = rows.groupBy(file_path.alias("file_path"), "year", "month").agg(*named(**figures))
+    files = rows.withColumn("file_path", F.input_file_name()).groupBy("file_path", "year", "month").agg(*named(**figures))
     batch = F.regexp_extract("file_path", r".*/transactions_[a-z]+_([0-9]+)\.", 1).cast("bigint")
     return group_sum(files.withColumn("export_batch", batch), ["export_batch", "year", "month"], list(figures))
 

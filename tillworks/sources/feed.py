@@ -5,17 +5,18 @@ parts. Files are read as text and parsed afterwards, so that a line which is not
 exact text and can be counted or quarantined.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions import json_values
 from tillworks.functions.columns import ColumnLike
+from tillworks.operators.joins import estimated_bytes
 from tillworks.sources import filesystem
 from tillworks.sources.readers import empty_table
 from tillworks.sources.scratch import scratch_folder
-from tillworks.sources.tables import read_table
+from tillworks.sources.tables import read_table, stream_table
 
 FieldReaders = Mapping[str, Callable[[Column], Column]]
 
@@ -45,6 +46,7 @@ TEXT_FIELDS: FieldReaders = {
 }
 
 _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_SPLIT_BYTES = 16 * 1024 * 1024
 _PARTITION_PREFIX = "file_name="
 _EMPTY_NAME_PARTITION = f"{_PARTITION_PREFIX}__HIVE_DEFAULT_PARTITION__"
 
@@ -59,6 +61,13 @@ def typed_fields(*names: str) -> FieldReaders:
     return {name: TYPED_FIELDS[name] for name in names}
 
 
+def with_tokens(lines: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+    """Add the ``tokens`` of ``raw_line``: a struct of the named fields, or a map of all of them."""
+    # Exploding a one-element array keeps the optimizer from copying the parse into every filter.
+    parsed = lines.withColumn("tokens", F.explode(F.array(json_values.tokenize("raw_line", names))))
+    return parsed.withColumn("tokens", json_values.whole_object(F.col("tokens")))
+
+
 def parse_lines(lines: DataFrame, fields: FieldReaders, flag_unfit: bool = False) -> DataFrame:
     """Drop blank lines and add ``is_object`` and the given fields, read from ``raw_line``.
 
@@ -66,16 +75,13 @@ def parse_lines(lines: DataFrame, fields: FieldReaders, flag_unfit: bool = False
     ``flag_unfit``, ``has_unfit_value`` tells whether any field was present but of the wrong kind.
     Works on streams too.
     """
-    # Exploding a one-element array keeps the optimizer from copying the parse into every filter.
-    parsed = lines.where(~json_values.is_blank("raw_line")).withColumn(
-        "_tokens", F.explode(F.array(json_values.object_tokens("raw_line", fields)))
-    )
-    tokens = {name: json_values.field_token(F.col("_tokens"), name) for name in fields}
+    parsed = with_tokens(lines.where(~json_values.is_blank("raw_line")), fields)
+    tokens = {name: json_values.field_token(F.col("tokens"), name) for name in fields}
     columns = {name: read(tokens[name]) for name, read in fields.items()}
     if flag_unfit:
         unfit = [tokens[name].isNotNull() & value.isNull() for name, value in columns.items()]
         columns["has_unfit_value"] = F.array_contains(F.array(*unfit), True)
-    return parsed.withColumns({"is_object": F.isnotnull("_tokens"), **columns}).drop("_tokens")
+    return parsed.withColumns({"is_object": F.isnotnull("tokens"), **columns}).drop("tokens")
 
 
 def parse_records(lines: DataFrame, fields: FieldReaders) -> DataFrame:
@@ -83,6 +89,18 @@ def parse_records(lines: DataFrame, fields: FieldReaders) -> DataFrame:
     return parse_lines(lines, fields).where("is_object").drop("is_object")
 
 
+def read_archive(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """``shop_feed``, the table that keeps every landed line with its file and time, ready to be parsed.
+
+    Parsing costs far more than reading, so an archive too small to give every core a split of its
+    own is shared out first. A large one is not shuffled.
+    """
+    stored = read_table(spark, data_dir, "shop_feed")
+    lines = stream_table(spark, data_dir, "shop_feed") if streaming else stored
+    cores = spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if estimated_bytes(stored) < cores * _SPLIT_BYTES else lines
+
+
 def restore_landing_folder(archive: DataFrame, folder: str) -> None:
     """Add the lines of the feed's archive table to a landing folder, each under its ``file_name``.
 

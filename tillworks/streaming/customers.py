@@ -15,7 +15,6 @@ from tillworks.operators.cleaning import dedup_first
 from tillworks.operators.joins import join_dimension
 from tillworks.operators.ordering import with_running_total
 from tillworks.sources import feed
-from tillworks.sources.tables import stream_table
 from tillworks.streaming.job import StreamJob, cached
 from tillworks.streaming.keyed_table import KeyedTable
 
@@ -129,11 +128,11 @@ class SpendAlerts(StreamJob):
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed into each customer's buying spells."""
-    return CustomerSessions(spark, output_dir).catch_up(stream_table(spark, data_dir, "shop_feed"))
+    return CustomerSessions(spark, output_dir).catch_up(feed.read_archive(spark, data_dir, streaming=True))
 
 
 def stream_spend_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold_cents: int = ALERT_CENTS
 ) -> DataFrame:
     """Stream the feed, alerting once for each customer whose spend reaches a threshold."""
-    return SpendAlerts(spark, output_dir, threshold_cents).catch_up(stream_table(spark, data_dir, "shop_feed"))
+    return SpendAlerts(spark, output_dir, threshold_cents).catch_up(feed.read_archive(spark, data_dir, streaming=True))

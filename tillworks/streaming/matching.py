@@ -67,5 +67,6 @@ class CopyMatcher(StreamJob):
 
 def stream_copy_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed and the deliveries, pairing their rows and comparing the amounts."""
-    lines, transactions = (stream_table(spark, data_dir, name) for name in ("shop_feed", "shop_transactions"))
+    lines = feed.read_archive(spark, data_dir, streaming=True)
+    transactions = stream_table(spark, data_dir, "shop_transactions")
     return CopyMatcher(spark, output_dir).catch_up(both_copies(lines, transactions))

@@ -8,7 +8,7 @@ from tillworks.functions.columns import named
 from tillworks.plans.publishing.processed_sales import enrich
 from tillworks.sources import feed, filesystem
 from tillworks.sources.readers import scan_parquet
-from tillworks.sources.tables import read_tables, stream_table
+from tillworks.sources.tables import read_tables
 from tillworks.sources.versioned import VersionedTable
 from tillworks.streaming.job import StreamJob, cached
 
@@ -91,4 +91,4 @@ def stream_publish_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed, letting each version of a transaction through once."""
-    return RedeliveryFilter(spark, output_dir).catch_up(stream_table(spark, data_dir, "shop_feed"))
+    return RedeliveryFilter(spark, output_dir).catch_up(feed.read_archive(spark, data_dir, streaming=True))

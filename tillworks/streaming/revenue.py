@@ -11,7 +11,6 @@ from tillworks.operators.aggregates import group_sum, union_all
 from tillworks.operators.cleaning import dedup_last
 from tillworks.operators.ordering import top_k_rows
 from tillworks.sources import feed
-from tillworks.sources.tables import stream_table
 from tillworks.streaming.job import StreamJob, cached
 from tillworks.streaming.keyed_table import KeyedTable
 
@@ -139,14 +138,14 @@ class TopProducts(StreamJob):
 
 def stream_corrected_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed into region totals in which a correction replaces the earlier value."""
-    return CorrectedRevenue(spark, output_dir).catch_up(stream_table(spark, data_dir, "shop_feed"))
+    return CorrectedRevenue(spark, output_dir).catch_up(feed.read_archive(spark, data_dir, streaming=True))
 
 
 def stream_sliding_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed into seven-day revenue windows, setting aside records over 30 days late."""
-    return SlidingRevenue(spark, output_dir).catch_up(stream_table(spark, data_dir, "shop_feed"))
+    return SlidingRevenue(spark, output_dir).catch_up(feed.read_archive(spark, data_dir, streaming=True))
 
 
 def stream_top_products(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 5) -> DataFrame:
     """Stream the feed into a live list of each region's best-selling products."""
-    return TopProducts(spark, output_dir, count).catch_up(stream_table(spark, data_dir, "shop_feed"))
+    return TopProducts(spark, output_dir, count).catch_up(feed.read_archive(spark, data_dir, streaming=True))
