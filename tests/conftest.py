@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import awkward_tables
+from tests.support import store_tables
 from tillworks.operators import baskets, joins, sampling
 from tillworks.session import build_session
 
@@ -22,9 +24,25 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """Realistic tables, large enough for statistical checks."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """Ten times as many rows, for checks on rare events."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return store_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return store_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
@@ -38,7 +56,7 @@ def settings(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:
@@ -51,4 +69,6 @@ def as_if_large(settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
     monkeypatch.setattr(baskets, "SMALL_BASKET", 3)
+    monkeypatch.setattr(baskets, "ROWS_PER_ARRAY", 12)
+    monkeypatch.setattr(baskets, "ROWS_PER_TILE", 100)
     monkeypatch.setattr(sampling, "COPIES_PER_CHUNK", 4)

@@ -1,0 +1,73 @@
+import pyarrow.parquet as pq
+import pytest
+
+from tests.support import assert_same_rows, frame, run_sql, tuples
+from tillworks.catalog import equivalent_sql, jobs
+from tillworks.cli import main
+from tillworks.plans.synthetic.facts import gen_fact, synthetic_transactions
+from tillworks.sources.tables import read_table
+
+
+@pytest.fixture(scope="module")
+def generated_dir(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("generated"))
+    main(["generate", folder, "--rows", "2000"])
+    return folder
+
+
+def test_facts_use_every_dimension_row_and_ignore_partitioning(spark, settings):
+    prices = {5: 2.5, 2**62: 4.0, -1: None}
+    dimensions = (
+        frame(spark, "product_id bigint, price float", prices.items()),
+        frame(spark, "customer_id bigint", [(3,), (90,)]),
+        frame(spark, "region_id bigint", [(7,)]),
+    )
+    facts = gen_fact(300, *dimensions).toArrow()
+    rows = facts.to_pylist()
+    assert len({row["transaction_id"] for row in rows}) == 300
+    assert {row["product_id"] for row in rows} == set(prices) and {row["customer_id"] for row in rows} == {3, 90}
+    assert all(row["amount"] == (prices[row["product_id"]] and prices[row["product_id"]] * row["quantity"]) for row in rows)
+    assert all((row["year"], row["month"]) == (row["ts"].year, row["ts"].month) for row in rows)
+
+    settings({"spark.sql.leafNodeDefaultParallelism": "7"})
+    assert_same_rows(gen_fact(300, *dimensions), facts)
+
+
+def test_load_test_data_grows_with_the_shop(spark, awkward_dir):
+    real_rows = read_table(spark, awkward_dir, "shop_transactions").count()
+    assert synthetic_transactions(spark, awkward_dir, scale=2).count() == 2 * real_rows
+
+
+def test_generated_tables_pass_the_audits(generated_dir):
+    def audit(name):
+        return tuples(run_sql(equivalent_sql(jobs()[name]), generated_dir))
+
+    assert {row[2:6] for row in audit("orphan_key_audit")} == {(2000, 0, 0, 0)}
+    assert audit("transaction_rule_audit") == [(0, 2000, 0, 0, 0, 0, 0, 0)]
+    assert [row[:3] for row in audit("feed_reconciliation")] == [(0, "equal", 2000)]
+    assert audit("overdue_shipments") == []
+    assert len(audit("daily_sales_clean")) == 6 * 365
+
+
+def test_a_job_runs_with_options_and_stores_its_result(generated_dir, tmp_path):
+    main(["run", "earliest_retail_orders", generated_dir, "count=3", "--result", str(tmp_path / "result")])
+    assert pq.read_table(tmp_path / "result")["rank_no"].to_pylist() == [1, 2, 3]
+
+
+def test_an_export_is_valid_input_for_the_transaction_job(generated_dir, tmp_path, capsys):
+    main(["run", "export_transaction_batches", generated_dir, f"output_dir={tmp_path}/exchange", "batch_rows=900"])
+    main(["transactions", f"{tmp_path}/exchange", f"{tmp_path}/reports"])
+    assert "transactions_part_0002.jsonl" in capsys.readouterr().out
+    assert pq.read_table(tmp_path / "reports" / "processed_sales").num_rows == 2000
+
+
+def test_every_job_is_listed(capsys):
+    main(["list"])
+    listing = capsys.readouterr().out
+    assert all(f"{name}(" in listing for name in jobs())
+
+
+@pytest.mark.parametrize("arguments", [["no_such_job", "data"], ["idle_products", "data", "colour=red"]])
+def test_wrong_names_are_usage_errors(arguments):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", *arguments])

@@ -23,7 +23,12 @@ _MARK = " "
 _STRING_BODY = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 # Keys of the line are all marked, so no line can imitate this one.
 _END_KEY = "end"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # Spark reads on after some errors inside a value. This field is the only trace of them.
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 def is_blank(line: ColumnLike) -> Column:
@@ -43,13 +48,15 @@ def tokenize(line: ColumnLike, names: Iterable[str] | None = None) -> Column:
         shape = MapType(StringType(), StringType())
     else:
         shape = StructType([StructField(key, StringType()) for key in (_END_KEY, *(_MARK + name for name in names))])
-    return F.from_json(F.concat(F.lit("["), marked, F.lit(f',{{"{_END_KEY}":""}}]')), ArrayType(shape), _STANDARD_JSON)
+    wrapped = F.concat(F.lit('{"values":['), marked, F.lit(f',{{"{_END_KEY}":""}}]}}'))
+    return F.from_json(wrapped, StructType().add("values", ArrayType(shape)).add("damaged", StringType()), _PARSER_OPTIONS)
 
 
 def whole_object(tokenized: Column) -> Column:
     """The tokens of a line by field, or null unless the line is exactly one JSON object."""
-    complete = (F.size(tokenized) == 2) & F.get(tokenized, 1)[_END_KEY].isNotNull()
-    return F.when(complete, F.get(tokenized, 0))
+    values = tokenized["values"]
+    complete = tokenized["damaged"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_END_KEY].isNotNull()
+    return F.when(complete, F.get(values, 0))
 
 
 def field_token(tokens: Column, name: str) -> Column:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +48,14 @@ def _with_scaled_features(measures: DataFrame) -> DataFrame:
 
 def _find_centres(scaled: DataFrame, segments: int, seed: int) -> list[list[float]]:
     summary = named(features=array_to_vector(F.array(*map(F.avg, _FEATURES))), weight=F.count("*"))
-    cells = checkpoint(scaled.groupBy(*(F.floor(F.col(name) / CELL_WIDTH).alias(name) for name in _FEATURES)).agg(*summary))
-    if cells.isEmpty():
-        return [[0.0] * len(_FEATURES)]
-    fits = (partial(KMeans(k=segments, seed=seed + run, weightCol="weight", maxIter=100, tol=0.01).fit, cells) for run in range(RESTARTS))
-    models: list[KMeansModel] = run_together(scaled.sparkSession, fits)
+    grid = [F.floor(F.col(name) / CELL_WIDTH) for name in _FEATURES]
+    cells = checkpoint(scaled.groupBy(*grid).agg(*summary).select("features", "weight"))
+    first_cells = cells.head(segments + 1)
+    if len(first_cells) <= segments:
+        return [cell.features.toArray().tolist() for cell in first_cells] or [[0.0] * len(_FEATURES)]
+
+    runs = [KMeans(k=segments, seed=seed + run, weightCol="weight", maxIter=100, tol=0.01) for run in range(RESTARTS)]
+    models = run_together(scaled.sparkSession, (partial(run.fit, cells) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

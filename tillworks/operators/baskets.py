@@ -3,152 +3,179 @@
 Listing every pair of a basket is quadratic, so the work is divided by basket size:
 
 * A basket of at most ``SMALL_BASKET`` items is expanded in place, at a bounded cost per line.
-* The very largest baskets are never expanded. A pair found in ``n`` baskets is also found outside
-  the ``n - 1`` largest, so those only add to counts found elsewhere, through one bit mask per item.
-* The other large baskets are cut into blocks of items. A task takes one pair of blocks from all
-  baskets and completes those counts itself, so that their pairs are never shuffled or stored.
+* The lines of larger baskets are shuffled into tiles of the item-by-item matrix. Each tile is counted
+  to the end in its task, so pairs of large baskets never become rows unless they are results.
+* A tile's very largest baskets are not expanded at all. A pair found in ``n`` baskets is also found
+  outside the ``n - 1`` largest, so those only add to counts found elsewhere, through bit masks.
 """
 
 import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillworks.operators.aggregates import union_all
+from tillworks.functions.columns import ColumnLike
+from tillworks.operators import pair_tiles
+from tillworks.operators.aggregates import group_sum, union_all
 from tillworks.operators.joins import join_dimension
-from tillworks.operators.ordering import top_k_rows
+from tillworks.operators.pair_tiles import Tile
 from tillworks.sources.scratch import checkpoint, materialize
 
 SMALL_BASKET = 64
-PAIRS_PER_TILE = 4_000_000
+# A basket with more rows than this is never gathered in one place.
+ROWS_PER_ARRAY = 10_000
+ROWS_PER_TILE = 250_000
 
-_MASK_BITS = 63
-_BASKET = ["prefix", "basket"]
-_ITEM = ["prefix", "item"]
-_PAIR = ["prefix", "item", "partner"]
+cloudpickle.register_pickle_by_value(pair_tiles)
 
 
+@dataclass(frozen=True)
 class Baskets:
-    """Baskets given as distinct ``(basket, item)`` lines without nulls.
+    """Baskets of 64-bit item ids: ``small`` ones as ``basket`` and ``items``, the others line by line.
 
-    While larger sets are mined, each line also has a ``prefix``: the smaller items that the set
-    starts with. Pairs are counted separately for every prefix.
+    While larger sets are mined, both frames also have the ``prefix`` columns: the smaller items that a
+    set starts with. Pairs are then counted separately for every prefix.
     """
 
-    def __init__(self, lines: DataFrame):
-        if "prefix" not in lines.columns:
-            item_type = lines.schema["item"].dataType.simpleString()
-            lines = lines.withColumn("prefix", F.array().cast(f"array<{item_type}>"))
-        self.lines = checkpoint(lines)
-        sizes = self.lines.groupBy(*_BASKET).agg(F.count("*").alias("size"))
-        self.count, largest = sizes.agg(F.count("*"), F.max("size")).first()
-
-        self.large_lines: DataFrame | None = None
-        small_lines = self.lines
-        if self.count and largest > SMALL_BASKET:
-            large = materialize(sizes.where(F.col("size") > SMALL_BASKET).select(*_BASKET))
-            self.large_lines = materialize(join_dimension(self.lines, large, _BASKET, "left_semi"))
-            small_lines = join_dimension(self.lines, large, _BASKET, "left_anti")
-        self._small = small_lines.groupBy(*_BASKET).agg(F.collect_list("item").alias("items"))
+    small: DataFrame
+    large_lines: DataFrame | None
+    count: int
+    prefix: Sequence[str] = ()
+
+    @classmethod
+    def from_rows(cls, rows: DataFrame, keys: Sequence[str], item: str) -> "Baskets":
+        """One basket per value of ``keys``, holding its distinct items. Rows with a null in these are ignored."""
+        lines = rows.select(*keys, F.col(item).cast("bigint").alias("item")).dropna()
+        # Both frames that use this number are stored at once, which fixes it.
+        number = F.monotonically_increasing_id()
+        crowded = lines.groupBy(*keys).count().where(F.col("count") > ROWS_PER_ARRAY)
+        crowded = materialize(crowded.select(*keys, (-1 - number).alias("basket")))
+        arrays = join_dimension(lines, crowded, keys, "left_anti").groupBy(*keys).agg(F.collect_set("item").alias("items"))
+        arrays = checkpoint(arrays.select(number.alias("basket"), "items"))
+
+        is_small = F.array_size("items") <= SMALL_BASKET
+        count, small_count = union_all([arrays, crowded]).agg(F.count("*"), F.count_if(is_small)).first()
+        if small_count == count:
+            return cls(arrays, None, count)
+        large_lines = [
+            arrays.where(~is_small).select("basket", F.explode("items").alias("item")),
+            join_dimension(lines, crowded, keys, "inner").select("basket", "item").distinct(),
+        ]
+        return cls(arrays.where(is_small), materialize(union_all(large_lines)), count)
 
     def item_counts(self) -> DataFrame:
-        """``prefix``, ``item`` and the number of ``baskets`` that hold it."""
-        return self.lines.groupBy(*_ITEM).agg(F.count("*").alias("baskets"))
+        """Each ``item`` and the number of ``baskets`` that hold it."""
+        lines = self.small.withColumn("item", F.explode("items")).drop("items")
+        if self.large_lines is not None:
+            lines = lines.unionByName(self.large_lines)
+        return lines.groupBy(*self.prefix, "item").agg(F.count("*").alias("baskets"))
 
     def small_pair_counts(self) -> DataFrame:
-        """``prefix``, ``item`` < ``partner`` and ``baskets``, over the baskets not in ``large_lines``."""
-        return self._small_pairs().groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+        """``item`` < ``partner`` and the number of small ``baskets`` that hold both."""
+        return self._small_pairs().groupBy(*self._pair).agg(F.count("*").alias("baskets"))
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """``prefix``, ``item`` < ``partner`` and ``baskets`` of the pairs in at least ``min_baskets`` baskets."""
-        if self.large_lines is None:
-            return self.small_pair_counts().where(F.col("baskets") >= min_baskets)
-        frequent_items = self.item_counts().where(F.col("baskets") >= min_baskets)
-        large_lines = materialize(join_dimension(self.large_lines, frequent_items, _ITEM, "left_semi"))
-        counts = self._count_pairs(*_set_aside_largest(large_lines, min(min_baskets - 1, _MASK_BITS)))
-        totals = counts.select(*_PAIR, (F.col("baskets") + F.col("set_aside")).alias("baskets"))
-        return totals.where(F.col("baskets") >= min_baskets)
+        """``item`` < ``partner`` and ``baskets`` of the pairs in at least ``min_baskets`` baskets."""
+        return self._frequent_pairs(min_baskets, locate=False)
 
     def partner_counts(self) -> DataFrame:
         """``item`` and its number of distinct ``partners``, for the items that have any."""
         if self.large_lines is None:
-            return _count_ends(self.small_pair_counts())
-        masks, other_lines = _set_aside_largest(self.large_lines, 1)
-        outside_largest = _count_ends(self._count_pairs(masks, other_lines).where("set_aside = 0"))
-        inside_largest = masks.select("item", (masks.agg(F.count("*")).scalar() - 1).alias("partners"))
-        return outside_largest.unionByName(inside_largest).groupBy("item").agg(F.sum("partners").alias("partners"))
+            parts = self.small_pair_counts().selectExpr("explode(array(item, partner)) AS item", "1 AS partners")
+        else:
+            parts = self._in_tiles(Tile.partner_counts, "item bigint, partners bigint")
+        return group_sum(parts, ["item"], ["partners"])
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """``items`` (ascending) and ``baskets`` of each frequent set of 2 to ``max_size`` items.
 
-        Sets grow one item at a time, and only inside the baskets where their parts were frequent.
+        Sets grow one item at a time, and only inside the baskets where their frequent parts occur.
         """
-        levels = [materialize(self.frequent_pairs(min_baskets))]
-        baskets = self
-        while len(levels) < max_size - 1 and baskets.count:
-            baskets = baskets._narrow_to(levels[-1].select(*_PAIR))
-            levels.append(materialize(baskets.frequent_pairs(min_baskets)))
-        return union_all(levels).select(F.concat("prefix", F.array("item", "partner")).alias("items"), "baskets")
-
-    def _small_pairs(self) -> DataFrame:
-        firsts = self._small.where(F.size("items") > 1).withColumn("item", F.explode("items"))
-        return firsts.select(*_BASKET, "item", F.explode("items").alias("partner")).where("item < partner")
-
-    def _count_pairs(self, masks: DataFrame, large_lines: DataFrame) -> DataFrame:
-        """Counts over the small baskets and ``large_lines``; ``set_aside`` counts the masked baskets."""
-        counts = _count_in_tiles(large_lines, self.small_pair_counts())
-        for end in ("item", "partner"):
-            counts = join_dimension(counts, masks.toDF("prefix", end, f"{end}_mask"), ["prefix", end])
-        return counts.selectExpr(*_PAIR, "baskets", "coalesce(bit_count(item_mask & partner_mask), 0) AS set_aside")
+        baskets, levels = self, []
+        for size in range(2, max_size + 1):
+            pairs = baskets._frequent_pairs(min_baskets, locate=size < max_size)
+            items = F.array(*baskets._pair).alias("items")
+            if size < max_size:
+                pairs = materialize(pairs)
+                baskets = baskets._narrow_to(pairs)
+            levels.append(pairs.select(items, "baskets"))
+        return union_all(levels)
+
+    @property
+    def _pair(self) -> list[str]:
+        return [*self.prefix, "item", "partner"]
+
+    def _small_pairs(self, min_size: int = 2) -> DataFrame:
+        firsts = self.small.where(F.size("items") >= min_size).withColumn("item", F.explode("items"))
+        return firsts.withColumn("partner", F.explode("items")).where("item < partner").drop("items")
+
+    def _frequent_pairs(self, min_baskets: int, locate: bool) -> DataFrame:
+        if self.large_lines is None:
+            return self.small_pair_counts().where(F.col("baskets") >= min_baskets)
+        schema = ", ".join(f"{name} bigint" for name in (*self._pair, "baskets"))
+        if locate:
+            schema += ", large_baskets array<bigint>"
+        return self._in_tiles(lambda tile: tile.frequent_pairs(min_baskets, locate), schema)
 
     def _narrow_to(self, pairs: DataFrame) -> "Baskets":
-        """The places where the given pairs occur, with each pair's first item moved into the prefix."""
-        found = join_dimension(self._small_pairs(), pairs, _PAIR, "left_semi")
+        """The baskets in which the given pairs occur, with each pair's first item moved into the prefix."""
+        prefix = [*self.prefix, f"item_{len(self.prefix) + 1}"]
+        found = join_dimension(self._small_pairs(min_size=3), pairs.select(*self._pair), self._pair, "left_semi")
+        small = found.groupBy(*self._pair[:-1], "basket").agg(F.collect_list("partner")).toDF(*prefix, "basket", "items")
+        large_lines = None
         if self.large_lines is not None:
-            wanted = join_dimension(self.large_lines, pairs, _ITEM, "inner")
-            partners = self.large_lines.withColumnRenamed("item", "partner")
-            found = found.unionByName(join_dimension(wanted, partners, [*_BASKET, "partner"], "left_semi"))
-        return Baskets(found.selectExpr("array_append(prefix, item) AS prefix", "basket", "partner AS item"))
-
-
-def _set_aside_largest(lines: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """Each item's bit mask of the ``count`` largest baskets, and the lines of the other baskets."""
-    largest = top_k_rows(lines.groupBy("basket").count(), [F.desc("count"), "basket"], count)
-    bits = materialize(largest.selectExpr("basket", "shiftleft(1L, int(rank_no - 1)) AS bit"))
-    marked = join_dimension(lines, bits, "basket")
-    masks = marked.where(F.isnotnull("bit")).groupBy(*_ITEM).agg(F.bit_or("bit").alias("mask"))
-    return materialize(masks), marked.where(F.isnull("bit")).drop("bit")
-
-
-def _count_in_tiles(large_lines: DataFrame, small_counts: DataFrame) -> DataFrame:
-    """Add the pairs of large baskets to ``small_counts``, one tile of the item-by-item matrix per task."""
-    cells = large_lines.groupBy(*_BASKET).count().agg(F.sum(F.pow("count", 2))).first()[0]
-    if not cells:
-        return small_counts
-    partitions = int(large_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = math.ceil(math.sqrt(max(cells / PAIRS_PER_TILE, partitions)))
-
-    def block_of(item: str) -> Column:
-        return F.pmod(F.hash(item), F.lit(blocks))
-
-    pieces = checkpoint(large_lines.groupBy(*_BASKET, block_of("item")).agg(F.collect_list("item")))
-    large_tiles = pieces.toDF(*_BASKET, "row", "items").join(pieces.toDF(*_BASKET, "column", "partners"), _BASKET)
-    small_tiles = small_counts.withColumns(
-        {"row": block_of("item"), "column": block_of("partner"), "items": F.array("item"), "partners": F.array("partner")}
-    )
-    return (
-        union_all([large_tiles.withColumn("baskets", F.lit(1)), small_tiles])
-        .select((F.col("row") * blocks + F.col("column")).alias("tile"), "prefix", "items", "partners", "baskets")
-        .repartitionById(blocks * blocks, "tile")
-        .withColumn("item", F.explode("items"))
-        .withColumn("partner", F.explode("partners"))
-        .where("item < partner")
-        .groupBy("tile", *_PAIR)
-        .agg(F.sum("baskets").alias("baskets"))
-        .drop("tile")
-    )
-
-
-def _count_ends(pairs: DataFrame) -> DataFrame:
-    ends = pairs.select(F.explode(F.array("item", "partner")).alias("item"))
-    return ends.groupBy("item").agg(F.count("*").alias("partners"))
+            located = pairs.select(*self._pair, F.explode("large_baskets")).toDF(*prefix, "item", "basket")
+            large_lines = materialize(located)
+        return replace(self, small=checkpoint(small.where(F.size("items") > 1)), large_lines=large_lines, prefix=prefix)
+
+    def _in_tiles(self, count: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
+        """Run ``count`` on every tile of the large baskets' lines and the small baskets' pair counts.
+
+        Prefixes are hashed into buckets. The items of a bucket that is too big for one tile are hashed
+        into blocks, and every two blocks make a tile.
+        """
+        prefix, lines, counted = self.prefix, self.large_lines, materialize(self.small_pair_counts())
+        buckets = math.ceil(2 * (lines.count() + counted.count() + 1) / ROWS_PER_TILE) if prefix else 1
+        bucket = F.pmod(F.xxhash64(F.lit(0), *prefix), F.lit(buckets))
+        lines, counted = lines.withColumn("bucket", bucket), counted.withColumn("bucket", bucket)
+        # Of b blocks, a tile holds 2 / b of the lines and 2 / b^2 of the counted pairs.
+        blocks = f"greatest(1, 2 * count(basket) div {ROWS_PER_TILE}, floor(sqrt(2 * count(partner) / {ROWS_PER_TILE})))"
+        layout = materialize(union_all([lines, counted]).groupBy("bucket").agg(F.expr(blocks).alias("blocks")))
+        tiles = layout.selectExpr("sum(blocks * (blocks + 1) div 2)").first()[0] or 1
+
+        tiled_lines = _lines_by_block_pair(join_dimension(lines, layout, "bucket"), [*prefix, "basket"])
+        tiled_counts = join_dimension(counted, layout, "bucket").withColumns(
+            {"block": _block("item"), "other_block": _block("partner")}
+        )
+        left, right = (_group_by_tile(df, buckets, tiles) for df in (tiled_lines, tiled_counts))
+        return left.cogroup(right).applyInArrow(lambda ours, known: count(Tile(ours, known, prefix)), schema)
+
+
+def _block(item: str) -> Column:
+    return F.pmod(F.hash(item), "blocks")
+
+
+def _group_by_tile(df: DataFrame, buckets: int, tiles: int) -> GroupedData:
+    """Number the tiles consecutively and give each its own task. Hashing would put several in one."""
+    low, high = "least(block, other_block)", "greatest(block, other_block)"
+    tile = F.expr(f"int(({high} * ({high} + 1) div 2 + {low}) * {buckets} + bucket)")
+    numbered = df.withColumn("tile", tile).drop("bucket", "blocks", "block", "other_block")
+    return numbered.repartitionById(tiles, "tile").groupBy("tile")
+
+
+def _lines_by_block_pair(lines: DataFrame, basket: list[str]) -> DataFrame:
+    """Copy each line once for every ``other_block`` in which its basket has a partner for it."""
+    lines = lines.withColumn("block", _block("item"))
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    divided = lines.where("blocks > 1")
+    occupied = materialize(divided.groupBy(*basket, "block").count().toDF(*basket, "other_block", "other_lines"))
+    copies = join_dimension(divided.repartition(cores, *basket, "item"), occupied, basket, "inner")
+    placed = [
+        lines.where("blocks = 1").withColumn("other_block", F.col("block")),
+        copies.where("other_block != block OR other_lines > 1"),
+    ]
+    return union_all(placed).withColumn("side", F.signum(F.col("block") - F.col("other_block")).cast("int"))

@@ -3,16 +3,18 @@
 An edge table has the columns ``source`` and ``target``, and lists each edge in one direction.
 """
 
-from collections.abc import Iterator
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import named, named_struct
 from tillworks.operators.aggregates import union_all
-from tillworks.operators.joins import fits_broadcast, hot_keys, join_dimension, join_star
+from tillworks.operators.joins import broadcast_limit, hot_keys, join_dimension, join_star
 from tillworks.sources.scratch import LoopState, checkpoint, materialize
 
+_BYTES_PER_VALUE = 24
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (its smallest node) and ``size`` for every node that has an edge.
@@ -57,63 +59,87 @@ def page_rank(
     falls to 0.56 of itself per step instead of 0.85.
     """
     graph = _WeightedGraph(edges, cliques)
-    nodes = checkpoint(graph.strengths())
-    node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
-    if not node_count:
-        return nodes.toDF("node", "score")
-
-    base = (1 - damping) / node_count
-    first_guess = F.col("strength") * (damping / total_strength) + base
-    loop = LoopState()
-    state = loop.advance(nodes.withColumns({"current": first_guess, "previous": first_guess}))
-    carried = [F.max(name).alias(name) for name in ("strength", "current", "previous")]
+    if not graph.node_count:
+        return graph.nodes.toDF("node", "score")
+
+    base = (1 - damping) / graph.node_count
+    first_guess = F.col("strength") * (damping / graph.total_strength) + base
+    # The changing weight is a column, so that every step runs the same generated code.
+    state = graph.nodes.withColumns({"current": first_guess, "previous": first_guess, "boost": F.lit(1.0)})
+    carried = [F.max(name).alias(name) for name in ("strength", "current", "previous", "boost")]
     score = (F.sum("received") * damping + base).alias("score")
-    error_bound = _error_bound(base, damping)
-    for boost in _chebyshev_weights(damping):
-        received = graph.spread(state.selectExpr("node", "current / strength AS value"))
-        stepped = union_all([state, received]).groupBy("node").agg(*carried, score)
-        accelerated = f"previous + {boost}D * (score - previous) AS current"
-        state = loop.advance(stepped.selectExpr("node", "strength", "score", accelerated, "current AS previous"))
-        if state.agg(error_bound).first()[0] <= tolerance:
-            break
+    advanced = (
+        "previous + boost * (score - previous) AS current",
+        "current AS previous",
+        f"1 / (1 - {damping**2}D * IF(boost = 1, 2, boost) / 4) AS boost",
+    )
+    steps = 1
+    while steps:
+        for _ in range(steps):
+            received = graph.spread(state.selectExpr("node", "current / strength AS value"))
+            stepped = union_all([state, received]).groupBy("node").agg(*carried, score)
+            state = checkpoint(stepped.selectExpr("node", "strength", "score", *advanced))
+        steps = _steps_needed(state.agg(_error_bound(base, damping)).first()[0], tolerance, damping)
     return state.select("node", "score")
 
 
-class _WeightedGraph:
-    """Stored edges and cliques, ready to be walked many times."""
-
-    def __init__(self, edges: DataFrame, cliques: DataFrame | None):
-        self._links = materialize(both_ways(edges.select("source", "target", "weight")))
-        self._hot = None if fits_broadcast(self._links) else materialize(hot_keys(self._links, "source"))
-        self._cliques = cliques
+class _Links:
+    """Stored rows of ``source``, ``target`` and ``weight``, along which values are sent many times."""
 
-    def strengths(self) -> DataFrame:
-        """Each node's total edge weight."""
-        weights = [self._links.select(*named(node=F.col("source"), received=F.col("weight").cast("double")))]
-        if self._cliques is not None:
-            weights.append(_sum_of_other_members(self._cliques.withColumn("value", F.lit(1.0))))
-        return union_all(weights).groupBy("node").agg(F.sum("received").alias("strength"))
+    def __init__(self, table: DataFrame, value_count: int):
+        self._table = table
+        small = value_count * _BYTES_PER_VALUE <= broadcast_limit(table.sparkSession)
+        self._hot = None if small else materialize(hot_keys(table, "source"))
 
-    def spread(self, values: DataFrame) -> DataFrame:
-        """Rows of ``node`` and ``received`` that add up to the weighted values of the node's neighbours."""
-        sent = join_dimension(self._links, values.toDF("source", "value"), "source", "inner", hot=self._hot)
-        parts = [sent.selectExpr("target AS node", "weight * value AS received")]
-        if self._cliques is not None:
-            parts.append(_sum_of_other_members(join_dimension(self._cliques, values, "node", "inner")))
-        return union_all(parts)
+    def send(self, values: DataFrame) -> DataFrame:
+        """Rows of ``node`` and ``received``, given at most ``value_count`` rows of source and value."""
+        values = values.toDF("source", "value")
+        if self._hot is None:
+            joined = self._table.join(F.broadcast(values), "source")
+        else:
+            joined = join_dimension(self._table, values, "source", "inner", hot=self._hot)
+        return joined.selectExpr("target AS node", "weight * value AS received")
 
 
-def _sum_of_other_members(members: DataFrame) -> DataFrame:
-    totals = members.groupBy("clique").agg(F.sum("value").alias("total"))
-    return join_dimension(members, totals, "clique", "inner").selectExpr("node", "total - value AS received")
+class _WeightedGraph:
+    """Edges and cliques, ready to be walked. ``nodes`` has each node's total edge weight as ``strength``."""
 
+    def __init__(self, edges: DataFrame, cliques: DataFrame | None):
+        links = both_ways(edges.select("source", "target", "weight"))
+        clique_weights = []
+        self._through_cliques: tuple[_Links, _Links] | None = None
+        if cliques is not None:
+            # A member gets its clique's total, and a negative loop takes its own share back out.
+            loops = cliques.groupBy("node").count().selectExpr("node AS source", "node AS target", "-count AS weight")
+            links = links.unionByName(loops)
+            sizes = materialize(cliques.groupBy("clique").count())
+            clique_weights = [join_dimension(cliques, sizes, "clique").selectExpr("node AS source", "count AS weight")]
+
+        links = checkpoint(links)
+        strengths = union_all([links, *clique_weights]).groupBy("source").agg(F.sum("weight").cast("double"))
+        self.nodes = checkpoint(strengths.toDF("node", "strength").where("strength > 0"))
+        self.node_count, self.total_strength = self.nodes.agg(F.count("*"), F.sum("strength")).first()
+        self._direct = _Links(links, self.node_count)
+        if cliques is not None:
+            self._through_cliques = (
+                _Links(cliques.selectExpr("node AS source", "clique AS target", "1 AS weight"), self.node_count),
+                _Links(cliques.selectExpr("clique AS source", "node AS target", "1 AS weight"), sizes.count()),
+            )
 
-def _chebyshev_weights(radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - radius**2 * weight / 4)
-        yield weight
+    def spread(self, values: DataFrame) -> DataFrame:
+        """Rows of ``node`` and ``received`` that add up to the weighted values of the node's neighbours."""
+        received = self._direct.send(values)
+        if self._through_cliques:
+            gather, scatter = self._through_cliques
+            received = received.union(scatter.send(gather.send(values).groupBy("node").sum("received")))
+        return received
+
+
+def _steps_needed(error: float, tolerance: float, damping: float) -> int:
+    if error <= tolerance:
+        return 0
+    rate = damping / (1 + math.sqrt(1 - damping**2))
+    return math.ceil(math.log(tolerance / error, rate))
 
 
 def _error_bound(base: float, damping: float) -> Column:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import named
 from tillworks.operators.baskets import Baskets
 from tillworks.operators.joins import join_star
 from tillworks.plans.customers.value import dated_purchases
@@ -13,14 +12,13 @@ from tillworks.sources.tables import read_table
 
 def shopping_baskets(transactions: DataFrame) -> Baskets:
     """One basket per customer and calendar day, holding the distinct products bought."""
-    purchases = dated_purchases(transactions).where(F.isnotnull("product_id"))
-    return Baskets(purchases.select(*named(basket=F.struct("customer_id", "day"), item=F.col("product_id"))).distinct())
+    return Baskets.from_rows(dated_purchases(transactions), ["customer_id", "day"], "product_id")
 
 
 def pair_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """Basket counts, confidence both ways and lift of the pairs that share at least ``min_baskets`` baskets."""
-    pairs = baskets.frequent_pairs(min_baskets).drop("prefix").toDF("product_a", "product_b", "baskets_both")
-    singles = baskets.item_counts().drop("prefix")
+    pairs = baskets.frequent_pairs(min_baskets).toDF("product_a", "product_b", "baskets_both")
+    singles = materialize(baskets.item_counts())
     sides = {f"product_{side}": singles.toDF(f"product_{side}", f"baskets_{side}") for side in "ab"}
     both = F.col("baskets_both")
     return join_star(materialize(pairs), sides, "inner").withColumns(

@@ -12,7 +12,7 @@ from tillworks.sources.tables import read_table
 
 def centrality(baskets: Baskets) -> DataFrame:
     """The number of ``neighbours`` and the weighted PageRank ``score`` of each linked product."""
-    edges = baskets.small_pair_counts().drop("prefix").toDF("source", "target", "weight")
+    edges = baskets.small_pair_counts().toDF("source", "target", "weight")
     large = baskets.large_lines
     cliques = None if large is None else large.select("basket", "item").toDF("clique", "node")
     scores = page_rank(edges, cliques).toDF("product_id", "score")

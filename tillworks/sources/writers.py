@@ -46,17 +46,13 @@ def write_json_array(df: DataFrame, path: str, bytes_per_file: int = JSON_ARRAY_
     hashed into as many files as keep each near ``bytes_per_file``.
     """
     records = df.select(F.to_json(F.struct("*"), JSON_OUTPUT).alias("record"))
-    total_bytes = records.agg(F.sum(F.octet_length("record"))).first()[0]
-    if total_bytes is None:
-        arrays = inline_table(df.sparkSession, [["[]"]], "value string")
-    else:
-        shard = F.pmod(F.xxhash64("record", F.spark_partition_id()), F.lit(math.ceil(total_bytes / bytes_per_file)))
-        arrays = (
-            records.withColumn("shard", shard)
-            .groupBy("shard")
-            .agg(F.concat(F.lit("["), F.array_join(F.collect_list("record"), ","), F.lit("]")))
-            .drop("shard")
-        )
+    total_bytes = records.agg(F.sum(F.octet_length("record"))).first()[0] or 1
+    files = math.ceil(total_bytes / bytes_per_file)
+    hashed = records.withColumn("file_no", F.pmod(F.hash("record", F.spark_partition_id()), F.lit(files)))
+    # Spark always writes a file for its first task. The null record makes that file at least "[]".
+    padded = hashed.union(inline_table(df.sparkSession, [(None, 0)], hashed.schema))
+    array = F.concat(F.lit("["), F.array_join(F.collect_list("record"), ","), F.lit("]"))
+    arrays = padded.repartitionById(files, "file_no").groupBy("file_no").agg(array).drop("file_no")
     arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: an output folder, checkpoints, triggers and a clean stop."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 class RunningJob:
@@ -34,10 +36,10 @@ class RunningJob:
         for query in self.queries:
             query.processAllAvailable()
 
-    def wait(self) -> None:
-        """Block until every query has ended, or raise the error of the first that fails."""
+    def wait(self, interruption: threading.Event | None = None) -> None:
+        """Block until every query has ended or ``interruption`` is set. A failed query raises its error."""
         waiting = self.queries
-        while waiting:
+        while waiting and not (interruption and interruption.is_set()):
             waiting = [query for query in waiting if not query.awaitTermination(1)]
 
     def stop(self) -> None:
@@ -75,7 +77,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         running = RunningJob()
         try:
-            with _state_defaults(self.spark):
+            with _STARTING, _state_defaults(self.spark):
                 for name, writer in self.writers(arrivals).items():
                     checkpoint = f"{self.output_dir}/checkpoints/{name}"
                     running.queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
