@@ -13,6 +13,7 @@ LABELS = [
     *('say "hi", \\ or', "two\nlines", "cr\r\nlf", "\r", "null", "#", '"', "\\"),
 ]
 AMOUNTS = [10.0, 10.0, 19.99, 250.5, 700.25, 0.125, -0.125, -30.5, 0.0, 9999.99, None, math.nan, math.inf, -math.inf]
+QUANTITIES = [1, 5, 10, 0, -200, 40_000, None]
 PRODUCT_IDS = [-5, 0, 2, 3, 10, 17, 100, BIG]
 CUSTOMER_IDS = [-1, 0, 7, 8, 9, 21, BIG + 1]
 MOMENTS = [
@@ -41,7 +42,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
             for row in dice.sample(range(200), 200)
         ],
         "trade_orders": [
-            (pick([*CUSTOMER_IDS, None]), pick([*PRODUCT_IDS, None]), pick([1, 5, 10, 0, -200, 40_000, None]), pick(MOMENTS))
+            (pick([*CUSTOMER_IDS, None]), pick([*PRODUCT_IDS, None]), pick(QUANTITIES), pick(MOMENTS))
             for _ in range(200)
         ]
         + [(7, 17, 50, MOMENTS[3])] * 100

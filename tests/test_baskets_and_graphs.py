@@ -36,7 +36,8 @@ def solved_centrality(contents) -> list[tuple]:
     weights = np.zeros((len(index), len(index)))
     for (first, second), weight in pairs.items():
         weights[index[first], index[second]] = weights[index[second], index[first]] = weight
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * weights / weights.sum(0), np.full(len(index), 0.15 / len(index)))
+    equations = np.eye(len(index)) - 0.85 * weights / weights.sum(0)
+    scores = np.linalg.solve(equations, np.full(len(index), 0.15 / len(index)))
     return list(zip(index, (weights > 0).sum(0).tolist(), scores.tolist()))
 
 
@@ -53,7 +54,10 @@ def counting_path(request, monkeypatch):
 def test_frequent_sets_equal_brute_force(spark, counting_path):
     contents = random_baskets()
     expected = [
-        (list(items), count) for size in (2, 3, 4) for items, count in subset_counts(contents, size).items() if count >= 7
+        (list(items), count)
+        for size in (2, 3, 4)
+        for items, count in subset_counts(contents, size).items()
+        if count >= 7
     ]
     assert {len(items) for items, _ in expected} == {2, 3, 4}
     assert_same_rows(as_baskets(spark, contents).frequent_sets(7, 4), expected)
@@ -66,7 +70,8 @@ def test_centrality_equals_the_solved_equations(spark, counting_path):
 
 def test_centrality_of_realistic_baskets(spark, sample_dir):
     sql = """SELECT list(product_id) FROM shop_transactions
-             WHERE customer_id IS NOT NULL AND ts IS NOT NULL AND product_id IS NOT NULL GROUP BY customer_id, ts::DATE"""
+             WHERE customer_id IS NOT NULL AND ts IS NOT NULL AND product_id IS NOT NULL
+             GROUP BY customer_id, ts::DATE"""
     contents = [items for (items,) in tuples(run_sql(sql, sample_dir))]
     ranked = tuples(product_copurchase_rank(spark, sample_dir))
     assert_same_rows(ranked, solved_centrality(contents), tolerance=0.001)

@@ -50,7 +50,8 @@ def lines_of(spark, texts):
 def test_parsing_agrees_with_the_standard_library(spark, texts):
     objects = [(text, python_object(text)) for text in texts if python_object(text) is not None]
     strings = [(text, value["x"] if isinstance(value.get("x"), str) else None) for text, value in objects]
-    types = Counter((name, TYPE_NAMES.get(type(item), "object")) for _, value in objects for name, item in value.items())
+    entries = [entry for _, value in objects for entry in value.items()]
+    types = Counter((name, TYPE_NAMES.get(type(item), "object")) for name, item in entries)
 
     lines = lines_of(spark, texts)
     assert tuples(feed.parse_records(lines, {"x": json_values.as_string}).select("raw_line", "x")) == strings

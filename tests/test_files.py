@@ -11,7 +11,7 @@ import pytest
 
 from tests.awkward_data import LABELS
 from tests.support import assert_same_rows, frame, tuples
-from tillworks.plans.feed.totals import means_by_region, totals_by_file
+from tillworks.plans.feed.totals import means_by_region, summarize_files, totals_by_file
 from tillworks.sources import readers, scratch, writers
 from tillworks.sources.versioned import VersionedTable
 
@@ -93,8 +93,9 @@ def test_totals_of_a_folder_of_plain_files(spark, tmp_path):
     (folder / "b.bak").write_text('{"amount":3,"region_id":1}\nnot a record\n')
     (folder / "c.jsonl").write_text("")
     expected = [(False, "a 1+1.jsonl", 2, 3.5), (False, "b.bak", 2, 3.0), (True, None, 4, 6.5)]
-    assert_same_rows(totals_by_file(spark, str(folder)), expected)
-    assert tuples(means_by_region(spark, str(folder))) == [("1", 2, 1.75)]
+    summary = summarize_files(spark, str(folder), by=["region_id"])
+    assert_same_rows(totals_by_file(summary), expected)
+    assert tuples(means_by_region(summary)) == [("1", 2, 1.75)]
 
 
 def test_an_unfinished_version_is_not_read(spark, tmp_path):

@@ -42,7 +42,8 @@ def test_share_needs_a_positive_whole(spark):
 
 def test_parse_timestamp_reads_patterns_and_fails_on_other_text(spark):
     assert evaluate(spark, "string", ["2025-03-04"], dates.parse_timestamp) == [datetime(2025, 3, 4)]
-    assert evaluate(spark, "string", ["4/3/2025"], lambda x: dates.parse_timestamp(x, "d/M/y")) == [datetime(2025, 3, 4)]
+    with_pattern = evaluate(spark, "string", ["4/3/2025"], lambda x: dates.parse_timestamp(x, "d/M/y"))
+    assert with_pattern == [datetime(2025, 3, 4)]
     with pytest.raises(DateTimeException):
         spark.range(1).select(dates.parse_timestamp(F.lit("soon"))).collect()
 
@@ -66,7 +67,8 @@ def test_calendar_expressions_ignore_the_hour_that_the_session_zone_skips(spark)
 
 def test_calendar_periods_include_both_ends(spark):
     first, last = F.lit(date(2023, 12, 31)), F.lit(date(2024, 3, 1))
-    months, days = spark.range(1).select(*(dates.calendar_periods(first, last, unit) for unit in ("month", "day"))).first()
+    periods = [dates.calendar_periods(first, last, unit) for unit in ("month", "day")]
+    months, days = spark.range(1).select(*periods).first()
     assert months == [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31)]
     assert (days[0], days[-1], len(days)) == (date(2023, 12, 31), date(2024, 3, 1), 62)
 

@@ -39,7 +39,8 @@ def test_baseline_equals_repeated_clipping(spark, request, tables):
         kept = units
         while (spikes := (kept - kept.mean()).abs() > 3 * kept.std()).any():
             kept = kept[~spikes]
-        expected.append((product, len(units), len(kept), float(kept.mean()), float(kept.std()) if len(kept) > 1 else None))
+        spread = float(kept.std()) if len(kept) > 1 else None
+        expected.append((product, len(units), len(kept), float(kept.mean()), spread))
     assert_same_rows(daily_units_baseline(spark, data_dir), expected)
 
 
@@ -58,7 +59,7 @@ def test_forecasts_beat_the_weekday_mean(spark, sample_dir):
     tested = result.dropna()
     by_weekday = history.groupby(["product", history.sale_day.dt.weekday]).units.mean()
     overall = history.groupby("product").units.mean()
-    baseline = [by_weekday.get((name, day.weekday()), overall[name]) for name, day in zip(tested["product"], tested.sale_day)]
+    baseline = [by_weekday.get(key, overall[key[0]]) for key in zip(tested["product"], tested.sale_day.dt.weekday)]
     assert (tested.forecast_units - tested.actual_units).abs().mean() < (baseline - tested.actual_units).abs().mean()
 
 
@@ -79,8 +80,9 @@ def test_profit_estimates_match_the_sub_category_margin(spark, sample_dir):
 
     train, test = result[result.usage == "train"], result[result.usage == "test"]
     sums = train.groupby("sub_category")[["profit", "sales_amount"]].sum()
-    margins = test.sub_category.map(sums.profit / sums.sales_amount).fillna(train.profit.sum() / train.sales_amount.sum())
-    assert (test.predicted_profit - test.profit).abs().mean() < 1.05 * (margins * test.sales_amount - test.profit).abs().mean()
+    overall = train.profit.sum() / train.sales_amount.sum()
+    baseline = test.sales_amount * test.sub_category.map(sums.profit / sums.sales_amount).fillna(overall)
+    assert (test.predicted_profit - test.profit).abs().mean() < 1.05 * (baseline - test.profit).abs().mean()
 
 
 def test_profit_estimates_are_finite_and_depend_only_on_the_features(spark, awkward_dir):
@@ -93,7 +95,8 @@ def test_profit_estimates_are_finite_and_depend_only_on_the_features(spark, awkw
 
 def test_segments_are_as_tight_as_plain_k_means(spark, sample_dir):
     result = local(segments.customer_segments(spark, sample_dir))
-    raw = np.column_stack([result.recency_days, np.log(result.active_days), np.log1p(result.revenue_cents.clip(0) / 100)])
+    spend = np.log1p(result.revenue_cents.clip(0) / 100)
+    raw = np.column_stack([result.recency_days, np.log(result.active_days), spend])
     points = (raw - raw.mean(0)) / raw.std(0)
 
     def distances(labels):
@@ -115,7 +118,7 @@ def test_segments_are_as_tight_as_plain_k_means(spark, sample_dir):
 
 def test_identical_customers_share_one_segment(spark):
     measures = frame(
-        spark, "customer_id int, recency_days int, active_days bigint, revenue_cents bigint", [(1, 0, 1, -5), (2, 0, 1, 0)]
+        spark, "customer_id int, recency_days int, active_days int, revenue_cents int", [(1, 0, 1, -5), (2, 0, 1, 0)]
     )
     assert {row.segment for row in segments.segment_customers(measures).collect()} == {0}
 
@@ -143,7 +146,8 @@ def test_repeat_purchase_probabilities_are_blind_to_later_purchases(spark, sampl
 
 
 def test_a_history_too_short_to_train_on_still_gives_probabilities(spark):
-    rows = [{"customer_id": key, "ts": datetime(2025, 1, 1) + timedelta(day)} for key, day in [(1, 0), (2, 5), (2, 100)]]
+    purchases = [(1, 0), (2, 5), (2, 100)]
+    rows = [{"customer_id": key, "ts": datetime(2025, 1, 1) + timedelta(day)} for key, day in purchases]
     result = repeat_purchase.backtest(frame(spark, "shop_transactions", rows), frame(spark, "shop_customers", []))
     (_, _, idle), (_, _, recent) = sorted(tuples(result))
     assert 0 < idle < recent < 1
@@ -180,7 +184,8 @@ def test_hundredfold_amounts_are_flagged_and_little_else(spark, large_sample_dir
     prices = pd.read_parquet(f"{large_sample_dir}/shop_products.parquet").set_index("product_id").price
     result = local(anomalies.transaction_anomaly_scores(spark, large_sample_dir))
     markup = result.amount / result.quantity / result.product_id.map(prices)
-    hundredfold, ordinary = result[markup.between(50, 150)], result[markup.between(0.99, 1.01) & result.quantity.between(1, 5)]
+    hundredfold = result[markup.between(50, 150)]
+    ordinary = result[markup.between(0.99, 1.01) & result.quantity.between(1, 5)]
     assert len(hundredfold) > 5 and hundredfold.needs_review.mean() > 0.9
     assert (hundredfold.reason == "price").mean() > 0.9
     assert ordinary.needs_review.mean() < 0.001
@@ -188,5 +193,6 @@ def test_hundredfold_amounts_are_flagged_and_little_else(spark, large_sample_dir
 
 def test_every_odd_transaction_gets_one_finite_score(spark, awkward_dir):
     result = local(anomalies.transaction_anomaly_scores(spark, awkward_dir))
-    assert sorted(result.transaction_id) == sorted(set(pd.read_parquet(f"{awkward_dir}/shop_transactions.parquet").transaction_id))
+    delivered = pd.read_parquet(f"{awkward_dir}/shop_transactions.parquet")
+    assert sorted(result.transaction_id) == sorted(set(delivered.transaction_id))
     assert np.isfinite(result.score).all()

@@ -72,5 +72,7 @@ def test_quantiles_equal_those_of_numpy(table, rows, interpolate, method):
     for _, team, points in rows:
         if points is not None:
             teams.setdefault(team, []).append(points)
-    expected = [(team, *np.quantile(points, list(shares.values()), method=method).tolist()) for team, points in teams.items()]
+    expected = [
+        (team, *np.quantile(points, list(shares.values()), method=method).tolist()) for team, points in teams.items()
+    ]
     assert_same_rows(exact_quantiles(table, "points", shares, ["team"], interpolate), expected)

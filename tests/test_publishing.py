@@ -150,7 +150,7 @@ def test_an_export_replaces_all_earlier_batches(spark, awkward_dir, tmp_path):
 
     rest = read_table(spark, awkward_dir, "shop_transactions").count() - 1000
     sizes = described.groupBy("file_format", "export_batch").sum("row_count")
-    assert_same_rows(sizes, [(kind, batch, rows) for kind in ("parquet", "jsonl") for batch, rows in enumerate([1000, rest])])
+    assert_same_rows(sizes, [("parquet", 0, 1000), ("parquet", 1, rest), ("jsonl", 0, 1000), ("jsonl", 1, rest)])
     assert visible_names(tmp_path / "json") == ["transactions_part_0000.jsonl", "transactions_part_0001.jsonl"]
     tables = ["customers", "products", "regions", "transactions_batch_0000", "transactions_batch_0001"]
     assert visible_names(tmp_path / "parquet") == [f"{name}.parquet" for name in tables]
@@ -197,7 +197,7 @@ def test_a_failed_or_repeated_feed_merge_changes_nothing(spark, awkward_dir, tmp
     transactions, lines = read_tables(spark, awkward_dir, "shop_transactions", "shop_feed")
     table = loading.store_transactions(transactions, str(tmp_path))
     stored = tuples(table.read(spark))
-    unreadable = lines.withColumn("raw_line", F.concat("raw_line", F.raise_error(F.concat(F.lit("lost "), "file_name"))))
+    unreadable = lines.withColumn("raw_line", F.expr("raw_line || raise_error('lost ' || file_name)"))
     with pytest.raises(Exception, match="lost"):
         loading.merge_feed(table, unreadable)
     assert_same_rows(table.read(spark), stored)
@@ -227,7 +227,7 @@ def test_the_retail_job_sets_aside_or_refuses_orders_without_coordinates(spark,
 
 def test_the_daily_job_profiles_the_table_before_cleaning(spark, awkward_dir, tmp_path):
     daily_sales_report(spark, awkward_dir, str(tmp_path))
-    units = next(row for row in pq.read_table(tmp_path / "columns.parquet").to_pylist() if row["column_name"] == "units")
+    (units,) = pq.read_table(tmp_path / "columns.parquet", filters=[("column_name", "=", "units")]).to_pylist()
     assert units["non_null"] < units["row_count"] == 200
     assert pq.read_table(tmp_path / "cleaned.parquet")["units"].null_count == 0
     assert pq.read_table(tmp_path / "preview.parquet")["row_no"].to_pylist() == [-40, -37, -34, -31, -28]

@@ -105,7 +105,8 @@ def test_unusable_lines_are_kept_with_their_text(spark, tmp_path):
     # The cut-off line is made up for the test.
     texts = ['{"ts":"2022-01-01"}', '{"ts":"2021-12-31"}', '{"ts":"2022-02-30"}', '{"ts":"20', " "]
     lines = frame(spark, "line_id bigint, raw_line string", enumerate(texts))
-    lines.selectExpr("*", "TIMESTAMP_NTZ '2022-01-31 23:00' AS landed_at").write.parquet(f"{tmp_path}/shop_feed.parquet")
+    landed = lines.selectExpr("*", "TIMESTAMP_NTZ '2022-01-31 23:00' AS landed_at")
+    landed.write.parquet(f"{tmp_path}/shop_feed.parquet")
     arrivals = stream_table(spark, str(tmp_path), "shop_feed")
 
     sliding = revenue.SlidingRevenue(spark)

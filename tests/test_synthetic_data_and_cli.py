@@ -26,7 +26,7 @@ def test_facts_use_every_dimension_row_and_ignore_partitioning(spark, settings):
     rows = facts.to_pylist()
     assert len({row["transaction_id"] for row in rows}) == 300
     assert {row["product_id"] for row in rows} == set(prices) and {row["customer_id"] for row in rows} == {3, 90}
-    assert all(row["amount"] == (prices[row["product_id"]] and prices[row["product_id"]] * row["quantity"]) for row in rows)
+    assert all((row["amount"] and row["amount"] / row["quantity"]) == prices[row["product_id"]] for row in rows)
     assert all((row["year"], row["month"]) == (row["ts"].year, row["ts"].month) for row in rows)
 
     settings({"spark.sql.leafNodeDefaultParallelism": "7"})

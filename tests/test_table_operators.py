@@ -50,7 +50,8 @@ def test_sums_and_means_skip_what_is_not_finite(spark):
 
 
 def test_months_are_filled_but_days_are_not(spark):
-    rows = frame(spark, "ts timestamp_ntz, x int", [(datetime(2024, 1, 31), 5), (datetime(2024, 3, 1, 8), 7), (None, 1)])
+    sales = [(datetime(2024, 1, 31), 5), (datetime(2024, 3, 1, 8), 7), (None, 1)]
+    rows = frame(spark, "ts timestamp_ntz, x int", sales)
     months = [(date(2024, 1, 31), 5), (date(2024, 2, 29), 0), (date(2024, 3, 31), 7)]
     assert_same_rows(aggregates.monthly_sum(rows, "ts", ["x"]), months)
     assert_same_rows(aggregates.daily_mean(rows, "ts", ["x"]), [(date(2024, 1, 31), 5.0), (date(2024, 3, 1), 7.0)])

@@ -49,7 +49,8 @@ def tokenize(line: ColumnLike, names: Iterable[str] | None = None) -> Column:
     else:
         shape = StructType([StructField(key, StringType()) for key in (_END_KEY, *(_MARK + name for name in names))])
     wrapped = F.concat(F.lit('{"values":['), marked, F.lit(f',{{"{_END_KEY}":""}}]}}'))
-    return F.from_json(wrapped, StructType().add("values", ArrayType(shape)).add("damaged", StringType()), _PARSER_OPTIONS)
+    schema = StructType().add("values", ArrayType(shape)).add("damaged", StringType())
+    return F.from_json(wrapped, schema, _PARSER_OPTIONS)
 
 
 def whole_object(tokenized: Column) -> Column:

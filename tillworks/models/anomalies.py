@@ -42,9 +42,8 @@ def anomaly_scores(transactions: DataFrame, products: DataFrame, customers: Data
     * ``record_signal``: a missing amount or quantity, or a purchase before the customer signed up.
     """
     measured = materialize(_with_measures(dedup_last(transactions, "transaction_id", "batch_no"), products))
-    overall = measured.agg(
-        *(named_struct(mean=F.avg(measure), variance=F.var_pop(measure)).alias(measure) for measure, _ in _DEVIATIONS.values())
-    ).first()
+    moments = {name: named_struct(mean=F.avg(name), variance=F.var_pop(name)) for name, _ in _DEVIATIONS.values()}
+    overall = measured.agg(*named(**moments)).first()
     customer_history = _history(measured, "customer_id").join(customers.drop("loyalty_tier"), "customer_id", "left")
     histories = {"product_id": _history(measured, "product_id"), "customer_id": customer_history}
     compared = join_star(measured, {key: materialize(history) for key, history in histories.items()})
@@ -55,7 +54,9 @@ def anomaly_scores(transactions: DataFrame, products: DataFrame, customers: Data
         .when(days_between("ts", "signup_date") < 0, BEFORE_SIGNUP_SIGNAL)
         .otherwise(0.0)
     )
-    strongest = F.greatest(*(named_struct(size=F.abs(name), reason=F.lit(name.removesuffix("_signal"))) for name in signals))
+    strongest = F.greatest(
+        *(named_struct(size=F.abs(name), reason=F.lit(name.removesuffix("_signal"))) for name in signals)
+    )
     shown = ("transaction_id", "batch_no", "customer_id", "product_id", "quantity", "amount", "ts")
     return (
         compared.select(*shown, *named(**signals))
@@ -77,12 +78,12 @@ def _with_measures(transactions: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _history(measured: DataFrame, key: str) -> DataFrame:
-    sums = [
-        named_struct(rows=F.count(measure), total=F.sum(measure), squares=F.sum(F.pow(measure, 2))).alias(f"{measure}_sums")
+    sums = {
+        f"{measure}_sums": named_struct(rows=F.count(measure), total=F.sum(measure), squares=F.sum(F.pow(measure, 2)))
         for measure, owner in _DEVIATIONS.values()
         if owner == key
-    ]
-    return measured.groupBy(key).agg(*sums)
+    }
+    return measured.groupBy(key).agg(*named(**sums))
 
 
 def _deviation(measure: str, overall: Row) -> Column:

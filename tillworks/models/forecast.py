@@ -36,7 +36,7 @@ def _weekly_patterns(history: DataFrame) -> DataFrame:
     pooled = dict(weekdays.groupBy("weekday").agg(share_of(F.sum("mass"), F.sum("seen"))).dropna().collect())
 
     def factor(weekday: int) -> Column:
-        mass, seen = (F.expr(f"coalesce(sum({name}) FILTER (WHERE weekday = {weekday}), 0)") for name in ("mass", "seen"))
+        mass, seen = (or_zero(F.sum(F.when(F.col("weekday") == weekday, F.col(name)))) for name in ("mass", "seen"))
         return (mass + POOLED_WEIGHT * pooled.get(weekday, 1.0)) / (seen + POOLED_WEIGHT)
 
     return weekdays.groupBy("product").agg(F.array(*map(factor, range(7))).alias("factors"))

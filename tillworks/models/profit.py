@@ -37,7 +37,9 @@ def predict_profit(training: DataFrame, orders: DataFrame) -> DataFrame:
     groups = {"kind": plain_label("sub_category"), "place": plain_label("region_name")}
     # A refund mirrors a sale, so it is turned around before margins are taken.
     sums = named(
-        orders=F.count("*"), sales=F.sum(F.abs("sales_amount")), earned=F.sum(F.signum("sales_amount") * F.col("profit"))
+        orders=F.count("*"),
+        sales=F.sum(F.abs("sales_amount")),
+        earned=F.sum(F.signum("sales_amount") * F.col("profit")),
     )
     cells = materialize(training.groupBy(*named(**groups)).agg(*sums))
     overall = F.lit(cells.agg(or_zero(share_of(F.sum("earned"), F.sum("sales")))).first()[0])

@@ -31,14 +31,15 @@ def predict_repeat_purchase(history: DataFrame, customers: DataFrame, today: Col
 
     The model is trained one horizon back in time, where the outcome is already part of the history.
     """
-    examples = checkpoint(_snapshot(history, customers, F.date_sub(today, horizon), horizon).select("label", "features"))
+    earlier = _snapshot(history, customers, F.date_sub(today, horizon), horizon)
+    examples = checkpoint(earlier.select("label", array_to_vector(F.array(*map(F.expr, _FEATURES))).alias("features")))
     current = _snapshot(history, customers, today, horizon)
     total, buyers = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if buyers in (0, total):
         # With only one outcome seen there is nothing to fit, so recency alone ranks the customers.
         return current.select("customer_id", (horizon / (horizon + 1 + F.col("recency"))).alias("probability"))
     model = LogisticRegression(regParam=0.001, tol=1e-5).fit(examples)
-    log_odds = sum(F.expr(feature) * weight for feature, weight in zip(_FEATURES, model.coefficients.toArray().tolist()))
+    log_odds = sum(F.expr(feature) * float(weight) for feature, weight in zip(_FEATURES, model.coefficients))
     return current.select("customer_id", (1 / (1 + F.exp(-log_odds - model.intercept))).alias("probability"))
 
 
@@ -54,9 +55,8 @@ def _snapshot(history: DataFrame, customers: DataFrame, day: Column, horizon: in
         label=F.max(age < 0).cast("double"),
     )
     memberships = customers.select("customer_id", days_between(day, "signup_date").alias("membership"))
-    known = history.groupBy("customer_id").agg(*figures).where("active_days > 0").join(memberships, "customer_id", "left")
-    features = array_to_vector(F.array(*map(F.expr, _FEATURES)))
-    return known.withColumn("features", features)
+    buyers = history.groupBy("customer_id").agg(*figures).where("active_days > 0")
+    return buyers.join(memberships, "customer_id", "left")
 
 
 def backtest(transactions: DataFrame, customers: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:

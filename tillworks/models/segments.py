@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import named
 from tillworks.plans.customers.value import rfm_measures
+from tillworks.session import run_together
 from tillworks.sources.scratch import checkpoint
 from tillworks.sources.tables import read_table
-from tillworks.sources.writers import run_together
 
 RESTARTS = 3
 # Customers within one cell of this width, in standard deviations, are clustered as one weighted point.
@@ -61,9 +61,10 @@ def _find_centres(scaled: DataFrame, segments: int, seed: int) -> list[list[floa
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    distances = F.array(
-        *(F.expr(" + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(_FEATURES, centre))) for centre in centres)
-    )
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.col(name) - value) ** 2 for name, value in zip(_FEATURES, centre))
+
+    distances = F.array(*map(squared_distance, centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 

@@ -18,7 +18,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import ColumnLike
 from tillworks.operators import pair_tiles
 from tillworks.operators.aggregates import group_sum, union_all
 from tillworks.operators.joins import join_dimension
@@ -54,7 +53,8 @@ class Baskets:
         number = F.monotonically_increasing_id()
         crowded = lines.groupBy(*keys).count().where(F.col("count") > ROWS_PER_ARRAY)
         crowded = materialize(crowded.select(*keys, (-1 - number).alias("basket")))
-        arrays = join_dimension(lines, crowded, keys, "left_anti").groupBy(*keys).agg(F.collect_set("item").alias("items"))
+        uncrowded_lines = join_dimension(lines, crowded, keys, "left_anti")
+        arrays = uncrowded_lines.groupBy(*keys).agg(F.collect_set("item").alias("items"))
         arrays = checkpoint(arrays.select(number.alias("basket"), "items"))
 
         is_small = F.array_size("items") <= SMALL_BASKET
@@ -125,12 +125,13 @@ class Baskets:
         """The baskets in which the given pairs occur, with each pair's first item moved into the prefix."""
         prefix = [*self.prefix, f"item_{len(self.prefix) + 1}"]
         found = join_dimension(self._small_pairs(min_size=3), pairs.select(*self._pair), self._pair, "left_semi")
-        small = found.groupBy(*self._pair[:-1], "basket").agg(F.collect_list("partner")).toDF(*prefix, "basket", "items")
+        regrouped = found.groupBy(*self.prefix, "item", "basket").agg(F.collect_list("partner"))
+        small = checkpoint(regrouped.toDF(*prefix, "basket", "items").where(F.size("items") > 1))
         large_lines = None
         if self.large_lines is not None:
             located = pairs.select(*self._pair, F.explode("large_baskets")).toDF(*prefix, "item", "basket")
             large_lines = materialize(located)
-        return replace(self, small=checkpoint(small.where(F.size("items") > 1)), large_lines=large_lines, prefix=prefix)
+        return replace(self, small=small, large_lines=large_lines, prefix=prefix)
 
     def _in_tiles(self, count: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
         """Run ``count`` on every tile of the large baskets' lines and the small baskets' pair counts.
@@ -143,8 +144,10 @@ class Baskets:
         bucket = F.pmod(F.xxhash64(F.lit(0), *prefix), F.lit(buckets))
         lines, counted = lines.withColumn("bucket", bucket), counted.withColumn("bucket", bucket)
         # Of b blocks, a tile holds 2 / b of the lines and 2 / b^2 of the counted pairs.
-        blocks = f"greatest(1, 2 * count(basket) div {ROWS_PER_TILE}, floor(sqrt(2 * count(partner) / {ROWS_PER_TILE})))"
-        layout = materialize(union_all([lines, counted]).groupBy("bucket").agg(F.expr(blocks).alias("blocks")))
+        for_lines = F.floor(2 * F.count("basket") / ROWS_PER_TILE)
+        for_pairs = F.floor(F.sqrt(2 * F.count("partner") / ROWS_PER_TILE))
+        blocks = F.greatest(F.lit(1), for_lines, for_pairs).alias("blocks")
+        layout = materialize(union_all([lines, counted]).groupBy("bucket").agg(blocks))
         tiles = layout.selectExpr("sum(blocks * (blocks + 1) div 2)").first()[0] or 1
 
         tiled_lines = _lines_by_block_pair(join_dimension(lines, layout, "bucket"), [*prefix, "basket"])

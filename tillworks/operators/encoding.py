@@ -14,8 +14,9 @@ from tillworks.operators.joins import join_star
 from tillworks.operators.lookups import lookup_literal
 from tillworks.operators.ordering import with_row_number
 from tillworks.operators.profiling import TYPE_WIDTHS, profile_schema
+from tillworks.session import run_together
 from tillworks.sources.scratch import checkpoint, materialize
-from tillworks.sources.writers import run_together, write_parquet, write_partitioned
+from tillworks.sources.writers import write_parquet, write_partitioned
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
@@ -104,7 +105,9 @@ def shrink(df: DataFrame, labels: Sequence[str], narrow_integers: bool = True) -
     return CompactTable(rows, dictionaries, sizes, labels, df.schema)
 
 
-def _plan_layout(profile: DataFrame, dictionaries: DataFrame, labels: Sequence[str], narrow_integers: bool) -> DataFrame:
+def _plan_layout(
+    profile: DataFrame, dictionaries: DataFrame, labels: Sequence[str], narrow_integers: bool
+) -> DataFrame:
     dictionary_sizes = dictionaries.groupBy("column_name").agg(
         F.count("*").alias("entries"), F.sum(F.octet_length("label")).alias("dictionary_bytes")
     )

@@ -92,7 +92,8 @@ class Tile:
         for low, high in _steps(np.bincount(self._items, sizes, self._width)):
             lines = slice(self._first_line[low], self._first_line[high])
             seconds = slot_items[_ranges(starts[lines], sizes[lines])]
-            pairs, counts = np.unique(np.repeat(self._items[lines] * self._width, sizes[lines]) + seconds, return_counts=True)
+            firsts = np.repeat(self._items[lines], sizes[lines])
+            pairs, counts = np.unique(firsts * self._width + seconds, return_counts=True)
 
             known = slice(*np.searchsorted(self._known_pairs, [low * self._width, high * self._width]))
             known_pairs, known_counts = self._known_pairs[known], self._known_counts[known]

@@ -61,7 +61,7 @@ def profile_stats(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     Non-finite values are skipped. Dates count as seconds since 1970 and have no standard deviation.
     """
     fields = [df.schema[name] for name in columns] if columns else [field for field in df.schema if _is_measure(field)]
-    values = df.select(*((epoch_seconds if _is_time(field) else finite)(field.name).alias(field.name) for field in fields))
+    values = df.select(*map(_as_number, fields))
     moments = values.agg(F.array(*map(_moments, fields)).alias("moments")).select(F.inline("moments"))
     stacked = values.unpivot([], values.columns, "column_name", "value")
     quartiles = exact_quantiles(stacked, "value", QUARTILES, by=["column_name"])
@@ -78,6 +78,10 @@ def _is_measure(field: StructField) -> bool:
     return isinstance(field.dataType, NumericType) or _is_time(field)
 
 
+def _as_number(field: StructField) -> Column:
+    return (epoch_seconds(field.name) if _is_time(field) else finite(field.name)).alias(field.name)
+
+
 def _moments(field: StructField) -> Column:
     deviation = F.lit(None).cast("double") if _is_time(field) else F.stddev_samp(field.name)
     return named_struct(

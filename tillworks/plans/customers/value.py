@@ -65,9 +65,7 @@ def tier_revenue(transactions: DataFrame, customers: DataFrame) -> DataFrame:
 
 def rfm_measures(transactions: DataFrame) -> DataFrame:
     """Per buying customer: days since the last purchase, active days and revenue."""
-    activity = checkpoint(
-        customer_activity(dated_purchases(transactions)).select("customer_id", "last_day", "active_days", "revenue_cents")
-    )
+    activity = checkpoint(customer_activity(dated_purchases(transactions)).drop("transactions", "first_day"))
     recency = days_between(activity.agg(F.max("last_day")).scalar(), "last_day")
     return activity.select("customer_id", recency.alias("recency_days"), "active_days", "revenue_cents")
 

@@ -10,9 +10,10 @@ from tillworks.operators.cleaning import dedup_first, impute_mean, mask_first_n
 from tillworks.operators.lookups import lookup_literal
 from tillworks.operators.ordering import head_rows
 from tillworks.operators.profiling import profile_schema, profile_stats
+from tillworks.session import run_together
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.tables import read_table
-from tillworks.sources.writers import write_tables
+from tillworks.sources.writers import write_parquet, write_tables
 
 # Unit price of each price class. A product's name starts with its class.
 CLASS_PRICES = {"A": 2.5, "B": 6.0, "C": 8.0}
@@ -42,17 +43,26 @@ def product_totals(cleaned: DataFrame) -> DataFrame:
 
 def run_daily_job(sales: DataFrame, output_dir: str, blanked_rows: int = BLANKED_ROWS) -> dict[str, DataFrame]:
     """Store a preview and profiles of the raw reports, the cleaned table, and the reports made from it."""
-    priced = with_price(sales)
-    from_source = {
-        "preview": head_rows(priced, 5, ["row_no"]),
-        "columns": profile_schema(priced),
-        "statistics": profile_stats(priced.drop("row_no")),
-        "cleaned": clean(sales, blanked_rows),
-    }
-    tables = write_tables(from_source, output_dir)
-    cleaned = tables["cleaned"]
-    reports = {"product_totals": product_totals(cleaned), "daily_means": daily_mean(cleaned, "sale_date", ["units"])}
-    return tables | write_tables(reports, output_dir)
+
+    def profile() -> dict[str, DataFrame]:
+        priced = with_price(sales)
+        profiles = {
+            "preview": head_rows(priced, 5, ["row_no"]),
+            "columns": profile_schema(priced),
+            "statistics": profile_stats(priced.drop("row_no")),
+        }
+        return write_tables(profiles, output_dir)
+
+    def clean_and_report() -> dict[str, DataFrame]:
+        cleaned = write_parquet(clean(sales, blanked_rows), f"{output_dir}/cleaned.parquet")
+        reports = {
+            "product_totals": product_totals(cleaned),
+            "daily_means": daily_mean(cleaned, "sale_date", ["units"]),
+        }
+        return {"cleaned": cleaned} | write_tables(reports, output_dir)
+
+    profiles, reports = run_together(sales.sparkSession, [profile, clean_and_report])
+    return profiles | reports
 
 
 def daily_sales_clean(spark: SparkSession, data_dir: str, blanked_rows: int = BLANKED_ROWS) -> DataFrame:

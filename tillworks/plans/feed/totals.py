@@ -1,47 +1,54 @@
 """Control totals over the landing folder, to compare with what the sender says it sent."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import named
-from tillworks.functions.numeric import or_zero
+from tillworks.functions.numeric import or_zero, share_of
+from tillworks.operators.aggregates import union_all
 from tillworks.sources import feed
 from tillworks.sources.readers import inline_table
 
 
-def totals_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Records and summed amount of every file that has records, plus one ``is_total`` row for all files.
+def summarize_files(spark: SparkSession, folder: str, by: Sequence[str] = (), suffix: str = "") -> DataFrame:
+    """``records``, ``amounts`` and ``total_amount`` per ``file_name`` and the text fields ``by``, in one pass.
 
-    Every non-blank line is a record. Only an unquoted JSON number counts as an amount.
+    Only files whose names end in ``suffix`` are opened. Every non-blank line is a record, and only an
+    unquoted JSON number counts as an amount. A file that consists of several parts has rows for each.
     """
-    lines = feed.parse_lines(feed.read_landing_folder(spark, folder), feed.text_fields("amount"))
-    parts = (
-        lines.groupBy("file_path")
-        .agg(*named(records=F.count("*"), total_amount=or_zero(F.sum("amount"))))
-        .select(feed.landed_file_name(spark, folder, "file_path").alias("file_name"), "records", "total_amount")
-    )
-    # The nameless zero row gives an empty folder its total.
-    return (
-        parts.unionByName(inline_table(spark, [(None, 0, 0.0)], parts.schema))
-        .rollup("file_name")
-        .agg(*named(is_total=F.grouping("file_name") == 1, records=F.sum("records"), total_amount=F.sum("total_amount")))
-        .where("is_total OR records > 0")
-        .select("is_total", "file_name", "records", "total_amount")
+    lines = feed.parse_lines(feed.read_landing_folder(spark, folder, suffix), feed.text_fields("amount", *by))
+    sums = named(records=F.count("*"), amounts=F.count("amount"), total_amount=F.sum("amount"))
+    parts = lines.groupBy("file_path", *by).agg(*sums)
+    return parts.withColumn("file_name", feed.landed_file_name(spark, folder, "file_path")).drop("file_path")
+
+
+def totals_by_file(summary: DataFrame) -> DataFrame:
+    """Records and summed amount of every file that has records, plus one ``is_total`` row for all files."""
+    # The nameless row gives an empty folder its total.
+    padded = union_all([summary, inline_table(summary.sparkSession, [(0,)], "records bigint")])
+    figures = named(
+        is_total=F.grouping("file_name") == 1, records=F.sum("records"), total_amount=or_zero(F.sum("total_amount"))
     )
+    totals = padded.rollup("file_name").agg(*figures).where("is_total OR records > 0")
+    return totals.select("is_total", "file_name", "records", "total_amount")
 
 
-def means_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Number and mean of the amounts per ``region_id``, over all ``*.jsonl`` files read as one table."""
-    lines = feed.read_landing_folder(spark, folder, feed.FEED_SUFFIX)
-    records = feed.parse_records(lines, feed.text_fields("region_id", "amount")).where(F.isnotnull("region_id"))
-    return records.groupBy("region_id").agg(*named(amounts=F.count("amount"), mean_amount=F.avg("amount")))
+def means_by_region(summary: DataFrame) -> DataFrame:
+    """Number and mean of the amounts per ``region_id``, over the ``*.jsonl`` files of a summary by region."""
+    usable = summary.where(F.col("file_name").endswith(feed.FEED_SUFFIX) & F.isnotnull("region_id"))
+    amounts = F.sum("amounts")
+    figures = named(amounts=amounts, mean_amount=share_of(F.sum("total_amount"), amounts))
+    return usable.groupBy("region_id").agg(*figures)
 
 
 def feed_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the amounts of each feed file, and of all files together."""
-    return totals_by_file(spark, feed.restored_landing_folder(spark, data_dir))
+    return totals_by_file(summarize_files(spark, feed.restored_landing_folder(spark, data_dir)))
 
 
 def feed_region_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the feed's mean amount per region, skipping stray files."""
-    return means_by_region(spark, feed.restored_landing_folder(spark, data_dir))
+    folder = feed.restored_landing_folder(spark, data_dir)
+    return means_by_region(summarize_files(spark, folder, ["region_id"], feed.FEED_SUFFIX))

@@ -15,10 +15,11 @@ from tillworks.functions.dates import date_parts, format_timestamp
 from tillworks.functions.numeric import finite
 from tillworks.operators.aggregates import group_sum, stack
 from tillworks.operators.ordering import with_row_number
+from tillworks.session import run_together
 from tillworks.sources.readers import scan_jsonl_glob, scan_parquet, scan_parquet_prefix
 from tillworks.sources.scratch import scratch_folder
-from tillworks.sources.tables import SCHEMAS, read_table
-from tillworks.sources.writers import run_together, write_batches, write_tables
+from tillworks.sources.tables import SCHEMAS, read_table, with_file_position
+from tillworks.sources.writers import write_batches, write_tables
 
 BATCH_ROWS = 100_000
 PARQUET_BATCH_NAME = "transactions_batch_{:04d}.parquet"
@@ -60,7 +61,8 @@ def describe_export(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _batch_totals(rows: DataFrame) -> DataFrame:
     figures = {"row_count": F.count("*"), "total_quantity": F.sum("quantity"), "total_amount": F.sum(finite("amount"))}
-    files = rows.withColumn("file_path", F.input_file_name()).groupBy("file_path", "year", "month").agg(*named(**figures))
+    located = rows.withColumn("file_path", F.input_file_name())
+    files = located.groupBy("file_path", "year", "month").agg(*named(**figures))
     batch = F.regexp_extract("file_path", r".*/transactions_[a-z]+_([0-9]+)\.", 1).cast("bigint")
     return group_sum(files.withColumn("export_batch", batch), ["export_batch", "year", "month"], list(figures))
 
@@ -91,8 +93,8 @@ def export_transaction_batches(
 ) -> DataFrame:
     """Export the transactions in numbered batches as Parquet and JSON Lines, and describe the files."""
     output_dir = output_dir or scratch_folder(spark, "exchange")
-    transactions = read_table(spark, data_dir, "shop_transactions").select(*EXPORTED_COLUMNS, "batch_no")
+    transactions = with_file_position(read_table(spark, data_dir, "shop_transactions")).drop("sale_year", "sale_month")
     dimensions = {name: read_table(spark, data_dir, f"shop_{name}") for name in ("products", "customers", "regions")}
-    ordered = with_row_number(transactions, ["batch_no", "transaction_id"], "position", start=0)
+    ordered = with_row_number(transactions, ["batch_no", "transaction_id", "file_position"], "position", start=0)
     export_batches(ordered, dimensions, output_dir, batch_rows)
     return describe_export(spark, output_dir)

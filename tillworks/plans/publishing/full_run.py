@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.aggregates import stack
 from tillworks.operators.cleaning import project
-from tillworks.plans.feed.totals import means_by_region, totals_by_file
+from tillworks.plans.feed.totals import means_by_region, summarize_files, totals_by_file
 from tillworks.plans.publishing.exports import lay_out_parquet_folder
 from tillworks.plans.publishing.processed_sales import STAR_TABLES, processed_sales, publish_folder
 from tillworks.plans.revenue.categories import rank_categories
+from tillworks.session import run_together
 from tillworks.sources import filesystem
 from tillworks.sources.feed import restore_landing_folder, watch_landing_folder
-from tillworks.sources.scratch import scratch_folder
+from tillworks.sources.scratch import checkpoint, scratch_folder
 from tillworks.sources.tables import read_table, read_tables
-from tillworks.sources.writers import run_together, write_parquet
+from tillworks.sources.writers import write_parquet
 from tillworks.streaming.regions import RegionTotals
 
 
@@ -29,8 +30,9 @@ def run_transaction_job(spark: SparkSession, input_dir: str, output_dir: str) ->
     for folder in (json_dir, parquet_dir):
         filesystem.require_folder(spark, folder)
 
-    file_totals = write_parquet(totals_by_file(spark, json_dir), f"{output_dir}/file_totals.parquet")
-    region_means = write_parquet(means_by_region(spark, json_dir), f"{output_dir}/region_means.parquet")
+    summary = checkpoint(summarize_files(spark, json_dir, by=["region_id"]))
+    file_totals = write_parquet(totals_by_file(summary), f"{output_dir}/file_totals.parquet")
+    region_means = write_parquet(means_by_region(summary), f"{output_dir}/region_means.parquet")
     published = publish_folder(spark, parquet_dir, processed_sales(output_dir))
     category_revenue = write_parquet(rank_categories(published), f"{output_dir}/category_revenue.parquet")
     region_totals = RegionTotals(spark, f"{output_dir}/region_totals").catch_up(watch_landing_folder(spark, json_dir))

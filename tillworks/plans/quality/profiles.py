@@ -1,9 +1,12 @@
 """Column profiles of the fact tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.aggregates import stack
 from tillworks.operators.profiling import profile_schema, profile_stats
+from tillworks.session import run_together
 from tillworks.sources.tables import read_table
 
 
@@ -17,5 +20,5 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the numeric and date columns of daily and retail sales, with exact quartiles."""
     names = ("daily_sales", "retail_orders")
-    profiles = {name: profile_stats(read_table(spark, data_dir, name).drop("row_no")) for name in names}
-    return stack(profiles, "table_name")
+    profiling = [partial(profile_stats, read_table(spark, data_dir, name).drop("row_no")) for name in names]
+    return stack(dict(zip(names, run_together(spark, profiling))), "table_name")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators.cleaning import preferred_labels, project
+from tillworks.operators.cleaning import preferred_labels
 from tillworks.operators.encoding import build_dictionaries, encode_categories
 from tillworks.operators.lookups import lookup_literal
 from tillworks.sources.scratch import scratch_folder
@@ -31,8 +31,8 @@ def encode_labels(orders: DataFrame, dictionary_path: str) -> DataFrame:
     labelled = with_category(orders)
     dictionaries = write_partitioned(build_dictionaries(labelled, CODED_COLUMNS), dictionary_path, ["column_name"])
     coded = encode_categories(labelled.withColumn("category_label", labelled.category), dictionaries, CODED_COLUMNS)
-    renamed = coded.withColumnsRenamed({name: f"{name}_code" for name in CODED_COLUMNS} | {"category_label": "category"})
-    return project(renamed, "row_no bigint, category string, sub_category_code int, category_code int, area_code int")
+    codes = [coded[name].cast("int").alias(f"{name}_code") for name in CODED_COLUMNS]
+    return coded.select("row_no", coded.category_label.alias("category"), *codes)
 
 
 def retail_encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """The retail report: totals by month, by sub-category and by place on the map."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tillworks.operators.joins import join_dimension
 from tillworks.operators.lookups import lookup_strict
 from tillworks.operators.ordering import top_k_rows
 from tillworks.plans.retail.labels import CODED_COLUMNS, with_category
+from tillworks.session import run_together
 from tillworks.sources.scratch import checkpoint, scratch_folder
 from tillworks.sources.tables import read_table, read_tables
 from tillworks.sources.writers import write_tables
@@ -46,14 +49,21 @@ def retail_totals(orders: DataFrame, regions: DataFrame, strict: bool = False) -
     }
 
 
-def run_retail_job(orders: DataFrame, regions: DataFrame, output_dir: str, strict: bool = False) -> dict[str, DataFrame]:
+def run_retail_job(
+    orders: DataFrame, regions: DataFrame, output_dir: str, strict: bool = False
+) -> dict[str, DataFrame]:
     """Store the three reports, a preview, the table's size with coded labels, and the rejected orders."""
-    tables = retail_totals(orders, regions, strict) | {
+    steps = [
+        partial(retail_totals, orders, regions, strict),
+        partial(shrink, with_category(orders), CODED_COLUMNS, narrow_integers=False),
+    ]
+    reports, encoded = run_together(orders.sparkSession, steps)
+    extras = {
         "preview": earliest_orders(orders),
-        "sizes": shrink(with_category(orders), CODED_COLUMNS, narrow_integers=False).sizes,
+        "sizes": encoded.sizes,
         "rejects": join_dimension(orders, regions, "region_name", "left_anti"),
     }
-    return write_tables(tables, output_dir)
+    return write_tables(reports | extras, output_dir)
 
 
 def margin_rollup(orders: DataFrame) -> DataFrame:

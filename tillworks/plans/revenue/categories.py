@@ -32,7 +32,12 @@ def cube(transactions: DataFrame, products: DataFrame, regions: DataFrame) -> Da
     The eight groupings are taken from the finest totals, not from the transactions.
     """
     amount = finite("amount")
-    sums = {"transactions": F.count("*"), "units": F.sum("quantity"), "revenue": F.sum(amount), "amounts": F.count(amount)}
+    sums = {
+        "transactions": F.count("*"),
+        "units": F.sum("quantity"),
+        "revenue": F.sum(amount),
+        "amounts": F.count(amount),
+    }
     per_product = transactions.groupBy("product_id", "region_id", F.col("sale_year").alias("year")).agg(*named(**sums))
     cells = group_sum(label_totals(per_product, products), ["region_id", "category", "year"], list(sums))
     flags = {"all_regions": "region_name", "all_categories": "category", "all_years": "year"}

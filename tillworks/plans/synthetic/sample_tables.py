@@ -34,8 +34,8 @@ def gen_calendar(df: DataFrame, first: date, last: date, name: str) -> DataFrame
 
 def sample_tables(spark: SparkSession, rows: int, seed: int = 42) -> dict[str, DataFrame]:
     """All stored tables by name. Each fact table has about ``rows`` rows, and dimensions are in proportion."""
-    tables = _shop(spark, rows, seed) | _daily(spark, rows, seed) | _trade(spark, rows, seed) | _retail(spark, rows, seed)
-    return {name: project(df, SCHEMAS[name]) for name, df in tables.items()}
+    systems = [build(spark, rows, seed) for build in (_shop, _daily, _trade, _retail)]
+    return {name: project(df, SCHEMAS[name]) for tables in systems for name, df in tables.items()}
 
 
 class _Dice:
@@ -69,7 +69,8 @@ def _shop(spark: SparkSession, rows: int, seed: int) -> dict[str, DataFrame]:
         }
     )
     regions = inline_table(spark, list(enumerate(REGIONS, 1)), SCHEMAS["shop_regions"])
-    facts = gen_fact(rows, products, customers, regions, seed).withColumn("batch_no", F.expr(f"position div {BATCH_ROWS}"))
+    batch_no = F.expr(f"position div {BATCH_ROWS}")
+    facts = gen_fact(rows, products, customers, regions, seed).withColumn("batch_no", batch_no)
     feed = facts.withColumn("ts", format_timestamp("ts")).withColumns(
         {
             "line_id": F.col("position"),

@@ -12,12 +12,13 @@ from tillworks.operators.joins import join_star
 from tillworks.operators.ordering import sort_rows, with_row_number
 from tillworks.plans.trade.exports import export_articles, export_buyers, export_orders
 from tillworks.plans.trade.prices import with_latest_price, with_total_value
+from tillworks.session import run_together
 from tillworks.sources.scratch import materialize, scratch_folder
-from tillworks.sources.tables import read_table, read_tables
-from tillworks.sources.writers import run_together
+from tillworks.sources.tables import read_table, read_tables, with_file_position
 
 ORDER_TABLES = ("trade_orders", "trade_articles", "trade_buyers")
 LABEL_COLUMNS = ("category", "supplier_name", "territory", "segment")
+KEY_ORDER = ("order_date", "buyer_id", "article_id", "quantity")
 HIGH_VALUE = 100
 # The buyer id of anonymous sales over the counter.
 COUNTER_BUYER = 0
@@ -74,8 +75,9 @@ def value_by_supplier(
 
 
 def with_order_keys(orders: DataFrame, seed: int = 42) -> DataFrame:
-    """Add ``order_key``, from 1 in order of the orders' own values, and an ``order_uuid`` made from it."""
-    keyed = with_row_number(orders, ["order_date", "buyer_id", "article_id", "quantity"], "order_key")
+    """Add ``order_key``, from 1 in ``KEY_ORDER``, and an ``order_uuid`` made from it. Other columns break ties."""
+    order_by = [*KEY_ORDER, *orders.drop(*KEY_ORDER).columns]
+    keyed = with_row_number(orders, order_by, "order_key")
     return keyed.select("order_key", gen_uuid("order_key", seed).alias("order_uuid"), *orders.columns)
 
 
@@ -105,4 +107,4 @@ def supplier_segment_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the orders dense integer keys and repeatable UUID-style ids."""
-    return with_order_keys(read_table(spark, data_dir, "trade_orders"))
+    return with_order_keys(with_file_position(read_table(spark, data_dir, "trade_orders"))).drop("file_position")

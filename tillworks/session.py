@@ -1,7 +1,9 @@
-"""A Spark session with the settings these jobs run best under. Any other session works as well."""
+"""Helpers around the Spark session. The jobs work in any session, and best with the settings here."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -14,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+CONCURRENT_ACTIONS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -25,3 +28,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run independent Spark actions side by side, so that small ones don't leave the cluster idle.
+
+    Results come back in order. If one action fails, the others finish before its error is raised.
+    """
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import join_dimension
+from tillworks.session import run_together
 from tillworks.sources import filesystem
 from tillworks.sources.readers import Schema, as_struct, scan_parquet
 from tillworks.sources.scratch import materialize
-from tillworks.sources.writers import run_together, write_partitioned
+from tillworks.sources.writers import write_partitioned
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -62,7 +63,8 @@ class PartitionedDataset:
         if check:
             check(staged)
         for value in values:
-            filesystem.make_folder(spark, f"{stage.path}/rows/{self.by[0]}={_NULL_PARTITION if value is None else value}")
+            name = f"{self.by[0]}={_NULL_PARTITION if value is None else value}"
+            filesystem.make_folder(spark, f"{stage.path}/rows/{name}")
         filesystem.touch(spark, f"{stage.path}/ready")
         self._apply(spark, stage.path)
         stage.remove()

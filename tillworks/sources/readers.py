@@ -20,17 +20,13 @@ def as_struct(schema: Schema) -> StructType:
 
 def inline_table(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:
     """A small table from literal rows, held in the query plan itself."""
-    fields = as_struct(schema).fields
-    records = [
-        F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, fields, strict=True)))
-        for row in rows or [[None] * len(fields)]
-    ]
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*records))).where(F.lit(bool(rows)))
+    records = F.array(*(F.struct(*map(F.lit, row)).cast(as_struct(schema)) for row in rows))
+    return spark.range(0, 1, 1, 1).select(F.inline(records)) if rows else empty_table(spark, schema)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
-    return inline_table(spark, [], schema)
+    return inline_table(spark, [[None] * len(as_struct(schema))], schema).limit(0)
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:

@@ -39,7 +39,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, keeping its partitions and their order."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    # Once Spark knows that a small result is a single partition, it groups and sorts it without shuffles.
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
 def materialize(df: DataFrame, folder: OwnFolder | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ opening a table starts no Spark job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "shop_transactions": (
@@ -38,6 +39,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def with_file_position(table: DataFrame) -> DataFrame:
+    """Add each stored row's ``file_position``. As a last sort key, it lets tasks share a long run of copies."""
+    return table.withColumn("file_position", F.col("_metadata.row_index"))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table as a stream of its files, present and future."""
     # The braces make the path a glob. A file stream accepts a single file only in that form.

@@ -1,19 +1,17 @@
 """Batch writers. Each uses Spark's overwrite mode, so running a job again replaces its output."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.session import run_together
 from tillworks.sources import filesystem
 from tillworks.sources.formats import CSV_DIALECT, JSON_OUTPUT, TIMESTAMP_FORMATS
 from tillworks.sources.readers import inline_table, scan_parquet
 
-CONCURRENT_WRITES = 8
 JSON_ARRAY_BYTES = 32 * 1024 * 1024
 
 
@@ -78,13 +76,3 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     spark = next(iter(tables.values())).sparkSession
     writes = (partial(write_parquet, df, f"{folder}/{name}.parquet") for name, df in tables.items())
     return dict(zip(tables, run_together(spark, writes)))
-
-
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
-    """Run independent writes side by side, so that small ones don't leave the cluster idle.
-
-    Results come back in order. If one action fails, the others finish before its error is raised.
-    """
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]

@@ -80,7 +80,9 @@ class SpendAlerts(StreamJob):
         super().__init__(spark, output_dir)
         self.threshold_cents = threshold_cents
         figures = "spend_cents bigint, transactions bigint"
-        self.alerts = self.batch_table("alerts", f"customer_id string, line_id bigint, landed_at timestamp_ntz, {figures}")
+        self.alerts = self.batch_table(
+            "alerts", f"customer_id string, line_id bigint, landed_at timestamp_ntz, {figures}"
+        )
         self.accounts = KeyedTable(
             self.batch_table("accounts", f"customer_id string, {figures}, alerted boolean"), "customer_id"
         )

@@ -36,8 +36,9 @@ class CorrectedRevenue(StreamJob):
         self.totals = self.batch_table("region_totals", f"region_id string, {_FIGURE_TYPES}")
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        fields = {**feed.typed_fields("transaction_id"), **feed.text_fields("region_id", "amount")}
         records = (
-            feed.parse_records(arrivals, {**feed.typed_fields("transaction_id"), **feed.text_fields("region_id", "amount")})
+            feed.parse_records(arrivals, fields)
             .where(F.isnotnull("transaction_id"))
             .select("transaction_id", "line_id", "region_id", cents("amount").alias("revenue_cents"))
         )
@@ -58,7 +59,8 @@ class CorrectedRevenue(StreamJob):
                 stored.selectExpr("region_id", "-1 AS transactions", "-revenue_cents AS revenue_cents"),
                 winners.selectExpr("region_id", "1 AS transactions", "revenue_cents"),
             ]
-            self.totals.write(group_sum(union_all(entries), ["region_id"], _FIGURES).where("transactions > 0"), batch_id)
+            totals = group_sum(union_all(entries), ["region_id"], _FIGURES)
+            self.totals.write(totals.where("transactions > 0"), batch_id)
 
 
 class SlidingRevenue(StreamJob):
