@@ -81,7 +81,7 @@ def test_batches_restarts_and_replays_change_no_result(spark, awkward_dir, tmp_p
 def test_a_live_stream_takes_the_oldest_file_first_and_resumes_without_recounting(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    for name, region, written_at in [("a.jsonl", 2, 2_000), ("b.jsonl", 1, 1_000)]:
+    for name, region, written_at in [("a.jsonl", 2, 1_700_002_000), ("b.jsonl", 1, 1_700_001_000)]:
         (landing / name).write_text(f'{{"region_id":{region},"amount":1.5}}\n' * region)
         os.utime(landing / name, (written_at, written_at))
     job = regions.RegionTotals(spark, str(tmp_path / "out"))
@@ -93,7 +93,12 @@ def test_a_live_stream_takes_the_oldest_file_first_and_resumes_without_recountin
 
     job.run_once(watch_landing_folder(spark, str(landing)))
     assert_same_rows(job.history(), history)
-    assert len(list(landing.iterdir())) == 2 and spark.streams.active == []
+
+    (landing / "written long ago.jsonl").write_text('{"region_id":1}')
+    os.utime(landing / "written long ago.jsonl", (1, 1))
+    totals = job.catch_up(watch_landing_folder(spark, str(landing)))
+    assert_same_rows(totals, [("1", 2, 1.5, 1), ("2", 2, 3.0, 2)])
+    assert len(list(landing.iterdir())) == 3 and spark.streams.active == []
 
 
 def test_a_missing_landing_folder_fails_at_once(spark, tmp_path):

@@ -49,6 +49,11 @@ def test_generated_tables_pass_the_audits(generated_dir):
     assert len(audit("daily_sales_clean")) == 6 * 365
 
 
+def test_generating_never_replaces_tables(generated_dir):
+    with pytest.raises(FileExistsError):
+        main(["generate", generated_dir])
+
+
 def test_a_job_runs_with_options_and_stores_its_result(generated_dir, tmp_path):
     main(["run", "earliest_retail_orders", generated_dir, "count=3", "--result", str(tmp_path / "result")])
     assert pq.read_table(tmp_path / "result")["rank_no"].to_pylist() == [1, 2, 3]

@@ -13,8 +13,9 @@ from tillworks.catalog import jobs
 from tillworks.plans.publishing.full_run import run_transaction_job, summarize_run
 from tillworks.plans.synthetic.sample_tables import sample_tables
 from tillworks.session import build_session
+from tillworks.sources import filesystem
 from tillworks.sources.feed import watch_landing_folder
-from tillworks.sources.writers import write_parquet, write_tables
+from tillworks.sources.writers import write_tables
 from tillworks.streaming.job import POLL_INTERVAL
 from tillworks.streaming.regions import RegionTotals
 
@@ -47,10 +48,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("data_dir")
     run.add_argument("options", nargs="*", type=_option, metavar="name=value", help="options of the job")
-    run.add_argument("--result", help="write the result to this Parquet folder instead of previewing it")
+    run.add_argument("--result", help="write the result to this new Parquet folder instead of previewing it")
     run.set_defaults(action=_run)
 
-    generate = commands.add_parser("generate", help="write a folder of made-up tables")
+    generate = commands.add_parser("generate", help="write a new folder of made-up tables")
     generate.add_argument("data_dir")
     generate.add_argument("--rows", type=int, default=500_000, help="rows per fact table")
     generate.add_argument("--seed", type=int, default=42)
@@ -84,12 +85,14 @@ def _option(text: str) -> tuple[str, object]:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     result = jobs()[args.job](spark, args.data_dir, **dict(args.options))
     if args.result:
-        write_parquet(result, args.result)
+        result.write.parquet(args.result)
     else:
         result.show(PREVIEW_ROWS, truncate=40)
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
+    if filesystem.list_names(spark, args.data_dir):
+        raise FileExistsError(f"{args.data_dir} is not empty, and made-up tables must not replace real ones")
     write_tables(sample_tables(spark, args.rows, args.seed), args.data_dir)
 
 

@@ -39,8 +39,10 @@ def predict_repeat_purchase(history: DataFrame, customers: DataFrame, today: Col
         # With only one outcome seen there is nothing to fit, so recency alone ranks the customers.
         return current.select("customer_id", (horizon / (horizon + 1 + F.col("recency"))).alias("probability"))
     model = LogisticRegression(regParam=0.001, tol=1e-5).fit(examples)
-    log_odds = sum(F.expr(feature) * float(weight) for feature, weight in zip(_FEATURES, model.coefficients))
-    return current.select("customer_id", (1 / (1 + F.exp(-log_odds - model.intercept))).alias("probability"))
+    # Rounding removes the noise that the order of floating-point sums leaves in the fit.
+    intercept, *weights = (round(float(value), 6) for value in (model.intercept, *model.coefficients))
+    log_odds = sum(F.expr(feature) * weight for feature, weight in zip(_FEATURES, weights)) + intercept
+    return current.select("customer_id", (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def _snapshot(history: DataFrame, customers: DataFrame, day: Column, horizon: int) -> DataFrame:

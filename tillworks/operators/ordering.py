@@ -18,6 +18,8 @@ from tillworks.functions.numeric import or_zero
 from tillworks.sources.scratch import checkpoint
 
 _SLICE_KEYS = ["_group", "_slice"]
+# Up to this rank, Spark trims each group of a window before the shuffle.
+_MAX_PRELIMITED_ROWS = 1000
 
 
 def sort_rows(df: DataFrame, order_by: Sequence[ColumnLike]) -> DataFrame:
@@ -35,6 +37,8 @@ def top_k_rows(df: DataFrame, order_by: Sequence[ColumnLike], k: int, by: Sequen
 
     Every task keeps only its own first ``k`` rows of a group before the shuffle.
     """
+    if k > _MAX_PRELIMITED_ROWS:
+        return with_row_number(df, order_by, "rank_no", by).where(F.col("rank_no") <= k)
     candidates = df if by else head_rows(df, k, order_by)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*as_order(order_by)))
     ranked = candidates.withColumn("rank_no", rank).where(F.col("rank_no") <= k)

@@ -12,7 +12,7 @@ from tillworks.sources.scratch import checkpoint, scratch_folder
 from tillworks.sources.tables import read_table
 from tillworks.sources.writers import write_parquet
 
-# Sketches of 2^14 entries have a standard error of about 0.8%.
+# HyperLogLog sketches of 2^14 registers have a standard error of about 0.8%.
 SKETCH_SIZE_LOG2 = 14
 ROLLING_SPANS = (1, 7, 30)
 
@@ -20,24 +20,22 @@ _GRAIN_BY_GROUPING_ID = {0: "region_month", 1: "region", 2: "month", 3: "all"}
 
 
 def summarize_customers(transactions: DataFrame) -> DataFrame:
-    """Per region and month, the row count and a mergeable ``sketch`` of the customers, of bounded size.
-
-    These are theta sketches. Once merged, their estimate depends only on the set of customers, while
-    that of a HyperLogLog sketch can move with the order and splitting of the rows.
-    """
+    """Per region and month, the row count and a mergeable ``sketch`` of the customers, of at most 16 KB."""
     return (
         dated_purchases(transactions)
         .groupBy("region_id", month_end("day").alias("month_end"))
-        .agg(*named(transactions=F.count("*"), sketch=F.theta_sketch_agg("customer_id", SKETCH_SIZE_LOG2)))
+        .agg(*named(transactions=F.count("*"), sketch=F.hll_sketch_agg("customer_id", SKETCH_SIZE_LOG2)))
     )
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Estimated ``customers`` per region and month, per region, per month and overall."""
+    sketch = F.hll_union_agg("sketch")
     figures = named(
         grain=lookup_literal(F.grouping_id().cast("int"), _GRAIN_BY_GROUPING_ID),
         transactions=F.sum("transactions"),
-        customers=F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_SIZE_LOG2)),
+        # A sketch that was never merged estimates from the order of its rows. This union rules that out.
+        customers=F.hll_sketch_estimate(F.hll_union(sketch, sketch)),
     )
     merged = summaries.cube("region_id", "month_end").agg(*figures)
     return merged.select("grain", "region_id", "month_end", "transactions", "customers")

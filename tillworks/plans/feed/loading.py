@@ -12,6 +12,7 @@ from tillworks.sources.tables import read_table
 from tillworks.sources.versioned import VersionedTable
 from tillworks.sources.writers import write_partitioned
 
+STATUSES = ("ok", "malformed", "missing_id", "bad_value")
 STORED_TRANSACTIONS = (
     "transaction_id string, customer_id bigint, product_id bigint, region_id bigint, quantity tinyint, "
     "amount double, ts timestamp_ntz, outcome string"
@@ -30,7 +31,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("line_id", status.alias("status"), *feed.TYPED_FIELDS, "file_name", "raw_line")
 
 
-def load_validated(lines: DataFrame, output_dir: str) -> DataFrame:
+def load_validated(lines: DataFrame, path: str) -> DataFrame:
     """Write the good lines to ``table=loaded`` and the others to ``table=quarantine``; return both.
 
     Only quarantined rows keep their ``file_name`` and ``raw_line``. Both tables come from one parse
@@ -44,7 +45,16 @@ def load_validated(lines: DataFrame, output_dir: str) -> DataFrame:
             "table": F.when(rejected, "quarantine").otherwise("loaded"),
         }
     )
-    return write_partitioned(routed, output_dir, ["table"])
+    return write_partitioned(routed, path, ["table"])
+
+
+def file_health(lines: DataFrame) -> DataFrame:
+    """Per file, its non-blank lines by status, the share that would load, and the span of their sale days."""
+    counts = [F.count_if(F.col("status") == status).alias(status) for status in STATUSES]
+    day = F.when(F.col("status") == "ok", F.to_date("ts"))
+    span = named(first_day=F.min(day), last_day=F.max(day))
+    files = validate_lines(lines).groupBy("file_name").agg(F.count("*").alias("lines"), *counts, *span)
+    return files.withColumn("ok_share", F.col("ok") / F.col("lines"))
 
 
 def latest_feed_records(lines: DataFrame, fields: feed.FieldReaders) -> DataFrame:
@@ -104,14 +114,20 @@ def reconcile(transactions: DataFrame, lines: DataFrame) -> DataFrame:
 
 def feed_load_validated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feed into a typed table, quarantining the lines that don't fit."""
-    stored = load_validated(feed.read_archive(spark, data_dir), output_dir or scratch_folder(spark, "feed"))
+    output_dir = output_dir or scratch_folder(spark, "feed")
+    stored = load_validated(feed.read_archive(spark, data_dir), f"{output_dir}/validated_feed")
     return stored.select("line_id", "status", *feed.TYPED_FIELDS)
 
 
+def feed_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each feed file is usable, so that damaged ones can be asked for again."""
+    return file_health(feed.read_archive(spark, data_dir))
+
+
 def feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the delivered transactions, then merge the feed's new and corrected ones into them."""
-    transactions = read_table(spark, data_dir, "shop_transactions")
-    table = store_transactions(transactions, output_dir or scratch_folder(spark, "transactions"))
+    output_dir = output_dir or scratch_folder(spark, "feed")
+    table = store_transactions(read_table(spark, data_dir, "shop_transactions"), f"{output_dir}/current_transactions")
     merge_feed(table, feed.read_archive(spark, data_dir))
     return table.read(spark)
 

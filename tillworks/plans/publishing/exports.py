@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import named
-from tillworks.functions.dates import date_parts, format_timestamp
+from tillworks.functions.dates import date_parts, format_timestamp, parse_timestamp
 from tillworks.functions.numeric import finite
 from tillworks.operators.aggregates import group_sum, stack
+from tillworks.operators.cleaning import project
 from tillworks.operators.ordering import with_row_number
 from tillworks.session import run_together
-from tillworks.sources.readers import scan_jsonl_glob, scan_parquet, scan_parquet_prefix
+from tillworks.sources.readers import scan_jsonl, scan_jsonl_glob, scan_parquet, scan_parquet_prefix
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.tables import SCHEMAS, read_table, with_file_position
-from tillworks.sources.writers import write_batches, write_tables
+from tillworks.sources.writers import write_batches, write_jsonl, write_tables
 
 BATCH_ROWS = 100_000
 PARQUET_BATCH_NAME = "transactions_batch_{:04d}.parquet"
@@ -98,3 +99,13 @@ def export_transaction_batches(
     ordered = with_row_number(transactions, ["batch_no", "transaction_id", "file_position"], "position", start=0)
     export_batches(ordered, dimensions, output_dir, batch_rows)
     return describe_export(spark, output_dir)
+
+
+def export_customer_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the customers as JSON Lines, and return what a reader without the schema recovers from it."""
+    path = f"{output_dir or scratch_folder(spark, 'export')}/customers.jsonl"
+    customers = read_table(spark, data_dir, "shop_customers")
+    write_jsonl(customers, path)
+    # Without a record there is nothing to infer a schema from.
+    inferred = scan_jsonl(spark, path, customers.schema if customers.isEmpty() else None)
+    return project(inferred.withColumn("signup_date", parse_timestamp("signup_date")), customers.schema)

@@ -1,11 +1,12 @@
 """The text labels of store orders: categories, codes and spelling."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.operators.cleaning import preferred_labels
-from tillworks.operators.encoding import build_dictionaries, encode_categories
+from tillworks.operators.cleaning import dedup_first, preferred_labels
+from tillworks.operators.encoding import build_dictionaries, encode_categories, translate
 from tillworks.operators.lookups import lookup_literal
-from tillworks.sources.scratch import scratch_folder
+from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.tables import read_table
 from tillworks.sources.writers import write_partitioned
 
@@ -35,6 +36,16 @@ def encode_labels(orders: DataFrame, dictionary_path: str) -> DataFrame:
     return coded.select("row_no", coded.category_label.alias("category"), *codes)
 
 
+def clean_orders(orders: DataFrame) -> DataFrame:
+    """Respell every label the usual way, keep the first of the orders that are then equal, and add ``category``.
+
+    ``copies`` says how many source rows each kept order stands for.
+    """
+    spellings = materialize(preferred_labels(orders, TYPED_IN_COLUMNS))
+    respelled = translate(orders, spellings, TYPED_IN_COLUMNS, "label", "preferred_label")
+    return with_category(dedup_first(respelled, orders.drop("row_no").columns, "row_no", copies=F.count("*")))
+
+
 def retail_encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive each order's category, and replace its labels with integer codes."""
     path = f"{output_dir or scratch_folder(spark, 'retail')}/dictionaries.parquet"
@@ -45,3 +56,8 @@ def retail_label_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map labels that differ only in case or outer spaces to their usual spelling."""
     spellings = preferred_labels(read_table(spark, data_dir, "retail_orders"), TYPED_IN_COLUMNS)
     return spellings.withColumnRenamed("occurrences", "orders")
+
+
+def retail_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the cleaned retail table: labels in their usual spelling, repeats dropped, category added."""
+    return clean_orders(read_table(spark, data_dir, "retail_orders"))

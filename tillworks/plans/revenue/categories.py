@@ -72,6 +72,27 @@ def monthly_growth(transactions: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category, the steps from the cents of all delivered rows to those of the current transactions.
+
+    Delivered cents, less repeats within a delivery, less rows that a later delivery supersedes, are the
+    net cents. Those in turn are the sales plus the (negative) refunds.
+    """
+    row = named(product_id=F.max("product_id"), cents=F.max(cents("amount")), copies=F.count("*"))
+    is_current = F.col("batch_no") == F.max("batch_no").over(Window.partitionBy("transaction_id"))
+    versions = transactions.groupBy("transaction_id", "batch_no").agg(*row).withColumn("is_current", is_current)
+    steps = {
+        "delivered_cents": "cents * copies",
+        "repeated_cents": "cents * (copies - 1)",
+        "superseded_cents": "IF(is_current, 0, cents)",
+        "net_cents": "IF(is_current, cents, 0)",
+        "sales_cents": "IF(is_current, greatest(cents, 0), 0)",
+        "refund_cents": "IF(is_current, least(cents, 0), 0)",
+    }
+    per_product = versions.groupBy("product_id").agg(*(F.sum(F.expr(part)).alias(name) for name, part in steps.items()))
+    return group_sum(label_totals(per_product, products), ["category"], list(steps))
+
+
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank product categories by total revenue."""
     transactions, products = read_tables(spark, data_dir, "shop_transactions", "shop_products")
@@ -86,3 +107,8 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each category's monthly revenue against the month and the year before."""
     return monthly_growth(*read_tables(spark, data_dir, "shop_transactions", "shop_products"))
+
+
+def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far repeats and corrections inflate each category's delivered revenue."""
+    return revenue_bridge(*read_tables(spark, data_dir, "shop_transactions", "shop_products"))

@@ -1,4 +1,4 @@
-"""Text format options that readers and writers must agree on."""
+"""Options that several readers and writers share."""
 
 # Standard CSV: inner quotes are doubled, and spaces around a value belong to it.
 CSV_DIALECT = {
@@ -16,3 +16,6 @@ TIMESTAMP_FORMATS = {
 }
 
 JSON_OUTPUT = {"ignoreNullFields": "false", **TIMESTAMP_FORMATS}
+
+# By default a file stream skips files that were written a week before the newest one it has seen.
+FILE_STREAM = {"latestFirst": "false", "cleanSource": "off", "maxFileAge": "36500d"}

@@ -7,6 +7,8 @@ opening a table starts no Spark job.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.sources.formats import FILE_STREAM
+
 SCHEMAS = {
     "shop_transactions": (
         "transaction_id string, customer_id bigint, product_id bigint, region_id bigint, quantity tinyint, "
@@ -47,4 +49,4 @@ def with_file_position(table: DataFrame) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table as a stream of its files, present and future."""
     # The braces make the path a glob. A file stream accepts a single file only in that form.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM).parquet(f"{data_dir}/{{{name}.parquet}}")

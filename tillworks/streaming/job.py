@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillworks.session import runs_on_one_machine
+from tillworks.session import runs_on_one_machine, temporary_settings
 from tillworks.sources.readers import Schema
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.versioned import VersionedTable
@@ -23,6 +23,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 
@@ -78,7 +79,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         running = RunningJob()
         try:
-            with _STARTING, _state_defaults(self.spark):
+            with _STARTING, temporary_settings(self.spark, _state_settings(self.spark)):
                 for name, writer in self.writers(arrivals).items():
                     checkpoint = f"{self.output_dir}/checkpoints/{name}"
                     running.queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -111,18 +112,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, while queries start and take their copy of them."""
-    defaults = dict(_STATE_DEFAULTS)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings to start queries under. Each query keeps its own copy of them."""
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
     if runs_on_one_machine(spark):
-        # Every state partition writes files in every batch, and Spark would make 200 of them.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    open_settings = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_settings:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in open_settings:
-            spark.conf.unset(key)
+        # Every state partition writes files in every batch, so one machine needs no more than one per core.
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+    return settings

@@ -20,8 +20,8 @@ _REGIONS_PER_FILE = 1_000_000
 class RegionTotals(StreamJob):
     """Stores the whole leaderboard, busiest region first, after each batch of ``raw_line`` rows.
 
-    Every non-blank line counts on arrival, however late or repeated. One that is not a JSON object
-    counts under the null region.
+    Lines are read with the fixed schema ``feed.TEXT_FIELDS``. Every non-blank one counts on arrival,
+    however late or repeated; one that is not a JSON object counts under the null region.
     """
 
     @property
@@ -73,11 +73,10 @@ def stream_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lines.write.mode("append").partitionBy("quarter").text(waiting)
 
     job = RegionTotals(spark)
-    with job.start(feed.watch_landing_folder(spark, landing), interval="0 seconds") as running:
-        for name in filesystem.list_names(spark, waiting, "quarter=*"):
-            # A quarter's files appear together, so that they fall into one batch.
-            filesystem.rename(spark, f"{waiting}/{name}", f"{landing}/{name}")
-            running.process_available()
+    for name in filesystem.list_names(spark, waiting, "quarter=*"):
+        # The stream rests while a quarter lands, since an object store moves its files one by one.
+        filesystem.rename(spark, f"{waiting}/{name}", f"{landing}/{name}")
+        job.run_once(feed.watch_landing_folder(spark, landing))
     return job.history()
 
 
