@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tillworks.catalog import jobs
 from tillworks.plans.publishing.full_run import run_transaction_job, summarize_run
 from tillworks.plans.synthetic.sample_tables import sample_tables
-from tillworks.session import build_session
+from tillworks.session import build_session, runs_on_one_machine
 from tillworks.sources import filesystem
 from tillworks.sources.feed import watch_landing_folder
 from tillworks.sources.writers import write_tables
@@ -36,7 +36,15 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"there is no job {args.job!r}; see the command 'list'")
         if unknown := dict(args.options).keys() - {option.name for option in _options_of(args.job)}:
             parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}")
-    args.action(SparkSession.getActiveSession() or build_session(), args)
+    args.action(SparkSession.getActiveSession() or _start_session(), args)
+
+
+def _start_session() -> SparkSession:
+    spark = build_session()
+    if runs_on_one_machine(spark):
+        # The terminal is for results, and Spark logs a harmless stack trace for every path with a wildcard.
+        spark.sparkContext.setLogLevel("ERROR")
+    return spark
 
 
 def _parser() -> argparse.ArgumentParser:

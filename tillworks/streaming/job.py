@@ -16,7 +16,7 @@ from tillworks.sources.versioned import VersionedTable
 POLL_INTERVAL = "5 seconds"
 
 # State that grows with the data belongs on disk, and only its changes in the checkpoint.
-_STATE_DEFAULTS = {
+_LARGE_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -62,6 +62,8 @@ class StreamJob(ABC):
     A job started on the folder of an earlier run resumes it. Without a folder, it uses a scratch one.
     """
 
+    has_large_state = False
+
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.output_dir = output_dir or scratch_folder(spark, "stream")
@@ -79,7 +81,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         running = RunningJob()
         try:
-            with _STARTING, temporary_settings(self.spark, _state_settings(self.spark)):
+            with _STARTING, temporary_settings(self.spark, _state_settings(self.spark, self.has_large_state)):
                 for name, writer in self.writers(arrivals).items():
                     checkpoint = f"{self.output_dir}/checkpoints/{name}"
                     running.queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -112,9 +114,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
+def _state_settings(spark: SparkSession, has_large_state: bool) -> dict[str, str]:
     """The settings to start queries under. Each query keeps its own copy of them."""
-    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    defaults = _LARGE_STATE_DEFAULTS if has_large_state else {}
+    settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
     if runs_on_one_machine(spark):
         # Every state partition writes files in every batch, so one machine needs no more than one per core.
         settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))

@@ -59,6 +59,8 @@ class RedeliveryFilter(StreamJob):
     the shuffle: a flood of one record never reaches a single task.
     """
 
+    has_large_state = True
+
     @property
     def passed(self) -> VersionedTable:
         """The records that were new in each batch."""

@@ -116,6 +116,8 @@ class TopProducts(StreamJob):
     each task's leaders leave it.
     """
 
+    has_large_state = True
+
     def __init__(self, spark: SparkSession, output_dir: str | None = None, count: int = 5):
         super().__init__(spark, output_dir)
         self.count = count
