@@ -14,6 +14,7 @@ from tillworks.sources.feed import watch_landing_folder
 from tillworks.sources.tables import read_tables, stream_table
 from tillworks.sources.versioned import VersionedTable
 from tillworks.streaming import customers, keyed_table, matching, publishing, regions, revenue
+from tillworks.streaming.job import stopping
 
 STREAMS = {
     regions.RegionTotals: regions.stream_region_leaderboard,
@@ -85,8 +86,8 @@ def test_a_live_stream_takes_the_oldest_file_first_and_resumes_without_recountin
         (landing / name).write_text(f'{{"region_id":{region},"amount":1.5}}\n' * region)
         os.utime(landing / name, (written_at, written_at))
     job = regions.RegionTotals(spark, str(tmp_path / "out"))
-    with job.start(watch_landing_folder(spark, str(landing), files_per_batch=1), "100 milliseconds") as running:
-        running.process_available()
+    with stopping(job.start(watch_landing_folder(spark, str(landing), files_per_batch=1), "100 milliseconds")) as query:
+        query.processAllAvailable()
     history = [(0, "1", 1, 1.5, 1), (1, "2", 2, 3.0, 2), (1, "1", 1, 1.5, 2)]
     assert_same_rows(job.history(), history)
     assert [row[0] for row in tuples(job.snapshots.read(spark))] == ["2", "1"]

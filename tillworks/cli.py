@@ -16,7 +16,7 @@ from tillworks.session import build_session, runs_on_one_machine
 from tillworks.sources import filesystem
 from tillworks.sources.feed import watch_landing_folder
 from tillworks.sources.writers import write_tables
-from tillworks.streaming.job import POLL_INTERVAL
+from tillworks.streaming.job import POLL_INTERVAL, stopping
 from tillworks.streaming.regions import RegionTotals
 
 PREVIEW_ROWS = 50
@@ -113,6 +113,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     stop_requested = threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stop_requested.set())
-    with RegionTotals(spark, args.output_dir).start(arrivals, args.interval) as running:
+    with stopping(RegionTotals(spark, args.output_dir).start(arrivals, args.interval)) as query:
         print(f"Watching {args.landing_dir}; snapshots go to {args.output_dir}. Stop with Ctrl+C.", flush=True)
-        running.wait(stop_requested)
+        ended = False
+        while not ended and not stop_requested.is_set():
+            ended = query.awaitTermination(timeout=1)

@@ -34,10 +34,10 @@ class CustomerSessions(StreamJob):
         schema = "customer_id string, first_day date, last_day date, transactions bigint, revenue_cents bigint"
         self.sessions = KeyedTable(self.batch_table("sessions", schema), "customer_id")
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         records = feed.parse_records(arrivals, feed.text_fields("customer_id", "ts", "amount"))
         purchases = records.select("customer_id", "ts", cents("amount").alias("cents")).dropna()
-        return {"sessions": purchases.writeStream.foreachBatch(self._apply)}
+        return purchases.writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self.sessions.read(self.spark)
@@ -87,12 +87,12 @@ class SpendAlerts(StreamJob):
             self.batch_table("accounts", f"customer_id string, {figures}, alerted boolean"), "customer_id"
         )
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         records = feed.parse_records(arrivals, feed.text_fields("customer_id", "amount"))
         purchases = records.where(F.isnotnull("customer_id")).select(
             "customer_id", "line_id", "landed_at", cents("amount").alias("cents")
         )
-        return {"spend": purchases.writeStream.foreachBatch(self._apply)}
+        return purchases.writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self.alerts.read_versions(self.spark).drop("batch_id")

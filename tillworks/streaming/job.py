@@ -1,8 +1,8 @@
-"""What all streaming jobs share: an output folder, checkpoints, triggers and a clean stop."""
+"""What all streaming jobs share: an output folder, a checkpoint, triggers and a clean stop."""
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,39 +27,11 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 
-class RunningJob:
-    """The started queries of one job. Leaving a ``with`` block stops them."""
-
-    def __init__(self, queries: Sequence[StreamingQuery] = ()):
-        self.queries = list(queries)
-
-    def process_available(self) -> None:
-        """Block until all input that has arrived is processed. A failed query raises its error."""
-        for query in self.queries:
-            query.processAllAvailable()
-
-    def wait(self, interruption: threading.Event | None = None) -> None:
-        """Block until every query has ended or ``interruption`` is set. A failed query raises its error."""
-        waiting = self.queries
-        while waiting and not (interruption and interruption.is_set()):
-            waiting = [query for query in waiting if not query.awaitTermination(1)]
-
-    def stop(self) -> None:
-        """Stop the queries. A batch that is cut short runs again after the next start."""
-        for query in self.queries:
-            query.stop()
-
-    def __enter__(self) -> "RunningJob":
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self.stop()
-
-
 class StreamJob(ABC):
-    """A streaming job that keeps its tables and checkpoints in one folder.
+    """A streaming job that keeps its tables and its checkpoint in one folder.
 
-    A job started on the folder of an earlier run resumes it. Without a folder, it uses a scratch one.
+    A job started on the folder of an earlier run resumes it, and repeats a batch that was cut short.
+    Without a folder, it uses a scratch one.
     """
 
     has_large_state = False
@@ -69,31 +41,25 @@ class StreamJob(ABC):
         self.output_dir = output_dir or scratch_folder(spark, "stream")
 
     @abstractmethod
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries over a stream, by the name of their checkpoint."""
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        """The job's query over a stream, complete except for trigger and checkpoint."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's result as of its last complete batch."""
 
-    def start(self, arrivals: DataFrame, interval: str | None = POLL_INTERVAL) -> RunningJob:
-        """Look for new input every ``interval``; with ``None``, process what is there and end."""
+    def start(self, arrivals: DataFrame, interval: str | None = POLL_INTERVAL) -> StreamingQuery:
+        """Look for new input every ``interval`` until stopped; with ``None``, process what is there and end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        running = RunningJob()
-        try:
-            with _STARTING, temporary_settings(self.spark, _state_settings(self.spark, self.has_large_state)):
-                for name, writer in self.writers(arrivals).items():
-                    checkpoint = f"{self.output_dir}/checkpoints/{name}"
-                    running.queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-        except BaseException:
-            running.stop()
-            raise
-        return running
+        writer = self.writer(arrivals).trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/checkpoint")
+        # A query takes its own copy of the settings as it starts.
+        with _STARTING, temporary_settings(self.spark, self._state_settings()):
+            return writer.start()
 
     def run_once(self, arrivals: DataFrame) -> None:
         """Process all input that is new since the last run, then stop. A failed query raises its error."""
-        with self.start(arrivals, interval=None) as running:
-            running.wait()
+        with stopping(self.start(arrivals, interval=None)) as query:
+            query.awaitTermination()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """:meth:`run_once`, then return the result."""
@@ -104,6 +70,24 @@ class StreamJob(ABC):
         """A table of the job that has one version per micro-batch."""
         return VersionedTable(f"{self.output_dir}/{name}", schema, "batch_id")
 
+    def _state_settings(self) -> dict[str, str]:
+        conf = self.spark.conf
+        defaults = _LARGE_STATE_DEFAULTS if self.has_large_state else {}
+        settings = {key: conf.get(key, default) for key, default in defaults.items()}
+        if runs_on_one_machine(self.spark):
+            # Every state partition writes files in every batch, so one machine needs only one per core.
+            settings[_PARTITIONS] = str(min(int(conf.get(_PARTITIONS)), self.spark.sparkContext.defaultParallelism))
+        return settings
+
+
+@contextmanager
+def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop a query when the ``with`` block ends, however it ends."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
@@ -112,13 +96,3 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df.persist()
     finally:
         df.unpersist()
-
-
-def _state_settings(spark: SparkSession, has_large_state: bool) -> dict[str, str]:
-    """The settings to start queries under. Each query keeps its own copy of them."""
-    defaults = _LARGE_STATE_DEFAULTS if has_large_state else {}
-    settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
-    if runs_on_one_machine(spark):
-        # Every state partition writes files in every batch, so one machine needs no more than one per core.
-        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
-    return settings

@@ -42,8 +42,8 @@ class CopyMatcher(StreamJob):
             "amounts_agree boolean",
         )
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"pairs": arrivals.writeStream.foreachBatch(self._apply)}
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return arrivals.writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self.pairs.read_versions(self.spark).drop("batch_id")

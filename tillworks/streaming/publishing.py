@@ -35,10 +35,10 @@ class SalesPublisher(StreamJob):
         """The non-blank lines of each batch that are not JSON objects."""
         return self.batch_table("quarantine", "raw_line string")
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         lines = feed.parse_lines(arrivals.select("raw_line"), _SALE_FIELDS)
         slim = lines.withColumn("raw_line", F.when(~F.col("is_object"), F.col("raw_line")))
-        return {"sales": slim.writeStream.foreachBatch(self._publish)}
+        return slim.writeStream.foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
         schema = "transaction_id string, region_name string, category string, amount double, year int"
@@ -68,7 +68,7 @@ class RedeliveryFilter(StreamJob):
             "records", "transaction_id string, region_id string, product_id string, amount double, year int"
         )
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         fields = {**_SALE_FIELDS, **feed.typed_fields("transaction_id")}
         # In a stream the current time is the batch's start, which the checkpoint keeps for replays.
         new_records = (
@@ -79,7 +79,7 @@ class RedeliveryFilter(StreamJob):
             .agg(*named(first_seen=F.min("batch_time"), last_seen=F.max("batch_time")))
             .where("first_seen = last_seen")
         )
-        return {"seen": new_records.writeStream.outputMode("update").foreachBatch(self.passed.write)}
+        return new_records.writeStream.outputMode("update").foreachBatch(self.passed.write)
 
     def result(self) -> DataFrame:
         return self.passed.read_versions(self.spark).drop("batch_id")

@@ -31,13 +31,13 @@ class RegionTotals(StreamJob):
             "snapshots", "region_id string, total_transactions bigint, total_amount double, active_regions bigint"
         )
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         totals = (
             feed.parse_lines(arrivals, feed.text_fields("region_id", "amount"))
             .groupBy("region_id")
             .agg(*named(total_transactions=F.count("*"), total_amount=round_half_up(F.sum("amount"))))
         )
-        return {"totals": totals.writeStream.outputMode("complete").foreachBatch(self._store_snapshot)}
+        return totals.writeStream.outputMode("complete").foreachBatch(self._store_snapshot)
 
     def result(self) -> DataFrame:
         return with_row_number(self.snapshots.read(self.spark).drop("active_regions"), _busiest_first(), "rank_no")

@@ -35,14 +35,14 @@ class CorrectedRevenue(StreamJob):
         self.transactions = KeyedTable(self.batch_table("transactions", records), "transaction_id")
         self.totals = self.batch_table("region_totals", f"region_id string, {_FIGURE_TYPES}")
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         fields = {**feed.typed_fields("transaction_id"), **feed.text_fields("region_id", "amount")}
         records = (
             feed.parse_records(arrivals, fields)
             .where(F.isnotnull("transaction_id"))
             .select("transaction_id", "line_id", "region_id", cents("amount").alias("revenue_cents"))
         )
-        return {"corrections": records.writeStream.foreachBatch(self._apply)}
+        return records.writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self.totals.read(self.spark)
@@ -67,8 +67,8 @@ class SlidingRevenue(StreamJob):
     """Revenue per region over windows of sale days, one starting on every day.
 
     Lateness is judged per record, against its own ``landed_at``; a watermark would make the result
-    depend on batch boundaries. The state holds one row per day and region, and only those rows are
-    spread over their windows.
+    depend on batch boundaries. A batch is totalled per day and region first, and only those totals
+    are spread over their windows and added to the stored ones.
     """
 
     def __init__(
@@ -82,31 +82,29 @@ class SlidingRevenue(StreamJob):
             "set_aside", "line_id bigint, landed_at timestamp_ntz, raw_line string, reason string"
         )
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        days = (
-            self._with_reason(arrivals, "region_id", "amount")
-            .where(F.isnull("reason"))
-            .groupBy("ts", "region_id")
-            .agg(*_count_and_revenue())
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        too_late = days_between("landed_at", "ts") > self.max_delay_days
+        records = (
+            feed.parse_records(arrivals, {**feed.typed_fields("ts"), **feed.text_fields("region_id", "amount")})
+            .withColumn("reason", F.when(F.isnull("ts"), "undated").when(too_late, "too_late"))
+            .withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
         )
-        rejected = self._with_reason(arrivals).where(F.isnotnull("reason"))
-        return {
-            "days": days.writeStream.outputMode("complete").foreachBatch(self._store_windows),
-            "set_aside": rejected.writeStream.foreachBatch(self.set_aside.write),
-        }
+        return records.writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self.windows.read(self.spark)
 
-    def _with_reason(self, arrivals: DataFrame, *fields: str) -> DataFrame:
-        too_late = days_between("landed_at", "ts") > self.max_delay_days
-        reason = F.when(F.isnull("ts"), "undated").when(too_late, "too_late")
-        return feed.parse_records(arrivals, feed.text_fields("ts", *fields)).withColumn("reason", reason)
-
-    def _store_windows(self, days: DataFrame, batch_id: int) -> None:
-        starts = F.explode(F.array(*(F.date_sub("ts", back) for back in range(self.window_days))))
-        windows = group_sum(days.withColumn("window_start", starts), ["window_start", "region_id"], _FIGURES)
-        self.windows.write(windows, batch_id)
+    def _apply(self, records: DataFrame, batch_id: int) -> None:
+        with cached(records):
+            self.set_aside.write(records.where(F.isnotnull("reason")), batch_id)
+            additions = (
+                records.where(F.isnull("reason"))
+                .groupBy("ts", "region_id")
+                .agg(*_count_and_revenue())
+                .withColumn("window_start", F.to_date(F.window("ts", f"{self.window_days} days", "1 day").start))
+            )
+            entries = union_all([self.windows.read(records.sparkSession, batch_id - 1), additions])
+            self.windows.write(group_sum(entries, ["window_start", "region_id"], _FIGURES), batch_id)
 
 
 class TopProducts(StreamJob):
@@ -123,14 +121,14 @@ class TopProducts(StreamJob):
         self.count = count
         self.lists = self.batch_table("lists", f"region_id string, rank_no bigint, product_id string, {_FIGURE_TYPES}")
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         totals = (
             feed.parse_records(arrivals, feed.text_fields("region_id", "product_id", "amount"))
             .where(F.isnotnull("product_id"))
             .groupBy("region_id", "product_id")
             .agg(*_count_and_revenue())
         )
-        return {"totals": totals.writeStream.outputMode("complete").foreachBatch(self._store_list)}
+        return totals.writeStream.outputMode("complete").foreachBatch(self._store_list)
 
     def result(self) -> DataFrame:
         return self.lists.read(self.spark)
