@@ -6,7 +6,7 @@ import pytest
 
 from tests.awkward_data import awkward_tables
 from tests.support import store_tables
-from tillworks.operators import baskets, joins, sampling
+from tillworks.operators import baskets, sampling
 from tillworks.session import build_session, temporary_settings
 
 TEST_SETTINGS = {
@@ -57,7 +57,6 @@ def settings(spark):
 def as_if_large(settings, monkeypatch):
     """Send small tables down the paths meant for large ones: no broadcasts, salted keys, many slices."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
     monkeypatch.setattr(baskets, "SMALL_BASKET", 3)
     monkeypatch.setattr(baskets, "ROWS_PER_ARRAY", 12)
     monkeypatch.setattr(baskets, "ROWS_PER_TILE", 100)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan, tuples
 from tillworks.operators import joins, lookups
-from tillworks.sources.scratch import checkpoint
+from tillworks.sources.scratch import checkpoint, checkpoint_for_joins
 
 
 @pytest.fixture
@@ -40,6 +40,13 @@ def test_identical_rows_of_a_hot_key_are_spread_over_the_tasks(spark, dimension,
     assert sum(loads) == 6400 and max(loads) < 6400 / 2
 
 
+def test_a_table_stored_for_joins_is_neither_shuffled_nor_sorted_again(spark, dimension, as_if_large):
+    joined = checkpoint_for_joins(spark.range(100).toDF("key"), ["key"]).join(dimension, "key")
+    plan = physical_plan(joined)
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert_same_rows(joined, [(1, "a"), (1, "twin"), (2, None)])
+
+
 def test_join_types_that_would_repeat_copied_dimension_rows_are_refused(fact, dimension):
     with pytest.raises(ValueError, match="how must be"):
         joins.join_dimension(fact, dimension, "key", "full")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillworks.operators import pair_tiles
 from tillworks.operators.aggregates import group_sum, union_all
 from tillworks.operators.joins import join_dimension
+from tillworks.operators.ordering import with_running_total
 from tillworks.operators.pair_tiles import Tile
 from tillworks.sources.scratch import checkpoint, materialize
 
@@ -28,6 +29,8 @@ SMALL_BASKET = 64
 # A basket with more rows than this is never gathered in one place.
 ROWS_PER_ARRAY = 10_000
 ROWS_PER_TILE = 250_000
+# Beyond this many tiles, a task counts several, one after the other.
+MAX_TASKS = 100_000
 
 cloudpickle.register_pickle_by_value(pair_tiles)
 
@@ -143,31 +146,42 @@ class Baskets:
         buckets = math.ceil(2 * (lines.count() + counted.count() + 1) / ROWS_PER_TILE) if prefix else 1
         bucket = F.pmod(F.xxhash64(F.lit(0), *prefix), F.lit(buckets))
         lines, counted = lines.withColumn("bucket", bucket), counted.withColumn("bucket", bucket)
-        # Of b blocks, a tile holds 2 / b of the lines and 2 / b^2 of the counted pairs.
-        for_lines = F.floor(2 * F.count("basket") / ROWS_PER_TILE)
-        for_pairs = F.floor(F.sqrt(2 * F.count("partner") / ROWS_PER_TILE))
-        blocks = F.greatest(F.lit(1), for_lines, for_pairs).alias("blocks")
-        layout = materialize(union_all([lines, counted]).groupBy("bucket").agg(blocks))
-        tiles = layout.selectExpr("sum(blocks * (blocks + 1) div 2)").first()[0] or 1
+        layout = materialize(_lay_out_tiles(lines, counted, [*prefix, "basket"]))
+        tasks = min(layout.agg(F.sum("tiles")).first()[0] or 1, MAX_TASKS)
 
         tiled_lines = _lines_by_block_pair(join_dimension(lines, layout, "bucket"), [*prefix, "basket"])
         tiled_counts = join_dimension(counted, layout, "bucket").withColumns(
             {"block": _block("item"), "other_block": _block("partner")}
         )
-        left, right = (_group_by_tile(df, buckets, tiles) for df in (tiled_lines, tiled_counts))
+        left, right = (_group_by_tile(df, tasks) for df in (tiled_lines, tiled_counts))
         return left.cogroup(right).applyInArrow(lambda ours, known: count(Tile(ours, known, prefix)), schema)
 
 
+def _lay_out_tiles(lines: DataFrame, counted: DataFrame, basket: list[str]) -> DataFrame:
+    """Per bucket, its number of ``blocks`` and ``tiles``, and the number of its ``first_tile``.
+
+    With b blocks, a tile gets 2 / b^2 of all pairs. It needs about a line for each, but never more than
+    the 2 / b of the lines that lie in its blocks.
+    """
+    loads = union_all([lines.groupBy("bucket", *basket).agg(F.count("*").alias("size")), counted])
+    for_lines = F.least(2 * F.sum("size") / ROWS_PER_TILE, F.sqrt(2 * F.sum(F.pow("size", 2)) / ROWS_PER_TILE))
+    for_counted = F.sqrt(2 * F.count("partner") / ROWS_PER_TILE)
+    blocks = loads.groupBy("bucket").agg(F.floor(F.greatest(F.lit(1), for_lines, for_counted)).alias("blocks"))
+    tiles = blocks.withColumn("tiles", F.expr("blocks * (blocks + 1) div 2"))
+    numbered = with_running_total(tiles, ["bucket"], "tiles")
+    return numbered.selectExpr(*tiles.columns, "running_total - tiles AS first_tile")
+
+
 def _block(item: str) -> Column:
     return F.pmod(F.hash(item), "blocks")
 
 
-def _group_by_tile(df: DataFrame, buckets: int, tiles: int) -> GroupedData:
-    """Number the tiles consecutively and give each its own task. Hashing would put several in one."""
+def _group_by_tile(df: DataFrame, tasks: int) -> GroupedData:
+    """Number the tiles consecutively and deal them out to the tasks. Hashing would load tasks unevenly."""
     low, high = "least(block, other_block)", "greatest(block, other_block)"
-    tile = F.expr(f"int(({high} * ({high} + 1) div 2 + {low}) * {buckets} + bucket)")
-    numbered = df.withColumn("tile", tile).drop("bucket", "blocks", "block", "other_block")
-    return numbered.repartitionById(tiles, "tile").groupBy("tile")
+    numbered = df.withColumn("tile", F.expr(f"int(first_tile + {high} * ({high} + 1) div 2 + {low})"))
+    needed = numbered.drop("bucket", "blocks", "tiles", "first_tile", "block", "other_block", "other_lines")
+    return needed.repartitionById(tasks, "tile").groupBy("tile")
 
 
 def _lines_by_block_pair(lines: DataFrame, basket: list[str]) -> DataFrame:

@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import named, named_struct
 from tillworks.operators.aggregates import union_all
-from tillworks.operators.joins import broadcast_limit, hot_keys, join_dimension, join_star
-from tillworks.sources.scratch import LoopState, checkpoint, materialize
+from tillworks.operators.joins import (
+    SALT,
+    broadcast_limit,
+    copy_per_salt,
+    hot_keys,
+    join_dimension,
+    join_star,
+    with_salt,
+)
+from tillworks.sources.scratch import LoopState, checkpoint, checkpoint_for_joins, materialize
 
 _BYTES_PER_VALUE = 24
 
@@ -64,7 +72,8 @@ def page_rank(
 
     base = (1 - damping) / graph.node_count
     first_guess = F.col("strength") * (damping / graph.total_strength) + base
-    # The changing weight is a column, so that every step runs the same generated code.
+    # ``score`` is the plain step from ``current``. The next ``current`` overshoots it by the factor
+    # ``boost``, which is a column so that every step runs the same generated code.
     state = graph.nodes.withColumns({"current": first_guess, "previous": first_guess, "boost": F.lit(1.0)})
     carried = [F.max(name).alias(name) for name in ("strength", "current", "previous", "boost")]
     score = (F.sum("received") * damping + base).alias("score")
@@ -84,12 +93,17 @@ def page_rank(
 
 
 class _Links:
-    """Stored rows of ``source``, ``target`` and ``weight``, along which values are sent many times."""
+    """Stored rows of ``source``, ``target`` and ``weight``, along which values are sent many times.
+
+    Only the values ever move. They are broadcast if their number allows it; otherwise the links are
+    salted, partitioned and sorted once, and the values are shuffled to them.
+    """
 
     def __init__(self, table: DataFrame, value_count: int):
-        self._table = table
-        small = value_count * _BYTES_PER_VALUE <= broadcast_limit(table.sparkSession)
-        self._hot = None if small else materialize(hot_keys(table, "source"))
+        self._table, self._hot = table, None
+        if value_count * _BYTES_PER_VALUE > broadcast_limit(table.sparkSession):
+            self._hot = materialize(hot_keys(table, "source"))
+            self._table = checkpoint_for_joins(with_salt(table, ["source"], self._hot), ["source", SALT])
 
     def send(self, values: DataFrame) -> DataFrame:
         """Rows of ``node`` and ``received``, given at most ``value_count`` rows of source and value."""
@@ -97,7 +111,8 @@ class _Links:
         if self._hot is None:
             joined = self._table.join(F.broadcast(values), "source")
         else:
-            joined = join_dimension(self._table, values, "source", "inner", hot=self._hot)
+            copies = copy_per_salt(values, self._table.select("source").schema, self._hot)
+            joined = self._table.join(copies, ["source", SALT])
         return joined.selectExpr("target AS node", "weight * value AS received")
 
 

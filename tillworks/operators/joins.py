@@ -4,13 +4,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.functions.columns import as_names
+from tillworks.session import shuffle_partitions
 
-# A key with more fact rows than this is spread over several tasks.
-ROWS_PER_TASK = 250_000
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
+# A hot key is cut into pieces this many times smaller than an average shuffle partition.
+PIECES_PER_PARTITION = 4
+SALT = "_salt"
 
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
@@ -31,15 +32,14 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def hot_keys(fact: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The hashes of the keys that are too frequent for one task, each with the number of tasks it needs."""
-    return (
-        fact.groupBy(F.xxhash64(*as_names(on)).alias("_key_hash"))
-        .count()
-        .where(F.col("count") > ROWS_PER_TASK)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("_key_hash", F.ceil(F.col("count") / ROWS_PER_TASK).cast("int").alias("_ways"))
-    )
+    """The hashes of the keys that hold more than one piece of the table, each with its number of pieces.
+
+    There are fewer such keys than pieces, so the list's size is bounded by the number of shuffle partitions.
+    """
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(fact.sparkSession)
+    counts = fact.groupBy(F.xxhash64(*as_names(on)).alias("_key_hash")).count()
+    ways = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * pieces).cast("int")
+    return counts.select("_key_hash", ways.alias("_ways")).where("_ways > 1")
 
 
 def join_dimension(
@@ -69,14 +69,8 @@ def join_dimension(
         return _join(fact, dimension, keys, how, match_nulls)
 
     hot = hot_keys(fact, keys) if hot is None else hot
-    types = dict(fact.dtypes)
-    ways = F.coalesce("_ways", F.lit(1))
-    # The partition id, unlike a random salt, is the same when a task is retried, and unlike a hash
-    # of the row it also separates identical rows.
-    salted_fact = _with_salt(fact, F.xxhash64(*keys), hot, F.pmod(F.spark_partition_id(), ways))
-    dimension_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
-    salted_dimension = _with_salt(dimension, dimension_hash, hot, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return _join(salted_fact, salted_dimension, [*keys, "_salt"], how, match_nulls).drop("_salt")
+    salted_dimension = copy_per_salt(dimension, fact.select(*keys).schema, hot)
+    return _join(with_salt(fact, keys, hot), salted_dimension, [*keys, SALT], how, match_nulls).drop(SALT)
 
 
 def join_star(fact: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
@@ -89,9 +83,26 @@ def join_star(fact: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "
     return joined
 
 
-def _with_salt(df: DataFrame, key_hash: Column, hot: DataFrame, salt: Column) -> DataFrame:
+def with_salt(fact: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add the ``SALT`` column, which divides the rows of each hot key and is 0 for all others.
+
+    It comes from the partition id. Unlike a random salt, that is the same when a task is retried, and
+    unlike a hash of the row it also separates identical rows.
+    """
+    marked = _with_ways(fact, F.xxhash64(*keys), hot)
+    return marked.withColumn(SALT, F.pmod(F.spark_partition_id(), "_ways")).drop("_ways")
+
+
+def copy_per_salt(dimension: DataFrame, fact_keys: StructType, hot: DataFrame) -> DataFrame:
+    """Repeat each row for every ``SALT`` that :func:`with_salt` can give its key."""
+    # Equal values of different types have different hashes.
+    marked = _with_ways(dimension, F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in fact_keys)), hot)
+    return marked.withColumn(SALT, F.expr("explode(sequence(0, _ways - 1))")).drop("_ways")
+
+
+def _with_ways(df: DataFrame, key_hash: Column, hot: DataFrame) -> DataFrame:
     marked = df.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
-    return marked.withColumn("_salt", salt).drop("_key_hash", "_ways")
+    return marked.fillna(1, ["_ways"]).drop("_key_hash")
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, match_nulls: bool) -> DataFrame:

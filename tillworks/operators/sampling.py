@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.draws import unit_draw
 from tillworks.operators.joins import join_dimension
 from tillworks.operators.ordering import with_row_number
+from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import checkpoint, materialize
 
 COPIES_PER_CHUNK = 10_000
@@ -25,7 +26,7 @@ def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     many = (
         df.where(F.col(copies) > COPIES_PER_CHUNK)
         .withColumn("_first", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_CHUNK))))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, "_first", *df.columns)
+        .repartition(shuffle_partitions(df.sparkSession), "_first", *df.columns)
     )
     numbers = F.sequence("_first", F.least(F.col("_first") + COPIES_PER_CHUNK, copies) - 1)
     return few.unionByName(many).withColumn("copy_no", F.explode(numbers)).drop("_first", copies)

@@ -4,10 +4,11 @@ Nothing here lives only on an executor, so losing one never loses an intermediat
 """
 
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.session import runs_on_one_machine
+from tillworks.session import runs_on_one_machine, temporary_settings
 from tillworks.sources.filesystem import OwnFolder
 
 
@@ -44,6 +45,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
+def checkpoint_for_joins(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Checkpoint a frame partitioned and sorted by ``keys``, so that joins on them need not move it again."""
+    # A checkpoint of an adaptive plan forgets how its rows are partitioned.
+    with temporary_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(df.repartition(*keys).sortWithinPartitions(*keys))
+
+
 def materialize(df: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Compute a frame once into a scratch Parquet table.
 

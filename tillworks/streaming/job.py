@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillworks.session import runs_on_one_machine, temporary_settings
+from tillworks.session import runs_on_one_machine, shuffle_partitions, temporary_settings
 from tillworks.sources.readers import Schema
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.versioned import VersionedTable
@@ -23,7 +23,6 @@ _LARGE_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 
@@ -71,12 +70,12 @@ class StreamJob(ABC):
         return VersionedTable(f"{self.output_dir}/{name}", schema, "batch_id")
 
     def _state_settings(self) -> dict[str, str]:
-        conf = self.spark.conf
         defaults = _LARGE_STATE_DEFAULTS if self.has_large_state else {}
-        settings = {key: conf.get(key, default) for key, default in defaults.items()}
+        settings = {key: self.spark.conf.get(key, default) for key, default in defaults.items()}
         if runs_on_one_machine(self.spark):
             # Every state partition writes files in every batch, so one machine needs only one per core.
-            settings[_PARTITIONS] = str(min(int(conf.get(_PARTITIONS)), self.spark.sparkContext.defaultParallelism))
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(self.spark), cores))
         return settings
 
 
