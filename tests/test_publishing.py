@@ -187,10 +187,10 @@ def test_the_transaction_job_reads_files_written_by_other_tools(spark, tmp_path)
 def test_a_repeated_feed_load_stores_each_line_once(spark, awkward_dir, tmp_path):
     first = tuples(loading.feed_load_validated(spark, awkward_dir, str(tmp_path)))
     assert_same_rows(loading.feed_load_validated(spark, awkward_dir, str(tmp_path)), first)
-    assert set(pq.read_table(tmp_path / "table=loaded")["status"].to_pylist()) == {"ok"}
+    assert set(pq.read_table(tmp_path / "validated_feed/table=loaded")["status"].to_pylist()) == {"ok"}
     rejected = [line_id for line_id, status, *_ in first if status != "ok"]
     lines = read_table(spark, awkward_dir, "shop_feed").where(F.col("line_id").isin(rejected)).drop("landed_at")
-    assert_same_rows(pq.read_table(tmp_path / "table=quarantine", columns=lines.columns), lines)
+    assert_same_rows(pq.read_table(tmp_path / "validated_feed/table=quarantine", columns=lines.columns), lines)
 
 
 def test_a_failed_or_repeated_feed_merge_changes_nothing(spark, awkward_dir, tmp_path):
