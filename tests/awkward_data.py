@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 BIG = 2**62
 LABELS = [
     *("Chairs", "Chairs", "Phones", "chairs", " Chairs", "Chairs\N{NO-BREAK SPACE}", "Décor", "DÉCOR", "", None),
-    # In UTF-16 these two sort the other way round.
+    # In UTF-16 these two sort in the opposite order.
     *("\N{REPLACEMENT CHARACTER}", "\N{PACKAGE}"),
     *('say "hi", \\ or', "two\nlines", "cr\r\nlf", "\r", "null", "#", '"', "\\"),
 ]

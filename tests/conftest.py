@@ -12,6 +12,7 @@ from tillworks.session import build_session, temporary_settings
 TEST_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "4",
+    "spark.sql.artifact.isolation.enabled": "false",
     # A zone with daylight saving time exposes any result that wrongly depends on the session's zone.
     "spark.sql.session.timeZone": "America/Santiago",
 }

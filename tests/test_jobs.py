@@ -1,9 +1,12 @@
 """Every job against its plain SQL, and the shape of its plan."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_matches_sql, physical_plan
 from tillworks.catalog import equivalent_sql, jobs
+from tillworks.session import run_together
 
 JOBS = jobs()
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
@@ -11,21 +14,18 @@ SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPytho
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, equivalent_sql(JOBS[name]), data_dir)
-    assert not [operator for operator in SLOW_OPERATORS if operator in physical_plan(result)]
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(result, equivalent_sql(JOBS[name]), empty_dir)
-    else:
-        assert result.collect() == []
+def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir):
+        result = JOBS[name](spark, data_dir)
+        assert_matches_sql(result, equivalent_sql(JOBS[name]), data_dir)
+        assert not [operator for operator in SLOW_OPERATORS if operator in physical_plan(result)]
+
+    run_together(spark, [partial(compare, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir)])
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])
+def test_job_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []
 
 
 @pytest.mark.parametrize(

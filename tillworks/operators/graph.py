@@ -102,7 +102,7 @@ class _Links:
     def __init__(self, table: DataFrame, value_count: int):
         self._table, self._hot = table, None
         if value_count * _BYTES_PER_VALUE > broadcast_limit(table.sparkSession):
-            self._hot = materialize(hot_keys(table, "source"))
+            self._hot = hot_keys(table, "source")
             self._table = checkpoint_for_joins(with_salt(table, ["source"], self._hot), ["source", SALT])
 
     def send(self, values: DataFrame) -> DataFrame:

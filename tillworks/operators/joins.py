@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.functions.columns import as_names
 from tillworks.session import shuffle_partitions
+from tillworks.sources.scratch import checkpoint, materialize
 
 # A hot key is cut into pieces this many times smaller than an average shuffle partition.
 PIECES_PER_PARTITION = 4
@@ -39,7 +40,7 @@ def hot_keys(fact: DataFrame, on: str | Sequence[str]) -> DataFrame:
     pieces = PIECES_PER_PARTITION * shuffle_partitions(fact.sparkSession)
     counts = fact.groupBy(F.xxhash64(*as_names(on)).alias("_key_hash")).count()
     ways = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * pieces).cast("int")
-    return counts.select("_key_hash", ways.alias("_ways")).where("_ways > 1")
+    return checkpoint(counts.select("_key_hash", ways.alias("_ways")).where("_ways > 1"))
 
 
 def join_dimension(
@@ -49,16 +50,16 @@ def join_dimension(
     how: str = "left",
     *,
     match_nulls: bool = False,
-    hot: DataFrame | None = None,
+    count_on: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join that returns the fact's columns followed by the dimension's other columns.
 
     A dimension that passes the size check is broadcast, and the fact is not shuffled. Beyond that
-    size both sides are shuffled, with the rows of each hot key salted over several tasks and only
-    those keys' dimension rows copied.
+    size the fact's keys are counted at once, and both sides are shuffled: the rows of each hot key are
+    salted over several tasks, and only those keys' dimension rows are copied.
 
-    ``match_nulls`` lets a null key match a null key. ``hot`` takes a result of :func:`hot_keys`
-    where that is cheaper than counting on ``fact`` itself.
+    ``match_nulls`` lets a null key match a null key. ``count_on`` is a frame with the fact's keys on
+    which they are cheaper to count.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
@@ -66,9 +67,10 @@ def join_dimension(
     if fits_broadcast(dimension):
         return _join(fact, F.broadcast(dimension), keys, how, match_nulls)
     if fits_broadcast(fact):
+        # So few rows cannot overload a task.
         return _join(fact, dimension, keys, how, match_nulls)
 
-    hot = hot_keys(fact, keys) if hot is None else hot
+    hot = hot_keys(fact if count_on is None else count_on, keys)
     salted_dimension = copy_per_salt(dimension, fact.select(*keys).schema, hot)
     return _join(with_salt(fact, keys, hot), salted_dimension, [*keys, SALT], how, match_nulls).drop(SALT)
 
@@ -78,11 +80,15 @@ def join_star(fact: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "
     joined = fact
     for key, dimension in dimensions.items():
         # Counting on the bare fact keeps the earlier joins from running a second time.
-        hot = None if fits_broadcast(dimension) else hot_keys(fact, key)
-        joined = join_dimension(joined, dimension, key, how, hot=hot)
+        joined = join_dimension(joined, dimension, key, how, count_on=fact)
     return joined
 
 
+def store_if_shuffled(joined: DataFrame, *dimensions: DataFrame) -> DataFrame:
+    """Prepare a join for several passes. Repeating a broadcast join is cheaper than storing its rows."""
+    return joined if all(map(fits_broadcast, dimensions)) else materialize(joined)
+
+
 def with_salt(fact: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add the ``SALT`` column, which divides the rows of each hot key and is 0 for all others.
 

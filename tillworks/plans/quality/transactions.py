@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import cents_or_null, finite, or_zero
 from tillworks.operators.cleaning import dedup_last
-from tillworks.operators.joins import join_dimension
+from tillworks.operators.joins import join_dimension, store_if_shuffled
 from tillworks.operators.quantiles import exact_quantiles
 from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import read_table, read_tables
@@ -46,9 +46,9 @@ def audit_rules(transactions: DataFrame, products: DataFrame) -> DataFrame:
 def outliers(transactions: DataFrame, products: DataFrame, reach: float = 3.0) -> DataFrame:
     """Transactions more than ``reach`` interquartile ranges outside their category's exact quartiles."""
     priced = transactions.withColumn("amount_cents", cents_or_null("amount")).where(F.isnotnull("amount_cents"))
-    rows = join_dimension(priced, products.select("product_id", "category"), "product_id").select(
-        "transaction_id", "batch_no", "category", "amount_cents"
-    )
+    categories = products.select("product_id", "category")
+    labelled = join_dimension(priced, categories, "product_id")
+    rows = store_if_shuffled(labelled.select("transaction_id", "batch_no", "category", "amount_cents"), categories)
     quartiles = exact_quantiles(rows, "amount_cents", {"q1": 0.25, "q3": 0.75}, by=["category"])
     margin = (F.col("q3") - F.col("q1")) * reach
     fences = quartiles.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import named
 from tillworks.functions.draws import gen_uuid
 from tillworks.operators.encoding import CompactTable, shrink
-from tillworks.operators.joins import join_star
+from tillworks.operators.joins import join_star, store_if_shuffled
 from tillworks.operators.ordering import sort_rows, with_row_number
 from tillworks.plans.trade.exports import export_articles, export_buyers, export_orders
 from tillworks.plans.trade.prices import with_latest_price, with_total_value
@@ -31,8 +31,9 @@ def wide_orders(orders: DataFrame, articles: DataFrame, buyers: DataFrame) -> Da
     )
 
 
-def store_narrowed(wide: DataFrame, output_dir: str) -> CompactTable:
+def store_narrowed(orders: DataFrame, articles: DataFrame, buyers: DataFrame, output_dir: str) -> CompactTable:
     """Store the wide table with narrow integers and coded labels, with its dictionaries and sizes."""
+    wide = store_if_shuffled(wide_orders(orders, articles, buyers), articles, buyers)
     return shrink(wide, LABEL_COLUMNS).store(f"{output_dir}/narrowed_orders")
 
 
@@ -49,7 +50,7 @@ def run_order_job(
     Orders are valued at the latest price entered. Counter sales are left out. Rows come in date order.
     """
     steps = [
-        partial(store_narrowed, wide_orders(orders, articles, buyers), output_dir),
+        partial(store_narrowed, orders, articles, buyers, output_dir),
         partial(export_orders, orders, output_dir),
         partial(export_articles, articles, output_dir),
         partial(export_buyers, buyers, output_dir),
@@ -88,8 +89,8 @@ def orders_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_storage_narrowing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the wide order table in narrow types, and report each column's size before and after."""
-    wide = wide_orders(*read_tables(spark, data_dir, *ORDER_TABLES))
-    return store_narrowed(wide, output_dir or scratch_folder(spark, "orders")).sizes
+    tables = read_tables(spark, data_dir, *ORDER_TABLES)
+    return store_narrowed(*tables, output_dir or scratch_folder(spark, "orders")).sizes
 
 
 def high_value_orders(
