@@ -41,7 +41,7 @@ def anomaly_scores(transactions: DataFrame, products: DataFrame, customers: Data
     * ``spend_signal``: the amount, against what the customer usually spends.
     * ``record_signal``: a missing amount or quantity, or a purchase before the customer signed up.
     """
-    measured = materialize(_with_measures(dedup_last(transactions, "transaction_id", "batch_no"), products))
+    measured = materialize(_measure_current(transactions, products))
     moments = {name: named_struct(mean=F.avg(name), variance=F.var_pop(name)) for name, _ in _DEVIATIONS.values()}
     overall = measured.agg(*named(**moments)).first()
     customer_history = _history(measured, "customer_id").join(customers.drop("loyalty_tier"), "customer_id", "left")
@@ -65,10 +65,12 @@ def anomaly_scores(transactions: DataFrame, products: DataFrame, customers: Data
     )
 
 
-def _with_measures(transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """Logarithms of the sizes, so that a refund is judged like the sale it mirrors; null for zero."""
+def _measure_current(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Current rows with the logarithms of their sizes, so that a refund is judged like the sale it mirrors."""
+    current = dedup_last(transactions, "transaction_id", "batch_no")
+    priced = join_dimension(current, products.select("product_id", "price"), "product_id", count_on=transactions)
     amount, quantity = F.abs(finite("amount")), F.abs(F.col("quantity").cast("int"))
-    return join_dimension(transactions, products.select("product_id", "price"), "product_id").withColumns(
+    return priced.withColumns(
         {
             "log_markup": F.log(share_of(amount, quantity * finite("price"))),
             "log_quantity": F.log(quantity),

@@ -9,13 +9,14 @@ keeps the work linear in the purchases, however much one customer buys.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.numeric import or_zero
 from tillworks.models.holdout import days_before_last
 from tillworks.operators.aggregates import union_all
 from tillworks.operators.graph import both_ways
 from tillworks.operators.joins import join_dimension, join_star
 from tillworks.operators.ordering import top_k_rows, with_running_total
 from tillworks.plans.customers.value import dated_purchases
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import checkpoint, materialize
 from tillworks.sources.tables import read_table
 
 # Each purchase is linked with this many following ones.
@@ -41,21 +42,21 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned_count")))
     popular = materialize(_popularity(owned))
 
-    reached = join_dimension(owned, materialize(_step_chances(owned, customers)), "product_id", "inner")
+    targets = popular.selectExpr("product_id AS target", "popularity")
+    steps = materialize(join_dimension(materialize(_step_chances(owned, customers)), targets, "target"))
+    reached = join_dimension(owned, steps, "product_id", "inner")
     entries = [
-        reached.selectExpr("customer_id", "target AS product_id", "chance"),
+        reached.selectExpr("customer_id", "target AS product_id", "chance", "popularity"),
         _popular_candidates(owned, customers, popular, count),
         owned.selectExpr("customer_id", "product_id", "true AS owned"),
     ]
-    candidates = (
+    score = or_zero(F.sum("chance")) + F.max("popularity") * POPULARITY_WEIGHT
+    scored = (
         union_all(entries)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("chance").alias("chance"), F.max("owned").alias("owned"))
+        .agg(score.alias("score"), F.max("owned").alias("owned"))
         .where(F.isnull("owned"))
     )
-    scored = join_dimension(candidates, popular.drop("place"), "product_id", "inner").withColumn(
-        "score", F.expr(f"coalesce(chance, 0) + {POPULARITY_WEIGHT}D * popularity")
-    )
     best = top_k_rows(scored, [F.desc("score"), "product_id"], count, by=["customer_id"])
     return best.select("customer_id", "rank_no", "product_id", "score")
 
@@ -92,9 +93,9 @@ def _popular_candidates(owned: DataFrame, customers: DataFrame, popular: DataFra
     """
     placed = join_star(owned, {"product_id": popular, "customer_id": customers})
     near_top = placed.where(F.col("place") < F.col("owned_count") + count).select("customer_id", "place")
-    starts = near_top.unionByName(customers.selectExpr("customer_id", "0L AS place"))
+    starts = checkpoint(near_top.unionByName(customers.selectExpr("customer_id", "0L AS place")))
     places = starts.selectExpr("customer_id", f"explode(sequence(place + 1, place + {count})) AS place")
-    return join_dimension(places, popular, "place", "inner").select("customer_id", "product_id")
+    return join_dimension(places, popular, "place", "inner").drop("place")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, count: int = 10, held_out_days: int = 90) -> DataFrame:

@@ -75,12 +75,15 @@ def join_dimension(
     return _join(with_salt(fact, keys, hot), salted_dimension, [*keys, SALT], how, match_nulls).drop(SALT)
 
 
-def join_star(fact: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
-    """Join several dimensions, each by the fact column that it is listed under."""
+def join_star(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "left", count_on: DataFrame | None = None
+) -> DataFrame:
+    """Join several dimensions as :func:`join_dimension` does, each by the fact column it is listed under."""
+    # Counting on the bare fact keeps the earlier joins from running a second time.
+    count_on = fact if count_on is None else count_on
     joined = fact
     for key, dimension in dimensions.items():
-        # Counting on the bare fact keeps the earlier joins from running a second time.
-        joined = join_dimension(joined, dimension, key, how, count_on=fact)
+        joined = join_dimension(joined, dimension, key, how, count_on=count_on)
     return joined
 
 

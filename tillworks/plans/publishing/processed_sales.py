@@ -23,16 +23,24 @@ def processed_sales(output_dir: str) -> PartitionedDataset:
     return PartitionedDataset(f"{output_dir}/processed_sales", PROCESSED_SALES, ["year"])
 
 
-def enrich(transactions: DataFrame, products: DataFrame, regions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def enrich(
+    transactions: DataFrame,
+    products: DataFrame,
+    regions: DataFrame,
+    keep: Sequence[str] = (),
+    latest_only: bool = False,
+) -> DataFrame:
     """The published columns of every transaction, and those in ``keep``. An unmatched key gives a null label.
 
-    The year is the sender's, whether its column is called ``year`` or ``sale_year``.
+    The year is the sender's, whether its column is called ``year`` or ``sale_year``. With
+    ``latest_only``, each id keeps just its row from the latest delivery.
     """
     labels = {
         "product_id": products.select("product_id", "category"),
         "region_id": regions.select("region_id", "region_name"),
     }
-    labelled = join_star(transactions.withColumnRenamed("sale_year", "year"), labels)
+    rows = dedup_last(transactions, "transaction_id", "batch_no") if latest_only else transactions
+    labelled = join_star(rows.withColumnRenamed("sale_year", "year"), labels, count_on=transactions)
     return labelled.select("transaction_id", "region_name", "category", "amount", "year", *keep)
 
 
@@ -85,9 +93,7 @@ def publish_processed_sales(spark: SparkSession, data_dir: str, output_dir: str
 def republish_changed_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the earlier deliveries, then merge in the newest, rewriting only the years it affects."""
     transactions, *dimensions = read_tables(spark, data_dir, *STAR_TABLES)
-    earlier, newest = (
-        enrich(dedup_last(rows, "transaction_id", "batch_no"), *dimensions) for rows in split_newest_batch(transactions)
-    )
+    earlier, newest = (enrich(rows, *dimensions, latest_only=True) for rows in split_newest_batch(transactions))
     dataset = processed_sales(output_dir or scratch_folder(spark, "published"))
     dataset.overwrite(earlier)
     merge_changes(dataset, newest)

@@ -14,7 +14,7 @@ from tillworks.functions import json_values
 from tillworks.functions.columns import ColumnLike
 from tillworks.operators.joins import estimated_bytes
 from tillworks.sources import filesystem
-from tillworks.sources.formats import FILE_STREAM
+from tillworks.sources.formats import file_stream_options
 from tillworks.sources.readers import empty_table
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.tables import read_table, stream_table
@@ -133,9 +133,7 @@ def watch_landing_folder(spark: SparkSession, folder: str, files_per_batch: int
     Raises ``FileNotFoundError`` at once if the folder is missing.
     """
     filesystem.require_folder(spark, folder)
-    reader = spark.readStream.options(**_LINE_OPTIONS, **FILE_STREAM)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(**_LINE_OPTIONS, **file_stream_options(files_per_batch))
     return reader.text(folder).withColumnRenamed("value", "raw_line")
 
 

@@ -17,5 +17,9 @@ TIMESTAMP_FORMATS = {
 
 JSON_OUTPUT = {"ignoreNullFields": "false", **TIMESTAMP_FORMATS}
 
-# By default a file stream skips files that were written a week before the newest one it has seen.
-FILE_STREAM = {"latestFirst": "false", "cleanSource": "off", "maxFileAge": "36500d"}
+
+def file_stream_options(files_per_batch: int | None = None) -> dict[str, str]:
+    """Take files oldest first, all new ones or so many per batch, and leave them where they are."""
+    # By default a file stream skips files that were written a week before the newest one it has seen.
+    options = {"latestFirst": "false", "cleanSource": "off", "maxFileAge": "36500d"}
+    return options | {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else options

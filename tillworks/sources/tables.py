@@ -7,7 +7,7 @@ opening a table starts no Spark job.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.sources.formats import FILE_STREAM
+from tillworks.sources.formats import file_stream_options
 
 SCHEMAS = {
     "shop_transactions": (
@@ -46,7 +46,8 @@ def with_file_position(table: DataFrame) -> DataFrame:
     return table.withColumn("file_position", F.col("_metadata.row_index"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A stored table as a stream of its files, present and future."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(files_per_batch))
     # The braces make the path a glob. A file stream accepts a single file only in that form.
-    return spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
