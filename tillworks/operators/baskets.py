@@ -113,7 +113,12 @@ class Baskets:
         return [*self.prefix, "item", "partner"]
 
     def _small_pairs(self, min_size: int = 2) -> DataFrame:
-        firsts = self.small.where(F.size("items") >= min_size).withColumn("item", F.explode("items"))
+        baskets = self.small.where(F.size("items") >= min_size)
+        cores = baskets.sparkSession.sparkContext.defaultParallelism
+        # Spark sized the partitions for the baskets, not for their pairs.
+        if self.small.rdd.getNumPartitions() < cores:
+            baskets = baskets.repartition(cores, "basket")
+        firsts = baskets.withColumn("item", F.explode("items"))
         return firsts.withColumn("partner", F.explode("items")).where("item < partner").drop("items")
 
     def _frequent_pairs(self, min_baskets: int, locate: bool) -> DataFrame:
