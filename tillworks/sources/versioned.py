@@ -17,8 +17,8 @@ class VersionedTable:
     """A folder with one ``<column>=<number>`` sub-folder per version.
 
     A version counts only once it is completely written. Writing a number again replaces that version
-    alone, which makes the table an idempotent sink for numbered micro-batches. Old versions are left
-    to the storage's retention policy.
+    alone, which makes the table an idempotent sink for numbered micro-batches. A version holds either
+    the whole table, for :meth:`read`, or only what was added, for :meth:`read_versions`.
     """
 
     path: str
