@@ -16,7 +16,8 @@ from tillworks.sources import readers, scratch, writers
 from tillworks.sources.versioned import VersionedTable
 
 SCHEMA = "id bigint, label string, moment timestamp_ntz"
-ROWS = [(2**62 + number, label, datetime(2021, 9, 5, 0, 30, 0, number)) for number, label in enumerate(LABELS)]
+TEXTS = [*LABELS, "quoted,\0zero", "long " * 10_000]
+ROWS = [(2**62 + number, text, datetime(2021, 9, 5, 0, 30, 0, number)) for number, text in enumerate(TEXTS)]
 
 
 @pytest.fixture

@@ -21,6 +21,8 @@ def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
         assert not [operator for operator in SLOW_OPERATORS if operator in physical_plan(result)]
 
     run_together(spark, [partial(compare, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir)])
+    # No result may depend on blocks that only an executor holds.
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])

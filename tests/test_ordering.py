@@ -65,6 +65,11 @@ def test_top_rows_are_limited_before_the_shuffle(table, rows):
     assert ordering.head_rows(table).count() == 5
 
 
+def test_more_top_rows_than_a_task_would_keep_are_ranked_in_slices(spark):
+    top = ordering.top_k_rows(spark.range(3000).withColumn("team", F.col("id") % 2), ["id"], 1200, by=["team"])
+    assert_same_rows(top, [(number, number % 2, number // 2 + 1) for number in range(2400)])
+
+
 @pytest.mark.parametrize(("interpolate", "method"), [(True, "linear"), (False, "inverted_cdf")])
 def test_quantiles_equal_those_of_numpy(table, rows, interpolate, method):
     shares = {"low": 0, "p25": 0.25, "p50": 0.5, "p90": 0.9, "high": 1}

@@ -1,3 +1,7 @@
+import signal
+import threading
+import time
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -66,6 +70,25 @@ def test_an_export_is_valid_input_for_the_transaction_job(generated_dir, tmp_pat
     assert pq.read_table(tmp_path / "reports" / "processed_sales").num_rows == 2000
 
 
+def test_watching_stops_cleanly_on_request(spark, tmp_path, monkeypatch):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.jsonl").write_text('{"region_id":1,"amount":2.5}')
+    snapshot = tmp_path / "live" / "snapshots" / "batch_id=0"
+    handlers = {}
+    monkeypatch.setattr(signal, "signal", handlers.__setitem__)
+
+    def interrupt_after_first_batch():
+        deadline = time.monotonic() + 60
+        while not (snapshot / "_SUCCESS").exists() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        handlers[signal.SIGINT]()
+
+    threading.Thread(target=interrupt_after_first_batch).start()
+    main(["watch", str(tmp_path / "landing"), str(tmp_path / "live")])
+    assert pq.read_table(snapshot)["total_amount"].to_pylist() == [2.5]
+    assert spark.streams.active == []
+
+
 def test_every_job_is_listed(capsys):
     main(["list"])
     listing = capsys.readouterr().out

@@ -94,8 +94,9 @@ def shrink(df: DataFrame, labels: Sequence[str], narrow_integers: bool = True) -
     ``sizes`` gives each column's type and logical bytes before and after, dictionaries included, and
     a ``total`` row. It follows from the column profile, so it costs no pass over the new table.
     """
-    dictionaries = build_dictionaries(df, labels)
-    layout = checkpoint(_plan_layout(profile_schema(df), dictionaries, labels, narrow_integers))
+    passes = [partial(build_dictionaries, df, labels), partial(checkpoint, profile_schema(df))]
+    dictionaries, profile = run_together(df.sparkSession, passes)
+    layout = checkpoint(_plan_layout(profile, dictionaries, labels, narrow_integers))
     new_types = layout.where(F.isnotnull("stored_as")).select("column_name", "stored_as").collect()
     rows = encode_categories(df, dictionaries, labels).withColumns(
         {name: F.col(name).cast(stored_as) for name, stored_as in new_types}

@@ -5,7 +5,6 @@ the same batches as ``transactions_part_NNNN.jsonl``. Spark writes each of them
 """
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,12 +41,15 @@ def export_batches(
         *EXPORTED_COLUMNS, *named(**date_parts("ts"), export_batch=F.expr(f"position div {batch_rows}"))
     )
     json_rows = rows.withColumns({"amount": finite("amount"), "ts": format_timestamp("ts")})
-    writes = [
-        partial(write_batches, rows, f"{output_dir}/parquet", "export_batch", PARQUET_BATCH_NAME, "parquet"),
-        partial(write_batches, json_rows, f"{output_dir}/json", "export_batch", JSON_BATCH_NAME, "json"),
-    ]
-    run_together(transactions.sparkSession, writes)
-    write_tables(dimensions, f"{output_dir}/parquet")
+
+    def write_parquet_folder() -> None:
+        write_batches(rows, f"{output_dir}/parquet", "export_batch", PARQUET_BATCH_NAME, "parquet")
+        write_tables(dimensions, f"{output_dir}/parquet")
+
+    def write_json_folder() -> None:
+        write_batches(json_rows, f"{output_dir}/json", "export_batch", JSON_BATCH_NAME, "json")
+
+    run_together(transactions.sparkSession, [write_parquet_folder, write_json_folder])
 
 
 def describe_export(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # The default is the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -25,22 +25,16 @@ def both_copies(lines: DataFrame, transactions: DataFrame) -> DataFrame:
 class CopyMatcher(StreamJob):
     """Appends every pair of a feed record and a delivered row with one id, when its second half arrives.
 
-    Partners may be any time apart, so both sides are kept for good. They are kept as Parquet tables
+    Partners may be any time apart, so both sides are kept for good. They are kept as a Parquet table
     rather than as the state of a stream-stream join, which cannot split a much-repeated id between tasks.
     The job takes the stream made by :func:`both_copies`.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.fed = self.batch_table("fed", "transaction_id string, line_id bigint, feed_cents bigint")
-        self.delivered = self.batch_table(
-            "delivered", "transaction_id string, batch_no bigint, table_cents bigint, copies bigint"
-        )
-        self.pairs = self.batch_table(
-            "pairs",
-            "transaction_id string, line_id bigint, batch_no bigint, feed_cents bigint, table_cents bigint, "
-            "amounts_agree boolean",
-        )
+        columns = "transaction_id string, line_id bigint, batch_no bigint, feed_cents bigint, table_cents bigint"
+        self.arrived = self.batch_table("arrived", f"{columns}, copies bigint")
+        self.pairs = self.batch_table("pairs", f"{columns}, amounts_agree boolean")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self._apply)
@@ -50,21 +44,20 @@ class CopyMatcher(StreamJob):
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
         spark = arrivals.sparkSession
-        with cached(arrivals):
-            self.fed.write(arrivals.where(F.isnotnull("line_id")), batch_id)
-            rows = arrivals.where(F.isnotnull("batch_no")).groupBy("transaction_id", "batch_no", "table_cents")
-            self.delivered.write(rows.agg(F.count("*").alias("copies")), batch_id)
-
-        new_meetings = [
-            (self.fed.read(spark, batch_id), self.delivered.read_versions(spark, range(batch_id + 1))),
-            (self.fed.read_versions(spark, range(batch_id)), self.delivered.read(spark, batch_id)),
-        ]
-        matches = (join_dimension(fed, delivered, "transaction_id", "inner") for fed, delivered in new_meetings)
-        with cached(union_all(matches).drop("batch_id")) as matched:
+        self.arrived.write(arrivals.groupBy(*arrivals.columns).agg(F.count("*").alias("copies")), batch_id)
+        new = self.arrived.read(spark, batch_id)
+        earlier = self.arrived.read_versions(spark, range(batch_id))
+        with cached(union_all([_match(new, new), _match(new, earlier), _match(earlier, new)])) as matched:
             pairs = repeat_rows(matched, "copies")
             self.pairs.write(pairs.withColumn("amounts_agree", F.equal_null("feed_cents", "table_cents")), batch_id)
 
 
+def _match(feed_side: DataFrame, table_side: DataFrame) -> DataFrame:
+    fed = feed_side.where(F.isnotnull("line_id")).select("transaction_id", "line_id", "feed_cents")
+    delivered = table_side.where(F.isnotnull("batch_no")).select("transaction_id", "batch_no", "table_cents", "copies")
+    return join_dimension(fed, delivered, "transaction_id", "inner")
+
+
 def stream_copy_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed and the deliveries, pairing their rows and comparing the amounts."""
     lines = feed.read_archive(spark, data_dir, streaming=True)
