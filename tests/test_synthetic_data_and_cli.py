@@ -1,6 +1,7 @@
 import signal
 import threading
 import time
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -89,6 +90,11 @@ def test_watching_stops_cleanly_on_request(spark, tmp_path, monkeypatch):
     assert spark.streams.active == []
 
 
+def test_every_job_is_described_in_the_readme():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_every_job_is_listed(capsys):
     main(["list"])
     listing = capsys.readouterr().out

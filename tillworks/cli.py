@@ -5,9 +5,10 @@ import ast
 import inspect
 import signal
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.catalog import jobs
 from tillworks.plans.publishing.full_run import run_transaction_job, summarize_run
@@ -113,8 +114,21 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     stop_requested = threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stop_requested.set())
-    with stopping(RegionTotals(spark, args.output_dir).start(arrivals, args.interval)) as query:
+    totals = RegionTotals(spark, args.output_dir)
+    with stopping(totals.start(arrivals, args.interval)) as query:
         print(f"Watching {args.landing_dir}; snapshots go to {args.output_dir}. Stop with Ctrl+C.", flush=True)
-        ended = False
-        while not ended and not stop_requested.is_set():
-            ended = query.awaitTermination(timeout=1)
+        for batch_id in _finished_batches(query, stop_requested):
+            leaderboard = totals.snapshots.read(spark, batch_id)
+            print(f"Batch {batch_id}: {leaderboard.count()} active regions")
+            leaderboard.drop("active_regions").show(PREVIEW_ROWS, truncate=40)
+
+
+def _finished_batches(query: StreamingQuery, stop_requested: threading.Event) -> Iterator[int]:
+    """Each second, the id of a newly finished batch, until the query ends or a stop is requested."""
+    last_seen, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(timeout=1) or stop_requested.is_set()
+        progress = query.lastProgress
+        if progress and progress.numInputRows and progress.batchId > last_seen:
+            last_seen = progress.batchId
+            yield last_seen
