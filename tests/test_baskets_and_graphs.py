@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, run_sql, tuples
 from tillworks.operators import baskets, pair_tiles
@@ -86,6 +87,12 @@ def test_giant_baskets_count_without_being_expanded(spark):
     assert (partners[5], partners[8], partners[70_000], len(partners)) == (59_999, 60_000, 1, 60_001)
 
 
+def test_the_pairs_of_overlapping_giant_baskets_are_shared_between_tasks(spark):
+    pairs = as_baskets(spark, [range(7_000)] * 3).frequent_pairs(3)
+    loads = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 7_000 * 6_999 // 2 and max(loads) < sum(loads) / 4
+
+
 def test_a_crowded_basket_of_one_product_links_nothing(spark, monkeypatch):
     monkeypatch.setattr(baskets, "ROWS_PER_ARRAY", 5)
     contents = [[1] * 50, [2] * 50, [2, 3]]

@@ -28,7 +28,9 @@ from tillworks.sources.scratch import checkpoint, materialize
 SMALL_BASKET = 64
 # A basket with more rows than this is never gathered in one place.
 ROWS_PER_ARRAY = 10_000
+# Roughly the most rows that a tile receives, and the most pairs that it counts.
 ROWS_PER_TILE = 250_000
+PAIRS_PER_TILE = 10_000_000
 # Beyond this many tiles, a task counts several, one after the other.
 MAX_TASKS = 100_000
 
@@ -166,12 +168,17 @@ def _lay_out_tiles(lines: DataFrame, counted: DataFrame, basket: list[str]) -> D
     """Per bucket, its number of ``blocks`` and ``tiles``, and the number of its ``first_tile``.
 
     With b blocks, a tile gets 2 / b^2 of all pairs. It needs about a line for each, but never more than
-    the 2 / b of the lines that lie in its blocks.
+    the 2 / b of the lines that lie in its blocks. The largest basket is masked, so it adds no pairs.
     """
     loads = union_all([lines.groupBy("bucket", *basket).agg(F.count("*").alias("size")), counted])
-    for_lines = F.least(2 * F.sum("size") / ROWS_PER_TILE, F.sqrt(2 * F.sum(F.pow("size", 2)) / ROWS_PER_TILE))
-    for_counted = F.sqrt(2 * F.count("partner") / ROWS_PER_TILE)
-    blocks = loads.groupBy("bucket").agg(F.floor(F.greatest(F.lit(1), for_lines, for_counted)).alias("blocks"))
+    squares, largest_square = F.sum(F.pow("size", 2)), F.max(F.pow("size", 2))
+    needed = F.greatest(
+        F.least(2 * F.sum("size") / ROWS_PER_TILE, F.sqrt(2 * squares / ROWS_PER_TILE)),
+        F.sqrt(2 * F.count("partner") / ROWS_PER_TILE),
+        F.sqrt((squares - largest_square) / PAIRS_PER_TILE),
+        F.lit(1),
+    )
+    blocks = loads.groupBy("bucket").agg(F.floor(needed).alias("blocks"))
     tiles = blocks.withColumn("tiles", F.expr("blocks * (blocks + 1) div 2"))
     numbered = with_running_total(tiles, ["bucket"], "tiles")
     return numbered.selectExpr(*tiles.columns, "running_total - tiles AS first_tile")
