@@ -8,8 +8,8 @@ records AS (
     SELECT line_id,
         CASE WHEN json_type(doc, 'transaction_id') = 'VARCHAR' THEN nullif(doc ->> 'transaction_id', '') END
             AS transaction_id,
-        round(100 * CASE WHEN json_type(doc, 'amount') <> 'VARCHAR' THEN TRY_CAST(doc ->> 'amount' AS DOUBLE) END)::BIGINT
-            AS cents
+        round(100 * CASE WHEN json_type(doc, 'amount') <> 'VARCHAR'
+            THEN TRY_CAST(doc ->> 'amount' AS DOUBLE) END)::BIGINT AS cents
     FROM lines
     WHERE suffix(file_name, '.jsonl')
 ),

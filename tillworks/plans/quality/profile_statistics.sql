@@ -4,7 +4,8 @@ WITH stacked (table_name, column_name, value) AS (
     UNION ALL SELECT 'daily_sales', 'units', CASE WHEN isfinite(units) THEN units END FROM daily_sales
     UNION ALL SELECT 'retail_orders', 'order_date', epoch_us(order_date) / 1e6 FROM retail_orders
     UNION ALL SELECT 'retail_orders', 'ship_date', epoch_us(ship_date) / 1e6 FROM retail_orders
-    UNION ALL SELECT 'retail_orders', 'sales_amount', CASE WHEN isfinite(sales_amount) THEN sales_amount END FROM retail_orders
+    UNION ALL SELECT 'retail_orders', 'sales_amount', CASE WHEN isfinite(sales_amount) THEN sales_amount END
+        FROM retail_orders
     UNION ALL SELECT 'retail_orders', 'profit', CASE WHEN isfinite(profit) THEN profit END FROM retail_orders
     UNION ALL SELECT 'retail_orders', 'quantity', CASE WHEN isfinite(quantity) THEN quantity END FROM retail_orders
     -- A null value gives the columns of an empty table their rows.

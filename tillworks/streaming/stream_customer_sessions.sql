@@ -7,8 +7,8 @@ WITH lines AS (
 records AS (
     SELECT doc ->> 'customer_id' AS customer_id,
         TRY_CAST(regexp_extract(doc ->> 'ts', '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE) AS day,
-        round(100 * CASE WHEN json_type(doc, 'amount') <> 'VARCHAR' THEN TRY_CAST(doc ->> 'amount' AS DOUBLE) END)::BIGINT
-            AS cents
+        round(100 * CASE WHEN json_type(doc, 'amount') <> 'VARCHAR'
+            THEN TRY_CAST(doc ->> 'amount' AS DOUBLE) END)::BIGINT AS cents
     FROM lines
 ),
 gaps AS (

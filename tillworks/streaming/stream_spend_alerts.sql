@@ -6,8 +6,8 @@ WITH lines AS (
 ),
 records AS (
     SELECT line_id, landed_at, doc ->> 'customer_id' AS customer_id,
-        round(100 * CASE WHEN json_type(doc, 'amount') <> 'VARCHAR' THEN TRY_CAST(doc ->> 'amount' AS DOUBLE) END)::BIGINT
-            AS cents
+        round(100 * CASE WHEN json_type(doc, 'amount') <> 'VARCHAR'
+            THEN TRY_CAST(doc ->> 'amount' AS DOUBLE) END)::BIGINT AS cents
     FROM lines
 ),
 running AS (
