@@ -35,6 +35,12 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of components of the absolute path."""
     system, location = _locate(spark, path)
