@@ -1,5 +1,4 @@
 import os
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -7,10 +6,12 @@ import pytest
 from tests.awkward_data import awkward_tables
 from tests.support import store_tables
 from tillworks.operators import baskets, sampling
-from tillworks.session import build_session, temporary_settings
+from tillworks.session import build_session
 
 TEST_SETTINGS = {
     "spark.driver.memory": "6g",
+    # The tests run thousands of tiny jobs, whose generated code is gone before full optimization would pay.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.artifact.isolation.enabled": "false",
     # A zone with daylight saving time exposes any result that wrongly depends on the session's zone.
@@ -50,8 +51,19 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    with ExitStack() as changes:
-        yield lambda values: changes.enter_context(temporary_settings(spark, values))
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

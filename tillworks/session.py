@@ -1,11 +1,11 @@
 """Helpers around the Spark session. The jobs work in any session, and best with the settings here."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -39,20 +39,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A private copy of the session with other settings. The original, which other threads may use, stays as it is."""
+    copy = spark.newSession()
+    defaults = copy.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        # Settings of the whole application are shared already, and cannot be set on a session.
+        if defaults.get(key) != value and (copy.conf.isModifiable(key) or not key.startswith("spark.")):
+            copy.conf.set(key, value)
+    return copy
+
+
+def in_session(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same frame, run under the settings of another session of this application."""
+    name = f"moved_{uuid.uuid4().hex}"
+    df.createGlobalTempView(name)
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        for key, value in reversed(before.items()):
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        spark.catalog.dropGlobalTempView(name)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

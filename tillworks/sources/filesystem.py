@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -68,13 +68,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 class OwnFolder:
-    """A new, uniquely named folder. Only folders made this way can be removed through this module."""
+    """A new, uniquely named folder. This module can remove no others."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 
+    @classmethod
+    def of_checkpoint(cls, stored: DataFrame) -> "OwnFolder":
+        """The folder that this run's call of ``checkpoint()`` has just made."""
+        folder = cls.__new__(cls)
+        folder.path = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        folder._system, folder._location = _locate(stored.sparkSession, folder.path)
+        return folder
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._location, True)

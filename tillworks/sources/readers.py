@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillworks.functions.dates import parse_timestamp
+from tillworks.session import session_with
 from tillworks.sources import filesystem
 from tillworks.sources.formats import CSV_DIALECT, TIMESTAMP_FORMATS
 
@@ -35,15 +36,16 @@ def scan_parquet(spark: SparkSession, path: str, schema: Schema | None = None) -
 
 
 def scan_parquet_nanos(spark: SparkSession, path: str, timestamps: Sequence[str]) -> DataFrame:
-    """A Parquet table whose ``timestamps`` columns are in nanoseconds, as pandas writes them.
+    """A Parquet table whose ``timestamps`` columns may be in nanoseconds, as pandas writes them.
 
-    Spark refuses such files by default. This switches ``spark.sql.legacy.parquet.nanosAsLong`` on
-    for the session, which affects no other file, and cuts the values to microseconds.
+    Spark reads such files only with ``spark.sql.legacy.parquet.nanosAsLong``, so the frame belongs to a private
+    copy of the session; store it before joining it to other frames. The values are cut to microseconds.
     """
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    table = session_with(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}).read.parquet(path)
     epoch = parse_timestamp(F.lit("1970-01-01"))
-    micros = {name: F.expr(f"(`{name}` - pmod(`{name}`, 1000)) div 1000") for name in timestamps}
-    return spark.read.parquet(path).withColumns(
+    nanos = [name for name, kind in table.dtypes if name in timestamps and kind == "bigint"]
+    micros = {name: F.expr(f"`{name}` div 1000 - int(`{name}` % 1000 < 0)") for name in nanos}
+    return table.withColumns(
         {name: epoch + F.expr("INTERVAL '0.000001' SECOND") * count for name, count in micros.items()}
     )
 

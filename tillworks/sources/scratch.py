@@ -4,13 +4,17 @@ Nothing here lives only on an executor, so losing one never loses an intermediat
 """
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.session import runs_on_one_machine, temporary_settings
+from tillworks.session import in_session, runs_on_one_machine, session_with
 from tillworks.sources.filesystem import OwnFolder
 
+_SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. A single-machine session without one gets a temporary folder."""
@@ -19,7 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not runs_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillworks-")
+        own = OwnFolder(spark, f"file://{tempfile.gettempdir()}", "tillworks")
+        own.remove_on_exit()
+        folder = own.path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -28,10 +34,26 @@ def shared_folder(spark: SparkSession) -> str:
 def own_scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new shared folder that lasts until it is removed or the application ends."""
     folder = OwnFolder(spark, shared_folder(spark), label)
-    folder.remove_on_exit()
+    if (scope := _SCOPE.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables and checkpoints that this thread makes in a ``with`` block, when the block ends."""
+    made: list[OwnFolder] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new shared folder that lasts until the application ends."""
     return own_scratch_folder(spark, label).path
@@ -41,6 +63,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, keeping its partitions and their order."""
     shared_folder(df.sparkSession)
     stored = df.checkpoint()
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(OwnFolder.of_checkpoint(stored))
     # Once Spark knows that a small result is a single partition, it groups and sorts it without shuffles.
     return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
@@ -48,8 +72,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def checkpoint_for_joins(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Checkpoint a frame partitioned and sorted by ``keys``, so that joins on them need not move it again."""
     # A checkpoint of an adaptive plan forgets how its rows are partitioned.
-    with temporary_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        return checkpoint(df.repartition(*keys).sortWithinPartitions(*keys))
+    fixed = in_session(df, session_with(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}))
+    return in_session(checkpoint(fixed.repartition(*keys).sortWithinPartitions(*keys)), df.sparkSession)
 
 
 def materialize(df: DataFrame, folder: OwnFolder | None = None) -> DataFrame:

@@ -4,15 +4,17 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillworks.session import run_together
+from tillworks.session import run_together, shuffle_partitions
 from tillworks.sources import filesystem
 from tillworks.sources.formats import CSV_DIALECT, JSON_OUTPUT, TIMESTAMP_FORMATS
 from tillworks.sources.readers import inline_table, scan_parquet
+from tillworks.sources.task_files import move_files
 
 JSON_ARRAY_BYTES = 32 * 1024 * 1024
+FEW_BATCHES = 32
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -57,18 +59,29 @@ def write_json_array(df: DataFrame, path: str, bytes_per_file: int = JSON_ARRAY_
 def write_batches(df: DataFrame, folder: str, batch_column: str, name_format: str, file_format: str) -> None:
     """Replace ``folder`` with one dataset per batch number, named by ``name_format.format(number)``.
 
-    All batches are written by one Spark job as partitions, which are then given their names.
+    All batches are written by one Spark job as partitions, which are then given their names. A handful are
+    renamed from here. More are moved by tasks, so that neither their list nor their moves pass through one machine.
     """
     spark = df.sparkSession
-    options = JSON_OUTPUT if file_format == "json" else {}
-    df.write.save(folder, file_format, "overwrite", batch_column, partitionOverwriteMode="static", **options)
-
-    def name_batch(partition: str) -> None:
-        name = name_format.format(int(partition.removeprefix(f"{batch_column}=")))
-        filesystem.rename(spark, f"{folder}/{partition}", f"{folder}/{name}")
-
-    partitions = filesystem.list_names(spark, folder, f"{batch_column}=*")
-    run_together(spark, (partial(name_batch, partition) for partition in partitions))
+    options = {"partitionOverwriteMode": "static", **(JSON_OUTPUT if file_format == "json" else {})}
+    numbers = df.select(batch_column).distinct()
+    if len(few := numbers.head(FEW_BATCHES + 1)) <= FEW_BATCHES:
+        df.write.save(folder, file_format, "overwrite", batch_column, **options)
+        for (number,) in few:
+            filesystem.rename(spark, f"{folder}/{batch_column}={number}", f"{folder}/{name_format.format(number)}")
+        return
+
+    df.limit(0).write.save(folder, file_format, "overwrite", batch_column, **options)
+    target = filesystem.qualified(spark, folder)
+    stage = filesystem.OwnFolder(spark, target, "_stage")
+    source = f"{stage.path}/rows"
+    df.write.save(source, file_format, partitionBy=batch_column, **options)
+
+    def name_batch(row: Row) -> None:
+        move_files(f"{source}/{batch_column}={row[0]}", f"{target}/{name_format.format(row[0])}")
+
+    numbers.repartition(shuffle_partitions(spark), batch_column).foreach(name_batch)
+    stage.remove()
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
