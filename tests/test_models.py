@@ -116,6 +116,12 @@ def test_segments_are_as_tight_as_plain_k_means(spark, sample_dir):
     assert distances(own)[np.arange(len(own)), own].sum() <= 1.1 * min(costs)
 
 
+def test_a_tight_group_far_from_the_rest_is_still_divided(spark):
+    rows = [(key, 0, 1, 0 if key < 600 else 99_400 + key) for key in range(1200)]
+    measures = frame(spark, "customer_id int, recency_days int, active_days int, revenue_cents int", rows)
+    assert {row.segment for row in segments.segment_customers(measures).collect()} == set(range(5))
+
+
 def test_identical_customers_share_one_segment(spark):
     measures = frame(
         spark, "customer_id int, recency_days int, active_days int, revenue_cents int", [(1, 0, 1, -5), (2, 0, 1, 0)]
@@ -170,8 +176,7 @@ def test_recommendations_hit_far_more_often_than_best_sellers(spark, sample_dir)
     assert len(bought_later & set(zip(result.customer_id, result.product_id))) > 1.5 * popular_hits
 
 
-def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(recommendations, "TIMELINE_LENGTH", 8)
+def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, as_if_large):
     owned = {1: range(40), 2: range(37), 3: range(0, 30), 4: range(0, 20, 2)}
     rows = [(customer, product, datetime(2025, 1, 1).date()) for customer in owned for product in owned[customer]]
     result = local(recommendations.recommend(frame(spark, "customer_id bigint, product_id bigint, day date", rows * 2)))
@@ -180,6 +185,33 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, as_if_la
     assert picks == {2: set(range(37, 40)), 3: set(range(30, 40))}
 
 
+def test_recommendations_equal_a_scoring_of_every_product(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "FIRST_CHANCE", 0.05)
+    dice, chances = np.random.default_rng(0), 1 / np.arange(1, 61)
+    timelines = [dice.choice(60, dice.integers(1, 25), False, chances / chances.sum()) for _ in range(150)]
+    links, owned = np.zeros((60, 60)), np.zeros((len(timelines), 60))
+    for customer, timeline in enumerate(timelines):
+        owned[customer, timeline] = 1
+        for distance in (1, 2):
+            np.add.at(links, (timeline[:-distance], timeline[distance:]), 1)
+    links += links.T
+    scores = owned @ (links / (links.sum(1, keepdims=True) + recommendations.PRIOR_LINKS)) + owned.sum(0) / owned.sum()
+    scores[owned == 1] = 0
+
+    days = pd.date_range("2025-01-01", periods=25).date
+    rows = [(key, int(product), day) for key, timeline in enumerate(timelines) for product, day in zip(timeline, days)]
+    result = local(recommendations.recommend(frame(spark, "customer_id bigint, product_id bigint, day date", rows), 3))
+    result = result.sort_values(["customer_id", "rank_no"])
+    assert result.score.to_numpy() == pytest.approx(-np.sort(-scores)[:, :3].ravel())
+    assert result.score.to_numpy() == pytest.approx(scores[result.customer_id, result.product_id])
+
+
+def test_a_very_long_timeline_links_only_true_neighbours(spark, as_if_large):
+    owned = spark.range(25_000).selectExpr("1 AS customer_id", "id AS product_id", "DATE '1950-01-01' + int(id) AS day")
+    distances = recommendations.step_chances(owned).groupBy(F.expr("target - product_id")).count()
+    assert_same_rows(distances, [(-2, 24_998), (-1, 24_999), (1, 24_999), (2, 24_998)])
+
+
 def test_hundredfold_amounts_are_flagged_and_little_else(spark, large_sample_dir):
     prices = pd.read_parquet(f"{large_sample_dir}/shop_products.parquet").set_index("product_id").price
     result = local(anomalies.transaction_anomaly_scores(spark, large_sample_dir))

@@ -3,62 +3,122 @@
 The model is a random walk: from a product the customer owns, step to a product that was bought right
 before or after it. A product's score is the chance of arriving there, summed over the customer's
 products, plus a share for its overall popularity. Linking only neighbours in a customer's timeline
-keeps the work linear in the purchases, however much one customer buys.
+keeps the model linear in the purchases, however much one customer buys.
+
+A best-seller is linked with nearly every product, so following all steps of all customers would cost about
+customers times products. The steps are therefore followed from the likeliest down, and only as far as a
+customer's list could still change. No step is dropped from the scores.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import named
 from tillworks.functions.numeric import or_zero
 from tillworks.models.holdout import days_before_last
 from tillworks.operators.aggregates import union_all
 from tillworks.operators.graph import both_ways
-from tillworks.operators.joins import join_dimension, join_star
-from tillworks.operators.ordering import top_k_rows, with_running_total
+from tillworks.operators.joins import join_dimension
+from tillworks.operators.ordering import top_k_rows, with_row_number, with_running_total
 from tillworks.plans.customers.value import dated_purchases
 from tillworks.sources.scratch import checkpoint, materialize
 from tillworks.sources.tables import read_table
 
 # Each purchase is linked with this many following ones.
 LINKED_PURCHASES = 2
-# A step with a lower chance is noise and is left to popularity, so a product has at most 50 steps.
-MIN_STEP_CHANCE = 0.02
 # A product's links count for less until it has many more than this.
 PRIOR_LINKS = 5
 # Popularity weighs as much as this many owned products.
 POPULARITY_WEIGHT = 1.0
-# A longer timeline is split by product into several of about this length.
-TIMELINE_LENGTH = 10_000
+
+# These three change only the work. The first round follows the steps of at least this chance.
+FIRST_CHANCE = 1 / 64
+DEEPENING = 32
+FINALISTS_PER_PICK = 3
 
 
 def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     """Each customer's ``count`` best-scoring products among all in ``history`` that they don't own.
 
-    ``history`` has ``customer_id``, ``product_id`` and ``day``, without nulls. The result is exact for the
-    model: a product that no step reaches scores by popularity alone, so only the most popular of those
-    can make the list.
+    ``history`` has ``customer_id``, ``product_id`` and ``day``, without nulls. The result is exact for the model.
     """
     owned = materialize(history.groupBy("customer_id", "product_id").agg(F.min("day").alias("day")))
-    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned_count")))
     popular = materialize(_popularity(owned))
-
     targets = popular.selectExpr("product_id AS target", "popularity")
-    steps = materialize(join_dimension(materialize(_step_chances(owned, customers)), targets, "target"))
+    steps = materialize(join_dimension(materialize(step_chances(owned)), targets, "target"))
+
+    lists, least_chance = [], FIRST_CHANCE
+    while not lists or not owned.isEmpty():
+        ranked = materialize(_rank(owned, steps, popular, least_chance, count))
+        lists.append(ranked.where("settled"))
+        unsettled = ranked.where("NOT settled AND rank_no = 1").select("customer_id")
+        owned = materialize(join_dimension(owned, unsettled, "customer_id", "left_semi"))
+        least_chance /= DEEPENING
+    return union_all(lists).select("customer_id", "rank_no", "product_id", "score")
+
+
+def step_chances(owned: DataFrame) -> DataFrame:
+    """The ``chance`` of a step from ``product_id`` to ``target``. Purchases of one day are in a hashed order."""
+    order = ["day", F.xxhash64("customer_id", "product_id")]
+    timelines = materialize(with_row_number(owned, order, "position", by=["customer_id"]))
+    ahead = F.explode(F.sequence(F.col("position") + 1, F.col("position") + LINKED_PURCHASES)).alias("position")
+    neighbours = timelines.select("customer_id", F.col("product_id").alias("source"), ahead).join(
+        timelines.selectExpr("customer_id", "product_id AS target", "position"), ["customer_id", "position"]
+    )
+    links = materialize(both_ways(neighbours).groupBy("source", "target").count())
+    totals = links.groupBy("source").agg(F.sum("count").alias("total"))
+    return join_dimension(links, totals, "source").selectExpr(
+        "source AS product_id", "target", f"count / (total + {PRIOR_LINKS}) AS chance"
+    )
+
+
+def _rank(owned: DataFrame, steps: DataFrame, popular: DataFrame, least_chance: float, count: int) -> DataFrame:
+    """Choose finalists by the likely steps, complete their scores, and say whether the list is ``settled``.
+
+    The unlikely steps can add at most a customer's ``slack`` to any product. A list is settled if even that
+    would not lift a product from behind the last finalist into it.
+    """
+    places = FINALISTS_PER_PICK * count
+    likely, unlikely = steps.where(F.col("chance") >= least_chance), steps.where(F.col("chance") < least_chance)
+    finalists = materialize(_finalists(owned, likely, popular, places))
+    leftovers = materialize(unlikely.groupBy("product_id").agg(F.max("chance").alias("leftover")))
+    origins = materialize(join_dimension(owned, leftovers, "product_id", "inner"))
+
+    shortlists = materialize(finalists.groupBy("customer_id").agg(F.collect_list("product_id").alias("targets")))
+    asked = join_dimension(origins, shortlists, "customer_id", "inner").withColumn("target", F.explode("targets"))
+    found = asked.select("customer_id", "product_id", "target").join(unlikely, ["product_id", "target"])
+    additions = found.selectExpr("customer_id", "target AS product_id", "chance AS addition")
+    figures = named(so_far=F.max("so_far"), score=F.max("so_far") + or_zero(F.sum("addition")))
+    scored = union_all([finalists, additions]).groupBy("customer_id", "product_id").agg(*figures)
+    slack = origins.groupBy("customer_id").agg(F.sum("leftover").alias("slack"))
+
+    customer = Window.partitionBy("customer_id")
+    rank_no = F.row_number().over(customer.orderBy(F.desc("score"), "product_id")).cast("bigint")
+    last_pick = F.min(F.when(F.col("rank_no") <= count, F.col("score"))).over(customer)
+    unbeatable = last_pick > F.min("so_far").over(customer) + F.col("slack")
+    return (
+        scored.join(slack, "customer_id", "left")
+        .withColumn("rank_no", rank_no)
+        .withColumn("settled", F.isnull("slack") | (F.count("*").over(customer) < places) | unbeatable)
+        .where(F.col("rank_no") <= count)
+    )
+
+
+def _finalists(owned: DataFrame, steps: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` best unowned products by these steps, with their score ``so_far``.
+
+    A product that no step reaches scores by popularity alone, so only the most popular of those can qualify.
+    """
     reached = join_dimension(owned, steps, "product_id", "inner")
     entries = [
         reached.selectExpr("customer_id", "target AS product_id", "chance", "popularity"),
-        _popular_candidates(owned, customers, popular, count),
+        _popular_candidates(owned, popular, count),
         owned.selectExpr("customer_id", "product_id", "true AS owned"),
     ]
     score = or_zero(F.sum("chance")) + F.max("popularity") * POPULARITY_WEIGHT
-    scored = (
-        union_all(entries)
-        .groupBy("customer_id", "product_id")
-        .agg(score.alias("score"), F.max("owned").alias("owned"))
-        .where(F.isnull("owned"))
-    )
-    best = top_k_rows(scored, [F.desc("score"), "product_id"], count, by=["customer_id"])
-    return best.select("customer_id", "rank_no", "product_id", "score")
+    scored = union_all(entries).groupBy("customer_id", "product_id").agg(*named(so_far=score, owned=F.max("owned")))
+    best = top_k_rows(scored.where(F.isnull("owned")), [F.desc("so_far"), "product_id"], count, by=["customer_id"])
+    return best.select("customer_id", "product_id", "so_far")
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
@@ -67,34 +127,17 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return ranked.selectExpr("product_id", "running_rows AS place", "buyers / group_total AS popularity")
 
 
-def _step_chances(owned: DataFrame, customers: DataFrame) -> DataFrame:
-    strand = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned_count") / TIMELINE_LENGTH))
-    timeline = Window.partitionBy("customer_id", strand).orderBy("day", F.xxhash64("customer_id", "product_id"))
-    following = F.array(*(F.lead("product_id", step + 1).over(timeline) for step in range(LINKED_PURCHASES)))
-    neighbours = (
-        join_dimension(owned, customers, "customer_id")
-        .withColumn("following", following)
-        .select(F.col("product_id").alias("source"), F.explode("following").alias("target"))
-        .dropna()
-    )
-    links = materialize(both_ways(neighbours).groupBy("source", "target").count())
-    totals = links.groupBy("source").agg(F.sum("count").alias("total"))
-    chances = join_dimension(links, totals, "source").selectExpr(
-        "source AS product_id", "target", f"count / (total + {PRIOR_LINKS}) AS chance"
-    )
-    return chances.where(F.col("chance") >= MIN_STEP_CHANCE)
-
-
-def _popular_candidates(owned: DataFrame, customers: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+def _popular_candidates(owned: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     """Rows that include each customer's ``count`` most popular unowned products.
 
-    Each of those lies at most ``count`` places behind the start of the list, or behind an owned product
-    near its top.
+    They are the first ``count`` places of the list, and one more for each product that the customer owns.
+    Those further places are handed out in blocks, so that no row stands for all of a large customer's.
     """
-    placed = join_star(owned, {"product_id": popular, "customer_id": customers})
-    near_top = placed.where(F.col("place") < F.col("owned_count") + count).select("customer_id", "place")
-    starts = checkpoint(near_top.unionByName(customers.selectExpr("customer_id", "0L AS place")))
-    places = starts.selectExpr("customer_id", f"explode(sequence(place + 1, place + {count})) AS place")
+    reach = owned.groupBy("customer_id").agg((F.count("*") + count).alias("reach"))
+    blocks = checkpoint(reach.selectExpr("*", "explode(sequence(1, reach, 1000)) AS first"))
+    places = blocks.repartition("customer_id", "first").selectExpr(
+        "customer_id", "explode(sequence(first, least(first + 999, reach))) AS place"
+    )
     return join_dimension(places, popular, "place", "inner").drop("place")
 
 

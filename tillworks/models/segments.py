@@ -7,15 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import named
 from tillworks.plans.customers.value import rfm_measures
 from tillworks.session import run_together
 from tillworks.sources.scratch import checkpoint
 from tillworks.sources.tables import read_table
 
 RESTARTS = 3
-# Customers within one cell of this width, in standard deviations, are clustered as one weighted point.
-CELL_WIDTH = 0.05
+MAX_ITERATIONS = 40
 
 _FEATURES = {
     "recency": "double(recency_days)",
@@ -27,8 +25,8 @@ _FEATURES = {
 def segment_customers(measures: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
     """Add each customer's ``segment``, numbered from 0 by rising spend.
 
-    The features are standardized and summarized on a fine grid in one pass. The k-means iterations
-    then run on the occupied cells, whose number stops growing with the number of customers.
+    The features are standardized, and k-means runs on their distinct points, each weighted by its customers.
+    Fewer distinct points than ``segments`` give fewer segments.
     """
     scaled = _with_scaled_features(measures)
     centres = sorted(_find_centres(scaled, segments, seed), key=lambda centre: centre[-1])
@@ -47,15 +45,15 @@ def _with_scaled_features(measures: DataFrame) -> DataFrame:
 
 
 def _find_centres(scaled: DataFrame, segments: int, seed: int) -> list[list[float]]:
-    summary = named(features=array_to_vector(F.array(*map(F.avg, _FEATURES))), weight=F.count("*"))
-    grid = [F.floor(F.col(name) / CELL_WIDTH) for name in _FEATURES]
-    cells = checkpoint(scaled.groupBy(*grid).agg(*summary).select("features", "weight"))
-    first_cells = cells.head(segments + 1)
-    if len(first_cells) <= segments:
-        return [cell.features.toArray().tolist() for cell in first_cells] or [[0.0] * len(_FEATURES)]
-
-    runs = [KMeans(k=segments, seed=seed + run, weightCol="weight", maxIter=100, tol=0.01) for run in range(RESTARTS)]
-    models = run_together(scaled.sparkSession, (partial(run.fit, cells) for run in runs))
+    counted = scaled.groupBy(*_FEATURES).agg(F.count("*").alias("weight"))
+    points = checkpoint(counted.select(array_to_vector(F.array(*_FEATURES)).alias("features"), "weight"))
+    if points.isEmpty():
+        return [[0.0] * len(_FEATURES)]
+
+    # More seeding rounds than the default let tight groups far from the rest get centres of their own.
+    settings = {"k": segments, "weightCol": "weight", "initSteps": 5, "maxIter": MAX_ITERATIONS, "tol": 1e-6}
+    runs = [KMeans(seed=seed + run, **settings) for run in range(RESTARTS)]
+    models = run_together(scaled.sparkSession, (partial(run.fit, points) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
