@@ -9,17 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, physical_plan, tuples
+from tests.support import assert_same_rows, frame, physical_plan, store_tables, tuples
 from tillworks.operators.lookups import UnmatchedKeyError
 from tillworks.plans.daily.report import daily_sales_report
 from tillworks.plans.feed import loading
 from tillworks.plans.publishing import processed_sales
-from tillworks.plans.publishing.deliveries import DeliveredSales
+from tillworks.plans.publishing.deliveries import DeliveredSales, processed_sales_incremental
 from tillworks.plans.publishing.exports import export_transaction_batches
 from tillworks.plans.publishing.full_run import run_transaction_job
 from tillworks.plans.retail.report import retail_report
 from tillworks.plans.trade.orders import high_value_orders, orders_wide_table
-from tillworks.sources import partitioned
+from tillworks.sources import filesystem, partitioned, writers
 from tillworks.sources.partitioned import PartitionedDataset
 from tillworks.sources.tables import read_table, read_tables
 from tillworks.sources.versioned import VersionedTable
@@ -34,7 +34,7 @@ def stop(*_):
 
 
 def data_files(folder) -> set[Path]:
-    return set(Path(folder).rglob("part-*.parquet"))
+    return {file for file in Path(folder).rglob("part-*.parquet") if "_receipts" not in file.parts}
 
 
 def visible_names(folder: Path) -> list[str]:
@@ -75,22 +75,48 @@ def test_a_load_leaves_existing_files_alone_and_happens_once(spark, star, tmp_pa
     before = data_files(sales.dataset.path)
     assert sales.load(*star) == 1
     after = data_files(sales.dataset.path)
-    assert before < after and {file.parts[-3] for file in after - before} == {"year=2021", "year=2022"}
+    assert before < after and {file.parent.name for file in after - before} == {"year=2021", "year=2022"}
     assert sales.load(*star) == 0 and data_files(sales.dataset.path) == after
     assert_same_rows(sales.read(), processed_sales.enrich(*star))
 
 
-def test_a_load_stopped_before_its_ledger_entry_can_be_repeated(spark, star, tmp_path, monkeypatch):
-    sales = DeliveredSales(spark, str(tmp_path))
+@pytest.mark.parametrize("last_move", ["year=2021/part-batch_no-2", "_receipts/", "applied"])
+def test_a_load_stopped_at_any_move_can_be_repeated(spark, star, tmp_path, monkeypatch, last_move):
+    sales, rename = DeliveredSales(spark, str(tmp_path)), filesystem.rename
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(VersionedTable, "write", stop)
+        patch.setattr(filesystem, "rename", lambda *move: (stop if last_move in move[-1] else rename)(*move))
         sales.load(*star)
-    with pytest.raises(RuntimeError, match="repeat it before compacting"):
-        sales.compact()
-    assert sales.load(*star) == 3
+    sales.load(*star)
     assert_same_rows(sales.read(), processed_sales.enrich(*star))
 
 
+def test_all_publishing_jobs_share_one_dataset(spark, star, tmp_path):
+    transactions, *dimensions = star
+    output = str(tmp_path / "published")
+    all_dir, earlier_dir = (
+        store_tables(tmp_path / name, **dict(zip(processed_sales.STAR_TABLES, map(tuples, [rows, *dimensions]))))
+        for name, rows in (("all", transactions), ("earlier", transactions.where("batch_no < 3")))
+    )
+
+    def assert_published(condition: str) -> None:
+        plain = spark.read.parquet(f"{output}/processed_sales")
+        assert plain.columns == pq.read_table(f"{output}/processed_sales").column_names and len(plain.columns) == 5
+        assert_same_rows(plain, processed_sales.enrich(transactions.where(condition), *dimensions))
+
+    sales = DeliveredSales(spark, output)
+    processed_sales.publish_processed_sales(spark, earlier_dir, output)
+    assert [sales.load(*star), sales.load(*star)] == [1, 0]
+    assert_published("true")
+    assert 2021 in sales.compact()
+    assert_published("true")
+    assert processed_sales.published_year_report(spark, earlier_dir, output).first().year == 2021
+    assert_published("batch_no < 3")
+    for _ in range(2):
+        added = processed_sales_incremental(spark, all_dir, output).agg(F.sum("rows_before"), F.sum("rows_after"))
+        assert tuples(added) == [(10, 12)]
+        assert_published("true")
+
+
 def test_a_stopped_compaction_can_be_repeated(spark, star, tmp_path, stop_while_overwriting, monkeypatch):
     sales = DeliveredSales(spark, str(tmp_path))
     sales.load(*star)
@@ -144,7 +170,11 @@ def test_a_year_report_opens_no_other_year(spark, awkward_dir, tmp_path):
     assert "transaction_id" not in physical_plan(report)
 
 
-def test_an_export_replaces_all_earlier_batches(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("few_batches", [32, 1], ids=["renamed at once", "moved by tasks"])
+def test_an_export_replaces_all_earlier_batches(spark, awkward_dir, tmp_path, monkeypatch, few_batches):
+    monkeypatch.setattr(writers, "FEW_BATCHES", few_batches)
+    if few_batches == 1:
+        monkeypatch.setattr(filesystem, "rename", stop)
     export_transaction_batches(spark, awkward_dir, str(tmp_path), batch_rows=200)
     described = export_transaction_batches(spark, awkward_dir, str(tmp_path), batch_rows=1000)
 
@@ -208,6 +238,14 @@ def test_a_failed_or_repeated_feed_merge_changes_nothing(spark, awkward_dir, tmp
     assert_same_rows(table.read(spark), merged)
 
 
+def test_a_second_upsert_that_is_stopped_leaves_the_first_result(spark, awkward_dir, tmp_path, monkeypatch):
+    first = tuples(loading.feed_upsert(spark, awkward_dir, str(tmp_path)))
+    monkeypatch.setattr(loading, "merge_feed", stop)
+    with pytest.raises(Stopped):
+        loading.feed_upsert(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(VersionedTable(f"{tmp_path}/current_transactions", loading.STORED_TRANSACTIONS).read(spark), first)
+
+
 @pytest.mark.parametrize("job", [orders_wide_table, high_value_orders])
 def test_orders_come_in_date_order(spark, awkward_dir, job):
     dates = job(spark, awkward_dir).toArrow()["order_date"].to_pylist()

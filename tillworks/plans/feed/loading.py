@@ -65,11 +65,11 @@ def latest_feed_records(lines: DataFrame, fields: feed.FieldReaders) -> DataFram
 
 
 def store_transactions(transactions: DataFrame, path: str) -> VersionedTable:
-    """Store the current row of each delivered transaction as the next version of a table."""
+    """Start a table with the current row of each delivered transaction. A table that exists is left as it is."""
     table = VersionedTable(path, STORED_TRANSACTIONS)
-    current = dedup_last(transactions, "transaction_id", "batch_no")
-    rows = current.withColumns({"amount": finite("amount"), "outcome": F.lit("kept")})
-    table.write(rows, table.latest_version(transactions.sparkSession) + 1)
+    if table.latest_version(transactions.sparkSession) < 0:
+        current = dedup_last(transactions, "transaction_id", "batch_no")
+        table.write(current.withColumns({"amount": finite("amount"), "outcome": F.lit("kept")}), 0)
     return table
 
 
@@ -125,7 +125,7 @@ def feed_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the delivered transactions, then merge the feed's new and corrected ones into them."""
+    """Store the delivered transactions on the first run, and merge the feed's new and corrected ones into them."""
     output_dir = output_dir or scratch_folder(spark, "feed")
     table = store_transactions(read_table(spark, data_dir, "shop_transactions"), f"{output_dir}/current_transactions")
     merge_feed(table, feed.read_archive(spark, data_dir))

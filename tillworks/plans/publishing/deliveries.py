@@ -1,7 +1,7 @@
 """Growing ``processed_sales`` one delivery at a time, and merging the small files that this leaves.
 
-Inside its year, each delivery has its own ``batch_no`` folder. A repeated load overwrites just those
-folders, which is what makes it safe. A ledger beside the data lists the completed deliveries.
+The dataset has the same layout whichever job wrote it: five columns, in one folder per year. A delivery adds
+files that carry its number in their names, and then a receipt. A full publication starts the receipts afresh.
 """
 
 from dataclasses import replace
@@ -17,75 +17,58 @@ from tillworks.plans.publishing.processed_sales import (
     PROCESSED_SALES,
     STAR_TABLES,
     enrich,
+    loaded_batches,
+    new_receipt,
     processed_sales,
+    publish,
     split_newest_batch,
 )
 from tillworks.sources.readers import as_struct
 from tillworks.sources.scratch import checkpoint, materialize, scratch_folder
 from tillworks.sources.tables import read_tables
-from tillworks.sources.versioned import VersionedTable
 
 ROWS_PER_FILE = 100_000
 
 
 class DeliveredSales:
-    """The published dataset of an output folder, together with its ledger of loaded deliveries."""
+    """The published dataset of an output folder, as deliveries are added to it."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
-        self.dataset = replace(
-            processed_sales(output_dir), schema=f"{PROCESSED_SALES}, batch_no bigint", by=["year", "batch_no"]
-        )
-        self.ledger = VersionedTable(f"{output_dir}/loaded_batches", "batch_no bigint")
+        self.dataset = processed_sales(output_dir)
 
     def read(self) -> DataFrame:
         """The published rows."""
-        return self.dataset.read(self.spark).drop("batch_no")
+        return self.dataset.read(self.spark)
 
     def load(self, transactions: DataFrame, products: DataFrame, regions: DataFrame) -> int:
-        """Publish the whole deliveries that the ledger doesn't list yet, and return their number."""
+        """Finish a stopped load, add the whole deliveries that no receipt lists yet, and return their number."""
         self.dataset.finish_pending(self.spark)
-        version = self.ledger.latest_version(self.spark)
-        loaded = self.ledger.read(self.spark, version)
+        loaded = loaded_batches(self.spark, self.dataset)
         new_batches = materialize(transactions.select("batch_no").distinct().join(loaded, "batch_no", "left_anti"))
-        count = new_batches.count()
-        if count or version < 0:
+        if count := new_batches.count():
             new_rows = join_dimension(transactions, new_batches, "batch_no", "left_semi")
-            rows = enrich(new_rows, products, regions, keep=["batch_no"]).hint("rebalance", *self.dataset.by)
-            writer = rows.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.dataset.path, mode="overwrite", partitionBy=self.dataset.by)
-            self.ledger.write(loaded.union(new_batches), version + 1)
+            rows = enrich(new_rows, products, regions, keep=["batch_no"]).hint("rebalance", "year", "batch_no")
+            self.dataset.append(rows, new_receipt(), new_batches, split_by="batch_no")
         return count
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list[int | None]:
         """Rewrite each year that needs it into the fewest files of at most ``rows_per_file`` rows.
 
-        Compacted rows belong to no single delivery, so their ``batch_no`` is null. The ledger keeps
-        their deliveries from being loaded again. Returns the years rewritten.
+        Returns the years rewritten. The receipts stay, so their deliveries are still not loaded again.
         """
         dataset = replace(self.dataset, rows_per_file=rows_per_file)
         dataset.finish_pending(self.spark)
         years = self._years_to_compact(rows_per_file)
         if years:
-            rows = dataset.read_partitions(self.spark, years).withColumn("batch_no", F.lit(None).cast("bigint"))
+            rows = dataset.read_partitions(self.spark, years)
             dataset.replace_partitions(rows, years, check=lambda staged: _require_same_rows(rows, staged))
         return years
 
     def _years_to_compact(self, rows_per_file: int) -> list[int | None]:
-        files = self.dataset.read(self.spark).groupBy("year", "batch_no", "_metadata.file_path").count()
-        listed = files.join(self.ledger.read(self.spark).withColumn("listed", F.lit(True)), "batch_no", "left")
-        fewest = F.ceil(F.sum("count") / rows_per_file)
-        years = listed.groupBy("year").agg(
-            *named(
-                untidy=(F.count("*") > fewest) | (F.max("count") > rows_per_file),
-                unlisted_batch=F.max(F.when(F.isnull("listed"), F.col("batch_no"))),
-            )
-        )
-        found = years.collect()
-        for row in found:
-            if row.unlisted_batch is not None:
-                raise RuntimeError(f"the load of batch {row.unlisted_batch} was stopped; repeat it before compacting")
-        return [row.year for row in found if row.untidy]
+        files = self.read().groupBy("year", "_metadata.file_path").count()
+        untidy = (F.count("*") > F.ceil(F.sum("count") / rows_per_file)) | (F.max("count") > rows_per_file)
+        return [row.year for row in files.groupBy("year").agg(untidy.alias("untidy")).where("untidy").collect()]
 
 
 def _require_same_rows(original: DataFrame, copy: DataFrame) -> None:
@@ -105,7 +88,7 @@ def processed_sales_incremental(spark: SparkSession, data_dir: str, output_dir:
     sales = DeliveredSales(spark, output_dir or scratch_folder(spark, "published"))
     groups = ["year", "region_name", "category"]
 
-    sales.load(earlier, *dimensions)
+    publish(sales.dataset, earlier, *dimensions)
     before = checkpoint(sales.read().groupBy(*groups).agg(F.count("*").alias("rows_before")))
     sales.load(newest, *dimensions)
     sales.load(newest, *dimensions)

@@ -1,5 +1,6 @@
 """``processed_sales``: transactions with their category and region name, as Parquet partitioned by year."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,17 +11,21 @@ from tillworks.functions.numeric import finite, share_of
 from tillworks.operators.cleaning import dedup_last
 from tillworks.operators.joins import join_star
 from tillworks.plans.publishing.exports import lay_out_parquet_folder, read_parquet_folder
+from tillworks.sources import filesystem
 from tillworks.sources.partitioned import PartitionedDataset
+from tillworks.sources.readers import scan_parquet_prefix
 from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.tables import read_tables
 
 PROCESSED_SALES = "transaction_id string, region_name string, category string, amount float, year int"
 STAR_TABLES = ("shop_transactions", "shop_products", "shop_regions")
 
+_DELIVERIES = "deliveries-"
+
 
 def processed_sales(output_dir: str) -> PartitionedDataset:
     """The published dataset inside an output folder."""
-    return PartitionedDataset(f"{output_dir}/processed_sales", PROCESSED_SALES, ["year"])
+    return PartitionedDataset(f"{output_dir}/processed_sales", PROCESSED_SALES, "year")
 
 
 def enrich(
@@ -50,6 +55,28 @@ def publish_folder(spark: SparkSession, parquet_dir: str, dataset: PartitionedDa
     return dataset.read(spark)
 
 
+def loaded_batches(spark: SparkSession, dataset: PartitionedDataset) -> DataFrame:
+    """The ``batch_no`` of the deliveries that the dataset's receipts list."""
+    filesystem.make_folder(spark, dataset.receipts)
+    return scan_parquet_prefix(spark, dataset.receipts, _DELIVERIES, "batch_no bigint")
+
+
+def new_receipt() -> str:
+    """An unused name for a receipt that lists deliveries."""
+    return f"{_DELIVERIES}{uuid.uuid4().hex}"
+
+
+def record_batches(dataset: PartitionedDataset, transactions: DataFrame) -> None:
+    """Note that the deliveries of these transactions are in the dataset, so that no later load repeats them."""
+    transactions.select("batch_no").distinct().write.parquet(f"{dataset.receipts}/{new_receipt()}")
+
+
+def publish(dataset: PartitionedDataset, transactions: DataFrame, products: DataFrame, regions: DataFrame) -> None:
+    """Replace the dataset, and its list of deliveries, with these transactions."""
+    dataset.overwrite(enrich(transactions, products, regions))
+    record_batches(dataset, transactions)
+
+
 def merge_changes(dataset: PartitionedDataset, changes: DataFrame) -> list[int | None]:
     """Upsert rows with unique ids into a dataset with one row per id; return the years rewritten.
 
@@ -86,8 +113,12 @@ def split_newest_batch(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
 def publish_processed_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every transaction with its category and region name, partitioned by year."""
     parquet_dir = scratch_folder(spark, "parquet")
-    lay_out_parquet_folder(*read_tables(spark, data_dir, *STAR_TABLES), parquet_dir)
-    return publish_folder(spark, parquet_dir, processed_sales(output_dir or scratch_folder(spark, "published")))
+    transactions, *dimensions = read_tables(spark, data_dir, *STAR_TABLES)
+    lay_out_parquet_folder(transactions, *dimensions, parquet_dir)
+    dataset = processed_sales(output_dir or scratch_folder(spark, "published"))
+    published = publish_folder(spark, parquet_dir, dataset)
+    record_batches(dataset, transactions)
+    return published
 
 
 def republish_changed_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,6 +128,7 @@ def republish_changed_years(spark: SparkSession, data_dir: str, output_dir: str
     dataset = processed_sales(output_dir or scratch_folder(spark, "published"))
     dataset.overwrite(earlier)
     merge_changes(dataset, newest)
+    record_batches(dataset, transactions)
     return dataset.read(spark)
 
 
@@ -105,7 +137,7 @@ def published_year_report(
 ) -> DataFrame:
     """Publish all years, then report one (by default the latest) from its own files only."""
     dataset = processed_sales(output_dir or scratch_folder(spark, "published"))
-    dataset.overwrite(enrich(*read_tables(spark, data_dir, *STAR_TABLES)))
+    publish(dataset, *read_tables(spark, data_dir, *STAR_TABLES))
     if year is None:
         year = max((value for value in dataset.partition_values(spark) if value is not None), default=None)
     return year_report(dataset.read(spark), year)

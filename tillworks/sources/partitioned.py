@@ -1,4 +1,4 @@
-"""Partitioned Parquet datasets whose partitions can be rewritten from their own rows, safely."""
+"""Partitioned Parquet datasets that can be added to exactly once, and rewritten from their own rows, safely."""
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -21,13 +21,16 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class PartitionedDataset:
     """Plain ``column=value`` folders that any Parquet reader understands, with one writer at a time.
 
-    The first column of ``by`` is an integer and is the unit of replacement. With ``rows_per_file``,
-    replaced partitions are written as the fewest files that hold at most so many rows.
+    ``by`` is an integer column. With ``rows_per_file``, replaced partitions are written as the fewest files
+    that hold at most so many rows.
+
+    Every change is first written to a hidden stage. After a stop while the stage is being applied,
+    :meth:`finish_pending` completes the work, so a job must call it before it reads the dataset.
     """
 
     path: str
     schema: Schema
-    by: Sequence[str]
+    by: str
     rows_per_file: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -36,67 +39,103 @@ class PartitionedDataset:
 
     def read_partitions(self, spark: SparkSession, values: Sequence[int | None]) -> DataFrame:
         """The rows of the given partitions. The files of the others are not opened."""
-        column = F.col(self.by[0])
+        column = F.col(self.by)
         wanted = column.isin([value for value in values if value is not None])
         return self.read(spark).where(wanted | column.isNull() if None in values else wanted)
 
     def partition_values(self, spark: SparkSession) -> list[int | None]:
         """The values that have a folder, found without reading any data."""
-        return [_value_of(name) for name in filesystem.list_names(spark, self.path, f"{self.by[0]}=*")]
+        return [_value_of(name) for name in filesystem.list_names(spark, self.path, f"{self.by}=*")]
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole dataset."""
-        write_partitioned(rows, self.path, self.by)
+        """Replace the whole dataset, and with it all receipts."""
+        write_partitioned(rows, self.path, [self.by])
+
+    @property
+    def receipts(self) -> str:
+        """The hidden folder that has an entry for every completed :meth:`append`."""
+        return f"{self.path}/_receipts"
+
+    def append(self, rows: DataFrame, receipt: str, details: DataFrame | None = None, split_by: str = "") -> None:
+        """Add rows as new files, unless a ``receipt`` of that name shows that they were added before.
+
+        The receipt comes last. It is an empty file, or the table ``details``. With ``split_by``, each value of that
+        further column gets files of its own and is part of their names; the column itself is not stored.
+        """
+        spark = rows.sparkSession
+        self.finish_pending(spark)
+        if filesystem.exists(spark, f"{self.receipts}/{receipt}"):
+            return
+        stage = filesystem.OwnFolder(spark, f"{self.path}/_stages", "stage")
+        labelled = rows.withColumn("label", F.concat_ws("-", F.lit(split_by), split_by) if split_by else F.lit(receipt))
+        labelled.drop(split_by).write.parquet(f"{stage.path}/additions", partitionBy=[self.by, "label"])
+        if details is None:
+            filesystem.touch(spark, f"{stage.path}/receipts/{receipt}")
+        else:
+            details.write.parquet(f"{stage.path}/receipts/{receipt}")
+        self._commit(spark, stage)
 
     def replace_partitions(
         self, rows: DataFrame, values: Iterable[int | None], check: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Replace the partitions named by ``values`` with ``rows``; one that gets no rows is emptied.
 
-        The rows are first written to a hidden stage, which ``check`` may reject by raising. Only then
-        are the partitions overwritten. After a stop in between, :meth:`finish_pending` completes the
-        work from the stage, so a job must call it before it reads the dataset.
+        ``check`` gets the staged rows and may reject them by raising. Only then are the partitions overwritten.
         """
         spark = rows.sparkSession
         stage = filesystem.OwnFolder(spark, f"{self.path}/_stages", "stage")
-        staged = write_partitioned(rows, f"{stage.path}/rows", self.by[:1])
+        staged = write_partitioned(rows, f"{stage.path}/rows", [self.by])
         if check:
             check(staged)
         for value in values:
-            name = f"{self.by[0]}={_NULL_PARTITION if value is None else value}"
+            name = f"{self.by}={_NULL_PARTITION if value is None else value}"
             filesystem.make_folder(spark, f"{stage.path}/rows/{name}")
-        filesystem.touch(spark, f"{stage.path}/ready")
-        self._apply(spark, stage.path)
-        stage.remove()
+        self._commit(spark, stage)
 
     def finish_pending(self, spark: SparkSession) -> None:
-        """Complete a replacement that was stopped after its stage was ready."""
+        """Complete a change that was stopped after its stage was ready."""
         for name in filesystem.list_names(spark, f"{self.path}/_stages"):
             stage = f"{self.path}/_stages/{name}"
             if filesystem.exists(spark, f"{stage}/ready"):
                 self._apply(spark, stage)
 
+    def _commit(self, spark: SparkSession, stage: filesystem.OwnFolder) -> None:
+        filesystem.touch(spark, f"{stage.path}/ready")
+        self._apply(spark, stage.path)
+        stage.remove()
+
     def _apply(self, spark: SparkSession, stage: str) -> None:
-        staged = scan_parquet(spark, f"{stage}/rows", self.schema)
-        if self.rows_per_file:
-            staged = self._with_target_file(staged)
-        names = filesystem.list_names(spark, f"{stage}/rows", f"{self.by[0]}=*")
-        run_together(spark, (partial(self._overwrite_partition, staged, name) for name in names))
+        if names := filesystem.list_names(spark, f"{stage}/rows", f"{self.by}=*"):
+            staged = scan_parquet(spark, f"{stage}/rows", self.schema)
+            if self.rows_per_file:
+                staged = self._with_target_file(staged)
+            run_together(spark, (partial(self._overwrite_partition, staged, name) for name in names))
+        names = filesystem.list_names(spark, f"{stage}/additions", f"{self.by}=*")
+        run_together(spark, (partial(self._move_in, spark, f"{stage}/additions", name) for name in names))
+        for receipt in filesystem.list_names(spark, f"{stage}/receipts"):
+            filesystem.make_folder(spark, self.receipts)
+            filesystem.rename(spark, f"{stage}/receipts/{receipt}", f"{self.receipts}/{receipt}")
         filesystem.rename(spark, f"{stage}/ready", f"{stage}/applied")
 
+    def _move_in(self, spark: SparkSession, additions: str, name: str) -> None:
+        filesystem.make_folder(spark, f"{self.path}/{name}")
+        for labelled in filesystem.list_names(spark, f"{additions}/{name}"):
+            source, label = f"{additions}/{name}/{labelled}", labelled.partition("=")[2]
+            for file in filesystem.list_names(spark, source, "part-*"):
+                labelled_file = file.replace("part-", f"part-{label}-", 1)
+                filesystem.rename(spark, f"{source}/{file}", f"{self.path}/{name}/{labelled_file}")
+
     def _overwrite_partition(self, staged: DataFrame, name: str) -> None:
-        column, *inner = self.by
-        rows = staged.where(F.col(column).eqNullSafe(_value_of(name))).drop(column)
+        rows = staged.where(F.col(self.by).eqNullSafe(_value_of(name))).drop(self.by)
         if self.rows_per_file:
-            rows = rows.repartition(*inner, "_target_file").drop("_target_file")
-        writer = rows.write.options(partitionOverwriteMode="static", maxRecordsPerFile=self.rows_per_file or 0)
-        writer.parquet(f"{self.path}/{name}", mode="overwrite", partitionBy=inner or None)
+            rows = rows.repartition("_target_file").drop("_target_file")
+        rows.write.option("maxRecordsPerFile", self.rows_per_file or 0).parquet(f"{self.path}/{name}", mode="overwrite")
 
     def _with_target_file(self, staged: DataFrame) -> DataFrame:
         """Number each partition's rows without sorting them: file by file, and by position within a file."""
         rows = staged.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-        earlier = F.sum("count").over(Window.partitionBy(*self.by).orderBy("_file")) - F.col("count")
-        offsets = rows.groupBy(*self.by, "_file").count().select("_file", earlier.alias("_offset"))
+        earlier = F.sum("count").over(Window.partitionBy(self.by).orderBy("_file")) - F.col("count")
+        offsets = rows.groupBy(self.by, "_file").count().select("_file", earlier.alias("_offset"))
         numbered = join_dimension(rows, materialize(offsets), "_file")
         return numbered.select(*staged.columns, F.expr(f"(_offset + _row) div {self.rows_per_file} AS _target_file"))
 
