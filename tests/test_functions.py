@@ -78,24 +78,15 @@ def test_plain_label_drops_case_and_outer_spaces_only(spark):
     assert evaluate(spark, "string", labels, plain_label) == ["décor", "pet  care", "x\n"]
 
 
-def test_draws_follow_their_distributions(spark):
-    first, second = draws.unit_draw(1, "first", "id"), draws.unit_draw(1, "second", "id")
-    columns = {
-        "die": draws.gen_uniform(first, 1, 7, integer=True),
-        "real": draws.gen_uniform(second, 10, 20),
-        "price": draws.gen_lognormal(first, second, 3.0, 1.0),
-        "tier": draws.gen_choice(first, ["a", "b", "c"], [6, 3, 1]),
-        "day": draws.gen_date(first, "2025-01-30", 3),
-        "uuid": draws.gen_uuid("id", 1),
-    }
-    child = draws.gen_child_choice(second, "tier", {"a": ["a1", "a2"], "b": ["b1"]})
-    drawn = spark.range(50_000).withColumns(columns).withColumn("child", child).toArrow().to_pandas()
-
-    assert set(drawn.die) == {1, 2, 3, 4, 5, 6}
-    assert 10 <= drawn.real.min() and drawn.real.max() < 20
-    assert abs(drawn.die.corr(drawn.real)) < 0.02
-    assert (np.log(drawn.price).mean(), np.log(drawn.price).std()) == pytest.approx((3, 1), abs=0.02)
-    assert drawn.tier.value_counts(normalize=True).tolist() == pytest.approx([0.6, 0.3, 0.1], abs=0.01)
-    assert set(zip(drawn.tier, drawn.child)) == {("a", "a1"), ("a", "a2"), ("b", "b1"), ("c", None)}
-    assert set(drawn.day.astype(str)) == {"2025-01-30", "2025-01-31", "2025-02-01"}
+def test_draws_are_uniform_and_independent_and_ids_are_unique(spark):
+    columns = {name: draws.unit_draw(1, name, "id") for name in ("one", "other")} | {"uuid": draws.gen_uuid("id", 1)}
+    drawn = spark.range(50_000).withColumns(columns).toArrow().to_pandas()
+    assert 0 <= drawn.one.min() and drawn.one.max() < 1
+    assert np.histogram(drawn.one, 10, (0, 1))[0] == pytest.approx(5000, rel=0.05)
+    assert abs(drawn.one.corr(drawn.other)) < 0.02
     assert drawn.uuid.is_unique and drawn.uuid.str.fullmatch("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}").all()
+
+
+def test_cents_use_all_64_bits(spark):
+    assert evaluate(spark, "double", [5e16, -9e16], numeric.cents) == [5 * 10**18, -9 * 10**18]
+    assert evaluate(spark, "double", [9e16, -1e17, math.inf, None], numeric.exceeds_cents) == [False, True, False, False]

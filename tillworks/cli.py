@@ -12,11 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.catalog import jobs
 from tillworks.plans.publishing.full_run import run_transaction_job, summarize_run
-from tillworks.plans.synthetic.sample_tables import sample_tables
+from tillworks.plans.publishing.source_import import import_source_folder
 from tillworks.session import build_session, runs_on_one_machine
-from tillworks.sources import filesystem
 from tillworks.sources.feed import watch_landing_folder
-from tillworks.sources.writers import write_tables
 from tillworks.streaming.job import POLL_INTERVAL, stopping
 from tillworks.streaming.regions import RegionTotals
 
@@ -60,11 +58,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--result", help="write the result to this new Parquet folder instead of previewing it")
     run.set_defaults(action=_run)
 
-    generate = commands.add_parser("generate", help="write a new folder of made-up tables")
-    generate.add_argument("data_dir")
-    generate.add_argument("--rows", type=int, default=500_000, help="rows per fact table")
-    generate.add_argument("--seed", type=int, default=42)
-    generate.set_defaults(action=_generate)
+    imports = commands.add_parser("import", help="store the source system's Parquet folder as tables for the jobs")
+    imports.add_argument("source_dir")
+    imports.add_argument("data_dir")
+    imports.set_defaults(action=lambda spark, args: import_source_folder(spark, args.source_dir, args.data_dir))
 
     transactions = commands.add_parser("transactions", help="run the whole transaction job on an exchange folder")
     transactions.add_argument("input_dir", help="holds json/ and parquet/")
@@ -99,12 +96,6 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(PREVIEW_ROWS, truncate=40)
 
 
-def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
-    if filesystem.list_names(spark, args.data_dir):
-        raise FileExistsError(f"{args.data_dir} is not empty, and made-up tables must not replace real ones")
-    write_tables(sample_tables(spark, args.rows, args.seed), args.data_dir)
-
-
 def _transactions(spark: SparkSession, args: argparse.Namespace) -> None:
     summarize_run(run_transaction_job(spark, args.input_dir, args.output_dir)).show(PREVIEW_ROWS, truncate=40)
 

@@ -1,19 +1,13 @@
 """Repeatable random values.
 
 ``F.rand`` changes with the partitioning and, after a shuffle, even when a task is retried. These
-draws are hashes of a seed and the row's own key, so a row gets the same value on every run. Each
-``gen_*`` function shapes draws from :func:`unit_draw` into one distribution.
+draws are hashes of a seed and the row's own key, so a row gets the same value on every run.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnLike, as_column
-from tillworks.functions.dates import add_days, parse_timestamp
 
 
 def unit_draw(seed: int, purpose: str, *keys: ColumnLike) -> Column:
@@ -21,38 +15,6 @@ def unit_draw(seed: int, purpose: str, *keys: ColumnLike) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{purpose}"), *keys), 11) / 2.0**53
 
 
-def gen_uniform(draw: Column, low: float, high: float, integer: bool = False) -> Column:
-    """A uniform real or integer from ``low`` up to, but not including, ``high``."""
-    offset = draw * (high - low)
-    return (F.floor(offset) if integer else offset) + low
-
-
-def gen_lognormal(first_draw: Column, second_draw: Column, mean: float, sigma: float) -> Column:
-    """A positive, right-skewed value whose logarithm is normal (Box-Muller transform)."""
-    normal = F.sqrt(F.log1p(-first_draw) * -2) * F.cos(second_draw * math.tau)
-    return F.exp(normal * sigma + mean)
-
-
-def gen_choice(draw: Column, values: Sequence, weights: Sequence[float] | None = None) -> Column:
-    """One of ``values``, equally likely or in proportion to ``weights``."""
-    bounds = list(accumulate(weights or [1] * len(values)))
-    if len(bounds) != len(values):
-        raise ValueError("there must be one weight per value")
-    earlier = [F.when(draw < bound / bounds[-1], F.lit(value)) for value, bound in zip(values[:-1], bounds)]
-    return F.coalesce(*earlier, F.lit(values[-1]))
-
-
-def gen_child_choice(draw: Column, parent: ColumnLike, children: Mapping[str, Sequence]) -> Column:
-    """One of the children listed for the row's parent, such as a region of its area."""
-    parent = as_column(parent)
-    return F.coalesce(*(F.when(parent == name, gen_choice(draw, options)) for name, options in children.items()))
-
-
-def gen_date(draw: Column, start: str, days: int) -> Column:
-    """Midnight of one of the ``days`` days that begin with ``start``."""
-    return add_days(parse_timestamp(F.lit(start)), gen_uniform(draw, 0, days, integer=True))
-
-
 def gen_uuid(key: ColumnLike, seed: int) -> Column:
     """A 128-bit digest of a unique key, laid out like a UUID."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), as_column(key).cast("string")))

@@ -21,11 +21,15 @@ def or_zero(column: ColumnLike) -> Column:
 
 
 def cents_or_null(amount: ColumnLike) -> Column:
-    """An amount in whole cents, halves away from zero; null if the amount is not finite."""
+    """An amount in whole cents, halves away from zero; null if the amount is not finite.
+
+    Under ANSI mode, an amount for which :func:`exceeds_cents` holds fails the job.
+    """
     scaled = finite(amount) * 100
-    # Casts truncate, and trunc(2x) - trunc(x) is x rounded half away from zero. Unlike
-    # ``F.round`` this builds no BigDecimal per row.
-    return (scaled * 2).cast("bigint") - scaled.cast("bigint")
+    # Casts truncate, so twice the fraction adds one exactly from a half on. Unlike ``F.round`` this
+    # builds no BigDecimal per row.
+    whole = scaled.cast("bigint")
+    return whole + ((scaled - whole) * 2).cast("bigint")
 
 
 def cents(amount: ColumnLike) -> Column:
@@ -33,6 +37,11 @@ def cents(amount: ColumnLike) -> Column:
     return or_zero(cents_or_null(amount))
 
 
+def exceeds_cents(amount: ColumnLike) -> Column:
+    """Whether an amount is finite but its cents don't fit 64 bits."""
+    return F.coalesce(F.abs(finite(amount) * 100) >= 2.0**63, F.lit(False))
+
+
 def round_half_even(column: ColumnLike, scale: int = 2) -> Column:
     """Round like NumPy and pandas: scale the binary value, then send ties to the even integer.
 
