@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan, tuples
-from tillworks.operators import joins, lookups
+from tillworks.operators import encoding, joins, lookups
+from tillworks.plans.trade.prices import orders_priced_as_of
 from tillworks.sources.scratch import checkpoint, checkpoint_for_joins
 
 
@@ -83,3 +84,15 @@ def test_as_of_lookup_does_not_see_through_a_withdrawal(spark):
     rows = frame(spark, "key int, day date", [(1, day) for day in [*days, None]])
     found = {day: price for _, day, price in tuples(lookups.lookup_as_of(rows, changes, "key", "day"))}
     assert found == dict(zip([*days, None], [None, 10, 10, None, None, None]))
+
+
+def test_only_a_large_dictionary_costs_a_shuffle(spark, settings):
+    rows = checkpoint(spark.range(20_000).selectExpr("md5(string(id)) AS supplier", "string(id % 5) AS segment"))
+    dictionaries = encoding.build_dictionaries(rows, rows.columns)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    assert physical_plan(encoding.encode_categories(rows, dictionaries, rows.columns)).count("SortMergeJoin") == 1
+
+
+def test_a_small_price_list_costs_one_scan_of_the_orders_and_no_shuffle(spark, sample_dir):
+    plan = physical_plan(orders_priced_as_of(spark, sample_dir))
+    assert plan.count("FileScan parquet [buyer_id") == 1 and "Exchange hashpartitioning" not in plan

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.functions.numeric import or_zero
 from tillworks.operators.cleaning import count_labels, project
-from tillworks.operators.joins import join_star
+from tillworks.operators.joins import fits_broadcast, join_star
 from tillworks.operators.lookups import lookup_literal
 from tillworks.operators.ordering import with_row_number
 from tillworks.operators.profiling import TYPE_WIDTHS, profile_schema
@@ -70,6 +70,9 @@ def translate(df: DataFrame, mapping: DataFrame, columns: Sequence[str], source:
         name: mapping.where(F.col("column_name") == name).select(source, target).toDF(name, f"_new_{name}")
         for name in columns
     }
+    if not fits_broadcast(mapping):
+        # A filter keeps the size estimate of the whole mapping. Stored, each list is judged by its own size.
+        lists = dict(zip(lists, run_together(df.sparkSession, [partial(materialize, own) for own in lists.values()])))
     translated = join_star(df, lists).select(*(f"_new_{name}" if name in lists else name for name in df.columns))
     return translated.toDF(*df.columns)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnLike
@@ -44,18 +44,11 @@ def lookup_as_of(df: DataFrame, changes: DataFrame, key: str, day: str) -> DataF
     """Add the values of the key's latest change on or before the row's day.
 
     Both frames have ``key`` and the date column ``day``; ``changes`` has at most one row for each
-    pair, and no null in either. The distinct days asked for are merged into each key's timeline, so a
-    window holds at most two rows per calendar day, and no row meets more than one change.
+    pair, and no null in either. Each key's changes become one array, which the calendar bounds, so
+    this is a join with a dimension: the rows are read once, and not shuffled if the changes are few.
     """
     values = [name for name in changes.columns if name not in (key, day)]
-    asked = df.select(key, day).dropna().distinct().withColumn("_asked", F.lit(True))
-    # The struct is never null, so a change to null values is carried forward like any other.
-    known = changes.select(key, day, F.lit(False).alias("_asked"), F.struct(*values).alias("_values"))
-    so_far = Window.partitionBy(key).orderBy(day, "_asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    answers = (
-        known.unionByName(asked, allowMissingColumns=True)
-        .withColumn("_values", F.last("_values", ignorenulls=True).over(so_far))
-        .where("_asked")
-        .select(key, day, "_values.*")
-    )
-    return join_dimension(df, answers, [key, day])
+    timelines = changes.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(day, *values))).alias("_changes"))
+    joined = join_dimension(df, materialize(timelines), key)
+    latest = F.try_element_at(F.filter("_changes", lambda change: change[day] <= F.col(day)), F.lit(-1))
+    return joined.withColumn("_latest", latest).select(*df.columns, *(f"_latest.{name}" for name in values))

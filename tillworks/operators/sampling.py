@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.draws import unit_draw
-from tillworks.operators.joins import join_dimension
+from tillworks.operators.joins import join_dimension, join_star
 from tillworks.operators.ordering import with_row_number
 from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import checkpoint, materialize
@@ -36,26 +36,44 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], one_in: int, seed: i
     """Draw exactly one row in ``one_in``, rounded up, from every stratum; add ``stratum_rows`` and ``weight``.
 
     Every row, and every copy of a row, gets its own hashed draw, and the lowest draws are taken. So
-    the sample doesn't depend on row order or partitioning. A histogram of the draws tells where each
-    stratum's cut lies, and only the rows up to there are ranked.
+    the sample doesn't depend on row order or partitioning. The draws are made on narrow row hashes, whose
+    histogram tells where each stratum's cut lies. A second scan then keeps only the rows up to there.
     """
-    distinct_rows = checkpoint(df.groupBy(*df.columns).agg(F.count("*").alias("_copies")))
-    rows = (
-        repeat_rows(distinct_rows, "_copies")
-        .withColumn("_draw", unit_draw(seed, "sample", *df.columns, "copy_no"))
-        .withColumn("_band", F.floor(F.col("_draw") * _BANDS))
-    )
-    stratum = Window.partitionBy(*strata)
-    cuts = (
-        rows.groupBy(*strata, "_band")
+    hashed = df.withColumns({"_stratum": _hash_of(strata), "_hash": _hash_of(df.columns)})
+    draws = _with_draws(materialize(hashed.groupBy("_stratum", "_hash").agg(F.count("*").alias("_copies"))), seed)
+    stratum = Window.partitionBy("_stratum")
+    cuts = materialize(
+        draws.groupBy("_stratum", "_band")
         .agg(F.count("*").alias("_rows"))
         .withColumn("stratum_rows", F.sum("_rows").over(stratum))
         .withColumn("_rows_so_far", F.sum("_rows").over(stratum.orderBy("_band")))
         .withColumn("_quota", F.expr(f"(stratum_rows + {one_in - 1}) div {one_in}"))
         .where("_rows_so_far >= _quota")
-        .groupBy(*strata, "stratum_rows", "_quota")
+        .groupBy("_stratum", "stratum_rows", "_quota")
         .agg(F.min("_band").alias("_last_band"))
     )
-    finalists = join_dimension(rows, materialize(cuts), strata, "inner", match_nulls=True).where("_band <= _last_band")
-    drawn = with_row_number(finalists, ["_draw", *df.columns], "_place", by=strata).where("_place <= _quota")
+    # A row's first draw can be made again in the scan. Only rows that a later copy gets in must be listed.
+    by_copy = join_dimension(draws.where("copy_no > 0"), cuts, "_stratum").where("_band <= _last_band")
+    listed = materialize(by_copy.select("_hash", F.lit(True).alias("_listed")).distinct())
+    first_band = F.floor(_draw(seed, F.lit(0).cast("bigint")) * _BANDS)
+    marked = join_star(hashed, {"_stratum": cuts, "_hash": listed})
+    passed = marked.where(F.col("_listed") | (first_band <= F.col("_last_band"))).drop("_listed")
+
+    counted = checkpoint(passed.groupBy(*passed.columns).agg(F.count("*").alias("_copies")))
+    finalists = _with_draws(counted, seed).where("_band <= _last_band")
+    drawn = with_row_number(finalists, ["_draw", *df.columns], "_place", by=["_stratum"]).where("_place <= _quota")
     return drawn.select(*df.columns, "stratum_rows", (F.col("stratum_rows") / F.col("_quota")).alias("weight"))
+
+
+def _hash_of(columns: Sequence[str]) -> Column:
+    # The hash skips nulls, so it would not tell (1, null) from (null, 1).
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def _draw(seed: int, copy_no: Column) -> Column:
+    return unit_draw(seed, "sample", "_hash", copy_no)
+
+
+def _with_draws(counted: DataFrame, seed: int) -> DataFrame:
+    drawn = repeat_rows(counted, "_copies").withColumn("_draw", _draw(seed, F.col("copy_no")))
+    return drawn.withColumn("_band", F.floor(F.col("_draw") * _BANDS))
