@@ -111,3 +111,20 @@ def test_components_follow_long_chains_and_hubs(spark):
     expected = [(node, -100, 300) for node in chain] + [(node, 900, 51) for node in [*range(900, 950), 1000]]
     found = connected_components(frame(spark, "source bigint, target bigint", edges))
     assert_same_rows(found, [*expected, (5000, 5000, 2), (2**62, 5000, 2)])
+
+
+@pytest.mark.parametrize("count", [500, 2000])
+def test_a_pair_in_every_large_basket_overloads_no_task(spark, monkeypatch, count):
+    monkeypatch.setattr(baskets, "SMALL_BASKET", 2)
+    monkeypatch.setattr(baskets, "ROWS_PER_TILE", 300)
+    monkeypatch.setattr(baskets, "MAX_TASKS", 8)
+    dice = random.Random(count)
+    contents = [[1, 2, *dice.sample(range(3, 400), dice.choice([0, 1, 2, 3]))] for _ in range(count)]
+    tiled = as_baskets(spark, contents)
+    assert max(row["count"] for row in tiled.tiling.lines.groupBy("tile", "share").count().collect()) <= 600
+    pairs = subset_counts(contents, 2)
+    assert_same_rows(tiled.frequent_pairs(3), [(*pair, found) for pair, found in pairs.items() if found >= 3])
+    assert_same_rows(tiled.partner_counts(), list(Counter(item for pair in pairs for item in pair).items()))
+    if count == 500:
+        triples = [(list(items), found) for items, found in subset_counts(contents, 3).items() if found >= 3]
+        assert_same_rows(tiled.frequent_sets(3, 3).where("size(items) = 3"), triples)

@@ -7,22 +7,26 @@ Listing every pair of a basket is quadratic, so the work is divided by basket si
   to the end in its task, so pairs of large baskets never become rows unless they are results.
 * A tile's very largest baskets are not expanded at all. A pair found in ``n`` baskets is also found
   outside the ``n - 1`` largest, so those only add to counts found elsewhere, through bit masks.
+* Items that are in very many baskets overload their tile. Such a tile is split by basket, and the
+  counts of its shares are added up before the threshold applies.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators import pair_tiles
 from tillworks.operators.aggregates import group_sum, union_all
 from tillworks.operators.joins import join_dimension
-from tillworks.operators.ordering import with_running_total
-from tillworks.operators.pair_tiles import Tile
+from tillworks.operators.ordering import top_k_rows, with_running_total
+from tillworks.operators.pair_tiles import MAX_MASKED, Tile
+from tillworks.sources.readers import empty_table
 from tillworks.sources.scratch import checkpoint, materialize
 
 SMALL_BASKET = 64
@@ -85,15 +89,22 @@ class Baskets:
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """``item`` < ``partner`` and ``baskets`` of the pairs in at least ``min_baskets`` baskets."""
-        return self._frequent_pairs(min_baskets, locate=False)
+        if self.large_lines is None:
+            return self.small_pair_counts().where(F.col("baskets") >= min_baskets)
+        whole = self.tiling.count_whole(lambda tile: tile.frequent_pairs(min_baskets), [*self._pair, "baskets"])
+        split = self.tiling.count_split(masked=min_baskets - 1)
+        total = (F.col("baskets") + F.col("masked_baskets")).alias("baskets")
+        return whole.union(split.select(*self._pair, total).where(F.col("baskets") >= min_baskets))
 
     def partner_counts(self) -> DataFrame:
         """``item`` and its number of distinct ``partners``, for the items that have any."""
         if self.large_lines is None:
-            parts = self.small_pair_counts().selectExpr("explode(array(item, partner)) AS item", "1 AS partners")
+            pairs, parts = self.small_pair_counts(), []
         else:
-            parts = self._in_tiles(Tile.partner_counts, "item bigint, partners bigint")
-        return group_sum(parts, ["item"], ["partners"])
+            pairs = self.tiling.count_split(masked=1).where("masked_baskets = 0")
+            parts = [self.tiling.count_whole(Tile.partner_counts, ["item", "partners"], masked=1)]
+        listed = pairs.selectExpr("explode(array(item, partner)) AS item", "1 AS partners")
+        return group_sum(union_all([listed, *parts]), ["item"], ["partners"])
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """``items`` (ascending) and ``baskets`` of each frequent set of 2 to ``max_size`` items.
@@ -102,7 +113,7 @@ class Baskets:
         """
         baskets, levels = self, []
         for size in range(2, max_size + 1):
-            pairs = baskets._frequent_pairs(min_baskets, locate=size < max_size)
+            pairs = baskets.frequent_pairs(min_baskets)
             items = F.array(*baskets._pair).alias("items")
             if size < max_size:
                 pairs = materialize(pairs)
@@ -110,6 +121,11 @@ class Baskets:
             levels.append(pairs.select(items, "baskets"))
         return union_all(levels)
 
+    @cached_property
+    def tiling(self) -> "Tiling":
+        """The large baskets, laid out in tiles."""
+        return Tiling(self.large_lines, materialize(self.small_pair_counts()), self.prefix)
+
     @property
     def _pair(self) -> list[str]:
         return [*self.prefix, "item", "partner"]
@@ -123,14 +139,6 @@ class Baskets:
         firsts = baskets.withColumn("item", F.explode("items"))
         return firsts.withColumn("partner", F.explode("items")).where("item < partner").drop("items")
 
-    def _frequent_pairs(self, min_baskets: int, locate: bool) -> DataFrame:
-        if self.large_lines is None:
-            return self.small_pair_counts().where(F.col("baskets") >= min_baskets)
-        schema = ", ".join(f"{name} bigint" for name in (*self._pair, "baskets"))
-        if locate:
-            schema += ", large_baskets array<bigint>"
-        return self._in_tiles(lambda tile: tile.frequent_pairs(min_baskets, locate), schema)
-
     def _narrow_to(self, pairs: DataFrame) -> "Baskets":
         """The baskets in which the given pairs occur, with each pair's first item moved into the prefix."""
         prefix = [*self.prefix, f"item_{len(self.prefix) + 1}"]
@@ -139,29 +147,88 @@ class Baskets:
         small = checkpoint(regrouped.toDF(*prefix, "basket", "items").where(F.size("items") > 1))
         large_lines = None
         if self.large_lines is not None:
-            located = pairs.select(*self._pair, F.explode("large_baskets")).toDF(*prefix, "item", "basket")
-            large_lines = materialize(located)
+            large_lines = materialize(self.tiling.locate(pairs).toDF(*prefix, "item", "basket"))
         return replace(self, small=small, large_lines=large_lines, prefix=prefix)
 
-    def _in_tiles(self, count: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
-        """Run ``count`` on every tile of the large baskets' lines and the small baskets' pair counts.
 
-        Prefixes are hashed into buckets. The items of a bucket that is too big for one tile are hashed
-        into blocks, and every two blocks make a tile.
-        """
-        prefix, lines, counted = self.prefix, self.large_lines, materialize(self.small_pair_counts())
+class Tiling:
+    """The ``lines`` of large baskets and the pairs ``counted`` in small ones, each with the ``tile`` it belongs to.
+
+    Prefixes are hashed into buckets. The items of a bucket that is too big for one tile are hashed into
+    blocks, and every two blocks make a tile. A tile with too many lines has several ``shares``.
+    """
+
+    def __init__(self, lines: DataFrame, counted: DataFrame, prefix: Sequence[str]):
+        self._prefix, self._pair = list(prefix), [*prefix, "item", "partner"]
         buckets = math.ceil(2 * (lines.count() + counted.count() + 1) / ROWS_PER_TILE) if prefix else 1
-        bucket = F.pmod(F.xxhash64(F.lit(0), *prefix), F.lit(buckets))
-        lines, counted = lines.withColumn("bucket", bucket), counted.withColumn("bucket", bucket)
-        layout = materialize(_lay_out_tiles(lines, counted, [*prefix, "basket"]))
-        tasks = min(layout.agg(F.sum("tiles")).first()[0] or 1, MAX_TASKS)
-
-        tiled_lines = _lines_by_block_pair(join_dimension(lines, layout, "bucket"), [*prefix, "basket"])
-        tiled_counts = join_dimension(counted, layout, "bucket").withColumns(
-            {"block": _block("item"), "other_block": _block("partner")}
+        self._bucket = F.pmod(F.xxhash64(F.lit(0), *prefix), F.lit(buckets))
+        lines, basket = lines.withColumn("bucket", self._bucket), [*prefix, "basket"]
+        self._layout = materialize(_lay_out_tiles(lines, counted.withColumn("bucket", self._bucket), basket))
+
+        placed = _lines_by_block_pair(join_dimension(lines, self._layout, "bucket"), basket)
+        tiled = materialize(placed.select(*basket, "item", "side", _tile("block", "other_block")))
+        overloaded = tiled.groupBy("tile").count().where(F.col("count") > 2 * ROWS_PER_TILE)
+        self._split = materialize(overloaded.select("tile", F.ceil(F.col("count") / ROWS_PER_TILE).alias("shares")))
+        sizes = union_all([self._layout, self._split]).agg(F.sum("tiles"), F.sum("shares"))
+        self._tiles, self._shares = (size or 0 for size in sizes.first())
+        self.lines = self._with_shares(tiled).withColumn("share", F.pmod(F.xxhash64("basket"), "shares"))
+        self.counted = self._place(counted).withColumn("share", F.pmod(F.xxhash64(*self._pair), "shares"))
+
+    def count_whole(self, count: Callable[[Tile], pa.Table], columns: Sequence[str], masked: int = 0) -> DataFrame:
+        """Run ``count`` on every tile that is not split, and on the ``masked`` largest baskets of the others."""
+        lines = self.lines.where("shares = 1")
+        if masked and self._shares:
+            lines = lines.unionByName(self._largest(masked).where("is_masked").drop("is_masked", "share"), True)
+        return self._run(lines.fillna(0, ["share"]), self.counted.where("shares = 1"), count, columns, self._tiles)
+
+    def count_split(self, masked: int) -> DataFrame:
+        """The pairs of split tiles that occur outside the tile's ``masked`` largest baskets.
+
+        ``baskets`` counts them there, and ``masked_baskets`` among the largest, which go to every share.
+        """
+        columns = [*self._pair, "baskets", "masked_baskets"]
+        if not self._shares:
+            return empty_table(self.lines.sparkSession, _bigints(columns))
+        masked = min(masked, MAX_MASKED)
+        shares = F.expr("explode(IF(is_masked, sequence(0, shares - 1), array(share)))")
+        lines = self._largest(masked).withColumn("share", shares)
+        parts = self._run(lines, self.counted, lambda tile: tile.pair_counts(masked), columns, self._shares)
+        return parts.groupBy(*self._pair).agg(F.sum("baskets"), F.max("masked_baskets")).toDF(*columns)
+
+    def locate(self, pairs: DataFrame) -> DataFrame:
+        """One row for each of the given pairs and each large ``basket`` that holds it."""
+        wanted = self._place(pairs).withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+        return self._run(self.lines, wanted, Tile.locate, [*self._pair, "basket"], self._tiles + self._shares)
+
+    def _place(self, pairs: DataFrame) -> DataFrame:
+        placed = join_dimension(pairs.withColumn("bucket", self._bucket), self._layout, "bucket")
+        return self._with_shares(placed.select(*pairs.columns, _tile(_block("item"), _block("partner"))))
+
+    def _with_shares(self, tiled: DataFrame) -> DataFrame:
+        return join_dimension(tiled, self._split, "tile").fillna(1, ["shares"])
+
+    def _largest(self, count: int) -> DataFrame:
+        """The lines of split tiles; ``is_masked`` marks those of the tile's ``count`` largest baskets."""
+        lines = self.lines.where("shares > 1")
+        largest = top_k_rows(lines.groupBy("tile", "basket").count(), [F.desc("count"), "basket"], count, by=["tile"])
+        marks = materialize(largest.select("tile", "basket", F.lit(True).alias("is_masked")))
+        return join_dimension(lines, marks, ["tile", "basket"])
+
+    def _run(
+        self, lines: DataFrame, pairs: DataFrame, kernel: Callable[[Tile], pa.Table], columns: Sequence[str], tasks: int
+    ) -> DataFrame:
+        prefix, tasks = self._prefix, max(1, min(tasks, MAX_TASKS))
+        # Tiles are numbered consecutively and dealt out in turn. Hashing would load tasks unevenly.
+        task = F.pmod(F.col("tile") + F.col("share"), F.lit(tasks)).cast("int").alias("task")
+        left, right = (
+            side.select(task, "tile", "share", *names).repartitionById(tasks, "task").groupBy("task", "tile", "share")
+            for side, names in ((lines, [*prefix, "basket", "item", "side"]), (pairs, [*self._pair, "baskets"]))
         )
-        left, right = (_group_by_tile(df, tasks) for df in (tiled_lines, tiled_counts))
-        return left.cogroup(right).applyInArrow(lambda ours, known: count(Tile(ours, known, prefix)), schema)
+        return left.cogroup(right).applyInArrow(lambda own, known: kernel(Tile(own, known, prefix)), _bigints(columns))
+
+
+def _bigints(columns: Sequence[str]) -> str:
+    return ", ".join(f"{name} bigint" for name in columns)
 
 
 def _lay_out_tiles(lines: DataFrame, counted: DataFrame, basket: list[str]) -> DataFrame:
@@ -188,12 +255,9 @@ def _block(item: str) -> Column:
     return F.pmod(F.hash(item), "blocks")
 
 
-def _group_by_tile(df: DataFrame, tasks: int) -> GroupedData:
-    """Number the tiles consecutively and deal them out to the tasks. Hashing would load tasks unevenly."""
-    low, high = "least(block, other_block)", "greatest(block, other_block)"
-    numbered = df.withColumn("tile", F.expr(f"int(first_tile + {high} * ({high} + 1) div 2 + {low})"))
-    needed = numbered.drop("bucket", "blocks", "tiles", "first_tile", "block", "other_block", "other_lines")
-    return needed.repartitionById(tasks, "tile").groupBy("tile")
+def _tile(block: Column | str, other_block: Column | str) -> Column:
+    low, high = F.least(block, other_block), F.greatest(block, other_block)
+    return (F.col("first_tile") + F.shiftright(high * (high + 1), 1) + low).alias("tile")
 
 
 def _lines_by_block_pair(lines: DataFrame, basket: list[str]) -> DataFrame:

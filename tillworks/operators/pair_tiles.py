@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 CELLS_PER_STEP = 200_000
+MAX_MASKED = 63
 
 
 class Tile:
@@ -51,18 +52,36 @@ class Tile:
         self._filled_slots = np.sort((self._baskets * 2 + (sides > 0)) * self._width + self._items)
         self._facing = (self._baskets * 2 + (sides < 0)) * self._width
 
-    def frequent_pairs(self, min_baskets: int, locate: bool) -> pa.Table:
-        """The pairs in at least ``min_baskets`` baskets; with ``locate``, also the ``large_baskets`` they are in."""
-        masks = self._masks(min_baskets - 1)
+    def frequent_pairs(self, min_baskets: int) -> pa.Table:
+        """The pairs in at least ``min_baskets`` baskets."""
+        pairs = self.pair_counts(min_baskets - 1, min_baskets)
+        total = pairs["baskets"].to_numpy() + pairs["masked_baskets"].to_numpy()
+        return pairs.drop_columns(["baskets", "masked_baskets"]).append_column("baskets", [total])
+
+    def pair_counts(self, masked: int, min_baskets: int = 1) -> pa.Table:
+        """The pairs found outside the ``masked`` largest baskets, with their counts outside and inside those."""
+        masks = self._masks(masked)
         found = []
         for first, second, count in self._count_unmasked(masks):
-            count += np.bitwise_count(masks.items[first] & masks.items[second])
-            frequent = count >= min_baskets
-            found.append((first[frequent], second[frequent], count[frequent]))
-        first, second, count = map(np.concatenate, zip(*found))
-        result = {name: values[first] for name, values in zip(self._names, self._values)}
-        result |= {"partner": self._values[-1][second], "baskets": count}
-        return pa.table(result | {"large_baskets": self._locate(first, second)} if locate else result)
+            inside = np.bitwise_count(masks.items[first] & masks.items[second]).astype(np.int64)
+            found.append([column[count + inside >= min_baskets] for column in (first, second, count, inside)])
+        first, second, count, inside = map(np.concatenate, zip(*found))
+        return self._pairs(first, second, baskets=count, masked_baskets=inside)
+
+    def locate(self) -> pa.Table:
+        """Each of the ``counted`` pairs with every ``basket`` that holds it, found among those of its rarer item."""
+        first, second = np.divmod(self._known_pairs, self._width)
+        line_counts = np.diff(self._first_line)
+        rarer = np.where(line_counts[first] <= line_counts[second], first, second)
+        other, probes = first + second - rarer, line_counts[rarer]
+        found = []
+        for low, high in _steps(probes):
+            owner = np.repeat(np.arange(low, high), probes[low:high])
+            lines = _ranges(self._first_line[rarer[low:high]], probes[low:high])
+            together = self._is_filled(self._facing[lines] + other[owner])
+            found.append((owner[together], self._basket_ids[self._baskets[lines[together]]]))
+        owners, baskets = map(np.concatenate, zip(*found))
+        return self._pairs(first[owners], second[owners], basket=baskets)
 
     def partner_counts(self) -> pa.Table:
         """Each item's number of distinct partners within the tile. There must be no prefix."""
@@ -77,7 +96,8 @@ class Tile:
         return pa.table({"item": self._values[-1], "partners": partners})
 
     def _masks(self, count: int) -> "_Masks":
-        largest = np.argsort(-np.bincount(self._baskets))[: min(count, 63)]
+        # Ties go to the smaller id, so that all shares of a split tile mask the same baskets.
+        largest = np.argsort(-np.bincount(self._baskets), kind="stable")[: min(count, MAX_MASKED)]
         bits = np.zeros(len(self._basket_ids), np.int64)
         bits[largest] = 1 << np.arange(len(largest))
         masks = np.zeros(self._width, np.int64)
@@ -102,20 +122,9 @@ class Tile:
             counts[places[met]] += known_counts[met]
             yield *np.divmod(np.append(pairs, known_pairs[~met]), self._width), np.append(counts, known_counts[~met])
 
-    def _locate(self, first: np.ndarray, second: np.ndarray) -> pa.ListArray:
-        """The ids of the baskets that hold each pair, found by probing those of its rarer item."""
-        line_counts = np.diff(self._first_line)
-        rarer = np.where(line_counts[first] <= line_counts[second], first, second)
-        other, probes = first + second - rarer, line_counts[rarer]
-        owners, baskets = [], []
-        for low, high in _steps(probes):
-            owner = np.repeat(np.arange(low, high), probes[low:high])
-            lines = _ranges(self._first_line[rarer[low:high]], probes[low:high])
-            together = self._is_filled(self._facing[lines] + other[owner])
-            owners.append(owner[together])
-            baskets.append(self._basket_ids[self._baskets[lines[together]]])
-        offsets = np.searchsorted(np.concatenate(owners), np.arange(len(first) + 1))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.concatenate(baskets))
+    def _pairs(self, first: np.ndarray, second: np.ndarray, **more: np.ndarray) -> pa.Table:
+        firsts = {name: values[first] for name, values in zip(self._names, self._values)}
+        return pa.table({**firsts, "partner": self._values[-1][second], **more})
 
     def _slots_before(self, slots: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._filled_slots, slots)
