@@ -81,3 +81,11 @@ def test_quantiles_equal_those_of_numpy(table, rows, interpolate, method):
         (team, *np.quantile(points, list(shares.values()), method=method).tolist()) for team, points in teams.items()
     ]
     assert_same_rows(exact_quantiles(table, "points", shares, ["team"], interpolate), expected)
+
+
+def test_measures_over_earlier_rows_equal_a_window(spark):
+    rows = spark.range(500).selectExpr("id", "nullif(least(id % 9, 2), 1) AS team", "nullif(hash(id) % 20, 3) AS value")
+    earlier = Window.partitionBy("team").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = rows.select("*", F.sum("value").over(earlier), F.max("value").over(earlier))
+    measures = {"total": (F.sum, "value"), "best": (F.max, "value")}
+    assert_same_rows(ordering.with_earlier(rows, ["id"], measures, by=["team"]), expected)

@@ -8,7 +8,7 @@ In every ``order_by``, a bare column name means ascending with nulls last. Resul
 if rows that tie in the order are interchangeable.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from tillworks.functions.columns import ColumnLike, as_order
 from tillworks.functions.numeric import or_zero
 from tillworks.sources.scratch import checkpoint
 
+Measure = tuple[Callable[[str], Column], str]
+
 _SLICE_KEYS = ["_group", "_slice"]
 # Up to this rank, Spark trims each group of a window before the shuffle.
 _MAX_PRELIMITED_ROWS = 1000
@@ -69,6 +71,33 @@ def with_running_total(
     )
 
 
+def with_earlier(
+    df: DataFrame, order_by: Sequence[ColumnLike], measures: Mapping[str, Measure], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add measures over all earlier rows of the table or of the row's group; they are null for the first row.
+
+    A measure is ``F.sum`` or ``F.max``, and a column.
+    """
+    placed = _place(df, order_by, by)
+    before = (Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(*before)
+    earlier_rows = Window.partitionBy(*_SLICE_KEYS).orderBy("_row").rowsBetween(*before)
+    slices = placed.groupBy(*_SLICE_KEYS).agg(*(of(value).alias(name) for name, (of, value) in measures.items()))
+    carried = slices.select(
+        *_SLICE_KEYS,
+        F.count("*").over(earlier_slices).alias("_slices_before"),
+        *(of(name).over(earlier_slices).alias(f"_carried_{name}") for name, (of, _) in measures.items()),
+    )
+    # Only the group that a partition starts with can have earlier slices, so there is at most one row for each.
+    joined = placed.join(F.broadcast(carried.where("_slices_before > 0")), _SLICE_KEYS, "left")
+
+    def combined(name: str, of: Callable[[str], Column], value: str) -> Column:
+        outside, inside = F.col(f"_carried_{name}"), of(value).over(earlier_rows)
+        return F.greatest(outside, inside) if of is F.max else F.coalesce(outside + inside, outside, inside)
+
+    return joined.select(*df.columns, *(combined(name, *measure).alias(name) for name, measure in measures.items()))
+
+
 def _place(df: DataFrame, order_by: Sequence[ColumnLike], by: Sequence[str]) -> DataFrame:
     """Sort into slices and store the result, since Spark samples new range bounds on every evaluation."""
     order = as_order([*by, *order_by])
