@@ -1,6 +1,8 @@
 """Streams over several batches, restarts and replays."""
 
+import json
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import assert_matches_sql, assert_same_rows, frame, tuples
+from tests.support import assert_matches_sql, assert_same_rows, frame, store_tables, tuples
 from tillworks.catalog import equivalent_sql
 from tillworks.sources.feed import watch_landing_folder
+from tillworks.sources.filesystem import list_names
+from tillworks.sources.scratch import shared_folder
 from tillworks.sources.tables import read_tables, stream_table
-from tillworks.sources.versioned import VersionedTable
-from tillworks.streaming import customers, keyed_table, matching, publishing, regions, revenue
+from tillworks.streaming import batch_tables, customers, journal, matching, publishing, regions, revenue
 from tillworks.streaming.job import stopping
 
 STREAMS = {
@@ -25,6 +28,7 @@ STREAMS = {
     revenue.TopProducts: revenue.stream_top_products,
     customers.CustomerSessions: customers.stream_customer_sessions,
     customers.SpendAlerts: customers.stream_spend_alerts,
+    journal.CorrectionJournal: journal.stream_correction_journal,
     matching.CopyMatcher: matching.stream_copy_match,
 }
 
@@ -52,7 +56,7 @@ def fail_after_every_write(patch) -> None:
 
 @pytest.mark.parametrize("kind", STREAMS, ids=lambda kind: kind.__name__)
 def test_batches_restarts_and_replays_change_no_result(spark, awkward_dir, tmp_path, monkeypatch, kind):
-    monkeypatch.setattr(keyed_table, "FULL_COPY_EVERY", 2)
+    monkeypatch.setattr(batch_tables, "FAN_IN", 2)
     arriving, output = tmp_path / "in", str(tmp_path / "out")
 
     def run():
@@ -64,8 +68,8 @@ def test_batches_restarts_and_replays_change_no_result(spark, awkward_dir, tmp_p
         job.run_once(arrivals)
         return job
 
-    # Only the alerts need their batches in order of arrival.
-    for step, third in enumerate([0, 1, 2] if kind is customers.SpendAlerts else [2, 0, 1]):
+    needs_order = kind in (customers.SpendAlerts, journal.CorrectionJournal)
+    for step, third in enumerate([0, 1, 2] if needs_order else [2, 0, 1]):
         deliver(awkward_dir, arriving, "shop_feed", third)
         deliver(awkward_dir, arriving, "shop_transactions", third)
         if step == 1:
@@ -117,7 +121,7 @@ def test_unusable_lines_are_kept_with_their_text(spark, tmp_path):
 
     sliding = revenue.SlidingRevenue(spark)
     assert sliding.catch_up(arrivals).count() == 7
-    set_aside = sliding.set_aside.read_versions(spark).select("raw_line", "reason")
+    set_aside = sliding.set_aside.read(spark).select("raw_line", "reason")
     assert_same_rows(set_aside, [(texts[1], "too_late"), (texts[2], "undated")])
 
     publisher = publishing.SalesPublisher(frame(spark, "shop_products", []), frame(spark, "shop_regions", []))
@@ -127,15 +131,60 @@ def test_unusable_lines_are_kept_with_their_text(spark, tmp_path):
 
 def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, empty_dir):
     before = spark.conf.getAll
-    revenue.stream_top_products(spark, empty_dir)
+    publishing.stream_drop_redeliveries(spark, empty_dir)
     assert spark.conf.getAll == before
 
 
-def test_a_keyed_table_reads_no_version_before_its_last_full_copy(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FULL_COPY_EVERY", 2)
-    table = keyed_table.KeyedTable(VersionedTable(str(tmp_path), "key string, value int"), "key")
-    for batch_id, rows in enumerate([[("a", 1), ("a", 2), ("b", 3)], [("a", 4)], [("c", 5)], [("c", 6), ("c", 7)]]):
-        table.upsert(frame(spark, "key string, value int", rows), batch_id)
-    assert_same_rows(table.read(spark, 1), [("a", 4), ("b", 3)])
-    assert_same_rows(table.read(spark), [("a", 4), ("b", 3), ("c", 6), ("c", 7)])
-    assert {Path(file).parent.name for file in table.read(spark).inputFiles()} == {"version=2", "version=3"}
+def feed_lines(records, first_line: int = 0) -> list[tuple]:
+    return [(line, "a.jsonl", datetime(2025, 1, 1), json.dumps(record)) for line, record in enumerate(records, first_line)]
+
+
+def test_an_absurd_amount_is_set_aside_and_no_scratch_data_stays(spark, tmp_path):
+    lines = feed_lines({"customer_id": 1, "amount": amount} for amount in (1e17, 5e16))
+    job = customers.SpendAlerts(spark, str(tmp_path / "out"))
+    scratch = list_names(spark, shared_folder(spark), "*/*")
+    alerts = job.catch_up(stream_table(spark, store_tables(tmp_path, shop_feed=lines), "shop_feed"))
+    assert tuples(alerts.select("spend_cents")) == [(5 * 10**18,)]
+    assert tuples(job.absurd_amounts.read(spark)) == [(lines[0][-1],)]
+    assert set(list_names(spark, shared_folder(spark), "*/*")) <= set(scratch)
+
+
+def test_a_refund_lifts_an_untouched_product_into_the_list(spark, tmp_path):
+    job = revenue.TopProducts(spark, str(tmp_path / "out"), count=2)
+    for sold in [{1: 9, 2: 8, 3: 7, 4: 1}, {1: -8.5, 4: 1}]:
+        lines = feed_lines({"product_id": product, "amount": amount} for product, amount in sold.items())
+        frame(spark, "shop_feed", lines).write.parquet(f"{tmp_path}/shop_feed.parquet", mode="append")
+        job.run_once(stream_table(spark, str(tmp_path), "shop_feed"))
+    assert_same_rows(job.result(), [(None, 1, "2", 1, 800), (None, 2, "3", 1, 700)])
+
+
+def test_a_folder_stream_resumes_from_its_output_folder(spark, tmp_path):
+    for count in (2, 2, 5):
+        data_dir = store_tables(tmp_path / str(count), shop_feed=feed_lines([{"region_id": 1, "amount": 1}] * count))
+        totals = regions.stream_region_leaderboard(spark, data_dir, str(tmp_path / "out"))
+        assert tuples(totals) == [("1", count, float(count), 1)]
+    assert regions.RegionTotals(spark, str(tmp_path / "out")).snapshots.latest_version(spark) == 1
+
+
+def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "FAN_IN", 3)
+    table = batch_tables.KeyedTable(str(tmp_path), "key string, value int", ["key"])
+    for batch_id, rows in enumerate([[("a", 1), ("a", 2), (None, 3)], [("a", 4)], [("c", 5)], [("c", 6), ("c", 7)]]):
+        table.write(frame(spark, "key string, value int", rows), batch_id)
+    assert_same_rows(table.read(spark, 1), [("a", 4), (None, 3)])
+    assert_same_rows(table.read(spark), [("a", 4), (None, 3), ("c", 6), ("c", 7)])
+    assert_same_rows(table.lookup(frame(spark, "key string", [(None,), ("c",)]), 3), [(None, 3), ("c", 5)])
+
+
+def test_small_batches_read_little_of_a_large_state_and_reuse_its_folders(spark, tmp_path, settings):
+    table, size = batch_tables.KeyedTable(str(tmp_path), "id bigint, value string", ["id"]), 1_000_000
+    table.write(spark.range(size).selectExpr("id", "string(xxhash64(id)) AS value"), 0)
+    for batch_id in range(1, 51):
+        table.write(spark.range(1, numPartitions=1).selectExpr(f"{batch_id % 7}L AS id", f"'{batch_id}' AS value"), batch_id)
+    assert len(list(tmp_path.iterdir())) <= 15
+
+    settings({"spark.sql.adaptive.enabled": "false"})
+    found = table.lookup(spark.range(2), 51)
+    assert sorted(map(tuple, found.collect())) == [(0, "49"), (1, "50")]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "Scan parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() < size / 10

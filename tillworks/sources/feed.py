@@ -6,6 +6,7 @@ exact text and can be counted or quarantined.
 """
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from tillworks.functions import json_values
 from tillworks.functions.columns import ColumnLike
 from tillworks.operators.joins import estimated_bytes
+from tillworks.session import run_together
 from tillworks.sources import filesystem
 from tillworks.sources.formats import file_stream_options
 from tillworks.sources.readers import empty_table
-from tillworks.sources.scratch import scratch_folder
+from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.tables import read_table, stream_table
 
 FieldReaders = Mapping[str, Callable[[Column], Column]]
@@ -117,6 +119,35 @@ def restored_landing_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+class ReplayedFeed:
+    """A lasting landing folder that is filled from the archive table, so that a stream over it can resume."""
+
+    def __init__(self, parent: str):
+        self._parent = parent
+        self.folder = f"{parent}/landing"
+
+    def land(self, archive: DataFrame) -> DataFrame:
+        """Let the archived lines land that have not landed yet, and return the folder's stream.
+
+        Each delivery appears as a whole, with a hidden list of its line ids. No stream may be running meanwhile,
+        since an object store moves a folder's files one by one.
+        """
+        spark = archive.sparkSession
+        filesystem.make_folder(spark, self.folder)
+        if deliveries := filesystem.list_names(spark, self.folder):
+            landed = spark.read.parquet(*(f"{self.folder}/{name}/_landed/lines" for name in deliveries))
+            archive = materialize(archive.join(landed, "line_id", "left_anti"))
+        if not deliveries or not archive.isEmpty():
+            stage = filesystem.OwnFolder(spark, self._parent, "_delivery").path
+            writes = [
+                partial(restore_landing_folder, archive, f"{stage}/files"),
+                partial(archive.select("line_id").write.parquet, f"{stage}/_landed/lines"),
+            ]
+            run_together(spark, writes)
+            filesystem.rename(spark, stage, f"{self.folder}/delivery-{len(deliveries):06d}")
+        return watch_landing_folder(spark, self.folder)
+
+
 def read_landing_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """``file_path`` and ``raw_line`` of every line in the files whose names end in ``suffix``."""
     filesystem.require_folder(spark, folder)

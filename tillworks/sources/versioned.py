@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillworks.sources import filesystem
-from tillworks.sources.readers import Schema, as_struct, empty_table
+from tillworks.sources.readers import Schema, as_struct, empty_table, scan_parquet
 
 _COMPLETE = "_SUCCESS"
 
@@ -17,8 +17,7 @@ class VersionedTable:
     """A folder with one ``<column>=<number>`` sub-folder per version.
 
     A version counts only once it is completely written. Writing a number again replaces that version
-    alone, which makes the table an idempotent sink for numbered micro-batches. A version holds either
-    the whole table, for :meth:`read`, or only what was added, for :meth:`read_versions`.
+    alone, which makes the table an idempotent sink for numbered micro-batches.
     """
 
     path: str
@@ -38,16 +37,16 @@ class VersionedTable:
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the latest. Before version 0 the table is empty."""
         version = self.latest_version(spark) if version is None else version
-        return self.read_versions(spark, [version] if version >= 0 else []).drop(self.column)
+        if version < 0:
+            return empty_table(spark, self.schema)
+        return scan_parquet(spark, self._folder(version), self.schema)
 
-    def read_versions(self, spark: SparkSession, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given versions, by default of all complete ones, each with its number."""
-        if versions is None:
-            versions = [version for version in self._numbers(spark) if self._is_complete(spark, version)]
+    def read_versions(self, spark: SparkSession) -> DataFrame:
+        """The rows of all versions up to the latest complete one, each with its number."""
         schema = StructType([*as_struct(self.schema), StructField(self.column, LongType())])
-        if not versions:
+        if (latest := self.latest_version(spark)) < 0:
             return empty_table(spark, schema)
-        return spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
+        return scan_parquet(spark, self.path, schema).where(f"{self.column} <= {latest}")
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{self.column}={version}"

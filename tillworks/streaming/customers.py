@@ -10,13 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.columns import named
 from tillworks.functions.dates import days_between
-from tillworks.functions.numeric import cents
 from tillworks.operators.cleaning import dedup_first
 from tillworks.operators.joins import join_dimension
 from tillworks.operators.ordering import with_running_total
 from tillworks.sources import feed
+from tillworks.sources.scratch import materialize
 from tillworks.streaming.job import StreamJob, cached
-from tillworks.streaming.keyed_table import KeyedTable
 
 ALERT_CENTS = 100_000
 
@@ -32,12 +31,12 @@ class CustomerSessions(StreamJob):
         super().__init__(spark, output_dir)
         self.gap_days = gap_days
         schema = "customer_id string, first_day date, last_day date, transactions bigint, revenue_cents bigint"
-        self.sessions = KeyedTable(self.batch_table("sessions", schema), "customer_id")
+        self.sessions = self.keyed_table("sessions", schema, "customer_id")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        records = feed.parse_records(arrivals, feed.text_fields("customer_id", "ts", "amount"))
-        purchases = records.select("customer_id", "ts", cents("amount").alias("cents")).dropna()
-        return purchases.writeStream.foreachBatch(self._apply)
+        fields = feed.text_fields("customer_id", "ts", "amount")
+        purchases = feed.parse_records(arrivals, fields).dropna(subset=["customer_id", "ts"])
+        return self.each_priced_batch(purchases.select("raw_line", *fields), self._apply)
 
     def result(self) -> DataFrame:
         return self.sessions.read(self.spark)
@@ -48,7 +47,7 @@ class CustomerSessions(StreamJob):
         )
         with cached(days):
             spans = days.unionByName(self.sessions.lookup(days, batch_id))
-            self.sessions.upsert(merge_spans(spans, self.gap_days), batch_id)
+            self.sessions.write(merge_spans(spans, self.gap_days), batch_id)
 
 
 def merge_spans(spans: DataFrame, gap_days: int) -> DataFrame:
@@ -80,38 +79,32 @@ class SpendAlerts(StreamJob):
         super().__init__(spark, output_dir)
         self.threshold_cents = threshold_cents
         figures = "spend_cents bigint, transactions bigint"
-        self.alerts = self.batch_table(
-            "alerts", f"customer_id string, line_id bigint, landed_at timestamp_ntz, {figures}"
-        )
-        self.accounts = KeyedTable(
-            self.batch_table("accounts", f"customer_id string, {figures}, alerted boolean"), "customer_id"
-        )
+        self.alerts = self.log("alerts", f"customer_id string, line_id bigint, landed_at timestamp_ntz, {figures}")
+        self.accounts = self.keyed_table("accounts", f"customer_id string, {figures}, alerted boolean", "customer_id")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        records = feed.parse_records(arrivals, feed.text_fields("customer_id", "amount"))
-        purchases = records.where(F.isnotnull("customer_id")).select(
-            "customer_id", "line_id", "landed_at", cents("amount").alias("cents")
-        )
-        return purchases.writeStream.foreachBatch(self._apply)
+        fields = feed.text_fields("customer_id", "amount")
+        purchases = feed.parse_records(arrivals, fields).where(F.isnotnull("customer_id"))
+        return self.each_priced_batch(purchases.select("line_id", "landed_at", "raw_line", *fields), self._apply)
 
     def result(self) -> DataFrame:
-        return self.alerts.read_versions(self.spark).drop("batch_id")
+        return self.alerts.read(self.spark)
 
     def _apply(self, purchases: DataFrame, batch_id: int) -> None:
         sums = named(new_cents=F.sum("cents"), new_rows=F.count("*"), most_added=F.sum(F.greatest("cents", F.lit(0))))
-        with cached(purchases), cached(purchases.groupBy("customer_id").agg(*sums)) as additions:
+        with cached(purchases.groupBy("customer_id").agg(*sums)) as additions:
             stored = self.accounts.lookup(additions, batch_id)
             opening = {"spend_cents": 0, "transactions": 0, "alerted": False}
             with cached(additions.join(stored, "customer_id", "left").fillna(opening)) as accounts:
-                self.alerts.write(self._first_crossings(purchases, accounts), batch_id)
-                raised = self.alerts.read(purchases.sparkSession, batch_id).select("customer_id", "line_id")
-                updated = accounts.join(raised, "customer_id", "left").selectExpr(
+                raised = materialize(self._first_crossings(purchases, accounts))
+                self.alerts.write(raised, batch_id)
+                updated = accounts.join(raised.select("customer_id", "line_id"), "customer_id", "left").selectExpr(
                     "customer_id",
                     "spend_cents + new_cents AS spend_cents",
                     "transactions + new_rows AS transactions",
                     "alerted OR line_id IS NOT NULL AS alerted",
                 )
-                self.accounts.upsert(updated, batch_id)
+                self.accounts.write(updated, batch_id)
 
     def _first_crossings(self, purchases: DataFrame, accounts: DataFrame) -> DataFrame:
         """Put in order only the purchases of customers who could reach the threshold in this batch."""

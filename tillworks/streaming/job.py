@@ -1,17 +1,19 @@
 """What all streaming jobs share: an output folder, a checkpoint, triggers and a clean stop."""
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillworks.session import runs_on_one_machine, shuffle_partitions, temporary_settings
+from tillworks.functions.numeric import cents, exceeds_cents
+from tillworks.session import in_session, runs_on_one_machine, session_with, shuffle_partitions
 from tillworks.sources.readers import Schema
-from tillworks.sources.scratch import scratch_folder
+from tillworks.sources.scratch import scratch_folder, scratch_scope
 from tillworks.sources.versioned import VersionedTable
+from tillworks.streaming.batch_tables import BatchLog, KeyedTable, LatestTable
 
 POLL_INTERVAL = "5 seconds"
 
@@ -23,7 +25,8 @@ _LARGE_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_STARTING = threading.Lock()
+
+BatchAction = Callable[[DataFrame, int], None]
 
 
 class StreamJob(ABC):
@@ -33,8 +36,6 @@ class StreamJob(ABC):
     Without a folder, it uses a scratch one.
     """
 
-    has_large_state = False
-
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.output_dir = output_dir or scratch_folder(spark, "stream")
@@ -50,10 +51,9 @@ class StreamJob(ABC):
     def start(self, arrivals: DataFrame, interval: str | None = POLL_INTERVAL) -> StreamingQuery:
         """Look for new input every ``interval`` until stopped; with ``None``, process what is there and end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(arrivals).trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/checkpoint")
-        # A query takes its own copy of the settings as it starts.
-        with _STARTING, temporary_settings(self.spark, self._state_settings()):
-            return writer.start()
+        if settings := self.state_settings():
+            arrivals = in_session(arrivals, session_with(self.spark, settings))
+        return self.writer(arrivals).trigger(**trigger).start(checkpointLocation=f"{self.output_dir}/checkpoint")
 
     def run_once(self, arrivals: DataFrame) -> None:
         """Process all input that is new since the last run, then stop. A failed query raises its error."""
@@ -65,18 +65,62 @@ class StreamJob(ABC):
         self.run_once(arrivals)
         return self.result()
 
+    def state_settings(self) -> dict[str, str]:
+        """Settings that the job's state store needs. With any, the query runs in a private copy of the session."""
+        return {}
+
     def batch_table(self, name: str, schema: Schema) -> VersionedTable:
-        """A table of the job that has one version per micro-batch."""
+        """A table of the job that keeps a folder for every micro-batch that writes to it."""
         return VersionedTable(f"{self.output_dir}/{name}", schema, "batch_id")
 
-    def _state_settings(self) -> dict[str, str]:
-        defaults = _LARGE_STATE_DEFAULTS if self.has_large_state else {}
-        settings = {key: self.spark.conf.get(key, default) for key, default in defaults.items()}
-        if runs_on_one_machine(self.spark):
-            # Every state partition writes files in every batch, so one machine needs only one per core.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(self.spark), cores))
-        return settings
+    def latest_table(self, name: str, schema: Schema) -> LatestTable:
+        """A table of the job that every micro-batch replaces."""
+        return LatestTable(f"{self.output_dir}/{name}", schema)
+
+    def log(self, name: str, schema: Schema, *key: str) -> BatchLog:
+        """A table of the job that every micro-batch adds to."""
+        return BatchLog(f"{self.output_dir}/{name}", schema, key)
+
+    def keyed_table(self, name: str, schema: Schema, *key: str) -> KeyedTable:
+        """A table of the job that every micro-batch updates by key."""
+        return KeyedTable(f"{self.output_dir}/{name}", schema, key)
+
+    @property
+    def absurd_amounts(self) -> VersionedTable:
+        """The lines that :meth:`each_priced_batch` left out."""
+        return self.batch_table("absurd_amounts", "raw_line string")
+
+    def each_priced_batch(self, records: DataFrame, action: BatchAction) -> DataStreamWriter:
+        """:func:`each_batch`, with ``cents`` in place of the records' ``amount`` and ``raw_line``.
+
+        A record whose cents don't fit 64 bits would fail its batch on every restart, so it is set aside.
+        """
+        absurd = exceeds_cents("amount")
+        columns = {"cents": F.when(~absurd, cents("amount")), "raw_line": F.when(absurd, F.col("raw_line"))}
+
+        def screen(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                if (rejected := batch.where(F.isnull("cents"))).count():
+                    self.absurd_amounts.write(rejected, batch_id)
+                action(batch.where(F.isnotnull("cents")).drop("raw_line"), batch_id)
+
+        return each_batch(records.withColumns(columns).drop("amount"), screen)
+
+
+def each_batch(rows: DataFrame, action: BatchAction) -> DataStreamWriter:
+    """Run an action on every micro-batch, and remove the scratch data that it made."""
+    return rows.writeStream.foreachBatch(scratch_scope()(action))
+
+
+def state_store_settings(spark: SparkSession, large: bool = False) -> dict[str, str]:
+    """What a streaming aggregate needs that the session doesn't already say."""
+    defaults = _LARGE_STATE_DEFAULTS if large else {}
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    cores = spark.sparkContext.defaultParallelism
+    # Every state partition writes files in every batch, so one machine needs only one per core.
+    if runs_on_one_machine(spark) and shuffle_partitions(spark) > cores:
+        settings["spark.sql.shuffle.partitions"] = str(cores)
+    return settings
 
 
 @contextmanager

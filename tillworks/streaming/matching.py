@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions import json_values
-from tillworks.functions.numeric import cents_or_null
+from tillworks.functions.numeric import exceeds_cents, finite
 from tillworks.operators.aggregates import union_all
 from tillworks.operators.joins import join_dimension
 from tillworks.operators.sampling import repeat_rows
 from tillworks.sources import feed
+from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import stream_table
-from tillworks.streaming.job import StreamJob, cached
+from tillworks.streaming.job import StreamJob
 
 
 def both_copies(lines: DataFrame, transactions: DataFrame) -> DataFrame:
     """One stream of feed records, which have a ``line_id``, and delivered rows, which have a ``batch_no``."""
     records = feed.parse_records(lines, {"transaction_id": json_values.as_string, "amount": json_values.as_number})
-    fed = records.select("transaction_id", "line_id", cents_or_null("amount").alias("feed_cents"))
-    delivered = transactions.select("transaction_id", "batch_no", cents_or_null("amount").alias("table_cents"))
-    return union_all([fed.where(F.isnotnull("transaction_id")), delivered])
+    fed = records.where(F.isnotnull("transaction_id")).select("transaction_id", "line_id", "amount", "raw_line")
+    delivered = transactions.select("transaction_id", "batch_no", F.col("amount").cast("double"))
+    return union_all([fed, delivered.withColumn("raw_line", F.when(exceeds_cents("amount"), F.to_json(F.struct("*"))))])
 
 
 class CopyMatcher(StreamJob):
@@ -33,23 +34,29 @@ class CopyMatcher(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         columns = "transaction_id string, line_id bigint, batch_no bigint, feed_cents bigint, table_cents bigint"
-        self.arrived = self.batch_table("arrived", f"{columns}, copies bigint")
-        self.pairs = self.batch_table("pairs", f"{columns}, amounts_agree boolean")
+        self.arrived = self.log("arrived", f"{columns}, copies bigint", "transaction_id")
+        self.pairs = self.log("pairs", f"{columns}, amounts_agree boolean")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._apply)
+        return self.each_priced_batch(arrivals.withColumn("priced", finite("amount").isNotNull()), self._apply)
 
     def result(self) -> DataFrame:
-        return self.pairs.read_versions(self.spark).drop("batch_id")
+        return self.pairs.read(self.spark)
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        spark = arrivals.sparkSession
-        self.arrived.write(arrivals.groupBy(*arrivals.columns).agg(F.count("*").alias("copies")), batch_id)
-        new = self.arrived.read(spark, batch_id)
-        earlier = self.arrived.read_versions(spark, range(batch_id))
-        with cached(union_all([_match(new, new), _match(new, earlier), _match(earlier, new)])) as matched:
-            pairs = repeat_rows(matched, "copies")
-            self.pairs.write(pairs.withColumn("amounts_agree", F.equal_null("feed_cents", "table_cents")), batch_id)
+        sides = arrivals.selectExpr(
+            *("transaction_id", "line_id", "batch_no"),
+            "IF(priced AND batch_no IS NULL, cents, NULL) AS feed_cents",
+            "IF(priced AND line_id IS NULL, cents, NULL) AS table_cents",
+        )
+        new = materialize(sides.groupBy(*sides.columns).agg(F.count("*").alias("copies")))
+        matches = [_match(new, new)]
+        if batch_id:
+            earlier = materialize(self.arrived.lookup(new, batch_id))
+            matches += [_match(new, earlier), _match(earlier, new)]
+        pairs = repeat_rows(materialize(union_all(matches)), "copies")
+        self.pairs.write(pairs.withColumn("amounts_agree", F.equal_null("feed_cents", "table_cents")), batch_id)
+        self.arrived.write(new, batch_id)
 
 
 def _match(feed_side: DataFrame, table_side: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillworks.functions.columns import named
 from tillworks.plans.publishing.processed_sales import enrich
 from tillworks.sources import feed, filesystem
-from tillworks.sources.readers import scan_parquet
-from tillworks.sources.tables import read_tables
-from tillworks.sources.versioned import VersionedTable
-from tillworks.streaming.job import StreamJob, cached
+from tillworks.sources.partitioned import PartitionedDataset
+from tillworks.sources.tables import read_table, read_tables
+from tillworks.streaming.batch_tables import BatchLog
+from tillworks.streaming.job import StreamJob, cached, each_batch, state_store_settings
 
 _SALE_FIELDS = feed.text_fields("transaction_id", "region_id", "product_id", "amount", "year")
 
@@ -18,8 +18,8 @@ _SALE_FIELDS = feed.text_fields("transaction_id", "region_id", "product_id", "am
 class SalesPublisher(StreamJob):
     """Appends each record, with its category and region name, to Parquet partitioned by year.
 
-    Inside a year every batch has its own folder, which a replay overwrites. Lines that are not JSON
-    objects go to ``quarantine``.
+    A batch's files appear together with its receipt, and a replay that finds the receipt adds nothing. Lines
+    that are not JSON objects go to ``quarantine``.
     """
 
     def __init__(self, products: DataFrame, regions: DataFrame, output_dir: str | None = None):
@@ -27,28 +27,26 @@ class SalesPublisher(StreamJob):
         # Records carry ids as text, and "007" is not product 7.
         self._products = products.withColumn("product_id", F.col("product_id").cast("string"))
         self._regions = regions.withColumn("region_id", F.col("region_id").cast("string"))
-        self._path = f"{self.output_dir}/processed_sales"
-        filesystem.make_folder(self.spark, self._path)
+        schema = "transaction_id string, region_name string, category string, amount double, year int"
+        self.dataset = PartitionedDataset(f"{self.output_dir}/processed_sales", schema, "year")
+        filesystem.make_folder(self.spark, self.dataset.path)
 
     @property
-    def quarantine(self) -> VersionedTable:
-        """The non-blank lines of each batch that are not JSON objects."""
-        return self.batch_table("quarantine", "raw_line string")
+    def quarantine(self) -> BatchLog:
+        """The non-blank lines that are not JSON objects."""
+        return self.log("quarantine", "raw_line string")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         lines = feed.parse_lines(arrivals.select("raw_line"), _SALE_FIELDS)
         slim = lines.withColumn("raw_line", F.when(~F.col("is_object"), F.col("raw_line")))
-        return slim.writeStream.foreachBatch(self._publish)
+        return each_batch(slim, self._publish)
 
     def result(self) -> DataFrame:
-        schema = "transaction_id string, region_name string, category string, amount double, year int"
-        return scan_parquet(self.spark, self._path, schema).drop("batch_id")
+        return self.dataset.read(self.spark)
 
     def _publish(self, lines: DataFrame, batch_id: int) -> None:
         with cached(lines):
-            sales = enrich(lines.where("is_object"), self._products, self._regions)
-            writer = sales.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self._path, mode="overwrite", partitionBy=["year", "batch_id"])
+            self.dataset.append(enrich(lines.where("is_object"), self._products, self._regions), f"stream-{batch_id}")
             self.quarantine.write(lines.where("NOT is_object"), batch_id)
 
 
@@ -59,12 +57,13 @@ class RedeliveryFilter(StreamJob):
     the shuffle: a flood of one record never reaches a single task.
     """
 
-    has_large_state = True
+    def state_settings(self) -> dict[str, str]:
+        return state_store_settings(self.spark, large=True)
 
     @property
-    def passed(self) -> VersionedTable:
-        """The records that were new in each batch."""
-        return self.batch_table(
+    def passed(self) -> BatchLog:
+        """The records that were let through."""
+        return self.log(
             "records", "transaction_id string, region_id string, product_id string, amount double, year int"
         )
 
@@ -82,13 +81,13 @@ class RedeliveryFilter(StreamJob):
         return new_records.writeStream.outputMode("update").foreachBatch(self.passed.write)
 
     def result(self) -> DataFrame:
-        return self.passed.read_versions(self.spark).drop("batch_id")
+        return self.passed.read(self.spark)
 
 
-def stream_publish_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_publish_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed's files into a published dataset, and return that dataset."""
-    publisher = SalesPublisher(*read_tables(spark, data_dir, "shop_products", "shop_regions"))
-    return publisher.catch_up(feed.watch_landing_folder(spark, feed.restored_landing_folder(spark, data_dir)))
+    publisher = SalesPublisher(*read_tables(spark, data_dir, "shop_products", "shop_regions"), output_dir)
+    return publisher.catch_up(feed.ReplayedFeed(publisher.output_dir).land(read_table(spark, data_dir, "shop_feed")))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

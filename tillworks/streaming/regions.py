@@ -8,11 +8,10 @@ from tillworks.functions.columns import named
 from tillworks.functions.numeric import or_zero, round_half_up
 from tillworks.operators.joins import join_dimension
 from tillworks.operators.ordering import with_row_number
-from tillworks.sources import feed, filesystem
-from tillworks.sources.scratch import scratch_folder
+from tillworks.sources import feed
 from tillworks.sources.tables import read_table
 from tillworks.sources.versioned import VersionedTable
-from tillworks.streaming.job import StreamJob, cached
+from tillworks.streaming.job import StreamJob, cached, state_store_settings
 
 _REGIONS_PER_FILE = 1_000_000
 
@@ -31,6 +30,9 @@ class RegionTotals(StreamJob):
             "snapshots", "region_id string, total_transactions bigint, total_amount double, active_regions bigint"
         )
 
+    def state_settings(self) -> dict[str, str]:
+        return state_store_settings(self.spark)
+
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         totals = (
             feed.parse_lines(arrivals, feed.text_fields("region_id", "amount"))
@@ -59,41 +61,34 @@ def _busiest_first() -> list[Column]:
     return [F.desc("total_transactions"), F.asc_nulls_last("region_id")]
 
 
-def stream_region_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_region_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed's files and rank the regions by their transactions."""
-    landing = feed.restored_landing_folder(spark, data_dir)
-    return RegionTotals(spark).catch_up(feed.watch_landing_folder(spark, landing))
+    job = RegionTotals(spark, output_dir)
+    return job.catch_up(feed.ReplayedFeed(job.output_dir).land(read_table(spark, data_dir, "shop_feed")))
 
 
-def stream_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the feed one calendar quarter per batch, and return the region totals after each."""
-    waiting, landing = scratch_folder(spark, "quarters"), scratch_folder(spark, "landing")
-    quarter = F.format_string("%04d-%d", F.year("landed_at"), F.quarter("landed_at")).alias("quarter")
-    lines = read_table(spark, data_dir, "shop_feed").select(quarter, "raw_line")
-    lines.write.mode("append").partitionBy("quarter").text(waiting)
-
-    job = RegionTotals(spark)
-    for name in filesystem.list_names(spark, waiting, "quarter=*"):
-        # The stream rests while a quarter lands, since an object store moves its files one by one.
-        filesystem.rename(spark, f"{waiting}/{name}", f"{landing}/{name}")
-        job.run_once(feed.watch_landing_folder(spark, landing))
+    lines, job = read_table(spark, data_dir, "shop_feed"), RegionTotals(spark, output_dir)
+    replay = feed.ReplayedFeed(job.output_dir)
+    for (first_day,) in sorted(lines.select(F.trunc(F.to_date("landed_at"), "quarter")).distinct().collect()):
+        start, end = (F.add_months(F.lit(first_day), months).cast("timestamp_ntz") for months in (0, 3))
+        quarter = lines.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
+        job.run_once(replay.land(quarter))
     return job.history()
 
 
-def stream_region_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_region_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed up to its last day, stop, let that day's files land, and resume from the checkpoint."""
-    lines = read_table(spark, data_dir, "shop_feed")
-    on_last_day = F.to_date("landed_at") == lines.agg(F.to_date(F.max("landed_at"))).scalar()
-    landing = scratch_folder(spark, "landing")
-    job = RegionTotals(spark)
-
-    def land_and_stream(new_lines: DataFrame) -> DataFrame:
-        feed.restore_landing_folder(new_lines, landing)
-        job.run_once(feed.watch_landing_folder(spark, landing))
+    lines, job = read_table(spark, data_dir, "shop_feed"), RegionTotals(spark, output_dir)
+    before_last_day = F.to_date("landed_at") < lines.agg(F.to_date(F.max("landed_at"))).scalar()
+
+    def land_and_stream(landed: DataFrame) -> DataFrame:
+        job.run_once(feed.ReplayedFeed(job.output_dir).land(landed))
         return job.snapshots.read(spark)
 
-    at_stop = land_and_stream(lines.where(~on_last_day)).selectExpr("region_id", "total_transactions AS at_stop")
-    final = land_and_stream(lines.where(on_last_day))
+    at_stop = land_and_stream(lines.where(before_last_day)).selectExpr("region_id", "total_transactions AS at_stop")
+    final = land_and_stream(lines)
     return join_dimension(final, at_stop, "region_id", match_nulls=True).select(
         "region_id", or_zero("at_stop").alias("transactions_at_stop"), "total_transactions", "total_amount"
     )

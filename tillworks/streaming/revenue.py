@@ -6,20 +6,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.columns import named
 from tillworks.functions.dates import days_between
-from tillworks.functions.numeric import cents
 from tillworks.operators.aggregates import group_sum, union_all
 from tillworks.operators.cleaning import dedup_last
+from tillworks.operators.joins import join_dimension
 from tillworks.operators.ordering import top_k_rows
 from tillworks.sources import feed
+from tillworks.sources.scratch import materialize
 from tillworks.streaming.job import StreamJob, cached
-from tillworks.streaming.keyed_table import KeyedTable
 
 _FIGURES = ["transactions", "revenue_cents"]
 _FIGURE_TYPES = "transactions bigint, revenue_cents bigint"
+_PRODUCT_KEY = ["region_id", "product_id"]
 
 
 def _count_and_revenue() -> list[Column]:
-    return named(transactions=F.count("*"), revenue_cents=F.sum(cents("amount")))
+    return named(transactions=F.count("*"), revenue_cents=F.sum("cents"))
 
 
 class CorrectedRevenue(StreamJob):
@@ -32,28 +33,25 @@ class CorrectedRevenue(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         records = "transaction_id string, line_id bigint, region_id string, revenue_cents bigint"
-        self.transactions = KeyedTable(self.batch_table("transactions", records), "transaction_id")
-        self.totals = self.batch_table("region_totals", f"region_id string, {_FIGURE_TYPES}")
+        self.transactions = self.keyed_table("transactions", records, "transaction_id")
+        self.totals = self.latest_table("region_totals", f"region_id string, {_FIGURE_TYPES}")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         fields = {**feed.typed_fields("transaction_id"), **feed.text_fields("region_id", "amount")}
-        records = (
-            feed.parse_records(arrivals, fields)
-            .where(F.isnotnull("transaction_id"))
-            .select("transaction_id", "line_id", "region_id", cents("amount").alias("revenue_cents"))
-        )
-        return records.writeStream.foreachBatch(self._apply)
+        records = feed.parse_records(arrivals, fields).where(F.isnotnull("transaction_id"))
+        return self.each_priced_batch(records.select("line_id", "raw_line", *fields), self._apply)
 
     def result(self) -> DataFrame:
         return self.totals.read(self.spark)
 
     def _apply(self, records: DataFrame, batch_id: int) -> None:
+        records = records.withColumnRenamed("cents", "revenue_cents")
         with (
             cached(dedup_last(records, "transaction_id", "line_id")) as arrived,
             cached(self.transactions.lookup(arrived, batch_id)) as stored,
             cached(dedup_last(arrived.unionByName(stored), "transaction_id", "line_id")) as winners,
         ):
-            self.transactions.upsert(winners, batch_id)
+            self.transactions.write(winners, batch_id)
             entries = [
                 self.totals.read(records.sparkSession, batch_id - 1),
                 stored.selectExpr("region_id", "-1 AS transactions", "-revenue_cents AS revenue_cents"),
@@ -77,8 +75,8 @@ class SlidingRevenue(StreamJob):
         super().__init__(spark, output_dir)
         self.window_days = window_days
         self.max_delay_days = max_delay_days
-        self.windows = self.batch_table("windows", f"window_start date, region_id string, {_FIGURE_TYPES}")
-        self.set_aside = self.batch_table(
+        self.windows = self.latest_table("windows", f"window_start date, region_id string, {_FIGURE_TYPES}")
+        self.set_aside = self.log(
             "set_aside", "line_id bigint, landed_at timestamp_ntz, raw_line string, reason string"
         )
 
@@ -87,55 +85,72 @@ class SlidingRevenue(StreamJob):
         records = (
             feed.parse_records(arrivals, {**feed.typed_fields("ts"), **feed.text_fields("region_id", "amount")})
             .withColumn("reason", F.when(F.isnull("ts"), "undated").when(too_late, "too_late"))
-            .withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
+            .withColumn("unused_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
         )
-        return records.writeStream.foreachBatch(self._apply)
+        return self.each_priced_batch(records, self._apply)
 
     def result(self) -> DataFrame:
         return self.windows.read(self.spark)
 
     def _apply(self, records: DataFrame, batch_id: int) -> None:
-        with cached(records):
-            self.set_aside.write(records.where(F.isnotnull("reason")), batch_id)
-            additions = (
-                records.where(F.isnull("reason"))
-                .groupBy("ts", "region_id")
-                .agg(*_count_and_revenue())
-                .withColumn("window_start", F.to_date(F.window("ts", f"{self.window_days} days", "1 day").start))
-            )
-            entries = union_all([self.windows.read(records.sparkSession, batch_id - 1), additions])
-            self.windows.write(group_sum(entries, ["window_start", "region_id"], _FIGURES), batch_id)
+        unused = records.where(F.isnotnull("reason")).withColumnRenamed("unused_line", "raw_line")
+        self.set_aside.write(unused, batch_id)
+        additions = (
+            records.where(F.isnull("reason"))
+            .groupBy("ts", "region_id")
+            .agg(*_count_and_revenue())
+            .withColumn("window_start", F.to_date(F.window("ts", f"{self.window_days} days", "1 day").start))
+        )
+        entries = union_all([self.windows.read(records.sparkSession, batch_id - 1), additions])
+        self.windows.write(group_sum(entries, ["window_start", "region_id"], _FIGURES), batch_id)
 
 
 class TopProducts(StreamJob):
     """The ``count`` products with the most revenue in each region, refreshed after each batch.
 
-    A refund can lift any product into the list, so the totals of all products stay in the state. Only
-    each task's leaders leave it.
+    A batch ranks only the old leaders and the products that it changed. No other product was ahead of the old
+    list's last entry, so a region's stored totals are ranked in full only if refunds end its list below that.
     """
 
-    has_large_state = True
-
     def __init__(self, spark: SparkSession, output_dir: str | None = None, count: int = 5):
         super().__init__(spark, output_dir)
         self.count = count
-        self.lists = self.batch_table("lists", f"region_id string, rank_no bigint, product_id string, {_FIGURE_TYPES}")
+        figures = f"product_id string, {_FIGURE_TYPES}"
+        self.totals = self.keyed_table("totals", f"region_id string, {figures}", *_PRODUCT_KEY)
+        self.lists = self.latest_table("lists", f"region_id string, rank_no bigint, {figures}")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        totals = (
-            feed.parse_records(arrivals, feed.text_fields("region_id", "product_id", "amount"))
-            .where(F.isnotnull("product_id"))
-            .groupBy("region_id", "product_id")
-            .agg(*_count_and_revenue())
-        )
-        return totals.writeStream.outputMode("complete").foreachBatch(self._store_list)
+        fields = feed.text_fields(*_PRODUCT_KEY, "amount")
+        records = feed.parse_records(arrivals, fields).where(F.isnotnull("product_id"))
+        return self.each_priced_batch(records.select("raw_line", *fields), self._apply)
 
     def result(self) -> DataFrame:
         return self.lists.read(self.spark)
 
-    def _store_list(self, totals: DataFrame, batch_id: int) -> None:
-        leaders = top_k_rows(totals, [F.desc("revenue_cents"), "product_id"], self.count, by=["region_id"])
-        self.lists.write(leaders, batch_id)
+    def _apply(self, records: DataFrame, batch_id: int) -> None:
+        spark = records.sparkSession
+        old = self.lists.read(spark, batch_id - 1)
+        entries = [records.groupBy(*_PRODUCT_KEY).agg(*_count_and_revenue()), self.totals.lookup(records, batch_id)]
+        changed = materialize(group_sum(union_all(entries), _PRODUCT_KEY, _FIGURES))
+        self.totals.write(changed, batch_id)
+
+        unchanged = join_dimension(old.drop("rank_no"), changed, _PRODUCT_KEY, "left_anti", match_nulls=True)
+        new = materialize(self._leaders(unchanged.unionByName(changed)))
+        ends = join_dimension(self._list_ends(old, "old"), self._list_ends(new, "new"), "region_id", match_nulls=True)
+        if not (fallen := ends.where("new > old").select("region_id")).isEmpty():
+            fallen = materialize(fallen)
+            totals = join_dimension(self.totals.read(spark, batch_id), fallen, "region_id", "inner", match_nulls=True)
+            others = join_dimension(new, fallen, "region_id", "left_anti", match_nulls=True)
+            new = others.unionByName(self._leaders(totals))
+        self.lists.write(new, batch_id)
+
+    def _leaders(self, totals: DataFrame) -> DataFrame:
+        return top_k_rows(totals, [F.desc("revenue_cents"), "product_id"], self.count, by=["region_id"])
+
+    def _list_ends(self, lists: DataFrame, name: str) -> DataFrame:
+        """For each full list, a value that is greater the further back its last entry ranks."""
+        end = F.struct((-F.col("revenue_cents")).alias("behind"), "product_id").alias(name)
+        return lists.where(F.col("rank_no") == self.count).select("region_id", end)
 
 
 def stream_corrected_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
