@@ -33,7 +33,7 @@ REPETITION_COST = 1.0
 DOUBLING_COST = 6.0
 JOINING_COST = 4.0
 SPLITTING_COST = 3.0
-# A digit or symbol that is taken at face value, next to a letter or between two.
+# A look-alike within a word that is taken at face value. A row of them at its edge is mere decoration.
 FACE_VALUE_COST = 5.0
 
 CACHED_WORDS = 200_000
@@ -155,7 +155,8 @@ def _readings(glyph: str, length: int, inside: bool, spacing: bool) -> list[tupl
         letters += [(letter, SUBSTITUTION_COST) for letter in LOOKALIKES[glyph]]
     options = [(letter * times, charge + extra) for letter, charge in letters for times, extra in repeats]
     if not glyph.isalpha():
-        options.append((" ", FACE_VALUE_COST if glyph in LOOKALIKES and glyph not in SPACERS else 0.0))
+        is_suspect = glyph in LOOKALIKES and glyph not in SPACERS and (inside or length <= 2)
+        options.append((" ", FACE_VALUE_COST if is_suspect else 0.0))
     if inside and glyph in SPACERS:
         options.append(("", JOINING_COST))
     return options

@@ -5,13 +5,9 @@ Readers go by the manifest, so files from failed attempts or from an earlier, la
 The folder must be shared by all executors, on a file system that PyArrow can open: a mount, HDFS, S3 or GCS.
 """
 
-import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,35 +47,3 @@ def read_files(entries: DataFrame, folder: str, read: Callable[[str, dict], Batc
                 yield from read(f"{prefix}/{entry['file']}", entry)
 
     return entries.repartition(shuffle_partitions(spark)).mapInArrow(read_partition, schema)
-
-
-@contextmanager
-def create_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name and then rename it, so that two attempts of a task never mix their bytes."""
-    system, location = _locate(path)
-    folder, _, name = location.rpartition("/")
-    system.create_dir(folder)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    system.move(draft, location)
-
-
-def open_file(path: str) -> pa.NativeFile:
-    """A stream of a file's bytes as they are stored."""
-    system, location = _locate(path)
-    return system.open_input_stream(location, compression=None, buffer_size=1 << 20)
-
-
-def file_name(path: str) -> str:
-    """The last component of a path."""
-    return path.rpartition("/")[2]
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop writes paths without URI escapes, so only the scheme and authority are parsed.
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    root = "{0.scheme}://{0.netloc}".format(urlsplit(path))
-    system, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://") + "/")
-    return system, base.rstrip("/") + path[len(root) :]

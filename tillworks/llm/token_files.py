@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import stream_vbyte
-from tillworks.llm.files import Batches, create_file, file_name, open_file, read_files, read_manifest, write_files
+from tillworks.llm.files import Batches, read_files, read_manifest, write_files
 from tillworks.llm.frames import broadcast_model, sum_arrays
 from tillworks.llm.tokenizing import TextEncoder
 from tillworks.llm.words import flags, offsets_of, raw_bytes, slice_bounds, text_udf
 from tillworks.operators.ordering import sort_rows, with_running_total
 from tillworks.sources.scratch import own_scratch_folder
+from tillworks.sources.task_files import create_file, file_name, open_file
 
 MANIFEST = "file string, n_documents bigint, n_tokens bigint, n_bytes bigint"
 

@@ -26,6 +26,8 @@ STEM_CHARS = (5, 7)
 # A cue is in this many times the share of toxic documents as of clean ones, and passes a G-test at this value.
 MIN_LIFT = 5.0
 MIN_EVIDENCE = 12.0
+# A form that is harmless in passing can be a cue where it is repeated and makes up this share of the words.
+HEAVY_USE = 0.005
 
 
 class ToxicityModel(NamedTuple):
@@ -114,23 +116,25 @@ def _count_cues(words: Words, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _choose_cues(sample: DataFrame) -> pa.Array:
-    """The forms whose presence is most clearly tied to the toxic label."""
+    """The forms whose presence, or whose heavy use, is most clearly tied to the toxic label."""
 
     def count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in slice_bounds(batch["restored"]):
                 words = split_words(batch["restored"][start:stop])
                 forms = pa.concat_arrays(_forms(words.vocabulary)).drop_null().unique()
-                text, form, _ = _count_cues(words, forms)
+                text, form, uses = _count_cues(words, forms)
                 label = batch["label"].to_numpy()[start + text]
-                toxic, clean = (np.bincount(form[label == value], minlength=len(forms)) for value in (1, 0))
-                yield pa.record_batch({"form": forms, "toxic": toxic, "clean": clean})
+                for heavy, counted in enumerate([uses > 0, uses > np.maximum(1, HEAVY_USE * words.counts[text])]):
+                    toxic, clean = (np.bincount(form[counted & (label == kind)], None, len(forms)) for kind in (1, 0))
+                    columns = {"form": forms, "heavy": np.full(len(forms), heavy), "toxic": toxic, "clean": clean}
+                    yield pa.record_batch(columns).filter(toxic + clean > 0)
 
     all_toxic, all_clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not (all_toxic and all_clean):
         return pa.array([], pa.string())
-    counted = sample.mapInArrow(count_forms, "form string, toxic bigint, clean bigint").groupBy("form")
-    totals = counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counted = sample.mapInArrow(count_forms, "form string, heavy bigint, toxic bigint, clean bigint")
+    totals = counted.groupBy("form", "heavy").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean, toxic_share = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
     # Spark's logarithm of 0 is null.
     evidence = 2 * sum(
@@ -139,7 +143,7 @@ def _choose_cues(sample: DataFrame) -> pa.Array:
     )
     telling = totals.where((toxic / all_toxic >= MIN_LIFT * clean / all_clean) & (evidence >= MIN_EVIDENCE))
     chosen = telling.orderBy(evidence.desc(), "form").limit(MAX_CUES).select("form").collect()
-    return pa.array([row.form for row in chosen], pa.string())
+    return pa.array([row.form for row in chosen], pa.string()).unique()
 
 
 def _design(

@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm.files import Batches, create_file, file_name, open_file, read_files, read_manifest, write_files
+from tillworks.llm.files import Batches, read_files, read_manifest, write_files
 from tillworks.llm.frames import text_or_empty
 from tillworks.llm.warc_records import read_records, write_record
 from tillworks.llm.words import SLICE_BYTES, slice_bounds
 from tillworks.operators.joins import join_dimension
 from tillworks.sources.scratch import materialize
+from tillworks.sources.task_files import create_file, file_name, open_file
 
 CHUNK_BYTES = 64 * 1024
 MIN_REVISIT_BYTES = 1000
