@@ -1,6 +1,8 @@
 """Encoding texts as token ids with the ``tokenizers`` library."""
 
 import os
+import re
+import struct
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -11,7 +13,11 @@ from tokenizers import Tokenizer
 from tillworks.llm.words import offsets_of, split_words
 
 CACHED_WORDS = 600_000
-_TEXTS_PER_CALL = 4096
+_TEXTS_PER_CALL = 512
+
+_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
+_MARKS = ".,;:!?#$%&*)"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
 
 
 class TextEncoder:
@@ -32,6 +38,9 @@ class TextEncoder:
         self._cache: dict[str, bytes] = {}
         if by_words and not self._ignores_white_space():
             raise ValueError("by_words needs a tokenizer that discards white space")
+        self._spelling = None
+        if by_words:
+            self._learn_spelling()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One binary value per text: its ids as ``id_type``."""
@@ -48,7 +57,7 @@ class TextEncoder:
     def _look_up(self, words: list[str]) -> list[bytes]:
         packed = list(map(self._cache.get, words))
         missing = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(missing, self._pack([words[at] for at in missing])):
+        for at, ids in zip(missing, self._pack_words([words[at] for at in missing])):
             packed[at] = self._cache[words[at]] = ids
         if len(self._cache) > CACHED_WORDS:
             # Frequent words tend to be met first, so the latest entries are the ones to give up.
@@ -56,6 +65,21 @@ class TextEncoder:
                 self._cache.popitem()
         return packed
 
+    def _pack_words(self, words: list[str]) -> list[bytes]:
+        """Runs of plain letters go straight to the tokenizer's model, which more than halves their cost."""
+        if self._spelling is None:
+            return self._pack(words)
+        matches = list(map(_PLAIN_WORD.fullmatch, words))
+        others = list({match[2] if match else word for word, match in zip(words, matches)})
+        rest = dict(zip(others, self._pack(others)))
+        tokenize, spelling, code = self._tokenizer.model.tokenize, self._spelling, self.id_type.char
+
+        def pack(letters: str, marks: str) -> bytes:
+            ids = [token.id for token in tokenize(letters.translate(spelling))]
+            return struct.pack(f"<{len(ids)}{code}", *ids) + rest[marks]
+
+        return [pack(*match.groups()) if match else rest[word] for word, match in zip(words, matches)]
+
     def _pack(self, texts: list[str]) -> list[bytes]:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -74,3 +98,15 @@ class TextEncoder:
 
         probe = " One  two,\nthree's\t4 ! \r\n"
         return ids(probe) == [token for word in probe.split() for token in ids(word)]
+
+    def _learn_spelling(self) -> None:
+        """Find what the tokenizer makes of each letter before its model runs, if whole words follow from that."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if not (normalizer and splitter) or any(set(token) <= set(_LETTERS + _MARKS) for token in added):
+            return
+        pieces = (splitter.pre_tokenize_str(normalizer.normalize_str(letter)) for letter in _LETTERS)
+        self._spelling = {ord(letter): "".join(text for text, _ in parts) for letter, parts in zip(_LETTERS, pieces)}
+        probes = [_LETTERS, _LETTERS[::-1] + _MARKS, *(f"Word{mark}" for mark in _MARKS)]
+        if self._pack_words(probes) != self._pack(probes):
+            self._spelling = None
