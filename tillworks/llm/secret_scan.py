@@ -54,10 +54,13 @@ class RandomnessModel(NamedTuple):
 
     def score(self, token: Column) -> Column:
         """The mean log-likelihood ratio per character transition. Above 0, random is the likelier."""
-        # Spark folds this into one array constant. A list would be sent to it value by value.
-        table = F.split(F.lit(",".join(f"{ratio:.4g}" for ratio in self.log_ratios)), ",").cast("array<double>")
-        total = F.aggregate(_transitions(token), F.lit(0.0), lambda so_far, step: so_far + table[step])
-        return total / (F.length(token) + 1)
+        # The table is one constant of fixed-width fields. A list would be sent to Spark value by value.
+        table = F.lit(b"".join(b"%+07d" % round(1000 * ratio) for ratio in self.log_ratios))
+
+        def add(total: Column, step: Column) -> Column:
+            return total + F.substring(table, 7 * step + 1, 7).cast("string").cast("int") / 1000
+
+        return F.aggregate(_transitions(token), F.lit(0.0), add) / (F.length(token) + 1)
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 0.25) -> DataFrame:
