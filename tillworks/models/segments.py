@@ -47,7 +47,8 @@ def _with_scaled_features(measures: DataFrame) -> DataFrame:
 def _find_centres(scaled: DataFrame, segments: int, seed: int) -> list[list[float]]:
     counted = scaled.groupBy(*_FEATURES).agg(F.count("*").alias("weight"))
     points = checkpoint(counted.select(array_to_vector(F.array(*_FEATURES)).alias("features"), "weight"))
-    if points.isEmpty():
+    # Spark's k-means cannot run on a single point. Standardized, that point is the origin.
+    if points.count() < 2:
         return [[0.0] * len(_FEATURES)]
 
     # More seeding rounds than the default let tight groups far from the rest get centres of their own.
