@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.frames import join_stored
+from tillworks.llm.id_filter import split_by_ids
 from tillworks.llm.set_join import link_groups
 from tillworks.llm.superminhash import band_keys, shingle_sets, signatures
 from tillworks.llm.union_find import group_links
@@ -72,8 +73,8 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """
     found = find_near_duplicates(docs, **options).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     exceptions = materialize(found.where("NOT kept OR count > 1").drop("count"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = rows.join(exceptions, "doc_id", "left_anti")
+    rows, ordinary = split_by_ids(docs.select("doc_id", F.struct("*").alias("row")), exceptions)
+    kept = ordinary.union(rows.join(exceptions, "doc_id", "left_anti"))
     if not (repeated := exceptions.where("kept")).isEmpty():
         versions = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
         kept = kept.union(versions.agg(F.max_by("row", F.struct("row.text"))))
@@ -106,7 +107,9 @@ def _candidate_sets(docs: DataFrame, candidates: DataFrame, width: int) -> DataF
         sets = shingle_sets(texts, width)
         return pa.StructArray.from_arrays([sets.digests(), sets.as_lists()], ["digest", "shingles"])
 
-    texts = join_stored(docs.select("doc_id", "text"), candidates.select("doc_id", "node", "digest"), "doc_id")
+    candidates = materialize(candidates.select("doc_id", "node", "digest"))
+    likely, _ = split_by_ids(docs.select("doc_id", "text"), candidates)
+    texts = likely.join(candidates, "doc_id")
     # Marked as nondeterministic only so that Spark doesn't run it once for the filter and again for the result.
     as_set = text_udf(describe, "digest binary, shingles array<bigint>").asNondeterministic()
     described = texts.withColumn("set", as_set("text"))
