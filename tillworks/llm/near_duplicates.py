@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import named
 from tillworks.llm.frames import join_stored
 from tillworks.llm.id_filter import split_by_ids
 from tillworks.llm.set_join import link_groups
 from tillworks.llm.superminhash import band_keys, shingle_sets, signatures
 from tillworks.llm.union_find import group_links
 from tillworks.llm.words import text_udf
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, own_scratch_folder, scratch_scope
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -44,26 +45,13 @@ def find_near_duplicates(
     with nothing. Rows that share an id are one document, which has the links of all its texts. A row without an
     id takes no part: its component is null and it is kept. A lower ``percent`` needs fewer ``band_rows``.
     """
-    summaries = materialize(_summarize(docs, width, signature_size, band_rows))
-    linkable = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    distinct = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    # Numbers of their own keep two sets apart even if they come under one id.
-    distinct = materialize(distinct.withColumn("node", F.xxhash64("digest")))
-
-    meetings = _meet_pivots(distinct)
-    sets = _candidate_sets(docs, distinct.join(meetings.select("node").distinct(), "node"), width)
-    groups = group_links(_verify_pivots(meetings, sets, percent))
-    late_links = link_groups(_unsettled(meetings, groups, sets), percent)
-
-    ids = distinct.select("node", "doc_id")
-    similar = groups.union(late_links).join(ids, "node").join(ids.toDF("root", "other"), "root")
-    copies = linkable.join(distinct.selectExpr("digest", "doc_id AS other"), "digest")
-    links = similar.select("doc_id", "other").union(copies.select("doc_id", "other")).where("doc_id != other")
-    labelled = summaries.join(group_links(links).toDF("doc_id", "root"), "doc_id", "left")
-    component = F.coalesce("root", "doc_id")
-    return labelled.select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    result = own_scratch_folder(docs.sparkSession, "near-duplicates")
+    with scratch_scope():
+        summaries = materialize(_summarize(docs, width, signature_size, band_rows))
+        roots = group_links(_link_documents(docs, summaries, percent, width)).toDF("doc_id", "root")
+        component = F.coalesce("root", "doc_id")
+        labels = named(component_id=component, kept=component.eqNullSafe(F.col("doc_id")))
+        return materialize(summaries.join(roots, "doc_id", "left").select("doc_id", "n_shingles", *labels), result)
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
@@ -92,6 +80,24 @@ def _summarize(docs: DataFrame, width: int, signature_size: int, band_rows: int)
     return docs.select(F.col("doc_id").cast("bigint"), summary.alias("summary")).select("doc_id", "summary.*")
 
 
+def _link_documents(docs: DataFrame, summaries: DataFrame, percent: int, width: int) -> DataFrame:
+    """Enough pairs of ids to connect all copies and near copies: at most a few per document."""
+    linkable = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    distinct = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+    # Sets get numbers of their own, fixed by storing them, since one id may come with several texts.
+    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+    meetings = _meet_pivots(distinct)
+    sets = _candidate_sets(docs, distinct.join(meetings.select("node").distinct(), "node"), width)
+    groups = group_links(_verify_pivots(meetings, sets, percent))
+    late_links = link_groups(_unsettled(meetings, groups, sets), percent)
+
+    ids = distinct.select("node", "doc_id")
+    similar = groups.union(late_links).join(ids, "node").join(ids.toDF("root", "other"), "root")
+    copies = linkable.join(distinct.selectExpr("digest", "doc_id AS other"), "digest")
+    return similar.select("doc_id", "other").union(copies.select("doc_id", "other")).where("doc_id != other")
+
+
 def _meet_pivots(distinct: DataFrame) -> DataFrame:
     """In how many ``buckets`` each ``node`` has each ``pivot``, itself included: at most one row per band."""
     entries = distinct.select("node", F.explode("bands").alias("bucket"))
