@@ -37,6 +37,7 @@ SPLITTING_COST = 3.0
 FACE_VALUE_COST = 5.0
 
 CACHED_WORDS = 200_000
+CACHED_WORD_CHARS = 32
 
 _ORDER = 4
 # The model's alphabet: 0 is a word boundary, 1 to 26 are a to z, and other letters share the rest.
@@ -93,10 +94,7 @@ class Deobfuscator:
         words = _join_spaced_letters(words._replace(vocabulary=_fold(words.vocabulary)))
         doubtful = pc.match_substring_regex(words.vocabulary, _AMBIGUOUS)
         written = pc.replace_substring_regex(words.vocabulary.filter(doubtful), _INVISIBLE, "").to_pylist()
-        if len(self._decoded) > CACHED_WORDS:
-            self._decoded.clear()
-        self._decoded.update({word: self.decode(word) for word in set(written) if word not in self._decoded})
-        readings = pa.array([self._decoded[word] for word in written], pa.string())
+        readings = pa.array(map(self._recall, written), pa.string())
         return words.respelled(pc.replace_with_mask(words.vocabulary, doubtful, readings))
 
     def decode(self, written: str) -> str:
@@ -128,6 +126,15 @@ class Deobfuscator:
             state = cell % _STATES if symbol else 0
         return state, total
 
+    def _recall(self, written: str) -> str:
+        if len(written) > CACHED_WORD_CHARS:
+            return self.decode(written)
+        if written not in self._decoded:
+            if len(self._decoded) >= CACHED_WORDS:
+                self._decoded.clear()
+            self._decoded[written] = self.decode(written)
+        return self._decoded[written]
+
 
 def lattice(written: str) -> list[list[tuple[str, float]]]:
     """For each run of one glyph, its possible readings with their channel costs. A space is a word boundary."""

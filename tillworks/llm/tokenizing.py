@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tillworks.llm.words import offsets_of, split_words
 
 CACHED_WORDS = 600_000
+CACHED_WORD_CHARS = 32
 _TEXTS_PER_CALL = 512
 
 _LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
@@ -58,7 +59,9 @@ class TextEncoder:
         packed = list(map(self._cache.get, words))
         missing = [at for at, ids in enumerate(packed) if ids is None]
         for at, ids in zip(missing, self._pack_words([words[at] for at in missing])):
-            packed[at] = self._cache[words[at]] = ids
+            packed[at] = ids
+            if len(words[at]) <= CACHED_WORD_CHARS:
+                self._cache[words[at]] = ids
         if len(self._cache) > CACHED_WORDS:
             # Frequent words tend to be met first, so the latest entries are the ones to give up.
             for _ in range(len(self._cache) - CACHED_WORDS * 3 // 4):

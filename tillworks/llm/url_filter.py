@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import named_struct
 from tillworks.llm.boosted_trees import sigmoid
 from tillworks.llm.frames import broadcast_model, sum_arrays, text_or_empty
+from tillworks.sources.scratch import materialize
 
 DICTIONARY_WORDS = 100_000
 MAX_WORD_CHARS = 24
@@ -102,7 +103,7 @@ def fit_segmenter(pages: DataFrame, seeds: Sequence[str] = (), size: int = DICTI
     visible = F.lower(F.regexp_replace("html", "<[^<>]*>", " "))
     words = F.array_distinct(F.regexp_extract_all(visible, F.lit(r"\p{L}{2,}"), 0))
     counted = pages.select(F.explode(words).alias("word")).where(F.length("word") <= MAX_WORD_CHARS).groupBy("word")
-    table = counted.count().orderBy(F.desc("count"), "word").limit(size).toArrow()
+    table = _commonest(materialize(counted.count()), size).toArrow()
     counts = dict(zip(table["word"].to_pylist(), table["count"].to_pylist()))
     average = sum(counts.values()) / len(counts) if counts else 1
     return Segmenter(counts | {word: max(average, counts.get(word, 0)) for word in seeds})
@@ -165,6 +166,16 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     return scored.withColumns({"rule": fitting["rule"], "verdict": F.coalesce(fitting["verdict"], by_model)})
 
 
+def _commonest(counted: DataFrame, size: int) -> DataFrame:
+    """The ``size`` most frequent words. Rarer orders of magnitude are ruled out first, so that few are sorted."""
+    magnitude = F.floor(F.log2("count"))
+    found, lowest = 0, 0
+    for lowest, words in sorted(counted.groupBy(magnitude).count().collect(), reverse=True):
+        if (found := found + words) >= size:
+            break
+    return counted.where(magnitude >= lowest).orderBy(F.desc("count"), "word").limit(size)
+
+
 def _tokens(segmenter: Segmenter, hosts: pa.Array, paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the bucket of every token. A word in a host is another token than that word in a path."""
     pairs = [
