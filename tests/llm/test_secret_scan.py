@@ -44,7 +44,8 @@ def scan(spark, model, texts) -> list[list[tuple]]:
 
 def test_pattern_spans_equal_those_of_a_plain_search(spark, model):
     dice = random.Random(1)
-    pieces = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "😀", "é", "\n", "AKIA", "A1" * 8, "c0ffee" * 2]
+    pieces = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "😀", "é", "\n"]
+    pieces += ["AKIA", "A1" * 8, "c0ffee" * 2]
     texts = ["".join(dice.choices(pieces, k=60)) for _ in range(300)]
     texts += ["token=token : abcdefg", "😀 secret = 'abcdef' " * 3000, *(text for _, text in odd_documents())]
     found = [[span for span in spans if span[0] != "random"] for spans in scan(spark, model, texts)]

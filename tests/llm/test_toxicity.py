@@ -68,7 +68,7 @@ def test_the_decoder_finds_the_cheapest_path_of_the_lattice(deobfuscator, writte
 
 
 def test_disguised_insults_score_like_plain_ones(spark, model):
-    phrases = ["idiot and stupid", "1d10t and $tupid", "i d i o t and s.t.u.p.i.d", "idiooot and stuuupid", "kind words"]
+    phrases = ["idiot and stupid", "1d10t and $tupid", "i d i o t and s.t.u.p.i.d", "idiooot and stuuupid", "kind"]
     docs = documents(spark, [(0, f"{prose('unseen', 50)} {phrase}") for phrase in phrases])
     *insulting, clean = (row.toxicity for row in score_toxicity(docs, model).collect())
     assert len(set(insulting)) == 1 and clean < 0.1 and insulting[0] > 0.9

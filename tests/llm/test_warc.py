@@ -55,7 +55,8 @@ def test_chunks_carry_the_payload_and_its_running_digest(spark, tmp_path):
 
 
 def test_archives_of_other_tools_are_read_plain_or_gzipped(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: file:a\r\n\tb\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: file:a\r\n\tb\r\n"
+    record += b"Content-Length: 5\r\n\r\nhello\r\n\r\n"
     (tmp_path / "plain one.warc").write_bytes(record * 2)
     (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(record))
     chunks = read_warc(spark, str(tmp_path), "*.warc*").select("record_type", "url", "page_id", "data")

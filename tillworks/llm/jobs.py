@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.decontamination import flag_contamination
+from tillworks.llm.fingerprints import with_fingerprints
 from tillworks.llm.mixing import cycle_weights, measure_documents, plan_mix, with_copies
 from tillworks.llm.near_duplicates import find_near_duplicates
 from tillworks.llm.quality import fit_quality_model, score_quality
@@ -37,6 +38,12 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its sketch and its estimated number of distinct shingles."""
+    sketched = with_fingerprints(read_corpus_table(spark, data_dir, "documents"))
+    return sketched.select("doc_id", "sketch", "distinct_shingles")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each document whether it quotes or rewords a benchmark item, and which."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
