@@ -19,8 +19,8 @@ def test_dated_reports_run_on_an_imported_source_folder(spark, sample_dir, tmp_p
 
     def as_sent(name: str) -> pa.Table:
         table = pq.read_table(f"{sample_dir}/shop_{name}.parquet")
-        fields = [field.with_type(pa.timestamp("ns")) if field.type == "timestamp[us]" else field for field in table.schema]
-        return table.cast(pa.schema(fields))
+        finer = {pa.timestamp("us"): pa.timestamp("ns")}
+        return table.cast(pa.schema({field.name: finer.get(field.type, field.type) for field in table.schema}))
 
     for name in ("products", "customers", "regions"):
         pq.write_table(as_sent(name), source / f"{name}.parquet")

@@ -89,4 +89,4 @@ def test_draws_are_uniform_and_independent_and_ids_are_unique(spark):
 
 def test_cents_use_all_64_bits(spark):
     assert evaluate(spark, "double", [5e16, -9e16], numeric.cents) == [5 * 10**18, -9 * 10**18]
-    assert evaluate(spark, "double", [9e16, -1e17, math.inf, None], numeric.exceeds_cents) == [False, True, False, False]
+    assert evaluate(spark, "double", [-1e17, 9e16, math.inf, None], numeric.exceeds_cents) == [True] + [False] * 3

@@ -135,8 +135,8 @@ def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, empty
     assert spark.conf.getAll == before
 
 
-def feed_lines(records, first_line: int = 0) -> list[tuple]:
-    return [(line, "a.jsonl", datetime(2025, 1, 1), json.dumps(record)) for line, record in enumerate(records, first_line)]
+def feed_lines(records) -> list[tuple]:
+    return [(line, "a.jsonl", datetime(2025, 1, 1), json.dumps(record)) for line, record in enumerate(records)]
 
 
 def test_an_absurd_amount_is_set_aside_and_no_scratch_data_stays(spark, tmp_path):
@@ -180,7 +180,7 @@ def test_small_batches_read_little_of_a_large_state_and_reuse_its_folders(spark,
     table, size = batch_tables.KeyedTable(str(tmp_path), "id bigint, value string", ["id"]), 1_000_000
     table.write(spark.range(size).selectExpr("id", "string(xxhash64(id)) AS value"), 0)
     for batch_id in range(1, 51):
-        table.write(spark.range(1, numPartitions=1).selectExpr(f"{batch_id % 7}L AS id", f"'{batch_id}' AS value"), batch_id)
+        table.write(frame(spark, table.schema, [(batch_id % 7, str(batch_id))]), batch_id)
     assert len(list(tmp_path.iterdir())) <= 15
 
     settings({"spark.sql.adaptive.enabled": "false"})

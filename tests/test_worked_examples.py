@@ -22,7 +22,7 @@ def on(days: int) -> date:
 
 
 def rows(columns: str, values, **numbered) -> list[dict]:
-    """Records with the given columns. Times are days since New Year, and ``numbered`` makes values from the row number."""
+    """Records with the given columns. Times are days since New Year; ``numbered`` maps row numbers to values."""
     times = ("ts", "order_date", "ship_date", "sale_date", "signup_date", "valid_from")
     return [
         {name: make(number) for name, make in numbered.items()}
@@ -56,7 +56,8 @@ def test_an_alert_comes_once_at_exactly_the_threshold(run):
 
 
 def test_the_journal_skips_repeats_and_rebooks_a_return_to_old_values(run):
-    lines = feed("transaction_id region_id amount", [("a", 3, 5), ("a", "3", 5.0), ("a", 3, None), ("a", 3, 5), ("", 1, 1)])
+    records = [("a", 3, 5), ("a", "3", 5.0), ("a", 3, None), ("a", 3, 5), ("", 1, 1)]
+    lines = feed("transaction_id region_id amount", records)
     expected = [(0, "sale", 5.0), (2, "reversal", -5.0), (2, "correction", None), (3, "reversal", None)]
     journal = run("stream_correction_journal", shop_feed=lines)
     assert_same_rows(journal.select("line_id", "entry", "amount"), [*expected, (3, "correction", 5.0)])
@@ -180,8 +181,9 @@ def test_a_tie_for_fifth_place_goes_to_the_smaller_id(run):
 
 def test_the_audits_count_each_fault(run):
     columns = "transaction_id batch_no product_id quantity amount ts sale_year sale_month"
-    delivered = [("a", 1, 1, 5, 10.0, 0, 2025, 1), ("b", 1, 1, 6, 12.5, 0, 2024, 1), ("a", 2, 8, None, None, None, 1, 1)]
-    sold = sales(columns, delivered + [("c", 2, None, 1, math.inf, 0, 2025, None)] * 2)
+    delivered = [("a", 1, 1, 5, 10.0, 0, 2025, 1), ("b", 1, 1, 6, 12.5, 0, 2024, 1)]
+    delivered += [("a", 2, 8, None, None, None, 1, 1)] + [("c", 2, None, 1, math.inf, 0, 2025, None)] * 2
+    sold = sales(columns, delivered)
     tables = {"shop_transactions": sold, "shop_products": [(1, "Toys", 2.0), (2, "Toys", 2.0)]}
     assert_same_rows(run("transaction_rule_audit", **tables), [(1, 2, 1, 0, 1, 0, 1, 0), (2, 3, 1, 3, 0, 1, 2, 2)])
     keys = run("orphan_key_audit", **tables).where("key_column = 'product_id'")
@@ -201,8 +203,9 @@ def test_the_bridge_leads_from_delivered_to_net_revenue(run):
 
 def test_file_health_sorts_lines_by_their_first_fault(run):
     # The damaged lines are made up for the test.
-    texts = ['{"transaction_id":"a","ts":"2025-01-02"}', '{"ts', '{"amount":"x"}', '{"transaction_id":"b","amount":"1"}']
-    lines = [(number, "a.jsonl", at(0), text) for number, text in enumerate([*texts, " "])]
+    texts = ['{"transaction_id":"a","ts":"2025-01-02"}', '{"ts', '{"amount":"x"}']
+    texts += ['{"transaction_id":"b","amount":"1"}', " "]
+    lines = [(number, "a.jsonl", at(0), text) for number, text in enumerate(texts)]
     assert_same_rows(run("feed_file_health", shop_feed=lines), [("a.jsonl", 4, 1, 1, 1, 1, on(1), on(1), 0.25)])
 
 

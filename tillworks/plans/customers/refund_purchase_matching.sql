@@ -6,13 +6,15 @@ WITH latest AS (
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY batch_no DESC) = 1
 ),
 running AS (
-    SELECT *, row_number() OVER holding AS step, sum(bought) OVER holding AS stocked, sum(returned) OVER holding AS asked
+    SELECT *, row_number() OVER holding AS step,
+        sum(bought) OVER holding AS stocked, sum(returned) OVER holding AS asked
     FROM latest
     WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND day IS NOT NULL
     WINDOW holding AS (PARTITION BY customer_id, product_id ORDER BY day, returned > 0, transaction_id)
 ),
 served AS (
-    SELECT *, asked - greatest(0, max(asked - stocked) OVER (PARTITION BY customer_id, product_id ORDER BY step)) AS taken
+    SELECT *,
+        asked - greatest(0, max(asked - stocked) OVER (PARTITION BY customer_id, product_id ORDER BY step)) AS taken
     FROM running
 ),
 ranges AS (

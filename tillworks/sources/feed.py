@@ -135,7 +135,7 @@ class ReplayedFeed:
         spark = archive.sparkSession
         filesystem.make_folder(spark, self.folder)
         if deliveries := filesystem.list_names(spark, self.folder):
-            landed = spark.read.parquet(*(f"{self.folder}/{name}/_landed/lines" for name in deliveries))
+            landed = spark.read.parquet(f"{self.folder}/*/_landed/lines")
             archive = materialize(archive.join(landed, "line_id", "left_anti"))
         if not deliveries or not archive.isEmpty():
             stage = filesystem.OwnFolder(spark, self._parent, "_delivery").path

@@ -1,6 +1,5 @@
 """Parquet tables kept as numbered versions, so that a failed or repeated write harms nothing."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
