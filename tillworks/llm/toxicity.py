@@ -5,6 +5,7 @@ over its cues: words and word stems that labelled toxic documents use far more o
 no built-in word list, so the model covers whatever languages the labels cover.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,9 +24,10 @@ from tillworks.sources.scratch import materialize, own_scratch_folder
 MAX_TRAINING_ROWS = 20_000
 MAX_CUES = 5_000
 STEM_CHARS = (5, 7)
-# A cue is in this many times the share of toxic documents as of clean ones, and passes a G-test at this value.
+# A cue is in this many times the share of toxic documents as of clean ones.
 MIN_LIFT = 5.0
-MIN_EVIDENCE = 12.0
+# Its G statistic also exceeds by this much the log of the sample size, which is a parameter's price under BIC.
+EVIDENCE_MARGIN = 2.0
 # A form that is harmless in passing can be a cue where it is repeated and makes up this share of the words.
 HEAVY_USE = 0.005
 
@@ -141,7 +143,8 @@ def _choose_cues(sample: DataFrame) -> pa.Array:
         F.coalesce(seen * F.log(seen / (toxic + clean) / share), F.lit(0.0))
         for seen, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
     )
-    telling = totals.where((toxic / all_toxic >= MIN_LIFT * clean / all_clean) & (evidence >= MIN_EVIDENCE))
+    is_clear = evidence >= math.log(all_toxic + all_clean) + EVIDENCE_MARGIN
+    telling = totals.where((toxic / all_toxic >= MIN_LIFT * clean / all_clean) & is_clear)
     chosen = telling.orderBy(evidence.desc(), "form").limit(MAX_CUES).select("form").collect()
     return pa.array([row.form for row in chosen], pa.string()).unique()
 
