@@ -12,6 +12,7 @@ import pytest
 from tests.awkward_data import LABELS
 from tests.support import assert_same_rows, frame, tuples
 from tillworks.plans.feed.totals import means_by_region, summarize_files, totals_by_file
+from tillworks.session import session_with
 from tillworks.sources import readers, scratch, writers
 from tillworks.sources.versioned import VersionedTable
 
@@ -122,3 +123,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_private_session_inherits_settings_and_keeps_its_own_to_itself(spark, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "7m", "fs.example.endpoint": "here"})
+    before, own = spark.conf.getAll, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+    assert session_with(spark, own).conf.getAll == before | own
+    assert spark.conf.getAll == before

@@ -32,8 +32,8 @@ PRIOR_LINKS = 5
 POPULARITY_WEIGHT = 1.0
 
 # These three change only the work. The first round follows the steps of at least this chance.
-FIRST_CHANCE = 1 / 64
-DEEPENING = 32
+FIRST_CHANCE = 1 / 256
+DEEPENING = 16
 FINALISTS_PER_PICK = 3
 
 

@@ -3,8 +3,10 @@
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -43,10 +45,13 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A private copy of the session with other settings. The original, which other threads may use, stays as it is."""
     copy = spark.newSession()
     defaults = copy.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        # Settings of the whole application are shared already, and cannot be set on a session.
-        if defaults.get(key) != value and (copy.conf.isModifiable(key) or not key.startswith("spark.")):
-            copy.conf.set(key, value)
+    for key, value in spark.conf.getAll.items():
+        if defaults.get(key) != value:
+            # A setting of the whole application is refused here, and is shared already.
+            with suppress(AnalysisException):
+                copy.conf.set(key, value)
+    for key, value in settings.items():
+        copy.conf.set(key, value)
     return copy
 
 
