@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import named
-from tillworks.functions.dates import days_between
+from tillworks.functions.dates import add_days, days_between
 from tillworks.functions.numeric import or_zero
 from tillworks.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def lead_times(orders: DataFrame) -> DataFrame:
 def overdue(orders: DataFrame, allowed_days: int = ALLOWED_DAYS) -> DataFrame:
     """Orders that shipped after their due date, or are unshipped past it on the day of the latest order."""
     today = orders.agg(F.max("order_date")).scalar()
-    due_date = F.date_add(F.to_date("order_date"), allowed_days)
+    due_date = F.to_date(add_days("order_date", F.lit(allowed_days)))
     figures = named(
         due_date=due_date,
         days_overdue=days_between(F.coalesce("ship_date", today), due_date),
