@@ -24,7 +24,7 @@ PATTERNS = {
 
 def pattern_spans(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -47,7 +47,8 @@ def test_pattern_spans_equal_those_of_a_plain_search(spark, model):
     pieces = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "😀", "é", "\n"]
     pieces += ["AKIA", "A1" * 8, "c0ffee" * 2]
     texts = ["".join(dice.choices(pieces, k=60)) for _ in range(300)]
-    texts += ["token=token : abcdefg", "😀 secret = 'abcdef' " * 3000, *(text for _, text in odd_documents())]
+    texts += ["token=token : abcdefg", f"token={'ab' * 12}"]
+    texts += ["😀 secret = 'abcdef' " * 3000, *(text for _, text in odd_documents())]
     found = [[span for span in spans if span[0] != "random"] for spans in scan(spark, model, texts)]
     assert found == [pattern_spans(text) for text in texts]
     assert {kind for spans in found for kind, *_ in spans} == set(PATTERNS)

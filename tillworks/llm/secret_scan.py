@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import named_struct
+from tillworks.functions.columns import as_column, named_struct
 from tillworks.llm.frames import bind, sample_texts, text_or_empty
 from tillworks.sources.readers import inline_table
 
@@ -66,17 +66,17 @@ class RandomnessModel(NamedTuple):
 def find_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 0.25) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every find in the row's whole ``text``, by start.
 
-    Offsets count code points from 0, and the end is exclusive. An ``assign`` span covers the name and its value.
+    Offsets count code points from 0, and the end is exclusive. An ``assign`` span is the value, without its name.
     Spans of one kind never overlap; spans of different kinds may. A null or empty text has none. Every row
     stays, repeated or not, an existing ``secrets`` column is replaced, and nothing is shuffled.
     """
 
     def scan(text: Column) -> Column:
         found = F.concat(
-            _spans(text, "assign", ASSIGNMENT, _has_long_value),
+            _spans(text, "assign", ASSIGNMENT, _assigned_value),
             _spans(text, "access", ACCESS_KEY),
             _spans(text, "hex", HEX_KEY),
-            _spans(text, "random", LONG_TOKEN, lambda token: model.score(token) >= min_log_ratio),
+            _spans(text, "random", LONG_TOKEN, lambda token: F.when(model.score(token) >= min_log_ratio, token)),
         )
         return F.transform(F.sort_array(found), lambda s: named_struct(kind=s.kind, start=s.start, end=s.end))
 
@@ -167,30 +167,31 @@ def _transitions(token: Column) -> Column:
     return bind(codes, lambda c: F.transform(F.slice(c, 2, F.size(c) - 1), lambda code, at: c[at] * _ASCII + code))
 
 
-def _has_long_value(assignment: Column) -> Column:
-    return F.length(F.regexp_extract(assignment, ASSIGNMENT, 2)) >= MIN_ASSIGNED_CHARS
+def _assigned_value(assignment: Column) -> Column:
+    value = F.regexp_extract(assignment, ASSIGNMENT, 2)
+    return F.when(F.length(value) >= MIN_ASSIGNED_CHARS, value)
 
 
-def _spans(text: Column, kind: str, pattern: str, accept: Callable[[Column], Column] | None = None) -> Column:
-    """The accepted ones among the leftmost non-overlapping matches of a pattern.
+def _spans(text: Column, kind: str, pattern: str, secret_of: Callable[[Column], Column] = as_column) -> Column:
+    """The secrets in the leftmost non-overlapping matches of a pattern.
 
-    Spark gives the matches but not their offsets. Those are the running lengths of the matches and the gaps.
+    ``secret_of`` gives the end of a match that is the secret, or null to reject the match. Spark gives the
+    matches but not their offsets. Those are the running lengths of the matches and the gaps between them.
     """
-    accept = accept or (lambda match: F.lit(True))
 
-    def locate(matches: Column) -> Column:
-        def describe(ends: Column) -> Column:
-            def span(match: Column, at: Column) -> Column:
-                fields = {"order": F.lit(KINDS.index(kind)), "end": ends[at], "kind": F.lit(kind)}
-                return F.when(accept(match), named_struct(start=ends[at] - F.length(match), **fields))
-
-            return F.filter(F.transform(matches, span), lambda found: found.isNotNull())
+    def locate(matches: Column, secrets: Column) -> Column:
+        def span(secret: Column, end: Column) -> Column:
+            return named_struct(start=end - F.length(secret), order=F.lit(KINDS.index(kind)), end=end, kind=F.lit(kind))
 
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        return F.when(F.exists(matches, accept), bind(bind(steps, _running_sums), describe)).otherwise(F.array())
+        found = F.filter(F.zip_with(secrets, bind(steps, _running_sums), span), lambda each: each.start.isNotNull())
+        return F.when(F.exists(secrets, lambda secret: secret.isNotNull()), found).otherwise(F.array())
+
+    def examine(matches: Column) -> Column:
+        return bind(F.transform(matches, secret_of), lambda secrets: locate(matches, secrets))
 
-    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), examine)
 
 
 def _running_sums(values: Column) -> Column:
