@@ -28,6 +28,8 @@ STEM_CHARS = (5, 7)
 MIN_LIFT = 5.0
 # Its G statistic also exceeds by this much the log of the sample size, which is a parameter's price under BIC.
 EVIDENCE_MARGIN = 2.0
+# Below this G statistic a cue may be chance. It stays only if it explains toxic texts that no surer cue does.
+SURE_EVIDENCE = 12.0
 # A form that is harmless in passing can be a cue where it is repeated and makes up this share of the words.
 HEAVY_USE = 0.005
 
@@ -56,7 +58,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_T
     sample = restore_text(labelled_sample(docs, labels, "toxic", max_rows), deobfuscator)
     folder = own_scratch_folder(docs.sparkSession, "toxicity")
     sample = materialize(sample.groupBy("restored", "label").agg(F.min("doc_id").alias("doc_id")), folder)
-    cues = _choose_cues(sample)
+    cues, sure = _choose_cues(sample)
 
     def describe(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
@@ -70,8 +72,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_T
     folder.remove()
     table = table.sort_by("doc_id")
     entries = [pc.list_parent_indices(table["cues"]), pc.list_flatten(table["cues"]), pc.list_flatten(table["counts"])]
-    design = _design(*(part.to_numpy() for part in entries), table["words"].to_numpy(), len(cues))
-    return ToxicityModel(deobfuscator, cues, _fit_weights(*design, table["label"].to_numpy(), len(cues)))
+    rows, numbers, counts = (part.to_numpy() for part in entries)
+    is_toxic = table["label"].to_numpy()
+    unexplained = np.setdiff1d(np.flatnonzero(is_toxic), rows[sure[numbers]])
+    useful = sure | (np.bincount(numbers[np.isin(rows, unexplained)], minlength=len(cues)) >= 2)
+    cues, used, renumbered = cues.filter(useful), useful[numbers], np.cumsum(useful) - 1
+    design = _design(rows[used], renumbered[numbers[used]], counts[used], table["words"].to_numpy(), len(cues))
+    return ToxicityModel(deobfuscator, cues, _fit_weights(*design, is_toxic, len(cues)))
 
 
 def restore_text(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
@@ -117,8 +124,8 @@ def _count_cues(words: Words, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, n
     return count_pairs(np.concatenate(texts), np.concatenate(numbers))
 
 
-def _choose_cues(sample: DataFrame) -> pa.Array:
-    """The forms whose presence, or whose heavy use, is most clearly tied to the toxic label."""
+def _choose_cues(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The forms whose presence, or whose heavy use, is most clearly tied to the toxic label, and which are sure."""
 
     def count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +141,7 @@ def _choose_cues(sample: DataFrame) -> pa.Array:
 
     all_toxic, all_clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not (all_toxic and all_clean):
-        return pa.array([], pa.string())
+        return pa.array([], pa.string()), np.zeros(0, bool)
     counted = sample.mapInArrow(count_forms, "form string, heavy bigint, toxic bigint, clean bigint")
     totals = counted.groupBy("form", "heavy").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean, toxic_share = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
@@ -145,8 +152,9 @@ def _choose_cues(sample: DataFrame) -> pa.Array:
     )
     is_clear = evidence >= math.log(all_toxic + all_clean) + EVIDENCE_MARGIN
     telling = totals.where((toxic / all_toxic >= MIN_LIFT * clean / all_clean) & is_clear)
-    chosen = telling.orderBy(evidence.desc(), "form").limit(MAX_CUES).select("form").collect()
-    return pa.array([row.form for row in chosen], pa.string()).unique()
+    chosen = telling.orderBy(evidence.desc(), "form").limit(MAX_CUES).select("form", evidence).collect()
+    best = dict(reversed(chosen))
+    return pa.array(list(best), pa.string()), np.array(list(best.values())) >= SURE_EVIDENCE
 
 
 def _design(
