@@ -36,7 +36,7 @@ SPLITTING_COST = 3.0
 # A look-alike within a word that is taken at face value. A row of them at its edge is mere decoration.
 FACE_VALUE_COST = 5.0
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
 CACHED_WORD_CHARS = 32
 
 _ORDER = 4

@@ -6,13 +6,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.draws import unit_draw
 from tillworks.sources.scratch import materialize
 
 _CELLS_PER_SLAB = 16_384
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session says otherwise. No result depends on it.
+
+    By default a batch may have 64 MB, of which each task keeps several copies outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

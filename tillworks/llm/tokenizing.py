@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tillworks.llm.words import offsets_of, split_words
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 CACHED_WORD_CHARS = 32
 _TEXTS_PER_CALL = 512
 

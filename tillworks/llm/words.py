@@ -1,6 +1,6 @@
 """Texts as arrays of word codes, inside a task.
 
-Texts are handled a few megabytes at a time, and each distinct word of such a slice is looked at once.
+Texts are handled a megabyte at a time, and each distinct word of such a slice is looked at once.
 That keeps Python off the per-word path and bounds a worker's memory by the slice or the longest text.
 """
 
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 # What a row counts for besides its text, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 256
 
@@ -72,7 +72,10 @@ def slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
     """The start and stop of consecutive runs of about ``SLICE_BYTES`` in a string or binary array."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
-    return pairwise([*starts.tolist(), len(values)])
+    yield from pairwise([*starts.tolist(), len(values)])
+    # Both allocators keep freed memory, and a worker would hold its peak while it idles through later stages.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_udf(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
