@@ -3,11 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import odd_documents, store_corpus, stored, with_clashing_columns
 from tests.support import assert_same_rows, frame
 from tillworks.llm.jobs import source_mix
-from tillworks.llm.mixing import apply_mix, measure_documents, plan_mix
+from tillworks.llm.mixing import apply_mix, measure_documents, plan_mix, with_copies
 
 SOURCED = "doc_id bigint, text string, source string"
 WEIGHTS = "source string, weight double"
@@ -72,6 +73,17 @@ def test_excess_is_passed_on_until_it_fits_and_the_mix_is_repeatable(spark):
     assert Counter(mixed.collect()) != Counter(apply_mix(docs, other).collect())
 
 
+@pytest.mark.parametrize("budget_share", [0.3, 1.6])
+def test_short_documents_make_up_for_a_long_one(spark, as_if_large, budget_share):
+    lengths = {f"site {number}": [1500, 700, *[10] * 400] for number in range(8)} | {None: [2000, *[10] * 400]}
+    sized = [(source, size) for source, sizes in lengths.items() for size in sizes]
+    sizes = frame(spark, "doc_id bigint, source string, size bigint", [(key, *row) for key, row in enumerate(sized)])
+    weights = frame(spark, WEIGHTS, [(source, 1.0) for source in lengths])
+    mixed = with_copies(sizes, plan_mix(sizes, weights, budget_share, max_epochs=2))
+    totals = mixed.groupBy("document.source", "target").agg(F.expr("sum(copies * document.size) AS taken")).collect()
+    assert len(totals) == len(lengths) and max(abs(row.taken - row.target) for row in totals) <= 5
+
+
 def test_a_budget_beyond_the_caps_stops_at_them(spark):
     sizes = measure_documents(frame(spark, SOURCED, [(1, "a b", "x"), (2, "c", "y")]))
     plan = plan_mix(sizes, frame(spark, WEIGHTS, [("x", 1.0), ("y", 9.0)]), budget_share=10, max_epochs=3)

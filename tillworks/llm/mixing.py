@@ -3,13 +3,14 @@
 Each source gets a share of the word budget in proportion to its weight, but no more than ``max_epochs`` times
 its own size. What the capped sources cannot take is shared out among the others, by weight, until it all fits.
 A source at 1.3 epochs then gives every document once, and a seeded choice of 30% of its words a second time.
+Documents are taken whole, so the long ones are chosen first, and the short ones make up what those miss.
 
 The plan is one row per source, made from a narrow table of sizes. Applying it is a join on the source.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.draws import unit_draw
@@ -19,6 +20,9 @@ from tillworks.operators.joins import join_dimension
 from tillworks.operators.ordering import with_row_number, with_running_total
 from tillworks.sources.scratch import materialize
 
+# A document with more than this share of its source's words is long. No source can have 200 of them.
+LONG_SHARE = 1 / 200
+
 
 def measure_documents(docs: DataFrame) -> DataFrame:
     """A stored table of each row's ``doc_id``, ``source`` and ``size`` in words. A null text has size 0."""
@@ -36,8 +40,9 @@ def cycle_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def plan_mix(sizes: DataFrame, weights: DataFrame, budget_share: float, max_epochs: float, seed: int = 0) -> DataFrame:
     """Share out ``budget_share`` times all words. ``sizes`` comes from :func:`measure_documents`.
 
-    Returns per source its ``source_size``, ``target`` in words and ``epochs``, and the ``seed`` and ``cutoff``
-    that choose the documents of the last, partial epoch. The words taken miss the target by at most half a document.
+    Returns per source its ``source_size``, ``target`` in words and ``epochs``, and the ``seed``, ``long_choices``
+    and ``cutoff`` that choose the documents of the last, partial epoch. The words taken miss the target by at most
+    half a short document, or by at most half a long one where the short ones are too few to make up for it.
 
     A null source is a source like any other. One without a positive ``weight`` gets nothing, and repeated
     weights are added. If the caps don't allow the whole budget, every weighted source stops at its cap.
@@ -55,7 +60,12 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget_share: float, max_epoc
     epochs = or_zero(share_of(target, "source_size"))
     plan = sources.select("source", "source_size", target.alias("target"), epochs.alias("epochs"))
     plan = plan.withColumn("seed", F.lit(seed))
-    return materialize(join_dimension(plan, _cutoffs(sizes, plan), "source", match_nulls=True))
+    lots = materialize(_lots(sizes, plan))
+    is_long = F.col("size") > LONG_SHARE * F.col("source_size")
+    chosen = materialize(_choose_long(lots.where(is_long)))
+    for choice in (chosen.drop("long_words"), _cutoffs(lots.where(~is_long), chosen.drop("long_choices"))):
+        plan = join_dimension(plan, choice, "source", match_nulls=True)
+    return materialize(plan)
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -66,7 +76,8 @@ def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     keyed = docs.select(F.struct("*").alias("document"), "doc_id", "source")
     planned = join_dimension(keyed, plan, "source", match_nulls=True)
-    copies = or_zero(F.floor("epochs")) + or_zero((_draw() <= F.col("cutoff")).cast("int"))
+    once_more = F.coalesce(F.try_element_at("long_choices", _draw()), _draw() <= F.col("cutoff"))
+    copies = or_zero(F.floor("epochs")) + or_zero(once_more.cast("int"))
     return planned.select("document", "source_size", "target", copies.cast("int").alias("copies"))
 
 
@@ -92,12 +103,29 @@ def _water_level(sources: DataFrame, cap: Column, budget_share: float) -> float:
         level = raised
 
 
-def _cutoffs(sizes: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per source, the draw up to which documents fill the partial epoch. Large sources are split by range."""
-    partial = plan.select("source", "seed", ((F.col("epochs") % 1) * F.col("source_size")).alias("wanted"))
-    drawn = join_dimension(sizes, partial.where("wanted > 0"), "source", "inner", match_nulls=True)
-    lots = drawn.groupBy("source", "wanted", _draw().alias("draw")).agg(F.sum("size").alias("size"))
-    taken = with_running_total(lots, ["draw"], "size", by=["source"]).where("running_total - size / 2 <= wanted")
+def _lots(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """The ``size`` behind each ``draw``, for the sources that end on a ``fraction`` of an epoch."""
+    partial = plan.selectExpr("source", "seed", "source_size", "epochs % 1 AS fraction").where("fraction > 0")
+    drawn = join_dimension(sizes, partial, "source", "inner", match_nulls=True)
+    return drawn.groupBy("source", "source_size", "fraction", _draw().alias("draw")).agg(F.sum("size").alias("size"))
+
+
+def _choose_long(lots: DataFrame) -> DataFrame:
+    """Per source, whether each long lot is in the partial epoch, and the ``long_words`` that those bring."""
+    source, size = Window.partitionBy("source"), F.col("size")
+    midpoint = F.sum(size).over(source.orderBy("draw")) - size / 2
+    judged = lots.withColumn("taken", midpoint <= F.col("fraction") * F.sum(size).over(source))
+    return judged.groupBy("source").agg(
+        F.map_from_entries(F.collect_list(F.struct("draw", "taken"))).alias("long_choices"),
+        F.sum(F.when(F.col("taken"), size)).alias("long_words"),
+    )
+
+
+def _cutoffs(lots: DataFrame, long_words: DataFrame) -> DataFrame:
+    """Per source, the draw up to which short lots fill the partial epoch. Large sources are split by range."""
+    wanted = (F.col("fraction") * F.col("source_size") - or_zero("long_words")).alias("wanted")
+    rest = join_dimension(lots, long_words, "source", match_nulls=True).select("source", "draw", "size", wanted)
+    taken = with_running_total(rest, ["draw"], "size", by=["source"]).where("running_total - size / 2 <= wanted")
     return materialize(taken.groupBy("source").agg(F.max("draw").alias("cutoff")))
 
 
