@@ -7,7 +7,7 @@ the package, so that it can travel to the executors with the job.
 import sys
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -21,14 +21,22 @@ _BUFFER_BYTES = 1024 * 1024
 
 @contextmanager
 def create_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name and then rename it, so that two attempts of a task never mix their bytes."""
+    """Write a file under a hidden name and then rename it, so that two attempts of a task never mix their bytes.
+
+    An attempt that fails removes its own draft.
+    """
     system, location = _locate(path)
     folder, _, name = location.rpartition("/")
     system.create_dir(folder)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
-    system.move(draft, location)
+    try:
+        with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+            yield stream
+        system.move(draft, location)
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
 
 
 def open_file(path: str) -> pa.NativeFile:
