@@ -68,7 +68,8 @@ def sum_arrays(
 ) -> np.ndarray:
     """Sum an array of fixed shape over a table; ``add_batch(total, batch)`` adds one batch's share in place.
 
-    Each task sends its total once, in slabs that are added up across the cluster. Only the final array is collected.
+    Each task sends its total once, in slabs. They are added up in one lane per core and then across the lanes, so
+    that no task has to read a slab from every split of the table. Only the final array is collected.
     """
     schema = "slab int, cells binary"
 
@@ -86,8 +87,10 @@ def sum_arrays(
     def add_slab(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_row(key[0].as_py(), sum(np.frombuffer(cells.as_py()) for batch in batches for cells in batch["cells"]))
 
+    lane = F.spark_partition_id() % rows.sparkSession.sparkContext.defaultParallelism
+    lanes = rows.mapInArrow(add_task, schema).withColumn("lane", lane).groupBy("slab", "lane")
     result = np.zeros(shape)
-    for start, cells in rows.mapInArrow(add_task, schema).groupBy("slab").applyInArrow(add_slab, schema).collect():
+    for start, cells in lanes.applyInArrow(add_slab, schema).groupBy("slab").applyInArrow(add_slab, schema).collect():
         result.ravel()[start : start + _CELLS_PER_SLAB] = np.frombuffer(cells)
     return result
 
