@@ -1,12 +1,13 @@
 """Finding every stretch of text that may hold enough words of a passage in order, inside a task.
 
 A stretch that holds ``n`` words of a passage holds at least ``n - k`` that are not among the passage's ``k``
-commonest. So only the places of the rarer words are listed, and only where enough of them lie close together is
-the text compared with the passage. Neither step can lose a match; word frequencies only decide the cost.
+commonest. So only the places of the rarer words are listed, and only where enough of them lie close together and
+in order is the text compared with the passage. No step can lose a match; word frequencies only decide the cost.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -45,12 +46,13 @@ class StretchFinder:
         self._terms = np.array([term for terms in rare for term in terms], np.int64)
         self._offsets = offsets_of(np.array([len(terms) for terms in rare]))
         self._owners = np.repeat(np.arange(len(rare)), np.diff(self._offsets))
+        self._masks = _as_bits(self._words[self._owners] == self._terms[:, None])
         self._is_rare = np.bincount(self._terms, minlength=len(idf)) > 0
 
     def stretches(self, numbers: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Passage, text, start and stop of the candidates. Each starts with a word of its passage."""
-        for places in self._rare_places(numbers):
-            regions = self._crowded_regions(places, offsets)
+        for places, masks in self._rare_places(numbers):
+            regions = self._crowded_regions(places, masks, offsets)
             for first in range(0, len(regions), _REGIONS_PER_STEP):
                 block = regions[first : first + _REGIONS_PER_STEP]
                 for passage, text, low, last_start, high in block[self._hold_enough(block, numbers)].tolist():
@@ -59,18 +61,25 @@ class StretchFinder:
                         if word in wanted:
                             yield passage, text, start, min(high, start + width)
 
-    def _rare_places(self, numbers: np.ndarray) -> Iterator[np.ndarray]:
-        """``passage << 32 | position`` for every use of a passage's rare word, sorted, some passages at a time."""
+    def _rare_places(self, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``passage << 32 | position`` for every use of a passage's rare word, sorted, some passages at a time.
+
+        With each comes a mask of where the passage has that word.
+        """
         positions = np.flatnonzero(self._is_rare.take(numbers, mode="clip"))
         positions = positions[np.argsort(numbers[positions])]
         uses = np.bincount(numbers[positions], minlength=len(self._is_rare))
         firsts, sizes = offsets_of(uses)[self._terms], uses[self._terms]
         steps = np.flatnonzero(np.diff(offsets_of(sizes)[self._offsets[:-1]] // _PLACES_PER_STEP, prepend=-1))
         for low, high in pairwise([*self._offsets[steps].tolist(), len(sizes)]):
-            owners = np.repeat(self._owners[low:high], sizes[low:high])
-            yield np.sort(owners << 32 | positions[spans(firsts[low:high], sizes[low:high])])
+            owners = self._owners[low:high]
+            tags = (owners << 32) * PASSAGE_WORDS + np.arange(low, high) - self._offsets[owners]
+            used_at = positions[spans(firsts[low:high], sizes[low:high])]
+            tagged = np.sort(np.repeat(tags, sizes[low:high]) + used_at * PASSAGE_WORDS)
+            places = tagged // PASSAGE_WORDS
+            yield places, self._masks[self._offsets[places >> 32] + (tagged - places * PASSAGE_WORDS)]
 
-    def _crowded_regions(self, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _crowded_regions(self, places: np.ndarray, masks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Rows of passage, text, first start, last start and last stop of the stretches with enough rare words.
 
         A row stands for the stretches that have the same first rare word, so none is listed twice.
@@ -79,6 +88,8 @@ class StretchFinder:
         last = np.arange(len(places)) + self._rare_needed[passages] - 1
         spread = np.append(places, np.iinfo(np.int64).max).take(last, mode="clip") - places
         crowded = np.flatnonzero(spread < self._widths[passages])
+        in_order = _count_in_order(places, masks, crowded, places[crowded] + self._widths[passages[crowded]])
+        crowded = crowded[in_order >= self._rare_needed[passages[crowded]]]
         passages, positions = passages[crowded], places[crowded] & 0xFFFFFFFF
         texts, widths = np.searchsorted(offsets, positions, "right") - 1, self._widths[passages]
         lead = np.minimum(widths - spread[crowded], np.diff(places, prepend=-1)[crowded]) - 1
@@ -86,14 +97,32 @@ class StretchFinder:
         return np.column_stack([passages, texts, lows, positions, highs])
 
     def _hold_enough(self, regions: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """Whether each whole region has a long enough subsequence in common with its passage (Hyyrö, 2004)."""
+        """Whether each whole region has a long enough subsequence in common with its passage."""
         passages, _, lows, _, highs = regions.T
         positions = lows + np.arange((highs - lows).max())[:, None]
-        equal = numbers.take(positions, mode="clip")[:, :, None] == self._words[passages]
-        masks = np.packbits(equal, bitorder="little").view(f"<u{PASSAGE_WORDS // 8}").reshape(positions.shape)
+        masks = _as_bits(numbers.take(positions, mode="clip")[:, :, None] == self._words[passages])
         masks[positions >= highs] = 0
-        row = ~np.zeros(len(regions), masks.dtype)
-        for mask in masks:
-            matched = row & mask
-            row = row + matched | row - matched
-        return np.bitwise_count(~row) >= self._needed[passages]
+        rows = reduce(_advance, masks, ~np.zeros(len(regions), masks.dtype))
+        return np.bitwise_count(~rows) >= self._needed[passages]
+
+
+def _count_in_order(places: np.ndarray, masks: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The most rare words in the passage's order, from each index of ``firsts`` up to its place in ``stops``."""
+    places = np.append(places, np.iinfo(np.int64).max)
+    rows, unfinished, at = ~np.zeros(len(firsts), masks.dtype), np.arange(len(firsts)), firsts
+    while len(at):
+        rows[unfinished] = _advance(rows[unfinished], masks[at])
+        going_on = np.flatnonzero(places[at + 1] < stops[unfinished])
+        unfinished, at = unfinished[going_on], at[going_on] + 1
+    return np.bitwise_count(~rows)
+
+
+def _advance(rows: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """Take one more word into many common subsequences. A row's zero bits count its length (Hyyrö, 2004)."""
+    matched = rows & masks
+    return rows + matched | rows - matched
+
+
+def _as_bits(equal: np.ndarray) -> np.ndarray:
+    """The last axis, one flag for each word of a passage, as an integer."""
+    return np.packbits(equal, bitorder="little").view(f"<u{PASSAGE_WORDS // 8}").reshape(equal.shape[:-1])
