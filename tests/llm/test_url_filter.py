@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import assert_job_matches_sql, store_corpus, with_clashing_columns
 from tests.support import frame, tuples
 from tillworks.llm.jobs import URL_RULES, url_verdicts
-from tillworks.llm.url_filter import Rule, Segmenter, fit_segmenter, fit_url_model, judge_urls
+from tillworks.llm.url_filter import Rule, Segmenter, fit_segmenter, fit_url_model, judge_urls, label_by_words
 
 BAD, GOOD = ["casino", "bonus", "poker", "pills"], ["garden", "library", "river", "school"]
 ODD_URLS = [
@@ -60,6 +60,25 @@ def test_unseen_run_together_hosts_are_classified(spark):
     assert set(tuples(judge_urls(pages, model, tied).select("rule", "verdict"))) == {("net/", "block")}
 
 
+def test_no_result_depends_on_how_many_words_are_broadcast(spark):
+    pages = frame(spark, "html string", [("garden school",)] * 9 + [("roads river poker école",)])
+    # The addresses are made up for the test. Without the rare "roads", the first would hold the unwanted "ads".
+    names = ["roads.net/", "riverpoker.net/ÉCOLE7", "gardenads.net/roads", f"{'q' * 45}roads{'z' * 30}.net/"]
+    rows = list(enumerate([f"http://{name}" for name in names * 2] + [None]))
+    urls = frame(spark, "rare_words bigint, url string", rows)
+
+    def outcome(size: int) -> tuple[dict, list]:
+        segmenter = fit_segmenter(pages, ["ads", "poker"], size)
+        labels = label_by_words(urls, segmenter)
+        judged = judge_urls(urls, fit_url_model(labels, segmenter))
+        assert judged.columns == [*urls.columns, "host", "path", "block_score", "rule", "verdict"]
+        return dict(tuples(labels)), [score for _, score in sorted(tuples(judged.select("rare_words", "block_score")))]
+
+    (labels, scores), (all_labels, all_scores) = outcome(2), outcome(100)
+    assert labels == all_labels and not labels["http://roads.net/"] and labels["http://gardenads.net/roads"]
+    assert scores == pytest.approx(all_scores) and len(scores) == len(rows)
+
+
 def test_the_job_follows_the_rules_and_blocks_unwanted_hosts(spark, sample_dir):
     verdicts = {rule.host + rule.path: rule.verdict for rule in URL_RULES}
     for row in assert_job_matches_sql(spark, url_verdicts, sample_dir).to_pylist():

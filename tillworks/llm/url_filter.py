@@ -2,8 +2,10 @@
 
 Host names run words together, as in ``bestcasinobonus``. A unigram model of the crawl's own text splits them
 by the Viterbi algorithm, and multinomial naive Bayes then weighs the words of the host and of the path.
+Only the commonest words are broadcast. The counts of the others are joined to the URLs in which they occur.
 """
 
+import copy
 import math
 import re
 import zlib
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import named_struct
 from tillworks.llm.boosted_trees import sigmoid
-from tillworks.llm.frames import broadcast_model, sum_arrays, text_or_empty
+from tillworks.llm.frames import broadcast_model, join_stored, sum_arrays, text_or_empty
 from tillworks.sources.scratch import materialize
 
 DICTIONARY_WORDS = 100_000
@@ -31,6 +33,8 @@ UNWANTED_WORDS = (
     "pills poker porn replica roulette slots spam torrent viagra warez xxx"
 ).split()
 
+_LETTER_RUN = re.compile(r"[^\W\d_]+")
+
 
 class Rule(NamedTuple):
     """``allow`` or ``block`` for a lower-case host and its subdomains, where the path starts with ``path``."""
@@ -41,15 +45,30 @@ class Rule(NamedTuple):
 
 
 class Segmenter:
-    """Splits runs of letters into their likeliest words under a unigram model."""
+    """Splits runs of letters into their likeliest words under a unigram model.
+
+    ``rare`` is a table of ``word`` and ``count`` for the words beyond ``counts``, and ``rare_total`` the sum of its
+    counts. The functions on tables of URLs look them up; ``split`` and ``words`` know them only after ``knowing``.
+    """
 
     # The cost in nats of each letter of a word that is not in the dictionary.
     _UNKNOWN_LETTER = math.log(26)
 
-    def __init__(self, counts: Mapping[str, float]):
-        total = sum(counts.values()) + 1
-        self._costs = {word: math.log(total / count) for word, count in counts.items()}
-        self._unknown_word = math.log(total + 1) / 2
+    def __init__(self, counts: Mapping[str, float], rare: DataFrame | None = None, rare_total: int = 0):
+        self.rare, self._total = rare, sum(counts.values()) + rare_total + 1
+        self._costs = {word: math.log(self._total / count) for word, count in counts.items()}
+        self._unknown_word = math.log(self._total + 1) / 2
+
+    def __getstate__(self) -> dict:
+        """A table cannot be sent to a task."""
+        return self.__dict__ | {"rare": None}
+
+    def knowing(self, rare_words: pa.Array) -> "Segmenter":
+        """A copy whose dictionary also has the words in these lists of ``word`` and ``count``."""
+        counts = dict(zip(*(field.to_pylist() for field in rare_words.flatten().flatten())))
+        wider = copy.copy(self)
+        wider._costs = self._costs | {word: math.log(self._total / count) for word, count in counts.items()}
+        return wider
 
     def split(self, letters: str) -> list[str]:
         """The Viterbi path, in time linear in the length. What is not in the dictionary stays in one piece."""
@@ -75,7 +94,7 @@ class Segmenter:
     def words(self, texts: Iterable[str]) -> list[list[str]]:
         """The words of each host or path. Digits and punctuation only separate them."""
         split = cache(self.split)
-        return [[word for run in re.findall(r"[^\W\d_]+", text.lower()) for word in split(run)] for text in texts]
+        return [[word for run in _LETTER_RUN.findall(text.lower()) for word in split(run)] for text in texts]
 
 
 class UrlModel(NamedTuple):
@@ -96,17 +115,23 @@ def url_parts(url: Column | str) -> dict[str, Column]:
 
 
 def fit_segmenter(pages: DataFrame, seeds: Sequence[str] = (), size: int = DICTIONARY_WORDS) -> Segmenter:
-    """Count in how many pages each word is visible, and keep the ``size`` commonest as the dictionary.
+    """Count in how many pages each word is visible, for the dictionary. The ``size`` commonest are held in memory.
 
     ``seeds`` are added as words of average frequency. Single letters are left out, since they would fit anywhere.
     """
     visible = F.lower(F.regexp_replace("html", "<[^<>]*>", " "))
     words = F.array_distinct(F.regexp_extract_all(visible, F.lit(r"\p{L}{2,}"), 0))
     counted = pages.select(F.explode(words).alias("word")).where(F.length("word") <= MAX_WORD_CHARS).groupBy("word")
-    table = _commonest(materialize(counted.count()), size).toArrow()
+    stored, is_seed = materialize(counted.count()), F.col("word").isin(list(seeds))
+    distinct, total = stored.agg(F.count("*"), F.sum("count")).first()
+    table = _commonest(stored, size).union(stored.where(is_seed)).toArrow()
     counts = dict(zip(table["word"].to_pylist(), table["count"].to_pylist()))
-    average = sum(counts.values()) / len(counts) if counts else 1
-    return Segmenter(counts | {word: max(average, counts.get(word, 0)) for word in seeds})
+    average = total / distinct if distinct else 1
+    seeded = counts | {word: max(average, counts.get(word, 0)) for word in seeds}
+    if len(counts) == distinct:
+        return Segmenter(seeded)
+    held = F.broadcast(pages.sparkSession.createDataFrame(table.select(["word"])))
+    return Segmenter(seeded, materialize(stored.join(held, "word", "left_anti")), total - sum(counts.values()))
 
 
 def label_by_words(urls: DataFrame, segmenter: Segmenter, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
@@ -114,10 +139,12 @@ def label_by_words(urls: DataFrame, segmenter: Segmenter, unwanted: Sequence[str
     shared, unwanted = broadcast_model(urls, segmenter), frozenset(unwanted)
 
     @F.arrow_udf("boolean")
-    def is_unwanted(hosts: pa.Array) -> pa.Array:
-        return pa.array([not unwanted.isdisjoint(words) for words in shared.value.words(hosts.to_pylist())], pa.bool_())
+    def is_unwanted(hosts: pa.Array, rare_words: pa.Array) -> pa.Array:
+        segmented = shared.value.knowing(rare_words).words(hosts.to_pylist())
+        return pa.array([not unwanted.isdisjoint(words) for words in segmented], pa.bool_())
 
-    return urls.select("url", is_unwanted(url_parts("url")["host"]).alias("blocked"))
+    urls, rare = _with_rare_words(urls.select("url"), segmenter)
+    return urls.select("url", is_unwanted(url_parts("url")["host"], rare).alias("blocked"))
 
 
 def fit_url_model(examples: DataFrame, segmenter: Segmenter, smoothing: float = 1.0) -> UrlModel:
@@ -129,11 +156,13 @@ def fit_url_model(examples: DataFrame, segmenter: Segmenter, smoothing: float =
 
     def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
         labels = batch["blocked"].to_numpy()
-        rows, tokens = _tokens(shared.value, batch["host"], batch["path"])
+        rows, tokens = _tokens(shared.value.knowing(batch[rare]), batch["host"], batch["path"])
         np.add.at(total, (labels[rows], tokens), 1)
         total[:, -1] += np.bincount(labels, minlength=2)
 
     known = examples.select("url", F.col("blocked").cast("boolean").cast("int")).dropna()
+    # The lookup reads its rows twice, and labels may be costly to compute.
+    known, rare = _with_rare_words(known if segmenter.rare is None else materialize(known), segmenter)
     table = sum_arrays(known.withColumns(url_parts("url")).drop("url"), (2, TOKEN_BUCKETS + 1), count)
     counts, urls = table[:, :-1], table[:, -1]
     weights = np.zeros(TOKEN_BUCKETS)
@@ -146,7 +175,7 @@ def fit_url_model(examples: DataFrame, segmenter: Segmenter, smoothing: float =
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
-    """Add ``host``, ``path``, ``block_score``, ``rule`` and ``verdict`` for each row's ``url``, without a shuffle.
+    """Add ``host``, ``path``, ``block_score``, ``rule`` and ``verdict`` for each row's ``url``.
 
     The longest rule that fits decides; between equally long ones the longer host, and then ``block``. Without
     one, ``rule`` is null and the URL is blocked if its score is above ``threshold``. A null URL has no words and
@@ -155,12 +184,13 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     shared = broadcast_model(pages, model)
 
     @F.arrow_udf("double")
-    def block_score(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+    def block_score(hosts: pa.Array, paths: pa.Array, rare_words: pa.Array) -> pa.Array:
         segmenter, prior, weights = shared.value
-        rows, tokens = _tokens(segmenter, hosts, paths)
+        rows, tokens = _tokens(segmenter.knowing(rare_words), hosts, paths)
         return pa.array(sigmoid(prior + np.bincount(rows, weights[tokens], len(hosts))))
 
-    scored = pages.withColumns(url_parts("url")).withColumn("block_score", block_score("host", "path"))
+    pages, rare = _with_rare_words(pages, model.segmenter)
+    scored = pages.withColumns(url_parts("url")).withColumn("block_score", block_score("host", "path", rare)).drop(rare)
     fitting = _longest_rule(F.col("host"), F.col("path"), rules)
     by_model = F.when(F.col("block_score") > threshold, "block").otherwise("allow")
     return scored.withColumns({"rule": fitting["rule"], "verdict": F.coalesce(fitting["verdict"], by_model)})
@@ -176,6 +206,39 @@ def _commonest(counted: DataFrame, size: int) -> DataFrame:
     return counted.where(magnitude >= lowest).orderBy(F.desc("count"), "word").limit(size)
 
 
+def _with_rare_words(rows: DataFrame, segmenter: Segmenter) -> tuple[DataFrame, str]:
+    """The rows with a list of the rare words and counts that occur in each ``url``, and that column's name."""
+    name = "rare_words".ljust(max(map(len, rows.columns)) + 1, "_")
+    key, none = f"{name}_key", F.array().cast("array<struct<word: string, count: bigint>>")
+    if segmenter.rare is None:
+        return rows.withColumn(name, none), name
+
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array([_pieces(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    # A digest stands for the text, which would otherwise be repeated for each of its pieces.
+    text = F.regexp_replace(F.concat_ws(" ", *url_parts("url").values()), "[0-9]+", " ")
+    digest = F.unhex(F.sha2(text, 256))
+    texts = rows.select(digest.alias(key), text.alias("text")).distinct()
+    pieces = materialize(texts.select(key, F.explode(cut("text")).alias("piece")))
+
+    starts = pieces.select("piece").distinct().selectExpr("piece", "explode(sequence(1, length(piece))) AS start")
+    sizes = F.sequence(F.lit(1), F.least(F.lit(MAX_WORD_CHARS), F.length("piece") - F.col("start") + 1))
+    substrings = starts.withColumn("size", F.explode(sizes)).selectExpr("piece", "substr(piece, start, size) AS word")
+    entries = F.collect_set(F.struct("word", "count")).alias(name)
+    by_piece = substrings.join(segmenter.rare, "word").groupBy("piece").agg(entries)
+    by_text = join_stored(pieces, by_piece, "piece").select(key, F.inline(name)).groupBy(key).agg(entries)
+    joined = join_stored(rows.withColumn(key, digest), by_text, key, "left").drop(key)
+    return joined.withColumn(name, F.coalesce(name, none)), name
+
+
+def _pieces(text: str) -> list[str]:
+    """The text's runs of letters, long ones in pieces that overlap so far that any word lies within one."""
+    runs, step = _LETTER_RUN.findall(text.lower()), MAX_WORD_CHARS
+    return sorted({run[at : at + 2 * step] for run in runs for at in range(0, max(1, len(run) - step), step)})
+
+
 def _tokens(segmenter: Segmenter, hosts: pa.Array, paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the bucket of every token. A word in a host is another token than that word in a path."""
     pairs = [
