@@ -10,7 +10,7 @@ import string
 
 import pytest
 
-from tests.llm.corpus import documents, odd_documents, prose, stored, with_clashing_columns
+from tests.llm.corpus import documents, odd_documents, prose, store_corpus, stored, with_clashing_columns
 from tests.support import frame, physical_plan
 from tillworks.llm.jobs import secret_spans
 from tillworks.llm.secret_scan import find_secrets, fit_randomness_model, label_tokens
@@ -24,7 +24,7 @@ PATTERNS = {
 
 def pattern_spans(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -54,6 +54,13 @@ def test_pattern_spans_equal_those_of_a_plain_search(spark, model):
     assert {kind for spans in found for kind, *_ in spans} == set(PATTERNS)
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    text = f"😀 Token = '{'ab' * 12}', secret=short"
+    row = secret_spans(spark, store_corpus(tmp_path, documents=[{"doc_id": 1, "text": text}])).first()
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 0, 1)
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+
+
 def test_unseen_keys_are_found_and_identifiers_are_left_alone(spark, model):
     dice = random.Random(2)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789abcdef"]
