@@ -47,6 +47,19 @@ def test_the_distributed_svd_finds_the_leading_singular_values(spark):
     assert np.linalg.norm(matrix @ basis, axis=0) == pytest.approx(values, rel=1e-3)
 
 
+def test_the_latent_space_equals_that_of_the_whole_corpus(spark):
+    item = [f"term{at}" for at in range(24)]
+    texts = [" ".join(item[:3])] * 2000 + item[3:]
+    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, ITEMS, [(1, " ".join(item), None)])
+    (index,) = decontamination.build_indexes(docs.repartition(3), benchmark, LeakRules())
+
+    # Each of the last texts is the only one to point in its direction.
+    split = latent_space.plain_words(pa.array([" ".join(item), *texts]))
+    passages = latent_space.cut_passages(split, split.codes, len(item)).weighted(index._idf)
+    assert index._basis.shape[1] == len(set(texts))
+    assert np.linalg.norm(passages.times(index._basis), axis=1) == pytest.approx(1, abs=1e-3)
+
+
 def test_quotes_and_rewordings_are_found_and_look_alikes_are_not(spark):
     dice = random.Random(5)
     items = {number: words(f"item {number}", dice.randint(14, 70)) for number in range(60)}

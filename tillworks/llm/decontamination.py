@@ -5,10 +5,10 @@ subsequence), if a good part of them do and the item's answer stands nearby, or
 the item's words. Every such stretch is found.
 Short items, and those in scripts without spaces, are matched whole.
 
-The benchmark's passages, with a sample of the corpus as background, span a latent semantic space, in which each
+The benchmark's passages, with all of the corpus as background, span a latent semantic space, in which each
 leak is scored by cosine. The score rules nothing out: a rewording that replaces the rare words scores near zero.
 
-The corpus is read three times and never shuffled. Only an index of bounded size is broadcast: a benchmark
+The corpus is read four times and never shuffled. Only an index of bounded size is broadcast: a benchmark
 beyond ``INDEX_CHARS`` is searched one part after the other.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.exact_quotes import QuoteFinder
-from tillworks.llm.frames import broadcast_model, sample_texts
+from tillworks.llm.frames import broadcast_model
 from tillworks.llm.latent_space import (
     PASSAGE_STRIDE,
     PASSAGE_WORDS,
@@ -37,6 +37,7 @@ from tillworks.llm.latent_space import (
 from tillworks.llm.stretch_search import StretchFinder
 from tillworks.llm.words import Words, offsets_of, spans, text_udf
 from tillworks.operators.aggregates import union_all
+from tillworks.operators.joins import estimated_bytes
 from tillworks.sources.readers import empty_table
 from tillworks.sources.scratch import LoopState, materialize
 
@@ -55,12 +56,14 @@ _LEAK_TYPE = pa.struct(
     }
 )
 _BACKGROUND_SHARE = 0.02
+_BYTES_PER_FITTING_TASK = 64 * 1024 * 1024
 
 
 class LeakRules(NamedTuple):
     """The settings of the search. Overlaps are shares of a benchmark passage's words."""
 
     rank: int = 128
+    # Every document shapes the space, but together they weigh as much as this many, lest they drown the benchmark.
     background_documents: int = 200
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.45
@@ -106,25 +109,33 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 
 def build_indexes(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Iterator["BenchmarkIndex"]:
-    """One index for each part of about ``INDEX_CHARS`` of the benchmark."""
+    """One index for each part of about ``INDEX_CHARS`` of the benchmark, fitted on that part and all ``docs``."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("bigint"), "text", answer.cast("string").alias("answer"))
     items = items.where("text IS NOT NULL").distinct()
     parts = math.ceil((items.agg(F.sum(F.length(F.concat_ws(" ", *items.columns)))).first()[0] or 0) / INDEX_CHARS)
     if not parts:
         return
-    background = materialize(sample_texts(docs, rules.background_documents).select("text"))
+    background = _background(docs, rules)
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part)
         table = own.toArrow().sort_by([(name, "ascending") for name in items.columns])
         vocabulary = plain_words(table["text"].combine_chunks().cast(pa.string())).vocabulary
         if len(vocabulary):
             idf = inverse_frequencies(docs, vocabulary)
-            texts = own.select("text", F.lit(1.0)).union(background.select("text", F.lit(_BACKGROUND_SHARE)))
-            _, basis = randomized_svd(materialize(texts.toDF("text", "share")), vocabulary, idf, rules.rank)
+            texts = materialize(own.select("text", F.lit(1.0).alias("share")))
+            _, guess = randomized_svd(texts, vocabulary, idf, rules.rank)
+            _, basis = randomized_svd(texts.union(background), vocabulary, idf, rules.rank, passes=1, start=guess)
             yield BenchmarkIndex(table, vocabulary, idf, basis, rules)
 
 
+def _background(docs: DataFrame, rules: LeakRules) -> DataFrame:
+    """Every ``text`` with its ``share`` in the fit. Each task sends a whole basis, so small splits are merged."""
+    share = _BACKGROUND_SHARE * min(1.0, rules.background_documents / max(1, docs.count()))
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, estimated_bytes(docs) // _BYTES_PER_FITTING_TASK)
+    return docs.select("text", F.lit(share).alias("share")).coalesce(min(tasks, 2**31 - 1))
+
+
 class _Match(NamedTuple):
     """A benchmark passage in a text. ``start`` counts words from the first of all texts."""
 

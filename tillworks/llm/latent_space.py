@@ -1,6 +1,7 @@
 """Latent semantic analysis: overlapping passages as TF-IDF vectors, and their randomised SVD."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ PASSAGE_STRIDE = 16
 _PADDING = np.iinfo(np.int32).max
 # So many passages' term vectors fit the processor's cache.
 _ROWS_PER_STEP = 32
+# Directions this much weaker than the strongest are rounding noise.
+_NOISE = 1e-6
 
 
 class Passages(NamedTuple):
@@ -44,6 +47,18 @@ class Passages(NamedTuple):
             np.matmul(self.values[rows, None], basis.take(self.terms[rows], axis=0), out=product[rows])
         return product[:, 0]
 
+    def add_transposed_times(self, vectors: np.ndarray, total: np.ndarray) -> None:
+        """Add the product of the transpose with one vector per passage to ``total``, which has a row per term."""
+        cells = np.flatnonzero((self.values > 0) & (self.terms < len(total)))
+        by_term = np.sort(self.terms.take(cells).astype(np.int64) << 32 | cells)
+        terms, cells = by_term >> 32, by_term & 0xFFFFFFFF
+        rows, values = cells // PASSAGE_WORDS, self.values.take(cells)
+        firsts = np.flatnonzero(np.diff(terms, prepend=-1))
+        sums = np.empty((len(firsts), vectors.shape[1]), np.float32)
+        for at, (start, stop) in enumerate(pairwise([*firsts.tolist(), len(terms)])):
+            sums[at] = values[start:stop].dot(vectors.take(rows[start:stop], axis=0))
+        total[terms[firsts]] += sums
+
 
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits of each text, in lower case."""
@@ -93,13 +108,21 @@ def inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
 
 
 def randomized_svd(
-    texts: DataFrame, vocabulary: pa.Array, idf: np.ndarray, rank: int, passes: int = 3, seed: int = 0
+    texts: DataFrame,
+    vocabulary: pa.Array,
+    idf: np.ndarray,
+    rank: int,
+    passes: int = 3,
+    seed: int = 0,
+    start: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values and the term-by-rank right singular vectors of the passage matrix ``A``.
 
     ``texts`` has ``text`` and ``share``, the weight of each of its passages in ``A'A``. This is the subspace
     iteration of Halko, Martinsson and Tropp (2011): in each pass the tasks multiply their own rows of ``A`` with
     a broadcast basis and back, and only the term-by-rank sum is collected. ``A`` itself is never stored.
+    ``start`` is a guess at the vectors, which saves passes. The last pass is finished by the Nyström method, so
+    that even a single one turns the vectors towards the texts.
     """
 
     def gram_times(basis: np.ndarray) -> np.ndarray:
@@ -110,10 +133,7 @@ def randomized_svd(
             for share in batch["share"].unique():
                 for passages in _passages_of(batch["text"].filter(pc.equal(batch["share"], share)), terms):
                     passages = passages.weighted(weights)
-                    rows, cells = np.nonzero((passages.values > 0) & (passages.terms < len(total)))
-                    columns, values = passages.terms[rows, cells], passages.values[rows, cells] * share.as_py()
-                    for dimension, projected in enumerate(passages.times(current).T):
-                        total[:, dimension] += np.bincount(columns, values * projected[rows], len(total))
+                    passages.add_transposed_times(passages.times(current) * share.as_py(), total)
 
         product = sum_arrays(texts.select("text", "share"), basis.shape, multiply)
         shared.destroy()
@@ -121,12 +141,15 @@ def randomized_svd(
 
     width = min(rank + 10, len(vocabulary))
     product = np.random.default_rng(seed).standard_normal((len(vocabulary), width))
+    if start is not None:
+        product[:, : start.shape[1]] = start[:-1]
     for _ in range(passes):
         basis = np.linalg.qr(product).Q
         product = gram_times(basis)
     squares, rotation = np.linalg.eigh(basis.T @ product)
-    best = np.argsort(-squares)[:rank]
-    return np.sqrt(np.maximum(squares[best], 0)), _with_other_words(basis @ rotation[:, best])
+    clear = squares > _NOISE * squares.max()
+    vectors, values, _ = np.linalg.svd(product @ (rotation[:, clear] / np.sqrt(squares[clear])), full_matrices=False)
+    return values[:rank], _with_other_words(vectors[:, :rank])
 
 
 def _passages_of(texts: pa.Array, vocabulary: pa.Array) -> Iterator[Passages]:
