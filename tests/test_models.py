@@ -206,6 +206,37 @@ def test_recommendations_equal_a_scoring_of_every_product(spark, monkeypatch):
     assert result.score.to_numpy() == pytest.approx(scores[result.customer_id, result.product_id])
 
 
+def test_shared_best_sellers_are_scored_exactly_without_a_row_per_step(spark, monkeypatch):
+    dice, products = np.random.default_rng(1), 400
+    timelines = [np.append(0, 1 + dice.choice(products - 1, dice.integers(0, 30), False)) for _ in range(500)]
+    timelines.append(dice.permutation(products)[:350])
+    links, owned = np.zeros((products, products)), np.zeros((len(timelines), products))
+    for customer, timeline in enumerate(timelines):
+        owned[customer, timeline] = 1
+        for distance in (1, 2):
+            np.add.at(links, (timeline[:-distance], timeline[distance:]), 1)
+    links += links.T
+    scores = owned @ (links / (links.sum(1, keepdims=True) + recommendations.PRIOR_LINKS)) + owned.sum(0) / owned.sum()
+    scores[owned == 1] = 0
+
+    joined, join = [], recommendations.join_dimension
+
+    def recorded_join(*arguments):
+        joined.append(join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(recommendations, "join_dimension", recorded_join)
+    # Only the last customer is then too large for a block.
+    monkeypatch.setattr(recommendations, "LARGE_CUSTOMER_STEPS", 10_000, raising=False)
+    days = pd.date_range("2025-01-01", periods=products).date
+    rows = [(key, int(product), day) for key, timeline in enumerate(timelines) for product, day in zip(timeline, days)]
+    result = local(recommendations.recommend(frame(spark, "customer_id bigint, product_id bigint, day date", rows)))
+    result = result.sort_values(["customer_id", "rank_no"])
+    assert result.score.to_numpy() == pytest.approx(-np.sort(-scores)[:, :10].ravel())
+    assert result.score.to_numpy() == pytest.approx(scores[result.customer_id, result.product_id])
+    assert max(table.count() for table in joined) <= np.count_nonzero(links)
+
+
 def test_a_very_long_timeline_links_only_true_neighbours(spark, as_if_large):
     owned = spark.range(25_000).selectExpr("1 AS customer_id", "id AS product_id", "DATE '1950-01-01' + int(id) AS day")
     distances = recommendations.step_chances(owned).groupBy(F.expr("target - product_id")).count()

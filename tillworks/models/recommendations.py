@@ -7,7 +7,8 @@ keeps the model linear in the purchases, however much one customer buys.
 
 A best-seller is linked with nearly every product, so following all steps of all customers would cost about
 customers times products. The steps are therefore followed from the likeliest down, and only as far as a
-customer's list could still change. No step is dropped from the scores.
+customer's list could still change. No step is dropped from the scores. Steps are added up in blocks of
+customers; only those of a customer who is too large for a block become rows, which any number of tasks can share.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import named
 from tillworks.functions.numeric import or_zero
 from tillworks.models.holdout import days_before_last
+from tillworks.models.step_blocks import block_finalists
 from tillworks.operators.aggregates import union_all
 from tillworks.operators.graph import both_ways
-from tillworks.operators.joins import join_dimension
+from tillworks.operators.joins import join_dimension, store_if_shuffled
 from tillworks.operators.ordering import top_k_rows, with_row_number, with_running_total
 from tillworks.plans.customers.value import dated_purchases
 from tillworks.sources.scratch import checkpoint, materialize
@@ -31,10 +33,11 @@ PRIOR_LINKS = 5
 # Popularity weighs as much as this many owned products.
 POPULARITY_WEIGHT = 1.0
 
-# These three change only the work. The first round follows the steps of at least this chance.
+# These four change only the work. The first round follows as many steps of a product as could have this chance.
 FIRST_CHANCE = 1 / 256
 DEEPENING = 16
 FINALISTS_PER_PICK = 3
+LARGE_CUSTOMER_STEPS = 2_000_000
 
 
 def recommend(history: DataFrame, count: int = 10) -> DataFrame:
@@ -44,16 +47,21 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     """
     owned = materialize(history.groupBy("customer_id", "product_id").agg(F.min("day").alias("day")))
     popular = materialize(_popularity(owned))
-    targets = popular.selectExpr("product_id AS target", "popularity")
+    targets = popular.selectExpr("product_id AS target", "place", "popularity")
     steps = materialize(join_dimension(materialize(step_chances(owned)), targets, "target"))
 
-    lists, least_chance = [], FIRST_CHANCE
-    while not lists or not owned.isEmpty():
-        ranked = materialize(_rank(owned, steps, popular, least_chance, count))
+    lists, depth, places = [], round(1 / FIRST_CHANCE), FINALISTS_PER_PICK * count
+    while True:
+        ranked = materialize(_rank(owned, steps, popular, depth, places, count))
         lists.append(ranked.where("settled"))
-        unsettled = ranked.where("NOT settled AND rank_no = 1").select("customer_id")
+        unsettled = materialize(ranked.where("NOT settled AND rank_no = 1").select("customer_id"))
+        if unsettled.isEmpty():
+            break
         owned = materialize(join_dimension(owned, unsettled, "customer_id", "left_semi"))
-        least_chance /= DEEPENING
+        origins = materialize(owned.select("product_id").distinct())
+        steps = materialize(join_dimension(steps, origins, "product_id", "left_semi"))
+        # More finalists settle a close race without following a best-seller's steps to their end.
+        depth, places = depth * DEEPENING, places * DEEPENING
     return union_all(lists).select("customer_id", "rank_no", "product_id", "score")
 
 
@@ -66,23 +74,27 @@ def step_chances(owned: DataFrame) -> DataFrame:
         timelines.selectExpr("customer_id", "product_id AS target", "position"), ["customer_id", "position"]
     )
     links = materialize(both_ways(neighbours).groupBy("source", "target").count())
-    totals = links.groupBy("source").agg(F.sum("count").alias("total"))
+    totals = materialize(links.groupBy("source").agg(F.sum("count").alias("total")))
     return join_dimension(links, totals, "source").selectExpr(
         "source AS product_id", "target", f"count / (total + {PRIOR_LINKS}) AS chance"
     )
 
 
-def _rank(owned: DataFrame, steps: DataFrame, popular: DataFrame, least_chance: float, count: int) -> DataFrame:
+def _rank(owned: DataFrame, steps: DataFrame, popular: DataFrame, depth: int, places: int, count: int) -> DataFrame:
     """Choose finalists by the likely steps, complete their scores, and say whether the list is ``settled``.
 
     The unlikely steps can add at most a customer's ``slack`` to any product. A list is settled if even that
-    would not lift a product from behind the last finalist into it.
+    would not lift a product from behind the last finalist into it. Fewer finalists than ``places`` mean that no
+    other product is in the running.
     """
-    places = FINALISTS_PER_PICK * count
-    likely, unlikely = steps.where(F.col("chance") >= least_chance), steps.where(F.col("chance") < least_chance)
-    finalists = materialize(_finalists(owned, likely, popular, places))
-    leftovers = materialize(unlikely.groupBy("product_id").agg(F.max("chance").alias("leftover")))
-    origins = materialize(join_dimension(owned, leftovers, "product_id", "inner"))
+    cuts = materialize(_cuts(steps, depth))
+    leftovers = materialize(cuts.select("product_id", "leftover").dropna())
+    marked = store_if_shuffled(join_dimension(steps, leftovers, "product_id"), leftovers)
+    likely, unlikely = marked.where("leftover IS NULL OR chance > leftover"), marked.where("chance <= leftover")
+    products = materialize(popular.select("product_id", "place").join(cuts, "product_id", "left"))
+    held = materialize(join_dimension(owned.select("customer_id", "product_id"), products, "product_id"))
+    finalists = materialize(_contenders(held, likely, popular, places, count))
+    origins = held.select("customer_id", "product_id", "leftover").where(F.isnotnull("leftover"))
 
     shortlists = materialize(finalists.groupBy("customer_id").agg(F.collect_list("product_id").alias("targets")))
     asked = join_dimension(origins, shortlists, "customer_id", "inner").withColumn("target", F.explode("targets"))
@@ -104,6 +116,33 @@ def _rank(owned: DataFrame, steps: DataFrame, popular: DataFrame, least_chance:
     )
 
 
+def _cuts(steps: DataFrame, depth: int) -> DataFrame:
+    """How many steps of each product are ``followed``, at most ``depth``, and the best chance that is ``leftover``."""
+    # A product has few distinct chances, however many steps it has.
+    levels = steps.groupBy("product_id", "chance").count()
+    reach = F.sum("count").over(Window.partitionBy("product_id").orderBy(F.desc("chance")))
+    figures = named(followed=F.expr("sum(if(likely, count, 0))"), leftover=F.expr("max(if(likely, NULL, chance))"))
+    return levels.withColumn("likely", reach <= depth).groupBy("product_id").agg(*figures)
+
+
+def _contenders(held: DataFrame, steps: DataFrame, popular: DataFrame, places: int, count: int) -> DataFrame:
+    """Up to ``places`` finalists for each customer, from blocks or, for the largest customers, from rows."""
+    work = or_zero(F.sum("followed")) + F.count("*") + places
+    loads = materialize(held.groupBy("customer_id").agg(work.alias("work")))
+    is_large = F.col("work") > LARGE_CUSTOMER_STEPS
+    large = materialize(loads.where(is_large).select("customer_id"))
+    total, any_large = loads.agg(F.sum(F.when(~is_large, F.col("work"))), F.max(is_large)).first()
+
+    priors = popular.select("place", (F.col("popularity") * POPULARITY_WEIGHT).alias("prior"))
+    usual = join_dimension(held, large, "customer_id", "left_anti") if any_large else held
+    placed = materialize(block_finalists(usual, steps, priors, total or 0, count, places))
+    found = [join_dimension(placed, popular.select("place", "product_id"), "place").drop("place")]
+    if any_large:
+        owned = join_dimension(held.select("customer_id", "product_id"), large, "customer_id", "left_semi")
+        found.append(_finalists(materialize(owned), steps, popular, places))
+    return union_all(found)
+
+
 def _finalists(owned: DataFrame, steps: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     """Each customer's ``count`` best unowned products by these steps, with their score ``so_far``.
 
