@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, physical_plan, tuples
 from tillworks.models import anomalies, forecast, profit, recommendations, repeat_purchase, segments
 from tillworks.plans.daily.series import daily_units_baseline, normal_units
 from tillworks.sources.tables import read_table, read_tables
@@ -259,3 +259,20 @@ def test_every_odd_transaction_gets_one_finite_score(spark, awkward_dir):
     delivered = pd.read_parquet(f"{awkward_dir}/shop_transactions.parquet")
     assert sorted(result.transaction_id) == sorted(set(delivered.transaction_id))
     assert np.isfinite(result.score).all()
+
+
+def test_large_histories_are_joined_without_sorting_the_transactions(spark, as_if_large):
+    amounts = np.array([10.0, 11.0, 9.0, 12.0, 1000.0])
+    sale = {"customer_id": 1, "product_id": 2, "quantity": 1, "batch_no": 1}
+    rows = [sale | {"transaction_id": str(key), "amount": amount} for key, amount in enumerate(amounts)]
+    transactions = frame(spark, "shop_transactions", [*rows, rows[0] | {"amount": 77.0, "batch_no": 0}])
+    products, customers = frame(spark, "shop_products", [(2, "toys", 10.0)]), frame(spark, "shop_customers", [])
+    scored = anomalies.anomaly_scores(transactions, products, customers)
+    assert "Sort" not in physical_plan(scored)
+
+    logs, weight = np.log(amounts), len(amounts) - 1 + anomalies.PRIOR_ROWS
+    others = np.array([np.delete(logs, at) for at in range(len(logs))])
+    mean = (others.sum(1) + anomalies.PRIOR_ROWS * logs.mean()) / weight
+    variance = (others.var(1) * others.shape[1] + anomalies.PRIOR_ROWS * logs.var()) / weight
+    expected = [(str(key), signal, signal) for key, signal in enumerate(((logs - mean) / np.sqrt(variance)).tolist())]
+    assert_same_rows(scored.select("transaction_id", "price_signal", "spend_signal"), expected)

@@ -3,6 +3,9 @@
 Every signal is on the scale of standard deviations. What is usual is learned from sums alone, so a
 best-seller or a very busy customer costs no more than any other. A transaction is left out of its own
 baseline, and a product or customer with little history borrows from the whole table.
+
+A transaction is shuffled three times: by its id, its customer and its product. Each history is turned into
+signals as soon as it is joined, so its sums never travel on with the rows.
 """
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,7 +15,7 @@ from tillworks.functions.columns import named, named_struct
 from tillworks.functions.dates import days_between
 from tillworks.functions.numeric import finite, or_zero, share_of
 from tillworks.operators.cleaning import dedup_last
-from tillworks.operators.joins import join_dimension, join_star
+from tillworks.operators.joins import join_dimension, store_if_shuffled
 from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import read_tables
 
@@ -41,42 +44,46 @@ def anomaly_scores(transactions: DataFrame, products: DataFrame, customers: Data
     * ``spend_signal``: the amount, against what the customer usually spends.
     * ``record_signal``: a missing amount or quantity, or a purchase before the customer signed up.
     """
-    measured = materialize(_measure_current(transactions, products))
-    moments = {name: named_struct(mean=F.avg(name), variance=F.var_pop(name)) for name, _ in _DEVIATIONS.values()}
+    shown = ("transaction_id", "batch_no", "customer_id", "product_id", "quantity", "amount", "ts")
+    # Ids are most of the table, and the default codec hardly shrinks random text.
+    current = materialize(dedup_last(transactions.select(*shown), "transaction_id", "batch_no"), compression="zstd")
+    prices = products.select("product_id", "price")
+    sizes = current.select("customer_id", "product_id", "quantity", "amount")
+    measured = store_if_shuffled(join_dimension(sizes, prices, "product_id"), prices).withColumns(_measures())
+    moments = {name: named_struct(mean=F.avg(name), variance=F.var_pop(name)) for name in _measures()}
     overall = measured.agg(*named(**moments)).first()
-    customer_history = _history(measured, "customer_id").join(customers.drop("loyalty_tier"), "customer_id", "left")
-    histories = {"product_id": _history(measured, "product_id"), "customer_id": customer_history}
-    compared = join_star(measured, {key: materialize(history) for key, history in histories.items()})
 
-    signals = {name: _deviation(measure, overall[measure]) for name, (measure, _) in _DEVIATIONS.items()}
-    signals["record_signal"] = (
+    def compared(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
+        history = materialize(_history(measured, key).join(listed, key, "left"))
+        own = {name: _deviation(measure, overall[measure]) for name, (measure, by) in _DEVIATIONS.items() if by == key}
+        return join_dimension(rows, history, key, count_on=current, growing=True).withColumns(own)
+
+    record_signal = (
         F.when(finite("amount").isNull() | F.isnull("quantity"), MISSING_VALUE_SIGNAL)
         .when(days_between("ts", "signup_date") < 0, BEFORE_SIGNUP_SIGNAL)
         .otherwise(0.0)
     )
+    by_customer = compared(current, "customer_id", customers.select("customer_id", "signup_date"))
+    by_both = compared(by_customer.withColumn("record_signal", record_signal), "product_id", prices)
+    signals = [*_DEVIATIONS, "record_signal"]
     strongest = F.greatest(
         *(named_struct(size=F.abs(name), reason=F.lit(name.removesuffix("_signal"))) for name in signals)
     )
-    shown = ("transaction_id", "batch_no", "customer_id", "product_id", "quantity", "amount", "ts")
     return (
-        compared.select(*shown, *named(**signals))
+        by_both.select(*shown, *signals)
         .withColumns({"score": F.sqrt(sum(F.pow(name, 2) for name in signals)), "reason": strongest["reason"]})
         .withColumn("needs_review", F.col("score") >= REVIEW_SCORE)
     )
 
 
-def _measure_current(transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """Current rows with the logarithms of their sizes, so that a refund is judged like the sale it mirrors."""
-    current = dedup_last(transactions, "transaction_id", "batch_no")
-    priced = join_dimension(current, products.select("product_id", "price"), "product_id", count_on=transactions)
+def _measures() -> dict[str, Column]:
+    """The logarithms of a priced row's sizes, so that a refund is judged like the sale it mirrors."""
     amount, quantity = F.abs(finite("amount")), F.abs(F.col("quantity").cast("int"))
-    return priced.withColumns(
-        {
-            "log_markup": F.log(share_of(amount, quantity * finite("price"))),
-            "log_quantity": F.log(quantity),
-            "log_amount": F.log(amount),
-        }
-    )
+    return {
+        "log_markup": F.log(share_of(amount, quantity * finite("price"))),
+        "log_quantity": F.log(quantity),
+        "log_amount": F.log(amount),
+    }
 
 
 def _history(measured: DataFrame, key: str) -> DataFrame:
@@ -89,7 +96,7 @@ def _history(measured: DataFrame, key: str) -> DataFrame:
 
 
 def _deviation(measure: str, overall: Row) -> Column:
-    value, sums = F.col(measure), F.col(f"{measure}_sums")
+    value, sums = _measures()[measure], F.col(f"{measure}_sums")
     others = or_zero(sums["rows"] - 1)
     total, squares = or_zero(sums["total"] - value), or_zero(sums["squares"] - value * value)
     mean = (total + PRIOR_ROWS * (overall.mean or 0.0)) / (others + PRIOR_ROWS)

@@ -51,6 +51,7 @@ def join_dimension(
     *,
     match_nulls: bool = False,
     count_on: DataFrame | None = None,
+    growing: bool = False,
 ) -> DataFrame:
     """Equi-join that returns the fact's columns followed by the dimension's other columns.
 
@@ -59,19 +60,22 @@ def join_dimension(
     salted over several tasks, and only those keys' dimension rows are copied.
 
     ``match_nulls`` lets a null key match a null key. ``count_on`` is a frame with the fact's keys on
-    which they are cheaper to count.
+    which they are cheaper to count. ``growing`` is for a dimension that grows with the fact, such as its own
+    totals per key: at any size each task hashes its share of the dimension, so the fact is neither sorted nor spilled.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
     keys = as_names(on)
-    if fits_broadcast(dimension):
+    if not growing and fits_broadcast(dimension):
         return _join(fact, F.broadcast(dimension), keys, how, match_nulls)
-    if fits_broadcast(fact):
+    if not growing and fits_broadcast(fact):
         # So few rows cannot overload a task.
         return _join(fact, dimension, keys, how, match_nulls)
 
     hot = hot_keys(fact if count_on is None else count_on, keys)
     salted_dimension = copy_per_salt(dimension, fact.select(*keys).schema, hot)
+    if growing:
+        salted_dimension = salted_dimension.hint("shuffle_hash")
     return _join(with_salt(fact, keys, hot), salted_dimension, [*keys, SALT], how, match_nulls).drop(SALT)
 
 

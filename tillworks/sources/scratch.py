@@ -76,15 +76,15 @@ def checkpoint_for_joins(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return in_session(checkpoint(fixed.repartition(*keys).sortWithinPartitions(*keys)), df.sparkSession)
 
 
-def materialize(df: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+def materialize(df: DataFrame, folder: OwnFolder | None = None, compression: str | None = None) -> DataFrame:
     """Compute a frame once into a scratch Parquet table.
 
     Unlike a checkpoint, the table has a measured size, so later joins can tell whether it may be
-    broadcast, and later readers scan only the columns they need.
+    broadcast, and later readers scan only the columns they need. ``compression`` replaces the session's codec.
     """
     spark = df.sparkSession
     path = f"{(folder or own_scratch_folder(spark, 'table')).path}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
