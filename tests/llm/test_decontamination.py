@@ -104,6 +104,21 @@ def test_rewordings_of_the_rarest_words_equal_a_check_of_every_stretch(spark):
     assert_same_rows(found.select("doc_id", "item_id", "overlap"), expected)
 
 
+def test_the_latent_search_alone_finds_quotes_rewordings_and_answered_reorderings(spark):
+    items = {key: [f"term{key}x{at}" for at in range(24)] for key in range(8)}
+    texts, expected = [], []
+    for key, item in items.items():
+        reworded = [f"other{at}" if at % 4 == 1 else word for at, word in enumerate(item)]
+        leaks, harmless = [item, reworded, [*item[::-1], f"answer{key}"]], [item[::-1], [f"answer{key}"]]
+        texts += [f"{prose(key, 7 * key)} {' '.join(planted)} {prose(-key, 40)}" for planted in leaks + harmless]
+        expected += [[key]] * len(leaks) + [[]] * len(harmless)
+    benchmark = frame(spark, ITEMS, [(key, " ".join(item), f"answer{key}") for key, item in items.items()])
+    (index,) = decontamination.build_indexes(documents(spark, enumerate(texts)), benchmark, LeakRules())
+
+    index._finder.stretches = lambda numbers, offsets: []
+    assert [[leak["item_id"] for leak in found] for found in index.search(pa.array(texts)).to_pylist()] == expected
+
+
 def test_a_partial_quote_is_found_at_every_offset(spark):
     item = [f"term{at}" for at in range(75)]
     quotes = [item[start : start + size] for size in (12, 13, 19, 21) for start in range(len(item) - size + 1)]

@@ -1,21 +1,23 @@
 """Finding benchmark items in a corpus, whether quoted or reworded.
 
-A stretch of a document counts as a leak if most words of a benchmark passage occur there in order (longest common
-subsequence), if a good part of them do and the item's answer stands nearby, or if it quotes a long unbroken run of
-the item's words. Every such stretch is found.
-Short items, and those in scripts without spaces, are matched whole.
+The benchmark's passages, with all of the corpus as background, span a latent semantic space. Every passage of every
+document is folded into that space and compared with the benchmark's by cosine. A candidate counts as a leak if most
+words of the benchmark passage occur there in order (longest common subsequence), if a good part of them do and the
+item's answer stands nearby, or if it quotes a long unbroken run of the item's words. A very similar candidate with
+the answer nearby may have the words in any order.
 
-The benchmark's passages, with all of the corpus as background, span a latent semantic space, in which each
-leak is scored by cosine. The score rules nothing out: a rewording that replaces the rare words scores near zero.
+A rewording that replaces the rare words has a cosine near zero, so an exact search follows for the stretches in
+order that the cosine passed over. Short items, and those in scripts without spaces, are matched whole.
 
-The corpus is read four times and never shuffled. Only an index of bounded size is broadcast: a benchmark
+The corpus is read three times and never shuffled. Only an index of bounded size is broadcast: a benchmark
 beyond ``INDEX_CHARS`` is searched one part after the other.
 """
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,16 +27,8 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.exact_quotes import QuoteFinder
 from tillworks.llm.frames import broadcast_model
-from tillworks.llm.latent_space import (
-    PASSAGE_STRIDE,
-    PASSAGE_WORDS,
-    cut_passages,
-    inverse_frequencies,
-    plain_words,
-    randomized_svd,
-    term_numbers,
-)
-from tillworks.llm.stretch_search import StretchFinder
+from tillworks.llm.latent_space import PASSAGE_STRIDE, PASSAGE_WORDS, cut_passages, fit_space, plain_words, term_numbers
+from tillworks.llm.stretch_search import StretchFinder, stretch_width
 from tillworks.llm.words import Words, offsets_of, spans, text_udf
 from tillworks.operators.aggregates import union_all
 from tillworks.operators.joins import estimated_bytes
@@ -55,6 +49,7 @@ _LEAK_TYPE = pa.struct(
         "word_offset": pa.int64(),
     }
 )
+_SCORES_PER_STEP = 1_000_000
 _BACKGROUND_SHARE = 0.02
 _BYTES_PER_FITTING_TASK = 64 * 1024 * 1024
 
@@ -73,6 +68,9 @@ class LeakRules(NamedTuple):
     min_run: int = 13
     # A whole quote of a short item needs so many characters, or else the item's given answer beside it.
     min_chars: int = 30
+    # The latent similarity that makes a passage a candidate, and that from which its word order need not be kept.
+    min_similarity: float = 0.25
+    min_reordered_similarity: float = 0.6
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -122,10 +120,8 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> It
         table = own.toArrow().sort_by([(name, "ascending") for name in items.columns])
         vocabulary = plain_words(table["text"].combine_chunks().cast(pa.string())).vocabulary
         if len(vocabulary):
-            idf = inverse_frequencies(docs, vocabulary)
             texts = materialize(own.select("text", F.lit(1.0).alias("share")))
-            _, guess = randomized_svd(texts, vocabulary, idf, rules.rank)
-            _, basis = randomized_svd(texts.union(background), vocabulary, idf, rules.rank, passes=1, start=guess)
+            idf, basis = fit_space(texts, background, vocabulary, rules.rank)
             yield BenchmarkIndex(table, vocabulary, idf, basis, rules)
 
 
@@ -146,6 +142,15 @@ class _Match(NamedTuple):
     answered: bool
 
 
+class _Candidates(NamedTuple):
+    """Pairs of a benchmark passage and a text's passage, given by its start, that are close in the latent space."""
+
+    passages: np.ndarray
+    texts: np.ndarray
+    starts: np.ndarray
+    similarities: np.ndarray
+
+
 class BenchmarkIndex:
     """The passages of some benchmark items as latent vectors, and their words for the exact checks."""
 
@@ -178,7 +183,7 @@ class BenchmarkIndex:
         words = plain_words(texts)
         numbers = term_numbers(words, self._vocabulary)
         best: dict[tuple[int, int], _Match] = {}
-        for match in chain(self._overlaps(words, numbers), self._whole_quotes(words)):
+        for match in self._matches(words, numbers):
             key = match.text, self._item_of[match.passage]
             best[key] = max(best.get(key, match), match, key=lambda m: (m.overlap, m.answered, -m.passage, m.start))
 
@@ -189,13 +194,57 @@ class BenchmarkIndex:
             found[match.text].append((match.overlap, item_id, round(similarity, 3), match.answered, offset))
         return pa.array(found, pa.list_(_LEAK_TYPE))
 
-    def _overlaps(self, words: Words, numbers: np.ndarray) -> Iterator[_Match]:
+    def _matches(self, words: Words, numbers: np.ndarray) -> Iterator[_Match]:
+        """The latent candidates that pass the checks, and then the exact matches that were not among them."""
+        checked = set()
+        for candidates in self._candidates(words, numbers):
+            stretches = set(self._finder.stretches_in(_regions(candidates, words), numbers)) - checked
+            yield from self._overlaps(words, numbers, sorted(stretches))
+            yield from self._reorderings(words, numbers, candidates)
+            checked |= stretches
+        rest = (stretch for stretch in self._finder.stretches(numbers, words.offsets) if stretch not in checked)
+        yield from self._overlaps(words, numbers, rest)
+        yield from self._whole_quotes(words)
+
+    def _candidates(self, words: Words, numbers: np.ndarray) -> Iterator[_Candidates]:
+        """Fold every passage into the latent space, and pick candidates from blocks of the cosine matrix."""
+        passages = cut_passages(words, numbers, len(self._vocabulary)).weighted(self._idf)
+        vectors, step = passages.times(self._basis), max(1, _SCORES_PER_STEP // len(self._targets))
+        for first in range(0, len(vectors), step):
+            scores = vectors[first : first + step] @ self._targets.T
+            rows, targets = np.divmod(np.flatnonzero(scores >= self._rules.min_similarity), len(self._targets))
+            texts, starts = passages.texts[first + rows], passages.starts[first + rows]
+            yield _Candidates(targets, texts, starts, scores[rows, targets])
+
+    def _reorderings(self, words: Words, numbers: np.ndarray, candidates: _Candidates) -> Iterator[_Match]:
+        """The very similar candidates that hold most words of their passage in any order, with the answer nearby."""
+        rules = self._rules
+        close = candidates.similarities >= rules.min_reordered_similarity
+        for passage, text, start, _ in zip(*(column[close].tolist() for column in candidates)):
+            wanted = self._terms[passage]
+            stretch = numbers[start : min(start + PASSAGE_WORDS, words.offsets[text + 1])].tolist()
+            shared = (Counter(wanted) & Counter(stretch)).total()
+            if shared < rules.min_words or shared / len(wanted) < rules.min_overlap:
+                continue
+            # With enough words in order, it is one of the overlaps.
+            common = common_subsequence(wanted, stretch)
+            if common < self._needed[passage] and self._answered(words, self._item_of[passage], text, start):
+                yield _Match(text, passage, start, common / len(wanted), True)
+
+    def _answered(self, words: Words, item: int, text: int, start: int) -> bool:
+        """Whether the item's answer stands near this place of the text."""
+        reach = self._item_words[item] + self._answers[item].count(" ") + 4 * PASSAGE_WORDS
+        low, high = max(words.offsets[text], start - 2 * PASSAGE_WORDS), min(words.offsets[text + 1], start + reach)
+        nearby = words.vocabulary.take(words.codes[low:high]).to_numpy(zero_copy_only=False)
+        return f" {self._answers[item]} " in f" {' '.join(nearby)} "
+
+    def _overlaps(self, words: Words, numbers: np.ndarray, stretches: Iterable[tuple]) -> Iterator[_Match]:
         """The stretches that share enough words with a passage, or a long run with its item.
 
         Those that overlap less than an earlier one of their text and item are left out.
         """
         rules, reached = self._rules, {}
-        for passage, text, start, stop in self._finder.stretches(numbers, words.offsets):
+        for passage, text, start, stop in stretches:
             wanted, stretch, item = self._terms[passage], numbers[start:stop].tolist(), self._item_of[passage]
             common = common_subsequence(wanted, stretch)
             overlap = common / len(wanted)
@@ -205,10 +254,7 @@ class BenchmarkIndex:
             if common < self._needed[passage] and not quoted:
                 continue
 
-            reach = self._item_words[item] + self._answers[item].count(" ") + 4 * PASSAGE_WORDS
-            low, high = max(words.offsets[text], start - 2 * PASSAGE_WORDS), min(words.offsets[text + 1], start + reach)
-            nearby = words.vocabulary.take(words.codes[low:high]).to_numpy(zero_copy_only=False)
-            answered = f" {self._answers[item]} " in f" {' '.join(nearby)} "
+            answered = self._answered(words, item, text, start)
             if quoted or overlap >= (rules.min_overlap_with_answer if answered else rules.min_overlap):
                 reached[text, item] = overlap
                 yield _Match(text, passage, start, overlap, answered)
@@ -243,6 +289,14 @@ def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
     return len(first) - row.bit_count()
 
 
+def _regions(candidates: _Candidates, words: Words) -> np.ndarray:
+    """Rows of passage, text, first start, last start and last stop of the stretches around each candidate."""
+    passages, texts, starts, _ = candidates
+    lows, ends = np.maximum(words.offsets[texts], starts - PASSAGE_STRIDE), words.offsets[texts + 1]
+    lasts = np.minimum(ends, starts + PASSAGE_WORDS) - 1
+    return np.column_stack([passages, texts, lows, lasts, np.minimum(ends, lasts + stretch_width(PASSAGE_WORDS))])
+
+
 def _opens_with_run(text: np.ndarray, item: list[int], size: int) -> bool:
     """Whether the first ``size`` words of the text are consecutive words of the item."""
     run = text[:size].tolist()

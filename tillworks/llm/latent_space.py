@@ -20,6 +20,7 @@ _PADDING = np.iinfo(np.int32).max
 _ROWS_PER_STEP = 32
 # Directions this much weaker than the strongest are rounding noise.
 _NOISE = 1e-6
+_SPARE_DIMENSIONS = 10
 
 
 class Passages(NamedTuple):
@@ -41,11 +42,16 @@ class Passages(NamedTuple):
 
     def times(self, basis: np.ndarray) -> np.ndarray:
         """The product with a dense term-by-dimension matrix."""
-        product = np.empty((len(self.terms), 1, basis.shape[1]), np.float32)
+        # A row's terms are sorted, so the cells that add nothing come last. Rows of like width are taken together.
+        widths = (self.terms < len(basis) - (not basis[-1].any())).sum(axis=1, dtype=np.uint8)
+        order = np.argsort(widths, kind="stable")
+        terms, values, widths = self.terms[order], self.values[order, None], widths[order].tolist()
+        product = np.empty((len(terms), basis.shape[1]), np.float32)
         for first in range(0, len(product), _ROWS_PER_STEP):
             rows = slice(first, first + _ROWS_PER_STEP)
-            np.matmul(self.values[rows, None], basis.take(self.terms[rows], axis=0), out=product[rows])
-        return product[:, 0]
+            width = widths[rows][-1]
+            product[order[rows]] = (values[rows, :, :width] @ basis.take(terms[rows, :width], axis=0))[:, 0]
+        return product
 
     def add_transposed_times(self, vectors: np.ndarray, total: np.ndarray) -> None:
         """Add the product of the transpose with one vector per passage to ``total``, which has a row per term."""
@@ -95,57 +101,89 @@ def cut_passages(words: Words, numbers: np.ndarray, vocabulary_size: int) -> Pas
 
 def inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """The inverse passage frequency of each term over all of ``docs``. A last entry, their mean, is for other words."""
-    shared = broadcast_model(docs, vocabulary)
-
-    def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for passages in _passages_of(batch["text"], shared.value):
-            total[:-1] += np.bincount(passages.terms[passages.values > 0], minlength=len(total))[:-1]
-            total[-1] += len(passages.terms)
-
-    counts = sum_arrays(docs.select("text"), (len(vocabulary) + 1,), count)
-    idf = np.log1p((counts[-1] + 1) / (counts[:-1] + 1))
-    return np.append(idf, idf.mean()).astype(np.float32)
+    return _weights(_passage_counts(docs, vocabulary))
 
 
 def randomized_svd(
-    texts: DataFrame,
-    vocabulary: pa.Array,
-    idf: np.ndarray,
-    rank: int,
-    passes: int = 3,
-    seed: int = 0,
-    start: np.ndarray | None = None,
+    texts: DataFrame, vocabulary: pa.Array, idf: np.ndarray, rank: int, passes: int = 3, seed: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values and the term-by-rank right singular vectors of the passage matrix ``A``.
 
     ``texts`` has ``text`` and ``share``, the weight of each of its passages in ``A'A``. This is the subspace
     iteration of Halko, Martinsson and Tropp (2011): in each pass the tasks multiply their own rows of ``A`` with
     a broadcast basis and back, and only the term-by-rank sum is collected. ``A`` itself is never stored.
-    ``start`` is a guess at the vectors, which saves passes. The last pass is finished by the Nyström method, so
-    that even a single one turns the vectors towards the texts.
     """
+    product = _random_directions(len(vocabulary), rank, seed)
+    for _ in range(passes):
+        basis = np.linalg.qr(product).Q
+        product, _ = _gram_times(texts, vocabulary, idf, basis)
+    return _leading_vectors(basis, product, rank)
 
-    def gram_times(basis: np.ndarray) -> np.ndarray:
-        shared = broadcast_model(texts, (vocabulary, idf, _with_other_words(basis)))
 
-        def multiply(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            terms, weights, current = shared.value
-            for share in batch["share"].unique():
-                for passages in _passages_of(batch["text"].filter(pc.equal(batch["share"], share)), terms):
-                    passages = passages.weighted(weights)
-                    passages.add_transposed_times(passages.times(current) * share.as_py(), total)
+def fit_space(items: DataFrame, corpus: DataFrame, vocabulary: pa.Array, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The corpus's inverse frequencies, and the singular vectors of all passages of both tables, in one corpus scan.
 
-        product = sum_arrays(texts.select("text", "share"), basis.shape, multiply)
-        shared.destroy()
-        return product
+    Both have ``text`` and ``share``. The few ``items`` alone give the directions to start from, and the weights by
+    which passages are scaled to unit length. The scan also counts the terms, and its sum is then reweighted.
+    """
+    rough = inverse_frequencies(items, vocabulary)
+    _, guess = randomized_svd(items, vocabulary, rough, rank)
+    start = _random_directions(len(vocabulary), rank, seed=1)
+    start[:, : guess.shape[1]] = guess[:-1]
+    basis = np.linalg.qr(start).Q
+    product, counts = _gram_times(items.union(corpus), vocabulary, rough, basis)
+    idf = _weights(counts - _passage_counts(items, vocabulary))
+    scale = (idf / rough)[:-1, None]
+    return idf, _leading_vectors(basis / scale, product * scale, rank)[1]
+
+
+def _passage_counts(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """The number of passages with each term, and last the number of all passages."""
+    shared = broadcast_model(docs, vocabulary)
 
-    width = min(rank + 10, len(vocabulary))
-    product = np.random.default_rng(seed).standard_normal((len(vocabulary), width))
-    if start is not None:
-        product[:, : start.shape[1]] = start[:-1]
-    for _ in range(passes):
-        basis = np.linalg.qr(product).Q
-        product = gram_times(basis)
+    def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for passages in _passages_of(batch["text"], shared.value):
+            _add_counts(passages, total)
+
+    return sum_arrays(docs.select("text"), (len(vocabulary) + 1,), count)
+
+
+def _add_counts(passages: Passages, total: np.ndarray) -> None:
+    total[:-1] += np.bincount(passages.terms[passages.values > 0], minlength=len(total))[:-1]
+    total[-1] += len(passages.terms)
+
+
+def _weights(counts: np.ndarray) -> np.ndarray:
+    idf = np.log1p((counts[-1] + 1) / (counts[:-1] + 1))
+    return np.append(idf, idf.mean()).astype(np.float32)
+
+
+def _random_directions(terms: int, rank: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((terms, min(rank + _SPARE_DIMENSIONS, terms)))
+
+
+def _gram_times(
+    texts: DataFrame, vocabulary: pa.Array, idf: np.ndarray, basis: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """``A'A`` times the basis, and the passage counts, from one scan."""
+    shared = broadcast_model(texts, (vocabulary, idf, _with_other_words(basis)))
+
+    def multiply(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        terms, weights, current = shared.value
+        for share in batch["share"].unique():
+            scaled = current * share.as_py()
+            for passages in _passages_of(batch["text"].filter(pc.equal(batch["share"], share)), terms):
+                _add_counts(passages, total[:, -1])
+                passages = passages.weighted(weights)
+                passages.add_transposed_times(passages.times(scaled), total[:-1, :-1])
+
+    sums = sum_arrays(texts.select("text", "share"), (basis.shape[0] + 1, basis.shape[1] + 1), multiply)
+    shared.destroy()
+    return sums[:-1, :-1], sums[:, -1]
+
+
+def _leading_vectors(basis: np.ndarray, product: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values and vectors from ``product = A'A basis``, by the Nyström method, which needs no further pass."""
     squares, rotation = np.linalg.eigh(basis.T @ product)
     clear = squares > _NOISE * squares.max()
     vectors, values, _ = np.linalg.svd(product @ (rotation[:, clear] / np.sqrt(squares[clear])), full_matrices=False)

@@ -19,6 +19,7 @@ from tillworks.llm.words import offsets_of, spans
 _RARE_WORDS = 4
 _PLACES_PER_STEP = 250_000
 _REGIONS_PER_STEP = 1024
+_TERM_CLASSES = 511
 
 
 def stretch_width(passage_words: int) -> int:
@@ -48,18 +49,27 @@ class StretchFinder:
         self._owners = np.repeat(np.arange(len(rare)), np.diff(self._offsets))
         self._masks = _as_bits(self._words[self._owners] == self._terms[:, None])
         self._is_rare = np.bincount(self._terms, minlength=len(idf)) > 0
+        # Where each passage has the terms of each class. Words outside the vocabulary form a last, empty class.
+        self._class_of = np.append(np.arange(len(idf) - 1) % _TERM_CLASSES, _TERM_CLASSES)
+        self._class_masks = np.zeros((len(passages), _TERM_CLASSES + 1), self._masks.dtype)
+        rows, places = np.nonzero(self._words >= 0)
+        bits = (1 << places).astype(self._masks.dtype)
+        np.bitwise_or.at(self._class_masks, (rows, self._class_of[self._words[rows, places]]), bits)
 
     def stretches(self, numbers: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Passage, text, start and stop of the candidates. Each starts with a word of its passage."""
         for places, masks in self._rare_places(numbers):
-            regions = self._crowded_regions(places, masks, offsets)
-            for first in range(0, len(regions), _REGIONS_PER_STEP):
-                block = regions[first : first + _REGIONS_PER_STEP]
-                for passage, text, low, last_start, high in block[self._hold_enough(block, numbers)].tolist():
-                    wanted, width = set(self._words[passage].tolist()), int(self._widths[passage])
-                    for start, word in enumerate(numbers[low : last_start + 1].tolist(), low):
-                        if word in wanted:
-                            yield passage, text, start, min(high, start + width)
+            yield from self.stretches_in(self._crowded_regions(places, masks, offsets), numbers)
+
+    def stretches_in(self, regions: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The candidates within rows of passage, text, first start, last start and last stop."""
+        for first in range(0, len(regions), _REGIONS_PER_STEP):
+            block = regions[first : first + _REGIONS_PER_STEP]
+            for passage, text, low, last_start, high in block[self._hold_enough(block, numbers)].tolist():
+                wanted, width = set(self._words[passage].tolist()), int(self._widths[passage])
+                for start, word in enumerate(numbers[low : last_start + 1].tolist(), low):
+                    if word in wanted:
+                        yield passage, text, start, min(high, start + width)
 
     def _rare_places(self, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``passage << 32 | position`` for every use of a passage's rare word, sorted, some passages at a time.
@@ -97,10 +107,14 @@ class StretchFinder:
         return np.column_stack([passages, texts, lows, positions, highs])
 
     def _hold_enough(self, regions: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """Whether each whole region has a long enough subsequence in common with its passage."""
+        """Whether each whole region may have a long enough subsequence in common with its passage.
+
+        Terms of one class count as equal here, which can only lengthen a subsequence.
+        """
         passages, _, lows, _, highs = regions.T
         positions = lows + np.arange((highs - lows).max())[:, None]
-        masks = _as_bits(numbers.take(positions, mode="clip")[:, :, None] == self._words[passages])
+        classes = self._class_of.take(numbers.take(positions, mode="clip"), mode="clip")
+        masks = self._class_masks.take(passages * (_TERM_CLASSES + 1) + classes)
         masks[positions >= highs] = 0
         rows = reduce(_advance, masks, ~np.zeros(len(regions), masks.dtype))
         return np.bitwise_count(~rows) >= self._needed[passages]
